@@ -147,6 +147,10 @@ class Shapes:
     def moved(self, x: np.ndarray, y: np.ndarray) -> Shapes:
         return replace(self, x=x, y=y)
 
+    def with_outer(self, outer: np.ndarray) -> Shapes:
+        """Group the rings into polygons anew; rows with several become MultiPolygons."""
+        return replace(self, outer=outer, multi=np.bincount(self.ring_row[outer], minlength=len(self)) > 1)
+
     def take_rings(self, rings: np.ndarray) -> Shapes:
         """The same rows with only the given rings (a mask or positions)."""
         sizes = self.ring_sizes[rings]
