@@ -6,12 +6,15 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from plinth.kernels.ragged import offsets_of
 
+Batches = Iterator[pa.RecordBatch]
+
 _MISFITS = (pa.ArrowInvalid, pa.ArrowTypeError, pa.ArrowNotImplementedError, OverflowError)
 
 
@@ -29,6 +32,26 @@ def batch_udf(result: pa.DataType) -> Callable[[Callable[..., pa.Array]], Callab
     return decorate
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` that also accepts column names with dots or backticks, as attributes from files may have."""
+    names = rows.columns
+
+    def apply(batches: Batches) -> Batches:
+        return function(batch.rename_columns(names) for batch in batches)
+
+    return rows.toDF(*(f"_{number}" for number in range(len(names)))).mapInArrow(apply, schema)
+
+
+def for_each_partition(rows: DataFrame, action: Callable[[Batches], None]) -> None:
+    """Run an action on the Arrow batches of every partition. Spark may repeat it."""
+
+    def apply(batches: Batches) -> Batches:
+        action(batches)
+        return iter(())
+
+    map_batches(rows, apply, "nothing int").write.format("noop").mode("append").save()
+
+
 def unpack(struct: Column) -> Column:
     """The fields of a UDF's struct as columns, such that a filter on them does not run the UDF again."""
     return F.inline(F.array(struct))

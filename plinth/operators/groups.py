@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.values import row_bytes
-from plinth.session import broadcast_if_small, checkpoint, limit, stored_with, task_count
+from plinth.session import broadcast_if_small, limit, stored, stored_with, task_count
 
 
 class Running(NamedTuple):
@@ -100,7 +100,7 @@ def _over(running: Running, keys: Sequence[str], order: Sequence[Column | str])
 def _scan_in_slices(rows: DataFrame, keys: Sequence[str], step: Pass) -> DataFrame:
     # The checkpoint pins the sampled ranges, so that both readers below see the same slices.
     ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *step.order)
-    sliced, slice_keys = checkpoint(ranged.withColumn("_slice", F.spark_partition_id())), [*keys, "_slice"]
+    sliced, slice_keys = stored(ranged.withColumn("_slice", F.spark_partition_id())), [*keys, "_slice"]
     summaries, carried, combined = [], [], {}
     for name, running in step.columns.items():
         own, carry = _over(running, slice_keys, step.order), F.col(f"_carry_{name}")

@@ -101,24 +101,24 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return storage.normalized(output) if output else new_folder(spark, "output")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, keeping their partitions as they are."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def stored(rows: DataFrame, columnar: bool = False) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
-
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into Parquet, so that later passes read only the columns they need."""
+    By default this is a checkpoint, which keeps the partitions as they are. A ``columnar`` copy is
+    Parquet: dearer to write, but Spark knows its true size, can split it and reads only the columns asked for.
+    """
     spark = rows.sparkSession
-    folder = folder or new_folder(spark, "table")
-    rows.write.mode("append").parquet(folder)
+    folder = new_folder(spark, "table")
+    if not columnar:
+        return rows.checkpoint()
+    rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def stored_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def stored_with(rows: DataFrame, columnar: bool = False, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``stored``, and whole-table aggregates gathered in the same pass."""
     observation = Observation()
-    table = stored(rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())))
+    table = stored(rows.observe(observation, *(column.alias(name) for name, column in aggregates.items())), columnar)
     return table, observation.get
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plinth import storage
-from plinth.functions.batch import streamed_groups
+from plinth.functions.batch import for_each_partition, map_batches, streamed_groups
 from plinth.functions.names import output_name, template_keys
 from plinth.session import limit, stored_with, task_count
 from plinth.sources.outputs import Run
@@ -75,7 +75,7 @@ def write_files(
     small_file, n_tasks = limit(spark, "maxInlineFileBytes"), task_count(spark)
     with storage.staged(root) as folder, storage.temporary_folder(folder) as spool_folder:
         run = Run(folder, template)
-        blocks = run.named(rows).mapInArrow(lambda part: _spool(part, run, encode, spool_folder), from_arrow_schema(_BLOCK))
+        blocks = map_batches(run.named(rows), lambda part: _spool(part, run, encode, spool_folder), from_arrow_schema(_BLOCK))
         if summaries is not None:
             keys = F.to_json(F.struct(F.lit(0), *template_keys(template))).alias("keys")
             heads = summaries.select(output_name(template).alias("output"), keys, F.lit(0).alias("n_rows"), "summary")
@@ -85,7 +85,7 @@ def write_files(
         pieces, left = stored_with(pieces, n_pieces=F.count("*"))
         if left["n_pieces"]:
             pieces = pieces.repartition(n_tasks, "output", F.expr(f"offset DIV {small_file}"))
-            pieces.mapInArrow(lambda part: _copy(part, folder), "none int").write.format("noop").mode("append").save()
+            for_each_partition(pieces, lambda part: _copy(part, folder))
     return run.files(rows, root)
 
 
@@ -124,7 +124,7 @@ def _placed(output: str, pieces: list[Piece]) -> Iterator[dict]:
         offset += length_of(piece)
 
 
-def _copy(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _copy(batches: Iterator[pa.RecordBatch], folder: str) -> None:
     """Put pieces in place. A retried task writes the same bytes to the same place again."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         path = f"{folder}/{row['output']}"
@@ -132,7 +132,6 @@ def _copy(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordB
         with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
             file.seek(row["offset"])
             _write(file, _span(row) if row["literal"] is None else row["literal"])
-    return iter(())
 
 
 def _span(row: dict) -> Span:

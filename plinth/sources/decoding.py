@@ -159,13 +159,13 @@ def decode(
 
     schema = from_arrow_schema(records.schema)
     counters = {"errors": F.count("_error"), "after_rows": F.count("_after_rows"), "parts": F.count("_part")}
-    table, seen = stored_with(_dealt_out(files).mapInArrow(first_pass, schema), **counters)
+    table, seen = stored_with(_dealt_out(files).mapInArrow(first_pass, schema), columnar=True, **counters)
     statuses = table.where("_facts IS NOT NULL OR _error IS NOT NULL")
     n_errors, has_stray_rows = seen["errors"], seen["after_rows"] > 0
     if seen["parts"]:
         parts = table.where("_part IS NOT NULL").selectExpr(*carried.names, "_path AS path", "_part")
         parts = parts.repartition(min(seen["parts"], 8 * task_count(files.sparkSession)))
-        rest, seen = stored_with(parts.mapInArrow(second_pass, schema), **counters)
+        rest, seen = stored_with(parts.mapInArrow(second_pass, schema), columnar=True, **counters)
         table, n_errors = table.union(rest), n_errors + seen["errors"]
         has_stray_rows |= seen["errors"] > 0
         statuses = statuses.union(rest.where("_error IS NOT NULL")).groupBy(*carried.names)

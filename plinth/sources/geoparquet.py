@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plinth import storage
-from plinth.functions.batch import extent_of, in_batches_of, union_of
+from plinth.functions.batch import Batches, extent_of, for_each_partition, in_batches_of, union_of
 from plinth.functions.names import template_keys
 from plinth.functions.values import BOX_FIELDS
 from plinth.kernels.crs import LONLAT
@@ -26,7 +26,7 @@ from plinth.operators.features import normalize_geometry, row_epsg
 from plinth.session import prepare, settings, stored_for_join, task_count
 from plinth.sources import crs_definitions
 from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode, describe
-from plinth.sources.outputs import Run
+from plinth.sources.outputs import Run, with_placeholders
 
 VERSION = "1.1.0"
 
@@ -61,12 +61,12 @@ def write_dataset(
     else:
         arranged = features.hint("rebalance", *keys).sortWithinPartitions(*keys) if keys else features
     columns = [name for name in features.columns if name not in ("epsg", "_placeholder", "_columns")]
-    arranged = arranged.withColumn("_epsg", row_epsg(features) if encoding.geo else F.lit(0))
+    epsg = row_epsg(features) if encoding.geo else F.lit(0)
 
     with storage.staged(root, None if append else len(PurePosixPath(template).parts)) as folder:
         run = Run(folder, template)
 
-        def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def write_partition(batches: Batches) -> None:
             receipts = []
             for output, key_values, first, rows in run.outputs(batches):
                 name = f"part-{TaskContext.get().partitionId():07d}-{len(receipts)}-{run.id}.parquet"
@@ -75,9 +75,10 @@ def write_dataset(
                 written = _write_file(f"{folder}/{file}", first.select(own).schema, groups, first["_epsg"][0].as_py(), encoding)
                 receipts.append(run.receipt(output, key_values, file, *written))
             run.record(receipts)
-            return iter(())
 
-        run.named(arranged).mapInArrow(write_partition, "none int").write.format("noop").mode("append").save()
+        for_each_partition(run.named(arranged.withColumn("_epsg", epsg)), write_partition)
+        if not keys and not run.wrote_anything():
+            for_each_partition(run.named(with_placeholders(features.limit(0)).withColumn("_epsg", epsg)), write_partition)
     return run.files(features, root)
 
 

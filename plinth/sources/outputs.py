@@ -58,13 +58,18 @@ class Run:
             path = f"{self.folder}/{_RECEIPTS}/{self.id}/{TaskContext.get().partitionId()}.json"
             storage.write_bytes(path, "\n".join(map(json.dumps, receipts)).encode())
 
+    def wrote_anything(self) -> bool:
+        return storage.exists(f"{self.folder}/{_RECEIPTS}/{self.id}")
+
     def files(self, rows: DataFrame, root: str) -> DataFrame:
         """After publishing: the files that this run wrote from ``rows``."""
         return _files(_receipts(rows.sparkSession, root, self.id), root, _key_schema(rows, self.template))
 
 
-def with_placeholders(rows: DataFrame, outputs: DataFrame) -> DataFrame:
-    """Make a sink write the ``outputs`` (rows of key values) even if no row belongs to them."""
+def with_placeholders(rows: DataFrame, outputs: DataFrame | None = None) -> DataFrame:
+    """Make a sink write the ``outputs`` (rows of key values; by default its only one) even if they get no rows."""
+    if outputs is None:
+        outputs = rows.sparkSession.range(1, numPartitions=1).select()
     return rows.unionByName(outputs.withColumn("_placeholder", F.lit(True)), allowMissingColumns=True)
 
 
