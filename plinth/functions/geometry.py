@@ -27,23 +27,26 @@ METRE_GRID_BITS = 23
 
 
 class Batch(NamedTuple):
-    """Parsed geometries and the coordinate system of each."""
+    """Parsed geometries and the coordinate system of each. Centres are always taken before any conversion."""
 
     shapes: Shapes
     epsg: np.ndarray
+    unconverted: "Batch | None" = None
 
     def converted(self, target: int) -> "Batch":
         x, y = crs.convert(self.shapes.x, self.shapes.y, self.epsg[self.shapes.point_row], target)
-        return Batch(self.shapes.moved(x, y), np.full_like(self.epsg, target))
+        return Batch(self.shapes.moved(x, y), np.full_like(self.epsg, target), self)
 
     def flipped(self) -> "Batch":
         return self._replace(shapes=self.shapes.moved(self.shapes.y, self.shapes.x))
 
     def centre(self, target: int) -> crs.Points:
-        return crs.convert(*self.shapes.centre, np.where(self.shapes.usable, self.epsg, target), target)
+        shapes, epsg, _ = self.unconverted or self
+        return crs.convert(*shapes.centre, np.where(shapes.usable, epsg, target), target)
 
     def lonlat_centroid(self) -> np.ndarray:
-        return np.where(self.shapes.area == 0, self.centre(crs.LONLAT), self.converted(crs.LONLAT).shapes.centroid)
+        flat = (self.unconverted or self).shapes.area == 0
+        return np.where(flat, self.centre(crs.LONLAT), self.converted(crs.LONLAT).shapes.centroid)
 
     def first_point(self) -> list[np.ndarray]:
         first = offsets_of(self.shapes.n_points)[:-1]

@@ -3,16 +3,13 @@
 World coordinates run from 0 to 1, eastwards from the date line and southwards from the top of the map.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from plinth.kernels.clip import BUFFER, EXTENT
-from plinth.kernels.crs import RADIUS
+from plinth.kernels.crs import RADIUS, WORLD_METRES
 
 TILE = ("z", "x", "y")
-WORLD_METRES = 2 * math.pi * RADIUS
 # The deepest zoom of the published map.
 MAX_ZOOM = 17
 

@@ -1,10 +1,12 @@
 """Cutting shapes along the tile grid and snapping the pieces to it."""
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from plinth.kernels.ragged import runs
+from plinth.kernels.crs import WORLD_METRES
+from plinth.kernels.ragged import owners, runs, spans
 from plinth.kernels.repair import make_valid
 from plinth.kernels.shapes import Shapes
 from plinth.kernels.simplify import simplify
@@ -36,17 +38,33 @@ class Pieces(NamedTuple):
         return self.tiles[:, side] * float(EXTENT) + (-BUFFER if side < 2 else EXTENT + BUFFER)
 
 
+def in_units(shapes: Shapes, z: np.ndarray) -> Shapes:
+    """Web Mercator shapes in the tile units of each row's zoom, from the north-west corner of the map."""
+    units = (EXTENT * 2.0**z)[shapes.point_row]
+    return shapes.moved((0.5 + shapes.x / WORLD_METRES) * units, (0.5 - shapes.y / WORLD_METRES) * units)
+
+
+def covered_tiles(shapes: Shapes, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row with the x and y of every buffered tile, from ``first`` to ``last``, that its box meets."""
+    box = np.column_stack(shapes.box)
+    first = np.maximum(first, np.ceil((box[:, :2] - BUFFER) / EXTENT) - 1).astype(np.int64)
+    last = np.minimum(last, np.floor((box[:, 2:] + BUFFER) / EXTENT)).astype(np.int64)
+    across, down = np.maximum(last - first + 1, 0).T
+    row = owners(across * down)
+    return row, first[row] + np.column_stack(np.divmod(spans(0, across * down), down[row]))
+
+
 def cut(shapes: Shapes, tiles: np.ndarray) -> Pieces:
     """One piece per row and tile of its range, in units from that tile's north-west corner.
 
     Ranges are halved until they are single tiles, so a long outline is not walked once per tile.
     """
     pieces = Pieces(shapes, np.arange(len(shapes)), tiles)
+    whole = (tiles[:, :2] == tiles[:, 2:]).all(axis=1)
     for side, bound in enumerate(shapes.box):
-        beyond = bound < pieces.limit(side) if side < 2 else bound > pieces.limit(side)
-        if (beyond & shapes.usable).any():
-            pieces = pieces.clipped(side)
-    pieces = _halve(_halve(pieces, axis=0), axis=1)
+        whole &= bound >= pieces.limit(side) if side < 2 else bound <= pieces.limit(side)
+    crossing = reduce(Pieces.clipped, range(4), pieces.take(~whole))
+    pieces = _concat([pieces.take(whole), _halve(_halve(crossing, axis=0), axis=1)])
     shapes, corner = pieces.shapes, pieces.tiles.T * EXTENT
     row = shapes.point_row
     return pieces._replace(shapes=shapes.moved(shapes.x - corner[0][row], shapes.y - corner[1][row]))
@@ -86,26 +104,49 @@ def _half_plane(shapes: Shapes, axis: int, limit: np.ndarray, keep_above: bool)
 
 def snap(pieces: Pieces) -> tuple[Pieces, np.ndarray]:
     """Simplify, round and repair pieces. Gives those that are left, in input order, and which were tangled."""
-    exact = pieces.shapes
+    xmin, ymin, xmax, ymax = pieces.shapes.box
+    waiting = xmax - xmin + ymax - ymin >= 1
+    quads, quad_rows = _convex_quads(pieces.shapes, waiting)
+    waiting[quad_rows] = False
+    rest = np.flatnonzero(waiting)
+    others, rows, tangled = _snap_any(pieces.shapes.take(rest))
+    shapes, piece = Shapes.concat([quads, others]), np.append(quad_rows, rest[rows])
+    kept = np.flatnonzero(shapes.usable)
+    kept = kept[np.argsort(pieces.source[piece[kept]], kind="stable")]
+    tangled = np.append(np.zeros(len(quads), bool), tangled[rows])
+    return Pieces(shapes.take(kept), pieces.source[piece[kept]], pieces.tiles[piece[kept]]), tangled[kept]
+
+
+def _convex_quads(exact: Shapes, among: np.ndarray) -> tuple[Shapes, np.ndarray]:
+    """Most footprints have four corners and are still convex once rounded, so they need only the right winding."""
+    rings = np.flatnonzero((among & (exact.n_points == 5))[exact.ring_row])
+    corners = exact.ring_starts[rings] + np.arange(6)[:, None] % 4
+    x, y = np.rint(exact.x[corners]).astype(np.int64), np.rint(exact.y[corners]).astype(np.int64)
+    dx, dy = np.diff(x, axis=0), np.diff(y, axis=0)
+    turns = np.sign(dx[:-1] * dy[1:] - dy[:-1] * dx[1:]).sum(axis=0)
+    convex = np.abs(turns) == 4
+    x, y = (np.where(turns > 0, axis[:5], axis[4::-1]).T[convex] for axis in (x, y))
+    return _single_rings(x, y), exact.ring_row[rings[convex]]
+
+
+def _snap_any(exact: Shapes) -> tuple[Shapes, np.ndarray, np.ndarray]:
+    """Valid shapes, the row that each stands for, and which rows were tangled."""
     # Points on the clip line stay, so that the edges which clipping doubled cancel exactly.
     on_sides = sum((axis == -BUFFER) | (axis == EXTENT + BUFFER) for axis in (exact.x, exact.y))
     pinned = (on_sides > 0) | (exact.ring_sizes < SIMPLIFY_FROM_POINTS)[exact.point_ring]
     simple = simplify(exact, np.full(len(exact), TOLERANCE_UNITS), pinned)
     valid, tangled = make_valid(simple.moved(np.rint(simple.x).astype(np.int64), np.rint(simple.y).astype(np.int64)))
-
     flattened = np.flatnonzero((~valid.usable & (exact.area >= VISIBLE_AREA))[exact.point_row] & (on_sides < 2))
     marks = flattened[runs(exact.point_row[flattened])[0]]
-    shapes = Shapes.concat([valid, squares(np.floor(exact.x[marks]), np.floor(exact.y[marks]), side=1)])
-    piece = np.append(np.arange(len(valid)), exact.point_row[marks])
-    xmin, ymin, xmax, ymax = exact.box
-    kept = np.flatnonzero(shapes.usable & (xmax - xmin + ymax - ymin >= 1)[piece])
-    kept = kept[np.argsort(pieces.source[piece[kept]], kind="stable")]
-    return Pieces(shapes.take(kept), pieces.source[piece[kept]], pieces.tiles[piece[kept]]), tangled[piece[kept]]
+    shapes = Shapes.concat([valid, _unit_squares(exact.x[marks], exact.y[marks])])
+    return shapes, np.append(np.arange(len(valid)), exact.point_row[marks]), tangled
+
+
+def _unit_squares(x: np.ndarray, y: np.ndarray) -> Shapes:
+    west, north = (np.clip(np.floor(axis), -BUFFER, EXTENT + BUFFER - 1).astype(np.int64) for axis in (x, y))
+    return _single_rings(west[:, None] + [0, 1, 1, 0, 0], north[:, None] + [0, 0, 1, 1, 0])
 
 
-def squares(west: np.ndarray, north: np.ndarray, side: int) -> Shapes:
-    """Squares on the tile grid, moved inside the buffered tile if they would leave it."""
-    west, north = (np.clip(axis, -BUFFER, EXTENT + BUFFER - side).astype(np.int64) for axis in (west, north))
-    x, y = west[:, None] + [0, side, side, 0, 0], north[:, None] + [0, 0, side, side, 0]
-    n = len(west)
-    return Shapes(x.ravel(), y.ravel(), np.full(n, 5), np.arange(n), np.ones(n, bool), np.zeros(n, bool))
+def _single_rings(x: np.ndarray, y: np.ndarray) -> Shapes:
+    n, size = x.shape
+    return Shapes(x.ravel(), y.ravel(), np.full(n, size), np.arange(n), np.ones(n, bool), np.zeros(n, bool))

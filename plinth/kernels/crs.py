@@ -12,6 +12,8 @@ RADIUS, FLATTENING = 6378137.0, 1 / 298.257222101
 ORIGIN_LON, ORIGIN_LAT = 10.0, 52.0
 FALSE_EASTING, FALSE_NORTHING = 4321000.0, 3210000.0
 
+WORLD_METRES = 2 * np.pi * RADIUS
+
 Points = tuple[np.ndarray, np.ndarray]
 
 _E2 = FLATTENING * (2 - FLATTENING)

@@ -1,6 +1,7 @@
 """Vector tiles (MVT 2): many tiles are encoded at once from columns, and read one at a time."""
 
 import struct
+import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 
@@ -22,6 +23,11 @@ MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 POLYGON_TYPE, VERSION = 3, 2
 
 
+def gzipped(content: bytes) -> bytes:
+    """Gzip without a timestamp, so that equal tiles stay equal."""
+    return zlib.compress(content, wbits=31)
+
+
 def to_commands(shapes: Shapes) -> pa.Array:
     """The drawing commands of integer shapes."""
     corners = shapes.ring_sizes - 1

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from plinth.functions.values import box, boxes_meet, row_bytes
 from plinth.session import broadcast_if_small
 
-LEVEL_RATIO = 8
-CELLS_ACROSS = 4
+# From one level to the next the cells grow by this many doublings; a box is at most this many cells long.
+LEVEL_BITS, CELLS_ACROSS = 3, 4
 _FARTHEST = "1e15d"
 _CELL = ["_grid", "_cell_x", "_cell_y"]
 
@@ -28,7 +28,7 @@ def box_join(
     ``cell`` is the side of the finest cells: a few times that of a typical small box. Both inputs
     are read twice, first to learn which levels are in use.
     """
-    levels = [level for level, in left.select(_level(left_box, cell)).distinct().collect()]
+    levels = left.select(_level(left_box, cell), F.lit(None).alias("_bytes")).distinct()
     return _join(left, left_box, levels, right, right_box, cell, keys)
 
 
@@ -37,7 +37,7 @@ def point_join(
 ) -> DataFrame:
     """``box_join`` with points (structs of x and y) on the left, which are read only once."""
     points = points.withColumn("_point", box(*[f"{point}.x", f"{point}.y"] * 2))
-    return _join(points, "_point", [0], boxes, bbox, cell, keys).drop("_point")
+    return _join(points, "_point", None, boxes, bbox, cell, keys).drop("_point")
 
 
 def cell_index(coordinate: str, size: str | float) -> str:
@@ -53,27 +53,30 @@ def longest_side(bbox: str) -> str:
 def _join(
     left: DataFrame,
     left_box: str,
-    left_levels: Sequence[int],
+    left_levels: DataFrame | None,
     right: DataFrame,
     right_box: str,
     cell: float,
     keys: Sequence[str],
 ) -> DataFrame:
-    size = f"{float(cell)}d * pow({LEVEL_RATIO}, _level)"
-    copies = F.expr(f"pow({longest_side(right_box)} / ({size}) + 2, 2) + 4 * {len(left_levels) - 1}")
-    levelled = right.select("*", _level(right_box, cell))
-    right_bytes = dict(levelled.groupBy("_level").agg(F.sum(row_bytes(right.schema) * copies)).collect())
-
-    # Each level has two grids: the even one for pairs whose left box is at least as coarse, the odd
-    # one for the others. So two small boxes never meet in a coarse cell.
-    left_grids = ["2 * _level", *(f"if(_level < {level}, {2 * level + 1}, NULL)" for level in right_bytes)]
-    right_grids = [
-        f"if(_level > {min(left_levels, default=0)}, 2 * _level + 1, NULL)",
-        *(f"if(_level <= {level}, {2 * level}, NULL)" for level in left_levels),
-    ]
-    right = broadcast_if_small(_cover(right, right_box, cell, right_grids), sum(right_bytes.values()))
+    own_size = f"({float(cell)}d * shiftleft(1L, {LEVEL_BITS} * _level))"
+    copies = F.expr(f"pow({longest_side(right_box)} / {own_size} + 2, 2)")
+    sizes = right.select("*", _level(right_box, cell)).groupBy("_level").agg(F.sum(row_bytes(right.schema) * copies))
+    in_use = (sizes if left_levels is None else sizes.union(left_levels)).collect()
+    right_bytes = {level: size for level, size in in_use if size is not None}
+    lefts = [level for level, size in in_use if size is None] or [0]
+
+    # A grid is named by the side of its cells. Each level has two: the positive one for pairs whose left
+    # box is at least as coarse, the negative one for the others. So two small boxes never meet in a coarse cell.
+    def size(level: int) -> str:
+        return f"{float(cell) * 2 ** (LEVEL_BITS * level)}d"
+
+    left_grids = [own_size, *(f"if(_level < {level}, -{size(level)}, NULL)" for level in right_bytes)]
+    right_grids = [f"if(_level > {min(lefts)}, -{own_size}, NULL)"]
+    right_grids += [f"if(_level <= {level}, {size(level)}, NULL)" for level in lefts]
+    right = broadcast_if_small(_cover(right, right_box, cell, right_grids), sum(right_bytes.values()) * len(lefts))
     pairs = _cover(left, left_box, cell, left_grids).join(right, [*keys, *_CELL])
-    corner = (cell_index(f"greatest({left_box}.{axis}min, {right_box}.{axis}min)", _cell_size(cell)) for axis in "xy")
+    corner = (cell_index(f"greatest({left_box}.{axis}min, {right_box}.{axis}min)", "abs(_grid)") for axis in "xy")
     in_own_cell = F.expr("_cell_x = {} AND _cell_y = {}".format(*corner))
     return pairs.where(F.when(boxes_meet(left_box, right_box), in_own_cell)).drop(*_CELL)
 
@@ -84,17 +87,13 @@ def _bounded(coordinate: str) -> str:
 
 def _level(bbox: str, cell: float) -> Column:
     fits = CELLS_ACROSS * float(cell)
-    return F.expr(f"int(ceil(log({LEVEL_RATIO}, greatest({longest_side(bbox)} / {fits}d, 1)))) AS _level")
-
-
-def _cell_size(cell: float) -> str:
-    return f"{float(cell)}d * pow({LEVEL_RATIO}, _grid DIV 2)"
+    return F.expr(f"int(ceil(log({2**LEVEL_BITS}, greatest({longest_side(bbox)} / {fits}d, 1)))) AS _level")
 
 
 def _cover(rows: DataFrame, bbox: str, cell: float, grids: Sequence[str]) -> DataFrame:
     rows = rows.where(f"{bbox}.xmin IS NOT NULL").select("*", _level(bbox, cell))
     rows = rows.selectExpr("*", f"explode(array({', '.join(grids)})) AS _grid").where("_grid IS NOT NULL")
     for axis in "xy":
-        first, last = (cell_index(f"{bbox}.{axis}{end}", _cell_size(cell)) for end in ("min", "max"))
+        first, last = (cell_index(f"{bbox}.{axis}{end}", "abs(_grid)") for end in ("min", "max"))
         rows = rows.selectExpr("*", f"explode(sequence({first}, {last})) AS _cell_{axis}")
     return rows.drop("_level")

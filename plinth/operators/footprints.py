@@ -3,17 +3,19 @@
 All of them start from ``footprint_index``, where copies of a geometry are one row.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.batch import unpack
 from plinth.functions.geometry import distance_to_point, meets, meets_box, overlap
-from plinth.functions.values import box
-from plinth.operators.box_join import box_join
+from plinth.functions.values import box, boxes_meet, centre, extent_box
+from plinth.operators.box_join import box_join, cell_index, longest_side
 from plinth.operators.components import with_component
 from plinth.operators.features import distinct_shapes
-from plinth.operators.groups import lookup
-from plinth.session import stored
+from plinth.operators.groups import groups_above, lookup
+from plinth.session import limit, stored
 
 CELL_METRES = 64.0
 TIE_METRES = 0.001
@@ -54,11 +56,7 @@ def nearest(points: DataFrame, index: DataFrame, within: float) -> DataFrame:
 def blocks(buildings: DataFrame) -> DataFrame:
     """Per usable building, the lowest fid and the size of the block it is connected to by shared points."""
     index = footprint_index(buildings)
-    links = _neighbours(index).where(meets("geometry", "other_geometry")).selectExpr("fid AS a", "other_fid AS b")
-    shapes = stored(with_component(index.select("fid", "n_copies"), "fid", links))
-    totals = shapes.groupBy("component").agg(F.min("fid").alias("block_fid"), F.sum("n_copies").alias("block_size"))
-    per_shape = lookup(shapes, totals, ["component"]).selectExpr("fid AS shape", "block_fid", "block_size")
-    return _members(buildings, index).join(per_shape, "shape").drop("shape")
+    return _groups(buildings, index, _contacts(index)).toDF("fid", "block_fid", "block_size")
 
 
 def overlapping_shapes(index: DataFrame, share: float) -> DataFrame:
@@ -98,10 +96,45 @@ def duplicate_groups(buildings: DataFrame, share: float = 0.5) -> DataFrame:
     index = footprint_index(buildings)
     overlaps = stored(overlapping_shapes(index, share))
     involved = index.join(overlaps.selectExpr("stack(2, a, b) AS fid"), "fid", "left_semi")
-    shapes = stored(with_component(involved.select("fid", "n_copies"), "fid", overlaps))
-    totals = shapes.groupBy("component").agg(F.min("fid").alias("kept_fid"), F.sum("n_copies").alias("group_size"))
-    per_shape = lookup(shapes, totals, ["component"]).selectExpr("fid AS shape", "kept_fid", "group_size")
-    return _members(buildings, index).join(per_shape, "shape").drop("shape")
+    return _groups(buildings, involved, overlaps).toDF("fid", "kept_fid", "group_size")
+
+
+def _groups(buildings: DataFrame, index: DataFrame, links: DataFrame) -> DataFrame:
+    """Each building whose geometry is in the index, with the lowest fid and the size of its connected group."""
+    shapes = stored(with_component(index.select("fid", "n_copies", "geometry"), "fid", links))
+    totals = shapes.groupBy("component").agg(F.min("fid").alias("lowest"), F.sum("n_copies").alias("size"))
+    per_shape = lookup(shapes, totals, ["component"]).select("geometry", "lowest", "size")
+    return buildings.join(per_shape.hint("merge"), "geometry").select("fid", "lowest", "size")
+
+
+def _contacts(index: DataFrame) -> DataFrame:
+    """Links between footprints that meet: not all of them, but enough to connect every block.
+
+    Where near copies are heaped on one spot, those that share a lattice point form a pile, and only
+    footprints of different piles are compared.
+    """
+    placed = index.withColumns({f"_{axis}": F.floor(centre(axis) / CELL_METRES) for axis in "xy"})
+    heaps = groups_above(placed, ["_x", "_y"], math.isqrt(limit(index.sparkSession, "maxGroupRows")))
+    if heaps is None:
+        return _neighbours(index).where(meets("geometry", "other_geometry")).selectExpr("fid AS a", "other_fid AS b")
+    members = stored(with_component(index, "fid", _sharing_a_point(placed.join(heaps, ["_x", "_y"], "left_semi"))))
+    piles = stored(members.groupBy(F.col("component").alias("other")).agg(extent_box().alias("extent"), F.count("*").alias("n")))
+    sized = lookup(members, piles.selectExpr("other AS component", "n AS own_n"), ["component"])
+    reaching = box_join(stored(sized), "bbox", piles, "extent", CELL_METRES).where("(own_n, component) > (n, other)")
+    others = members.selectExpr("component AS other", "geometry AS other_geometry", "bbox AS other_bbox")
+    touching = reaching.join(others, "other").where(boxes_meet("bbox", "other_bbox")).where(meets("geometry", "other_geometry"))
+    return touching.selectExpr("component AS a", "other AS b").union(members.select("fid", "component"))
+
+
+def _sharing_a_point(index: DataFrame) -> DataFrame:
+    """Link each footprint to the lowest one that holds the same point of a lattice a few times finer than it."""
+    probes = index.withColumn("step", F.expr(f"pow(2, ceil(log2(greatest({longest_side('bbox')}, 0.001d))) - 2)"))
+    for axis in "xy":
+        first, last = (cell_index(f"bbox.{axis}{end}", "step") for end in ("min", "max"))
+        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
+    probes = probes.withColumn("probe", box(*["x * step", "y * step"] * 2)).where(boxes_meet("bbox", "probe"))
+    held = stored(probes.where(meets_box("geometry", "probe")).selectExpr("probe", "fid AS a"))
+    return lookup(held, held.groupBy("probe").agg(F.min("a").alias("b")), ["probe"])
 
 
 def _neighbours(index: DataFrame) -> DataFrame:
@@ -112,5 +145,5 @@ def _neighbours(index: DataFrame) -> DataFrame:
 
 def _members(buildings: DataFrame, index: DataFrame, *attributes: str) -> DataFrame:
     """Each usable building with ``shape``, the fid under which the index holds its geometry."""
-    shapes = index.selectExpr("geometry", "fid AS shape").hint("shuffle_hash")
+    shapes = index.selectExpr("geometry", "fid AS shape").hint("merge")
     return buildings.join(shapes, "geometry").select("fid", *attributes, "shape")

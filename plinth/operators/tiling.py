@@ -1,35 +1,22 @@
-"""From features to tiles: assign them, cut them into pieces, and encode the pieces of each tile.
+"""Assigning features to tiles and cutting them into pieces. Neither needs a shuffle."""
 
-Cutting needs no shuffle, and pieces travel as compact drawing commands through the one shuffle that
-brings a tile together. A tile above the feature budget is thinned across tasks before that, so
-no task ever holds more than the budget.
-"""
-
-import zlib
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from plinth.functions.batch import batch_udf, group_starts, lists_of, numbers, struct_of, unpack, whole_groups
-from plinth.functions.tiles import TILE, WORLD_METRES, tile_index, tile_range, world_x, world_y
-from plinth.functions.values import quoted, row_bytes
-from plinth.kernels import clip, hilbert, mvt
-from plinth.kernels.ragged import offsets_of, owners, spans
+from plinth.functions.batch import batch_udf, lists_of, numbers, struct_of, unpack
+from plinth.functions.tiles import TILE, tile_index, tile_range, world_x, world_y
+from plinth.functions.values import quoted
+from plinth.kernels import clip, mvt
 from plinth.kernels.shapes import Shapes
 from plinth.kernels.wkb import from_wkb, to_wkt
-from plinth.operators.groups import groups_above, scan_large_groups
-from plinth.operators.thinning import MAX_TILE_BYTES, MAX_TILE_FEATURES, gap_passes
-from plinth.session import stored, task_count
+from plinth.session import task_count
 
 # A feature that covers many tiles is cut in square blocks of tiles, each of which can go to another task.
 BLOCK_TILES = 16
-_NEIGHBOURS_COMPARED = 8
-_FULL_ENOUGH = 0.9
 
 # What ``cut`` can give for each piece, from its shapes and whether they had to be untangled.
 PIECE_FORMS: dict[str, tuple[pa.DataType, Callable[[Shapes, np.ndarray], object]]] = {
@@ -41,16 +28,6 @@ PIECE_FORMS: dict[str, tuple[pa.DataType, Callable[[Shapes, np.ndarray], object]
 }
 
 
-@dataclass(frozen=True)
-class TileContent:
-    """What goes into tiles: the properties of a feature, the columns that identify it, and the budgets."""
-
-    attributes: Sequence[str]
-    identity: Sequence[str] = ("fid",)
-    max_features: int = MAX_TILE_FEATURES
-    max_bytes: int = MAX_TILE_BYTES
-
-
 def with_world_position(rows: DataFrame, lon: str = "lonlat_centre.x", lat: str = "lonlat_centre.y") -> DataFrame:
     return rows.withColumns({"world_x": world_x(lon), "world_y": world_y(lat)})
 
@@ -78,118 +55,14 @@ def cut(features: DataFrame, forms: Sequence[str] = ("commands",), large_shapes:
     return blocks.select(*map(quoted, features.drop("geometry", "bbox").columns), pieces)
 
 
-def cut_to_own_tile(features: DataFrame) -> DataFrame:
-    """Replace the geometry with the ``commands`` of its piece in the row's tile; null if nothing is left."""
-    commands = F.get(_pieces(["commands"])("geometry", *TILE, "x", "y"), 0)["commands"]
-    return features.withColumn("commands", commands).drop("geometry", "bbox")
-
-
-def build_tiles(features: DataFrame, keys: Sequence[str], content: TileContent, large_shapes: bool = False) -> DataFrame:
-    """Encoded tiles, separately per value of ``keys``, from stored Web Mercator features.
-
-    Features carry ``bbox``, ``metre_key``, ``layer`` and the zoom ``z`` at which to tile them.
-    """
-    pieces = with_overflow(cut(features, large_shapes=large_shapes), cover(features), keys, content)
-    return encode(pieces.where("overflow = 0"), keys, content)
-
-
-def with_overflow(pieces: DataFrame, candidates: DataFrame, keys: Sequence[str], content: TileContent) -> DataFrame:
-    """Add ``overflow``: 0 for the most isolated pieces that fit a tile's feature budget, then 1, 2 and so on.
-
-    ``candidates`` lists the same features per tile, or more, and is cheaper to count than the pieces.
-    """
-    tile = [*keys, "layer", *TILE]
-    crowded = groups_above(candidates, tile, content.max_features)
-    if crowded is None:
-        return pieces.withColumn("overflow", F.lit(0).cast("long"))
-    pieces = stored(pieces)
-    ranked = scan_large_groups(pieces.join(crowded, tile, "left_semi"), tile, *gap_passes(content.identity))
-    ranked = ranked.selectExpr(*map(quoted, pieces.columns), f"gap_rank DIV {content.max_features} AS overflow")
-    return pieces.join(crowded, tile, "left_anti").withColumn("overflow", F.lit(0)).unionByName(ranked)
-
-
-def encode(pieces: DataFrame, keys: Sequence[str], content: TileContent) -> DataFrame:
-    """One ``gzipped`` tile per value of ``keys``, ``layer`` and tile, within the byte budget.
+def cut_to_own_tile(features: DataFrame, keep_invisible: bool = False) -> DataFrame:
+    """Replace the geometry with the ``commands`` of its piece in the row's tile.
 
-    ``n_input`` counts its pieces, ``full_bytes`` is its size with all of them, and ``n_features``
-    counts those that stayed. The bytes do not depend on how the input is ordered or partitioned.
+    A row of which nothing is left goes, or with ``keep_invisible`` gets null.
     """
-    tile = [*keys, "layer", *TILE]
-    address = F.expr("bigint(z) << 58 | bigint(x) << 29 | y")
-    ordered = pieces.repartition(*tile).sortWithinPartitions(address, *keys, "layer", "metre_key", *content.identity)
-    values = [F.col(quoted(name)).alias(f"_{number}") for number, name in enumerate(content.attributes)]
-    ordered = ordered.select(*tile, "commands", *values)
-    results = "tile_id bigint, n_input bigint, full_bytes bigint, n_features bigint, gzipped binary"
-    schema = StructType([*ordered.select(*tile).schema, *StructType.fromDDL(results)]).toNullable()
-
-    def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(batches, tile):
-            starts = group_starts(batch, tile)
-            tiles, n_input = batch.select(tile).take(starts), np.diff(starts, append=len(batch))
-            fitter = _TileFitter(batch, n_input, content)
-            full_bytes = fitter.sizes.copy()
-            fitter.fit()
-            ids = hilbert.tile_ids(*(numbers(tiles[name]) for name in TILE))
-            columns = [*tiles.columns, ids, n_input, full_bytes, fitter.counts, pa.array(fitter.data, pa.binary())]
-            yield pa.record_batch(columns, schema.names)
-
-    return ordered.withColumn("_bytes", row_bytes(ordered.schema)).mapInArrow(encode_partition, schema)
-
-
-def gzip_tile(tile: bytes) -> bytes:
-    return zlib.compress(tile, wbits=31)
-
-
-class _TileFitter:
-    """The whole tiles of one batch, and the search for how many features each can keep."""
-
-    def __init__(self, batch: pa.RecordBatch, n_input: np.ndarray, content: TileContent):
-        drawn = numbers(batch["commands"].is_valid())
-        self.content, self.layers = content, batch["layer"].take(offsets_of(n_input)[:-1])
-        self.pieces, self.tile = batch.filter(drawn), owners(n_input)[drawn]
-        self.counts = np.bincount(self.tile, minlength=len(n_input))
-        self.data, self.sizes = self._pack(np.arange(len(n_input)), self.counts, self.pieces)
-
-    def _pack(self, tiles: np.ndarray, counts: np.ndarray, pieces: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        attributes = {name: pieces[f"_{number}"] for number, name in enumerate(self.content.attributes)}
-        encoded = mvt.encode_tiles(self.layers.take(tiles), counts, pieces["commands"], attributes)
-        data = [gzip_tile(tile) for tile in encoded.to_pylist()]
-        return np.array(data, object), np.fromiter(map(len, data), np.int64)
-
-    def _keep_order(self, rows: np.ndarray) -> np.ndarray:
-        """Rank within each tile: farthest from the pieces just before it first, too large on its own last."""
-        tile = self.tile[rows]
-        x, y = mvt.from_commands(self.pieces["commands"].take(rows)).centre
-        room = np.full(len(rows), np.inf)
-        for back in range(1, _NEIGHBOURS_COMPARED + 1):
-            apart = np.hypot(x[back:] - x[:-back], y[back:] - y[:-back])
-            room[back:] = np.minimum(room[back:], np.where(tile[back:] == tile[:-back], apart, np.inf))
-        bulky = np.flatnonzero(numbers(self.pieces["_bytes"])[rows] > self.content.max_bytes / 2)
-        _, alone = self._pack(tile[bulky], np.ones_like(bulky), self.pieces.take(rows[bulky]))
-        room[bulky[alone > self.content.max_bytes]] = -1
-        rank = np.zeros(len(self.tile), np.int64)
-        rank[rows[np.lexsort((-room, tile))]] = spans(0, np.bincount(tile))
-        return rank
-
-    def fit(self) -> None:
-        """Narrow, for all oversized tiles together, the gap between a count that fits and one that does not."""
-        budget = self.content.max_bytes
-        open_ = (self.sizes > budget) & (self.counts > 0)
-        if not open_.any():
-            return
-        rank = self._keep_order(np.flatnonzero(open_[self.tile]))
-        too_many, too_large = self.counts.copy(), self.sizes.copy()
-        self.counts[open_] = 0
-        self.data[open_], self.sizes[open_] = self._pack(np.flatnonzero(open_), self.counts[open_], self.pieces[:0])
-        while (open_ := open_ & (too_many - self.counts > 1) & (self.sizes < _FULL_ENOUGH * budget)).any():
-            share = ((1 + _FULL_ENOUGH) / 2 * budget - self.sizes) / np.maximum(too_large - self.sizes, 1)
-            trial = self.counts + np.maximum(np.clip(share, 0.02, 0.9) * (too_many - self.counts), 1).astype(np.int64)
-            tiles = np.flatnonzero(open_)
-            data, sizes = self._pack(tiles, trial[tiles], self.pieces.filter(rank < (trial * open_)[self.tile]))
-            fits = sizes <= budget
-            better, worse = tiles[fits], tiles[~fits]
-            self.counts[better], self.data[better], self.sizes[better] = trial[better], data[fits], sizes[fits]
-            too_many[worse], too_large[worse] = trial[worse], sizes[~fits]
+    commands = _pieces(["commands"])("geometry", *TILE, "x", "y")["commands"]
+    explode = F.explode_outer if keep_invisible else F.explode
+    return features.withColumn("commands", explode(commands)).drop("geometry", "bbox")
 
 
 def _tile_steps(features: DataFrame, bbox: str, step: int) -> DataFrame:
@@ -205,9 +78,7 @@ def _pieces(forms: Sequence[str]) -> Callable[..., Column]:
 
     @batch_udf(pa.list_(piece))
     def tile_pieces(geometry: pa.Array, z: pa.Array, *block: pa.Array) -> pa.Array:
-        shapes = from_wkb(geometry)
-        units = (clip.EXTENT * 2.0 ** numbers(z))[shapes.point_row]
-        shapes = shapes.moved((0.5 + shapes.x / WORLD_METRES) * units, (0.5 - shapes.y / WORLD_METRES) * units)
+        shapes = clip.in_units(from_wkb(geometry), numbers(z))
         pieces, tangled = clip.snap(clip.cut(shapes, np.column_stack(block).astype(np.int64)))
         columns = {name: PIECE_FORMS[name][1](pieces.shapes, tangled) for name in forms}
         return lists_of(struct_of(x=pieces.tiles[:, 0], y=pieces.tiles[:, 1], **columns), pieces.source, len(shapes))

@@ -15,7 +15,7 @@ from plinth.operators.layout import with_hilbert_key
 from plinth.plans.inventory import with_saving
 from plinth.plans.partitioning import FOLDER_PER_COUNTRY, with_region
 from plinth.plans.windows import CITY_WINDOW, query_windows
-from plinth.session import output_folder, stored
+from plinth.session import output_folder, side_by_side, stored
 from plinth.sources.geopackage import read_geopackage, write_geopackage
 from plinth.sources.geoparquet import Encoding, read_dataset, write_dataset
 
@@ -29,12 +29,14 @@ def format_benchmark(spark: SparkSession, data_dir: str, output: str | None = No
     buildings = stored(cleaned(tables.buildings(spark, data_dir)))
     plain = buildings.drop("bbox").withColumnRenamed("geometry", "geom")
     ordered = with_hilbert_key(buildings, by=["country"])
-    files = {
-        "gpkg": write_geopackage(buildings, f"{output}/gpkg", "{country}.gpkg"),
-        "zipped gpkg": write_geopackage(buildings, f"{output}/zipped", "{country}.gpkg.zip"),
-        "plain parquet": write_dataset(plain, f"{output}/plain", FOLDER_PER_COUNTRY, encoding=PLAIN_PARQUET),
-        "sorted parquet": write_dataset(ordered, f"{output}/sorted", FOLDER_PER_COUNTRY, [F.asc_nulls_last("hilbert_key"), "fid"]),
+    curve = [F.asc_nulls_last("hilbert_key"), "fid"]
+    writers = {
+        "gpkg": lambda: write_geopackage(buildings, f"{output}/gpkg", "{country}.gpkg"),
+        "zipped gpkg": lambda: write_geopackage(buildings, f"{output}/zipped", "{country}.gpkg.zip"),
+        "plain parquet": lambda: write_dataset(plain, f"{output}/plain", FOLDER_PER_COUNTRY, encoding=PLAIN_PARQUET),
+        "sorted parquet": lambda: write_dataset(ordered, f"{output}/sorted", FOLDER_PER_COUNTRY, order=curve),
     }
+    files = dict(zip(writers, side_by_side(spark, *writers.values())))
     copies = {
         "gpkg": read_geopackage(files["gpkg"].select("country", "file_name", "path"), "height double").all_rows(),
         "plain parquet": read_dataset(spark, f"{output}/plain", plain.schema),

@@ -85,8 +85,8 @@ def convert_compact(spark: SparkSession, data_dir: str, output: str | None = Non
 def to_h3_partitions(files: DataFrame, output: str, resolution: int = 4) -> DataFrame:
     """All GeoPackages as one lon/lat dataset with a folder per H3 cell, which is returned."""
     decoded = geopackage.read_geopackage(files, systems=SUPPORTED).reporting(f"{output}/broken")
-    located = with_h3(decoded.rows, resolution).drop("lonlat_centroid").fillna({"h3_cell": NO_CELL})
-    features = reproject(located, LONLAT)
+    located = with_h3(reproject(decoded.rows, LONLAT, "lonlat_centroid"), resolution)
+    features = located.drop("lonlat_centroid").fillna({"h3_cell": NO_CELL})
     with staged(f"{output}/data", replace_depth=0) as folder:
         write_dataset(features, folder, "h3_cell={h3_cell}")
     return read_dataset(files.sparkSession, f"{output}/data", features.schema)

@@ -10,7 +10,7 @@ from plinth.functions.values import extent_columns
 from plinth.kernels.crs import LONLAT, SUPPORTED
 from plinth.operators.features import BBOX_SCHEMA, reproject
 from plinth.operators.groups import lookup
-from plinth.session import output_folder, stored, stored_for_join
+from plinth.session import output_folder, side_by_side, stored, stored_for_join
 from plinth.sources.catalogue import choose_countries, downloads_of, manifest
 from plinth.sources.geopackage import read_geopackage
 from plinth.sources.geoparquet import read_dataset, write_dataset
@@ -42,11 +42,14 @@ class Warehouse:
             "as_delivered.*",
             "if(as_delivered.geometry IS NULL, 'no geometry', 'unusable geometry') AS reason",
         )
+        loaded = features.where("bbox IS NOT NULL").drop("as_delivered")
         with storage.staged(self.root) as folder:
-            loaded = features.where("bbox IS NOT NULL").drop("as_delivered")
-            write_dataset(loaded, f"{folder}/buildings", "country={country}", append=True)
-            unusable.write.parquet(f"{folder}/quarantine")
-            decoded.files.write.parquet(f"{folder}/files")
+            side_by_side(
+                spark,
+                lambda: write_dataset(loaded, f"{folder}/buildings", "country={country}", append=True),
+                lambda: unusable.write.parquet(f"{folder}/quarantine"),
+                lambda: decoded.files.write.parquet(f"{folder}/files"),
+            )
 
     def summary(self, spark: SparkSession, *by: str) -> DataFrame:
         """Files, features and extent per value of ``by``, which may name ``country`` and ``fetch_day``."""

@@ -5,18 +5,19 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth import storage
+from plinth import storage, tables
 from plinth.functions.tiles import TILE, unit_metres
 from plinth.kernels.clip import EXTENT
 from plinth.kernels.crs import MERCATOR
-from plinth.operators import thinning, tiling
-from plinth.operators.features import reproject
+from plinth.operators import thinning
+from plinth.operators.features import reproject, usable
 from plinth.operators.thinning import TINY_SIDE
-from plinth.operators.tiling import with_tile
+from plinth.operators.tile_encoding import encode, with_overflow
+from plinth.operators.tiling import cut_to_own_tile, with_tile, with_world_position
 from plinth.operators.zoom_plan import BUILDINGS, at_zooms, with_band
 from plinth.plans.tile_building import BUILDING_CONTENT, BUILDING_ZOOMS
 from plinth.plans.tile_planning import placed_buildings, planned_bands
-from plinth.session import output_folder, stored
+from plinth.session import output_folder, spread, stored
 from plinth.tables import ATTRIBUTES
 
 COUNTRY_TILE = (*TILE, "country")
@@ -46,10 +47,12 @@ def fit_tile_bytes(spark: SparkSession, data_dir: str, budget: int = 4000) -> Da
     For a tile above the feature budget, ``full_bytes`` adds up parts that are compressed in separate tasks.
     """
     content = replace(BUILDING_CONTENT, max_bytes=budget)
-    buildings = reproject(placed_buildings(spark, data_dir, "metre_key"), MERCATOR)
+    buildings = reproject(spread(tables.buildings(spark, data_dir)), MERCATOR, "lonlat_centre", "metre_key")
+    buildings = with_world_position(usable(buildings))
     buildings = stored(buildings.select(*_PLACE, *ATTRIBUTES, "geometry")).withColumn("layer", F.lit(BUILDINGS))
     placed = with_tile(at_zooms(buildings, *BUILDING_ZOOMS))
-    parts = tiling.encode(tiling.with_overflow(tiling.cut_to_own_tile(placed), placed, [], content), ["overflow"], content)
+    pieces = with_overflow(cut_to_own_tile(placed, keep_invisible=True), placed, [], content)
+    parts = encode(pieces, ["overflow"], content)
     return parts.groupBy(*TILE).agg(
         F.sum("n_input").alias("n_input"),
         F.sum("full_bytes").alias("full_bytes"),

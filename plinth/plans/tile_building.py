@@ -7,9 +7,9 @@ from plinth import tables
 from plinth.functions.names import template_keys
 from plinth.functions.tiles import MAX_ZOOM, TILE
 from plinth.kernels.crs import MERCATOR
-from plinth.operators import tiling
+from plinth.operators import tile_encoding, tiling
 from plinth.operators.features import reproject, usable
-from plinth.operators.tiling import TileContent
+from plinth.operators.tile_encoding import TileContent
 from plinth.operators.vector_tiles import tile_features
 from plinth.operators.zoom_plan import BUILDINGS, LAST_BOUNDARY_ZOOM, at_zooms, with_band, zoom_bands
 from plinth.plans.tile_planning import planned_bands
@@ -29,11 +29,11 @@ def for_tiling(features: DataFrame, layer: Column, bands: DataFrame) -> DataFram
     return stored(reproject(with_band(features, layer, bands), MERCATOR, "metre_key"))
 
 
-def write_tileset(features: DataFrame, content: TileContent, root: str, template: str, large_shapes: bool = False) -> None:
+def write_tileset(features: DataFrame, content: TileContent, root: str, template: str) -> None:
     """Tile features from ``for_tiling`` over their bands, and publish one archive per output of the template."""
     keys = [key for key in template_keys(template) if key != "layer"]
     features = usable(features)
-    tiles = stored(tiling.build_tiles(at_zooms(features), keys, content, large_shapes))
+    tiles = stored(tile_encoding.build_tiles(features, keys, content))
     write_archives(tiles, describe_features(features, keys, content.attributes), root, template)
 
 
@@ -74,8 +74,8 @@ def boundary_tiles(spark: SparkSession, data_dir: str, output: str | None = None
     root, boundaries = f"{output_folder(spark, output)}/archives", tables.boundaries(spark, data_dir)
     bands = unfinished(zoom_bands(boundaries), root, ARCHIVE_PER_LAYER, overwrite)
     labelled = boundaries.withColumnsRenamed({"shape_name": "shapeName", "shape_iso": "shapeISO"})
-    content = TileContent(["shapeName", "shapeISO", "boundary_id"], identity=["boundary_id"])
-    write_tileset(for_tiling(labelled, F.col("admin_level"), bands), content, root, ARCHIVE_PER_LAYER, large_shapes=True)
+    content = TileContent(["shapeName", "shapeISO", "boundary_id"], identity=["boundary_id"], large_shapes=True)
+    write_tileset(for_tiling(labelled, F.col("admin_level"), bands), content, root, ARCHIVE_PER_LAYER)
     tiles = read_tiles(finished_files(spark, root).select("file_name", "path"), "data").all_rows()
     pieces = tile_features(tiles.select(*TILE, "data"), "boundary_id bigint, shapeName string")
     return pieces.selectExpr("boundary_id", *TILE, "layer", "shapeName AS shape_name", "area")

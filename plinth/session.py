@@ -4,11 +4,14 @@ import io
 import tempfile
 import uuid
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from typing import Any
 from weakref import WeakSet
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,27 +26,43 @@ LIMITS = {
     "spark.plinth.maxGeoPackageBytes": 512 << 20,
 }
 
-DEFAULT_SETTINGS = {
+# Settings that must be made before a session starts. The two for malloc keep NumPy's short-lived
+# arrays from being handed back to the system after every batch.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.files.openCostInBytes": str(512 << 10),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(128 << 20),
+}
+# Settings that ``prepare`` makes where the session has none. Geometry costs much work per byte, so
+# small partitions are worth a task, and a hot join key is worth an extra shuffle.
+RUNTIME_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
 }
 
 _prepared_contexts = WeakSet()
+_prepared_sessions = WeakSet()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings whose executors can import this package."""
-    builder = SparkSession.builder.appName("plinth").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("plinth").config(map={**STARTUP_SETTINGS, **(settings or {})})
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Send this package to the executors of an existing session. Calling it again does nothing."""
+    """Complete the settings of an existing session and send this package to its executors, once."""
+    if spark not in _prepared_sessions:
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+        for key, value in (RUNTIME_SETTINGS | listing).items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+        _prepared_sessions.add(spark)
     if spark.sparkContext not in _prepared_contexts:
         package, packed = Path(__file__).parent, io.BytesIO()
         if package.is_dir():
@@ -133,9 +152,17 @@ def stored_for_join(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(table, measured["size_bytes"])
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks share work whose cost Spark cannot tell from the size of its input."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+def task_count(spark: SparkSession, uneven: bool = False) -> int:
+    """How many tasks share work whose cost Spark cannot tell from its size; several per core if it is ``uneven``."""
+    for_cores = spark.sparkContext.defaultParallelism * (3 if uneven else 1)
+    return max(for_cores, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps at the same time, so that one fills the cores another leaves idle, and give their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
 
 
 def spread(rows: DataFrame) -> DataFrame:

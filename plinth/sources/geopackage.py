@@ -82,7 +82,7 @@ def write_geopackage(features: DataFrame, root: str, template: str) -> DataFrame
     n_volumes = F.ceil(F.sum(row_bytes(features.schema)) / limit(spark, "maxGeoPackageBytes")).alias("_n_volumes")
     sized = lookup(features, stored_for_join(features.groupBy(*keys).agg(n_volumes)), keys)
     rows = sized.withColumns({"_volume": F.expr("pmod(xxhash64(fid), _n_volumes)"), "_epsg": row_epsg(features)})
-    rows = rows.repartition(task_count(spark), *keys, "_volume").sortWithinPartitions(*keys, "_volume", "fid")
+    rows = rows.repartition(task_count(spark, uneven=True), *keys, "_volume").sortWithinPartitions(*keys, "_volume", "fid")
     encode = partial(
         _volumes,
         attributes=attribute_names(features, "fid", "_placeholder", *keys),

@@ -23,7 +23,7 @@ from plinth.functions.names import template_keys
 from plinth.functions.values import BOX_FIELDS
 from plinth.kernels.crs import LONLAT
 from plinth.operators.features import normalize_geometry, row_epsg
-from plinth.session import prepare, settings, stored_for_join, task_count
+from plinth.session import prepare, stored_for_join
 from plinth.sources import crs_definitions
 from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode, describe
 from plinth.sources.outputs import Run, with_placeholders
@@ -89,14 +89,10 @@ def read_dataset(spark: SparkSession, root: str | Sequence[str], schema: StructT
     coordinate system is taken from the first file.
     """
     roots = [root] if isinstance(root, str) else list(root)
-    if schema is not None:
-        roots = list(filter(storage.exists, roots))
     reader = prepare(spark).read.option("recursiveFileLookup", True)
-    # Spark would otherwise list each folder in a task of its own.
-    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_count(spark)}):
-        if schema is not None:
-            return reader.schema(schema).parquet(*roots)
-        table = reader.option("mergeSchema", True).parquet(*roots)
+    if schema is not None:
+        return reader.schema(schema).parquet(*filter(storage.exists, roots))
+    table = reader.option("mergeSchema", True).parquet(*roots)
     return normalize_geometry(table, _ParquetReader(Source("", None, min(table.inputFiles()), 0, "")).facts()["epsg"])
 
 

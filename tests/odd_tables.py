@@ -71,6 +71,7 @@ def _footprints():
         wkb([circle]),
         *(wkb([square(10 * k, -200 - 10 * (k % 2), 10 * k + 10, -190 - 10 * (k % 2))]) for k in range(60)),
         *(wkb([square(-1000 - 190 * k, 190 * k, -992 - 190 * k, 190 * k + 8)]) for k in range(40)),
+        *(wkb([square(2000 + k / 8, k % 5 / 4, 2012 + k / 8, 9 + k % 5 / 4)]) for k in (*range(12), *range(107, 115))),
         None,
         b"",
         wkb([]),
