@@ -55,6 +55,11 @@ def extrusion() -> Column:
     return F.coalesce(known("height"), F.lit(0.0))
 
 
+def with_style(buildings: DataFrame, style: str = STYLES[0]) -> DataFrame:
+    """Add each building's ``colour`` and ``extrusion``."""
+    return buildings.withColumns({"colour": colour(style), "extrusion": extrusion()})
+
+
 def popup(features: DataFrame, attributes: Sequence[str]) -> Column:
     """A map from the attributes that a popup shows to their text."""
     entries = []

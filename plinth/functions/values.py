@@ -27,7 +27,9 @@ def row_bytes(schema: StructType) -> Column:
             return ["16", *(size for field in kind for size in sizes(f"{name}.{quoted(field.name)}", field.dataType))]
         return [f"16 + coalesce(octet_length({name}), 0)" if isinstance(kind, StringType | BinaryType) else "8"]
 
-    return F.expr(" + ".join(["16L", *(size for field in schema for size in sizes(quoted(field.name), field.dataType))]))
+    return F.expr(
+        " + ".join(["16L", *(size for field in schema for size in sizes(quoted(field.name), field.dataType))])
+    )
 
 
 def finite(*values: str) -> Column:

@@ -33,7 +33,9 @@ def to_commands(shapes: Shapes) -> pa.Array:
     corners = shapes.ring_sizes - 1
     words = np.empty(2 * corners.sum() + 3 * len(corners), np.int64)
     starts = offsets_of(2 * corners + 3)
-    words[starts[:-1]], words[starts[:-1] + 3], words[starts[1:] - 1] = 8 | MOVE_TO, corners - 1 << 3 | LINE_TO, CLOSE_PATH
+    words[starts[:-1]], words[
+        starts[:-1] + 3
+    ], words[starts[1:] - 1] = 8 | MOVE_TO, corners - 1 << 3 | LINE_TO, CLOSE_PATH
     at = spans(starts[:-1] + 2, corners, 2)
     at[offsets_of(corners)[:-1]] -= 1
     row, x, y, _, _ = shapes.edges
@@ -68,29 +70,42 @@ def from_commands(commands: pa.Array) -> Shapes:
 def encode_tiles(
     names: pa.Array, counts: np.ndarray, commands: pa.Array, attributes: Mapping[str, pa.Array]
 ) -> pa.Array:
-    """One single-layer tile per name, holding the next ``counts[k]`` features. Unknown values are left out."""
-    n, tile = len(commands), owners(counts)
-    codes, messages = np.full((n, len(attributes)), -1), [pa.array([], pa.binary())]
-    for key, column in enumerate(attributes.values()):
+    """One single-layer tile per name, holding the next ``counts[k]`` features.
+
+    Unknown values are left out, and a tile lists only the keys and values that it uses.
+    """
+    n, keys = len(commands), sorted(attributes)
+    codes, messages = np.full((n, len(keys)), -1), [pa.array([], pa.binary())]
+    for key, column in enumerate(map(attributes.get, keys)):
         if pa.types.is_floating(column.type):
             column = pc.if_else(pc.is_finite(column), column, None)
         coded = column.dictionary_encode()
         codes[:, key] = pc.add(coded.indices, sum(map(len, messages))).fill_null(-1)
-        messages.append(_delimited(LAYER_VALUE, _value_messages(coded.dictionary)))
+        messages.append(_value_messages(coded.dictionary))
     feature, key = np.nonzero(codes >= 0)
-    used = pa.array(tile[feature] << 32 | codes[feature, key]).dictionary_encode()
-    value_tile, value_code = np.divmod(used.dictionary.to_numpy(), 1 << 32)
-    n_values = np.bincount(value_tile, minlength=len(counts))
-    value = used.indices.to_numpy() - offsets_of(n_values)[tile[feature]]
-    tags = join_lists(varints(np.column_stack([key, value]).ravel()), 2 * np.bincount(feature, minlength=n))
+    tile = owners(counts)[feature]
+
+    def listed(tag: int, pool: pa.Array, code: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Each tile's own list of the pool's items, and the place of every tag's item in it."""
+        used = pa.array(tile << 32 | code).dictionary_encode()
+        item_tile, item = np.divmod(used.dictionary.to_numpy(), 1 << 32)
+        sizes = np.bincount(item_tile, minlength=len(counts))
+        return join_lists(_delimited(tag, pool).take(item), sizes), used.indices.to_numpy() - offsets_of(sizes)[tile]
+
+    key_lists, key_places = listed(LAYER_KEY, pa.array(keys, pa.binary()), key)
+    value_lists, value_places = listed(LAYER_VALUE, pa.concat_arrays(messages), codes[feature, key])
+    tags = varints(np.column_stack([key_places, value_places]).ravel())
     features = join(
-        _delimited(FEATURE_TAGS, tags), _field(FEATURE_TYPE, POLYGON_TYPE), _delimited(FEATURE_GEOMETRY, commands)
+        _delimited(FEATURE_TAGS, join_lists(tags, 2 * np.bincount(feature, minlength=n))),
+        _field(FEATURE_TYPE, POLYGON_TYPE),
+        _delimited(FEATURE_GEOMETRY, commands),
     )
     layers = join(
         _field(LAYER_VERSION, VERSION),
         _delimited(LAYER_NAME, names.cast(pa.binary())),
-        _field(LAYER_EXTENT, EXTENT) + b"".join(_field(LAYER_KEY, name.encode()) for name in attributes),
-        join_lists(pa.concat_arrays(messages).take(value_code), n_values),
+        _field(LAYER_EXTENT, EXTENT),
+        key_lists,
+        value_lists,
         join_lists(_delimited(LAYER_FEATURE, features), counts),
     )
     return _delimited(TILE_LAYER, layers)
@@ -143,6 +158,22 @@ def read_layers(tile: bytes) -> Iterator[Layer]:
         yield layer
 
 
+def count_features(tile: bytes) -> Iterator[tuple[str, int]]:
+    """The name and feature count of each layer. Faster than ``read_layers``, as short fields are stepped over."""
+    for layer in (value for tag, value in _fields(tile) if tag == TILE_LAYER):
+        name, count, at, end = b"", 0, 0, len(layer)
+        while at < end:
+            tag = layer[at]
+            if (tag == LAYER_FEATURE or tag == LAYER_VALUE) and (length := layer[at + 1]) < 0x80:
+                at += 2 + length
+            else:
+                tag, value, at = _read_field(layer, at)
+                name = value if tag == LAYER_NAME else name
+            if tag == LAYER_FEATURE:
+                count += 1
+        yield name.decode(), count
+
+
 def merge_tiles(tiles: Iterable[bytes]) -> bytes:
     """One tile with every feature of all the tiles, and each layer name once."""
     by_name: dict[str, list[Layer]] = {}
@@ -158,7 +189,10 @@ def _merge_layers(layers: list[Layer]) -> bytes:
     for layer in layers:
         if layer.extent != extent:
             raise ValueError(f"layer {name} comes with the extents {extent} and {layer.extent}")
-        slots = [[pool.setdefault(item, len(pool)) for item in own] for pool, own in ((keys, layer.keys), (values, layer.values))]
+        slots = [
+            [pool.setdefault(item, len(pool)) for item in own]
+            for pool, own in ((keys, layer.keys), (values, layer.values))
+        ]
         unmoved = all(own == list(range(len(own))) for own in slots)
         features += layer.features if unmoved else (_retagged(message, slots) for message in layer.features)
     head = [_field(LAYER_VERSION, VERSION), _field(LAYER_NAME, name.encode()), _field(LAYER_EXTENT, extent)]
@@ -210,17 +244,20 @@ def _numbers(packed: bytes) -> Iterable[int]:
     return found
 
 
+def _read_field(message: bytes, at: int) -> tuple[int, int | bytes, int]:
+    tag, at = (message[at], at + 1) if message[at] < 0x80 else _read_varint(message, at)
+    wire = tag & 7
+    if wire in (0, 2):
+        number, at = (message[at], at + 1) if message[at] < 0x80 else _read_varint(message, at)
+    else:
+        number = {1: 8, 5: 4}[wire]
+    if wire and at + number > len(message):
+        raise ValueError("a vector tile is cut short")
+    return (tag, message[at : at + number], at + number) if wire else (tag, number, at)
+
+
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
     at, end = 0, len(message)
     while at < end:
-        tag, at = (message[at], at + 1) if message[at] < 0x80 else _read_varint(message, at)
-        wire = tag & 7
-        if wire in (0, 2):
-            value, at = (message[at], at + 1) if message[at] < 0x80 else _read_varint(message, at)
-        else:
-            value = {1: 8, 5: 4}[wire]
-        if wire:
-            value, at = message[at : at + value], at + value
+        tag, value, at = _read_field(message, at)
         yield tag, value
-    if at > end:
-        raise ValueError("a vector tile is cut short")

@@ -16,7 +16,7 @@ from plinth.kernels.crs import require_supported
 
 BBOX_SCHEMA = "bbox struct<xmin: double, ymin: double, xmax: double, ymax: double>"
 
-Window = tuple[float, float, float, float]
+Bounds = tuple[float, float, float, float]
 
 
 def normalize_geometry(table: DataFrame, epsg: int | None = None) -> DataFrame:
@@ -88,7 +88,7 @@ def with_h3(features: DataFrame, resolution: int, name: str = "h3_cell") -> Data
     return located.withColumn(name, h3_cell("lonlat_centroid.x", "lonlat_centroid.y", resolution))
 
 
-def filter_bbox(features: DataFrame, window: Window) -> DataFrame:
+def filter_bbox(features: DataFrame, window: Bounds) -> DataFrame:
     """The features whose exact geometry meets a closed box.
 
     Where the table stores ``bbox``, the box test reaches the Parquet scan and skips row groups.

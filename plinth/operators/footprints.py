@@ -118,11 +118,17 @@ def _contacts(index: DataFrame) -> DataFrame:
     if heaps is None:
         return _neighbours(index).where(meets("geometry", "other_geometry")).selectExpr("fid AS a", "other_fid AS b")
     members = stored(with_component(index, "fid", _sharing_a_point(placed.join(heaps, ["_x", "_y"], "left_semi"))))
-    piles = stored(members.groupBy(F.col("component").alias("other")).agg(extent_box().alias("extent"), F.count("*").alias("n")))
+    piles = stored(
+        members.groupBy(F.col("component").alias("other")).agg(extent_box().alias("extent"), F.count("*").alias("n"))
+    )
     sized = lookup(members, piles.selectExpr("other AS component", "n AS own_n"), ["component"])
     reaching = box_join(stored(sized), "bbox", piles, "extent", CELL_METRES).where("(own_n, component) > (n, other)")
     others = members.selectExpr("component AS other", "geometry AS other_geometry", "bbox AS other_bbox")
-    touching = reaching.join(others, "other").where(boxes_meet("bbox", "other_bbox")).where(meets("geometry", "other_geometry"))
+    touching = (
+        reaching.join(others, "other")
+        .where(boxes_meet("bbox", "other_bbox"))
+        .where(meets("geometry", "other_geometry"))
+    )
     return touching.selectExpr("component AS a", "other AS b").union(members.select("fid", "component"))
 
 

@@ -5,14 +5,13 @@ are instead cut into ordered slices, and each slice adds what the slices before
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.values import row_bytes
-from plinth.session import broadcast_if_small, limit, stored, stored_with, task_count
+from plinth.session import broadcast_if_small, limit, stored, stored_for_join, stored_with, task_count
 
 
 class Running(NamedTuple):
@@ -85,7 +84,9 @@ def scan_small_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass) -> Da
 
 def scan_large_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass) -> DataFrame:
     """``scan_groups`` by range partitioning, for groups of any size with non-null keys."""
-    return reduce(lambda result, step: _scan_in_slices(result, keys, step), passes, rows)
+    for step in passes[:-1]:
+        rows = stored(_scan_in_slices(rows, keys, step))
+    return _scan_in_slices(rows, keys, passes[-1])
 
 
 def _over(running: Running, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
@@ -99,7 +100,8 @@ def _over(running: Running, keys: Sequence[str], order: Sequence[Column | str])
 
 def _scan_in_slices(rows: DataFrame, keys: Sequence[str], step: Pass) -> DataFrame:
     # The checkpoint pins the sampled ranges, so that both readers below see the same slices.
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *step.order)
+    n_slices = task_count(rows.sparkSession)
+    ranged = rows.repartitionByRange(n_slices, *keys, *step.order)
     sliced, slice_keys = stored(ranged.withColumn("_slice", F.spark_partition_id())), [*keys, "_slice"]
     summaries, carried, combined = [], [], {}
     for name, running in step.columns.items():
@@ -112,5 +114,6 @@ def _scan_in_slices(rows: DataFrame, keys: Sequence[str], step: Pass) -> DataFra
             combined[name] = carry if running.kind == "total" else carry + own
         carried.append(_over(running._replace(value=F.col(name)), keys, ["_slice"]).alias(f"_carry_{name}"))
     per_slice = sliced.groupBy(*slice_keys).agg(*(value.alias(name) for name, value in zip(step.columns, summaries)))
-    joined = sliced.join(per_slice.select(*slice_keys, *carried).hint("shuffle_hash"), slice_keys)
+    carries = stored_for_join(per_slice.select(*slice_keys, *carried))
+    joined = sliced.repartitionById(n_slices, "_slice").join(carries, slice_keys)
     return joined.withColumns(combined).drop("_slice", *(f"_carry_{name}" for name in step.columns))

@@ -28,7 +28,7 @@ _EDGE_BYTES = 56
 _EDGES_PER_STRETCH = 8
 
 _EDGE = pa.struct([(name, pa.float64()) for name in ("x1", "y1", "x2", "y2")])
-_STRIP = pa.struct([("_strip", pa.int64()), ("_edges", pa.list_(_EDGE))])
+_STRIP = pa.struct({"_strip": pa.int64(), "_west": pa.float64(), "_east": pa.float64(), "_edges": pa.list_(_EDGE)})
 
 
 def locate(points: DataFrame, point: str, regions: DataFrame, region_id: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -44,7 +44,7 @@ def locate(points: DataFrame, point: str, regions: DataFrame, region_id: str, ke
         .withColumn("_strip", F.expr(f"floor(({point}.y - _outline.ymin) / _strip_height)"))
         .join(strips, [region_id, "_strip"])
         .where(_meets_point(f"{point}.x", f"{point}.y"))
-        .drop("_outline", "_strip_height", "_strip", "_edges")
+        .drop("_outline", "_strip_height", *_STRIP.names)
     )
 
 
@@ -65,7 +65,7 @@ def select_meeting(features: DataFrame, feature_id: str, regions: DataFrame, reg
 def _meets_point(x: str, y: str) -> Column:
     """The point is on one of ``_edges``, which all run upwards, or has an odd number of them to its right."""
     side = f"((e.x2 - e.x1) * ({y} - e.y1) - (e.y2 - e.y1) * ({x} - e.x1))"
-    return F.expr(f"""aggregate(_edges, 0, (state, e) -> CASE
+    return F.expr(f"""{x} >= _west AND {x} <= _east AND aggregate(_edges, 0, (state, e) -> CASE
         WHEN {y} < e.y1 OR {y} > e.y2 THEN state
         WHEN {side} > 0 THEN if({y} < e.y2, state ^ 1, state)
         WHEN {x} >= least(e.x1, e.x2) AND {x} <= greatest(e.x1, e.x2) AND {side} = 0 THEN state | 2
@@ -96,7 +96,12 @@ def _strips(geometry: pa.Array) -> pa.Array:
     edge, key = edge[order], key[order]
     starts, counts = runs(key)
     edges = struct_of(x1=x1[edge], y1=y1[edge], x2=x2[edge], y2=y2[edge])
-    strips = struct_of(_strip=key[starts] & 0xFFFFFFFF, _edges=lists_of(edges, owners(counts), len(counts)))
+    strips = struct_of(
+        _strip=key[starts] & 0xFFFFFFFF,
+        _west=np.minimum.reduceat(np.minimum(x1, x2)[edge], starts),
+        _east=np.maximum.reduceat(np.maximum(x1, x2)[edge], starts),
+        _edges=lists_of(edges, owners(counts), len(counts)),
+    )
     return struct_of(
         _outline=_boxes(shapes),
         _strip_height=height,

@@ -30,7 +30,7 @@ def mean_areas(boundaries: DataFrame) -> DataFrame:
     return means.withColumn("zoom", legible_zoom("mean_area"))
 
 
-def zoom_bands(boundaries: DataFrame, countries: DataFrame | None = None) -> DataFrame:
+def zoom_bands(boundaries: DataFrame, countries: DataFrame | None = None, max_zoom: int = MAX_ZOOM) -> DataFrame:
     """``country``, ``layer`` and inclusive ``min_zoom`` and ``max_zoom``, also for ``countries`` without boundaries."""
     zooms = mean_areas(boundaries).select("country", "admin_level", "zoom")
     if countries is not None:
@@ -44,7 +44,7 @@ def zoom_bands(boundaries: DataFrame, countries: DataFrame | None = None) -> Dat
         f"coalesce(ADM1, ADM2, {LAST_BOUNDARY_ZOOM}) AS first_cut",
         f"coalesce(greatest(ADM1, ADM2), {LAST_BOUNDARY_ZOOM}) AS last_cut",
     )
-    bands = f"'ADM0', 0, first_cut, 'ADM1', first_cut + 1, last_cut, '{BUILDINGS}', last_cut + 1, {MAX_ZOOM}"
+    bands = f"'ADM0', 0, first_cut, 'ADM1', first_cut + 1, last_cut, '{BUILDINGS}', last_cut + 1, {max_zoom}"
     bands = cuts.selectExpr("country", f"stack(3, {bands}) AS (layer, min_zoom, max_zoom)")
     return stored(bands.where("min_zoom <= max_zoom"))
 

@@ -25,7 +25,11 @@ def attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = {"n": F.count, "min": F.min, "max": F.max, "mean": F.avg}
     summary = buildings.rollup("country").agg(
         F.count("*").alias("n_buildings"),
-        *(compute(name).alias(f"{label}_{name}") for name in ("height", "age") for label, compute in statistics.items()),
+        *(
+            compute(name).alias(f"{label}_{name}")
+            for name in ("height", "age")
+            for label, compute in statistics.items()
+        ),
         F.count("type").alias("n_type"),
     )
     return summary.withColumn("country", or_all("country"))
@@ -63,14 +67,16 @@ def attribute_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         "country",
         between_stops("height", style.HEIGHT_STOPS),
         between_stops("age", style.YEAR_STOPS),
-        f"CASE WHEN type IS NULL THEN 'missing' WHEN type IN {tuple(style.TYPE_COLOURS)} THEN type ELSE 'other' END AS type",
+        f"if(type NOT IN {tuple(style.TYPE_COLOURS)}, 'other', coalesce(type, 'missing')) AS type",
     )
     counts = bins.unpivot("country", None, "attribute", "bin").groupBy("country", "attribute", "bin")
     share = F.col("n_buildings") / F.sum("n_buildings").over(Window.partitionBy("country", "attribute"))
     return counts.agg(F.count("*").alias("n_buildings")).withColumn("share", share)
 
 
-def approx_height_quantiles(spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95)) -> DataFrame:
+def approx_height_quantiles(
+    spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95)
+) -> DataFrame:
     """Height quantiles per country and overall, from mergeable sketches that are good to 0.1 percent in rank."""
     heights = tables.load(spark, data_dir, "buildings").select("country", known("height").alias("height")).dropna()
     sketch = F.percentile_approx("height", [percent / 100 for percent in percents], 1000)
@@ -101,7 +107,9 @@ FROM placed
 
 def apply_style(spark: SparkSession, data_dir: str, styles: Sequence[str] = (*style.STYLES, "Roof")) -> DataFrame:
     """Every building's colour and extrusion under each style. The map has no "Roof" style, so that one is grey."""
-    styled = F.inline(F.array(*(F.struct(F.lit(name).alias("style"), style.colour(name).alias("colour")) for name in styles)))
+    styled = F.inline(
+        F.array(*(F.struct(F.lit(name).alias("style"), style.colour(name).alias("colour")) for name in styles))
+    )
     return tables.load(spark, data_dir, "buildings").select("fid", styled, style.extrusion().alias("extrusion"))
 
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from plinth import tables
 from plinth.functions.values import extent_box, known
 from plinth.operators.box_join import box_join
-from plinth.operators.features import Window, cleaned, filter_bbox, normalize_geometry, usable
+from plinth.operators.features import Bounds, cleaned, filter_bbox, normalize_geometry, usable
 from plinth.operators.groups import Pass, group_size, position, scan_large_groups
 from plinth.operators.layout import with_hilbert_key
+from plinth.plans.inputs import query_windows
 from plinth.plans.inventory import with_saving
 from plinth.plans.partitioning import FOLDER_PER_COUNTRY, with_region
-from plinth.plans.windows import CITY_WINDOW, query_windows
+from plinth.plans.windows import CITY_WINDOW
 from plinth.session import output_folder, side_by_side, stored
 from plinth.sources.geopackage import read_geopackage, write_geopackage
 from plinth.sources.geoparquet import Encoding, read_dataset, write_dataset
@@ -23,7 +24,9 @@ PLAIN_PARQUET = Encoding(compression="snappy", geo=False)
 _CHUNK_CELL_METRES = 65536.0
 
 
-def format_benchmark(spark: SparkSession, data_dir: str, output: str | None = None, window: Window = CITY_WINDOW) -> DataFrame:
+def format_benchmark(
+    spark: SparkSession, data_dir: str, output: str | None = None, window: Bounds = CITY_WINDOW
+) -> DataFrame:
     """Store each country in four formats, compare their sizes, and answer the same questions from each."""
     output = output_folder(spark, output)
     buildings = stored(cleaned(tables.buildings(spark, data_dir)))
@@ -49,12 +52,18 @@ def format_benchmark(spark: SparkSession, data_dir: str, output: str | None = No
 
 def partitioning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partitions and rows each box query must open with one file, one per country and one per region."""
-    buildings = usable(tables.buildings(spark, data_dir), "lonlat_centre").select("fid", "country", "bbox", "lonlat_centre")
+    buildings = usable(
+        tables.buildings(spark, data_dir), "lonlat_centre"
+    ).select("fid", "country", "bbox", "lonlat_centre")
     regions = with_region(stored(buildings), tables.boundaries(spark, data_dir)).groupBy("country", "boundary_id")
     regions = regions.agg(extent_box().alias("bbox"), F.count("*").alias("n_rows"))
     scheme = F.expr("CASE grouping_id() WHEN 0 THEN 'region' WHEN 1 THEN 'country' ELSE 'single' END AS scheme")
-    partitions = regions.rollup("country", "boundary_id").agg(scheme, extent_box().alias("extent"), F.sum("n_rows").alias("n_rows"))
-    return _chunks_opened(query_windows(spark, data_dir), partitions, "scheme", ["single", "country", "region"], "n_partitions")
+    partitions = regions.rollup("country", "boundary_id").agg(
+        scheme, extent_box().alias("extent"), F.sum("n_rows").alias("n_rows")
+    )
+    return _chunks_opened(
+        query_windows(spark, data_dir), partitions, "scheme", ["single", "country", "region"], "n_partitions"
+    )
 
 
 def ordering_comparison(spark: SparkSession, data_dir: str, n_groups: int = 256) -> DataFrame:
@@ -63,7 +72,9 @@ def ordering_comparison(spark: SparkSession, data_dir: str, n_groups: int = 256)
     sort_keys = {"source": "0L, X''", "shuffled": "0L, unhex(md5(string(fid)))", "hilbert": "hilbert_key, X''"}
     stacked = ", ".join(f"'{name}', {key}" for name, key in sort_keys.items())
     orders = buildings.selectExpr("fid", "bbox", f"stack({len(sort_keys)}, {stacked}) AS (ordering, number, digest)")
-    placed = scan_large_groups(orders, ["ordering"], Pass(["number", "digest", "fid"], {"place": position(), "n": group_size()}))
+    placed = scan_large_groups(
+        orders, ["ordering"], Pass(["number", "digest", "fid"], {"place": position(), "n": group_size()})
+    )
     groups = placed.groupBy("ordering", F.expr(f"{n_groups} * place DIV n AS row_group"))
     groups = groups.agg(extent_box().alias("extent"), F.count("*").alias("n_rows"))
     return _chunks_opened(query_windows(spark, data_dir), groups, "ordering", list(sort_keys), "n_groups")
@@ -73,7 +84,7 @@ def _labelled(label: str, frames: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.withColumn(label, F.lit(name)) for name, rows in frames.items()))
 
 
-def _answers(buildings: DataFrame, window: Window) -> DataFrame:
+def _answers(buildings: DataFrame, window: Bounds) -> DataFrame:
     """The count, height and box queries, per country."""
     heights = buildings.select("country", known("height").alias("height"), F.lit(False).alias("hit"))
     hits = filter_bbox(buildings, window).selectExpr("country", "NULL", "true")
@@ -90,7 +101,9 @@ def _chunks_opened(windows: DataFrame, chunks: DataFrame, label: str, layouts: S
     """Per layout and sound window, the chunks whose ``extent`` it meets and their ``n_rows``."""
     windows = windows.where("window IS NOT NULL").select("window_id", "window")
     met = box_join(windows, "window", stored(chunks.select(label, "extent", "n_rows")), "extent", _CHUNK_CELL_METRES)
-    asked = windows.select(F.explode(F.lit(list(layouts))).alias(label), "window_id", F.lit(None).cast("long").alias("n_rows"))
+    asked = windows.select(
+        F.explode(F.lit(list(layouts))).alias(label), "window_id", F.lit(None).cast("long").alias("n_rows")
+    )
     return asked.unionByName(met.select(*asked.columns)).groupBy(label, "window_id").agg(
         F.count("n_rows").alias(count), F.expr("coalesce(sum(n_rows), 0) AS n_rows")
     )

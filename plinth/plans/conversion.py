@@ -13,7 +13,7 @@ from plinth.kernels.crs import LONLAT, SUPPORTED
 from plinth.operators.features import BBOX_SCHEMA, cleaned, reproject, with_h3, with_measures
 from plinth.operators.groups import Pass, lookup, position, scan_groups
 from plinth.operators.layout import with_hilbert_key
-from plinth.plans.loading import converted_files, downloads
+from plinth.plans.inputs import converted_files, downloads
 from plinth.session import output_folder, stored, stored_for_join
 from plinth.sources import flatgeobuf, geopackage, geoparquet
 from plinth.sources.decoding import Decoded
@@ -34,14 +34,18 @@ _SOURCE_ORDER = ("member", "layer", "fid")
 def to_clustered_geoparquet(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """One dataset per GeoPackage, in Hilbert order and with a box per feature. Gives all finished files."""
     root = f"{output}/data"
-    decoded = geopackage.read_geopackage(unfinished(files, root, DATASET_PER_FILE, overwrite)).reporting(f"{output}/broken")
+    decoded = geopackage.read_geopackage(
+        unfinished(files, root, DATASET_PER_FILE, overwrite)
+    ).reporting(f"{output}/broken")
     keyed = with_hilbert_key(stored(cleaned(decoded.rows)), by=["file_id"])
     rows = _per_file_layout(keyed, decoded, "hilbert_key", "geometry", "bbox")
     write_dataset(rows, root, DATASET_PER_FILE, order=[F.asc_nulls_last("hilbert_key"), *_SOURCE_ORDER])
     return finished_files(files.sparkSession, root, "file_id bigint")
 
 
-def convert_clustered(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def convert_clustered(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Convert every download to spatially ordered GeoParquet, and list the stored features with their positions."""
     output = output_folder(spark, output)
     files = to_clustered_geoparquet(downloads(spark, data_dir), output, overwrite)
@@ -54,18 +58,24 @@ def convert_clustered(spark: SparkSession, data_dir: str, output: str | None = N
 def to_compact_geoparquet(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """One dataset per GeoPackage, as small as possible. Gives all finished files."""
     root = f"{output}/data"
-    decoded = geopackage.read_geopackage(unfinished(files, root, DATASET_PER_FILE, overwrite)).reporting(f"{output}/broken")
+    decoded = geopackage.read_geopackage(
+        unfinished(files, root, DATASET_PER_FILE, overwrite)
+    ).reporting(f"{output}/broken")
     rows = _per_file_layout(cleaned(decoded.rows).drop("bbox", *_SOURCE_ORDER), decoded, "geometry")
     write_dataset(rows, root, DATASET_PER_FILE, encoding=COMPACT)
     return finished_files(files.sparkSession, root, "file_id bigint")
 
 
-def convert_compact(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def convert_compact(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Convert every download to the smallest GeoParquet form, and say per download what was stored."""
     output, sources = output_folder(spark, output), downloads(spark, data_dir)
     files = to_compact_geoparquet(sources, output, overwrite)
     footers = geoparquet.audit(files.select("file_id", "file_name", "path"))
-    layouts = footers.groupBy("file_id").agg(F.sum("n_rows").alias("n_rows"), F.max(F.array_join("columns", ",")).alias("column_names"))
+    layouts = footers.groupBy("file_id").agg(
+        F.sum("n_rows").alias("n_rows"), F.max(F.array_join("columns", ",")).alias("column_names")
+    )
     file_id = F.expr(r"bigint(regexp_extract(_metadata.file_path, r'file_id=(-?\d+)/[^/]*$')) AS file_id")
     contents = read_dataset(spark, f"{output}/data", "height double, geometry binary").groupBy(file_id).agg(
         F.count("geometry").alias("n_geometries"),
@@ -103,15 +113,17 @@ def partition_by_h3(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def to_flatgeobuf(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+def to_flatgeobuf(files: DataFrame, output: str, overwrite: bool = False, index: bool = False) -> DataFrame:
     """One lon/lat FlatGeobuf file per GeoPackage. Gives all finished files, with ``n_skipped`` unusable features."""
     spark, root = files.sparkSession, f"{output}/data"
     pending = unfinished(_with_stem(files), root, FLATGEOBUF_PER_FILE, overwrite)
     decoded = geopackage.read_geopackage(pending, systems=SUPPORTED).reporting(f"{output}/broken")
     features = stored(reproject(decoded.rows.drop("file_name"), LONLAT))
-    rows = with_placeholders(features.where("bbox IS NOT NULL"), decoded.files.where("error IS NULL").select("file_id", "stem"))
+    rows = with_placeholders(
+        features.where("bbox IS NOT NULL"), decoded.files.where("error IS NULL").select("file_id", "stem")
+    )
     with staged(root) as folder:
-        flatgeobuf.write_flatgeobuf(rows, folder, FLATGEOBUF_PER_FILE, _SOURCE_ORDER)
+        flatgeobuf.write_flatgeobuf(rows, folder, FLATGEOBUF_PER_FILE, _SOURCE_ORDER, hidden=_SOURCE_ORDER, index=index)
         skipped = features.where("bbox IS NULL").select("file_id", *_SOURCE_ORDER)
         skipped.write.parquet(f"{folder}/_skipped/features")
     skipped = spark.read.schema(skipped.schema).parquet(f"{root}/_skipped/features").distinct()
@@ -119,13 +131,17 @@ def to_flatgeobuf(files: DataFrame, output: str, overwrite: bool = False) -> Dat
     return finished_files(spark, root, "file_id bigint").join(counts, "file_id", "left").fillna({"n_skipped": 0})
 
 
-def write_flatgeobuf(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def write_flatgeobuf(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Convert every download to FlatGeobuf in lon/lat, and say per download whether that worked and what was stored."""
     sources = downloads(spark, data_dir)
     files = to_flatgeobuf(sources, output_folder(spark, output), overwrite)
     written = flatgeobuf.read_flatgeobuf(files.select("file_id", "n_skipped", "file_name", "path"), "height double")
     contents = with_measures(written.all_rows(), "bbox").groupBy("file_id")
-    contents = contents.agg(F.count("*").alias("n_features"), F.sum(known("height")).alias("sum_height"), *extent_columns())
+    contents = contents.agg(
+        F.count("*").alias("n_features"), F.sum(known("height")).alias("sum_height"), *extent_columns()
+    )
     statuses = _with_stem(sources).join(written.files.select("file_id", "n_skipped"), "file_id", "left")
     return statuses.join(contents, "file_id", "left").selectExpr(
         "file_id",
@@ -150,7 +166,9 @@ def to_shuffled_geopackages(files: DataFrame, output: str, seed: int = 0) -> Dat
 def shuffled_geopackage(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:
     """Make unsorted inputs for layout comparisons from the FlatGeobuf files, and say where each feature went."""
     files = to_shuffled_geopackages(converted_files(spark, data_dir, ".fgb"), output_folder(spark, output), seed)
-    written = geopackage.read_geopackage(files.select("file_id", "file_name", "path"), "feature_no bigint, id string, height double")
+    written = geopackage.read_geopackage(
+        files.select("file_id", "file_name", "path"), "feature_no bigint, id string, height double"
+    )
     features = with_measures(written.all_rows(), "area")
     return features.selectExpr("file_id", "feature_no", "fid AS new_fid", "id", "height", "area")
 
@@ -159,7 +177,11 @@ def compact_geoparquet(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the small converted files, of any format and system, into one ordered lon/lat dataset per country."""
     output = output_folder(spark, output)
     first, second = (
-        read(converted_files(spark, data_dir, suffix).withColumn("country", country_code("file_name")), ATTRIBUTE_SCHEMA, SUPPORTED)
+        read(
+            converted_files(spark, data_dir, suffix).withColumn("country", country_code("file_name")),
+            ATTRIBUTE_SCHEMA,
+            SUPPORTED,
+        )
         for suffix, read in ((".fgb", flatgeobuf.read_flatgeobuf), (".parquet", geoparquet.read_geoparquet))
     )
     status = ("file_id", "file_name", "country", "error")

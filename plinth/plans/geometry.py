@@ -40,7 +40,9 @@ def cell_counts(spark: SparkSession, data_dir: str, resolutions: Sequence[int] =
     """How full each H3 cell is at each resolution, to choose one for partitioning."""
     centroids = features.with_measures(tables.buildings(spark, data_dir), "lonlat_centroid")
     cells = (
-        F.struct(F.lit(level).alias("resolution"), h3_cell("lonlat_centroid.x", "lonlat_centroid.y", level).alias("h3_cell"))
+        F.struct(
+            F.lit(level).alias("resolution"), h3_cell("lonlat_centroid.x", "lonlat_centroid.y", level).alias("h3_cell")
+        )
         for level in resolutions
     )
     placed = centroids.where("lonlat_centroid IS NOT NULL").select("country", F.inline(F.array(*cells)))

@@ -52,7 +52,9 @@ def select_countries(
 ) -> DataFrame:
     """The countries that each request resolves to (None asks for all), and how many buildings each has."""
     codes = manifest(tables.load(spark, data_dir, "catalogue"))
-    chosen = (choose_countries(codes, asked, exclude).withColumn("request", F.lit(name)) for name, asked in requests.items())
+    chosen = (
+        choose_countries(codes, asked, exclude).withColumn("request", F.lit(name)) for name, asked in requests.items()
+    )
     counts = tables.load(spark, data_dir, "buildings").groupBy("country").count()
     selected = reduce(DataFrame.union, chosen).join(counts, "country", "left")
     return selected.selectExpr("request", "country", "download_link", "coalesce(count, 0) AS n_buildings")
@@ -69,9 +71,13 @@ FROM stored_files GROUP BY file_name
 
 def source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country code, safe folder name and dataset stem of every file name, and how many runs list it."""
-    names = tables.load(spark, data_dir, "stored_files").groupBy("file_name").agg(F.countDistinct("run_id").alias("n_runs"))
+    names = (
+        tables.load(spark, data_dir, "stored_files").groupBy("file_name").agg(F.countDistinct("run_id").alias("n_runs"))
+    )
     code = country_code("file_name")
-    return names.select("file_name", code.alias("code"), safe_name(code).alias("safe_code"), stem("file_name").alias("stem"), "n_runs")
+    return names.select(
+        "file_name", code.alias("code"), safe_name(code).alias("safe_code"), stem("file_name").alias("stem"), "n_runs"
+    )
 
 
 _FILE_STATES_SQL = """
@@ -91,7 +97,9 @@ def with_saving(sizes: DataFrame, dataset: Sequence[str]) -> DataFrame:
     """Turn the ``size_bytes`` of each format of a dataset into ``size_mib`` and the saving against plain GeoPackage."""
     base = F.max(F.expr("if(format = 'gpkg', size_bytes, NULL)")).over(Window.partitionBy(*dataset))
     size = F.col("size_bytes")
-    return sizes.withColumns({"size_mib": size / MIB, "pct_smaller": F.try_divide(100.0 * (base - size), base)}).drop("size_bytes")
+    return sizes.withColumns(
+        {"size_mib": size / MIB, "pct_smaller": F.try_divide(100.0 * (base - size), base)}
+    ).drop("size_bytes")
 
 
 STORAGE_REPORT_SQL = f"""
@@ -110,7 +118,9 @@ def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every stored dataset per format, and what the format saves against plain GeoPackage."""
     ending = F.coalesce(*(F.expr(f"if(endswith(file_name, '.{name}'), '{name}', NULL)") for name in FORMATS))
     files = file_states(tables.load(spark, data_dir, "stored_files")).withColumn("format", ending)
-    datasets = files.where("finished AND size_bytes IS NOT NULL AND format IS NOT NULL").groupBy("run_id", "stem", "format")
+    datasets = files.where(
+        "finished AND size_bytes IS NOT NULL AND format IS NOT NULL"
+    ).groupBy("run_id", "stem", "format")
     sizes = datasets.agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("size_bytes"))
     return with_saving(sizes, ["run_id", "stem"])
 
@@ -130,10 +140,15 @@ def pending_partitions(spark: SparkSession, data_dir: str, overwrite: bool = Fal
     """The conversions that a restarted run has to do. With ``overwrite``, all whose input is finished."""
     files = file_states(tables.load(spark, data_dir, "stored_files"))
     formats = sorted({name for stage in STAGES.values() for name in stage})
-    states = (F.expr(f"max(if(file_name = stem || '.{name}', struct(finished, size_bytes), NULL)) AS `{name}`") for name in formats)
+    states = (
+        F.expr(f"max(if(file_name = stem || '.{name}', struct(finished, size_bytes), NULL)) AS `{name}`")
+        for name in formats
+    )
     stages = ", ".join(f"'{stage}', `{source}`, `{target}`" for stage, (source, target) in STAGES.items())
     work = files.groupBy("run_id", "stem").agg(*states)
     work = work.selectExpr("run_id", "stem", f"stack({len(STAGES)}, {stages}) AS (stage, source, target)")
     reason = "CASE WHEN target IS NULL THEN 'missing' WHEN target.finished THEN 'overwrite' ELSE 'unfinished' END"
-    work = work.where("source.finished").selectExpr("run_id", "stem", "stage", f"{reason} AS reason", "source.size_bytes AS input_bytes")
+    work = work.where("source.finished").selectExpr(
+        "run_id", "stem", "stage", f"{reason} AS reason", "source.size_bytes AS input_bytes"
+    )
     return work if overwrite else work.where("reason != 'overwrite'")

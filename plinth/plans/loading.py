@@ -8,20 +8,13 @@ from pyspark.sql import functions as F
 
 from plinth import tables
 from plinth.operators.features import with_measures
+from plinth.plans.inputs import converted_files, downloads
 from plinth.session import output_folder
 from plinth.sources import flatgeobuf, geojson, geopackage, geoparquet
 from plinth.sources.decoding import Decoded
 from plinth.tables import ATTRIBUTE_SCHEMA, ATTRIBUTES
 
 
-def downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.load(spark, data_dir, "gpkg_files").select("file_id", "file_name", "content")
-
-
-def converted_files(spark: SparkSession, data_dir: str, suffix: str) -> DataFrame:
-    return tables.load(spark, data_dir, "converted_files").where(F.col("file_name").endswith(suffix))
-
-
 def read_geopackage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The features of every layer of every plain or zipped GeoPackage, with their geometry as stored."""
     decoded = geopackage.read_geopackage(downloads(spark, data_dir), f"{ATTRIBUTE_SCHEMA}, floors int")

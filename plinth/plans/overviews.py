@@ -11,7 +11,7 @@ from plinth.operators.components import with_component
 from plinth.operators.features import usable
 from plinth.operators.regions import locate
 from plinth.operators.zoom_plan import at_zooms
-from plinth.plans.tile_planning import placed_buildings
+from plinth.plans.inputs import placed_buildings
 from plinth.session import spread, stored
 
 
@@ -41,7 +41,9 @@ def density_pyramid(spark: SparkSession, data_dir: str, max_zoom: int = 14) -> D
         F.sum("height").alias("sum_height"),
         F.max("height").alias("max_height"),
     )
-    ancestors = at_zooms(deepest, 0, max_zoom).withColumns({axis: F.expr(f"{axis} >> ({max_zoom} - z)") for axis in "xy"})
+    ancestors = at_zooms(deepest, 0, max_zoom).withColumns(
+        {axis: F.expr(f"{axis} >> ({max_zoom} - z)") for axis in "xy"}
+    )
     return ancestors.groupBy(*TILE).agg(
         F.sum("n_buildings").alias("n_buildings"),
         F.countDistinct("country").alias("n_countries"),
@@ -64,6 +66,9 @@ def settlement_clusters(spark: SparkSession, data_dir: str, cell_metres: int = 2
     ahead = cells.selectExpr("fid AS a", "stack(4, x, y + 1, x + 1, y - 1, x + 1, y, x + 1, y + 1) AS (x, y)")
     links = ahead.join(cells.selectExpr("x", "y", "fid AS b"), ["x", "y"])
     settlements = with_component(cells, "fid", links).groupBy("component").agg(
-        F.min("fid").alias("min_fid"), F.count("*").alias("n_cells"), F.sum("n_buildings").alias("n_buildings"), *extent_columns()
+        F.min("fid").alias("min_fid"),
+        F.count("*").alias("n_cells"),
+        F.sum("n_buildings").alias("n_buildings"),
+        *extent_columns(),
     )
     return settlements.drop("component")

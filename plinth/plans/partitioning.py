@@ -22,7 +22,9 @@ def replace_country(buildings: DataFrame, root: str, country: str) -> None:
     write_dataset(with_placeholders(buildings.where(F.col("country") == country), folder), root, FOLDER_PER_COUNTRY)
 
 
-def partition_by_country(spark: SparkSession, data_dir: str, output: str | None = None, relicensed: str = "XBR") -> DataFrame:
+def partition_by_country(
+    spark: SparkSession, data_dir: str, output: str | None = None, relicensed: str = "XBR"
+) -> DataFrame:
     """Store one dataset per country, then withdraw the restricted sources of one, and say what each holds."""
     root, buildings = f"{output_folder(spark, output)}/data", cleaned(tables.buildings(spark, data_dir))
     write_dataset(buildings, root, FOLDER_PER_COUNTRY)
@@ -35,7 +37,9 @@ def partition_by_country(spark: SparkSession, data_dir: str, output: str | None
 def with_region(buildings: DataFrame, boundaries: DataFrame) -> DataFrame:
     """Add ``boundary_id`` and ``shape_iso`` of the first ADM1 unit of its own country that holds ``lonlat_centre``."""
     regions = boundaries.where("admin_level = 'ADM1'").select("boundary_id", "country", "geometry")
-    hits = locate(buildings.select("fid", "country", "lonlat_centre"), "lonlat_centre", regions, "boundary_id", ["country"])
+    hits = locate(
+        buildings.select("fid", "country", "lonlat_centre"), "lonlat_centre", regions, "boundary_id", ["country"]
+    )
     first = hits.groupBy("fid").agg(F.min("boundary_id").alias("boundary_id"))
     return buildings.join(first.join(boundaries.select("boundary_id", "shape_iso"), "boundary_id"), "fid", "left")
 
@@ -70,4 +74,6 @@ def quadtree_partitions(spark: SparkSession, data_dir: str, output: str | None =
 def kdtree_partitions(spark: SparkSession, data_dir: str, levels: int = 6) -> DataFrame:
     """Spatial partitions of equal size whatever the skew, 64 by default, with the extent of each."""
     placed = with_kd_partition(usable(tables.buildings(spark, data_dir)).select("fid", "bbox"), levels)
-    return placed.groupBy("partition_no").agg(F.count("*").alias("n_buildings"), F.min("fid").alias("min_fid"), *extent_columns())
+    return placed.groupBy("partition_no").agg(
+        F.count("*").alias("n_buildings"), F.min("fid").alias("min_fid"), *extent_columns()
+    )

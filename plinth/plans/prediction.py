@@ -50,7 +50,7 @@ TARGETS = (HEIGHT, YEAR, TYPE)
 
 
 def model_inputs(buildings: DataFrame, target: Target) -> DataFrame:
-    """Per usable building: ``fid``, ``role``, ``label``, the value to learn ``y`` (training rows only) and ``inputs``."""
+    """Per usable building: ``role``, ``label``, ``inputs`` and, on training rows, the value to learn ``y``."""
     labelled = PLAUSIBLE[target.attribute]
     rows = usable(buildings, "area", "perimeter", "n_points", "n_polygons", "n_holes")
     rows = rows.withColumns({f"cell_{axis}": F.floor(centre(axis) / CELL_METRES) for axis in "xy"}).selectExpr(
@@ -63,7 +63,9 @@ def model_inputs(buildings: DataFrame, target: Target) -> DataFrame:
         f"array({', '.join(f'double({term})' for term in _own_terms(target))}) AS own_inputs",
     )
     rows = stored(rows)
-    cells = rows.groupBy("cell_x", "cell_y").agg(F.sum("y").alias("total"), F.count("y").alias("n"), F.count("*").alias("all"))
+    cells = rows.groupBy("cell_x", "cell_y").agg(
+        F.sum("y").alias("total"), F.count("y").alias("n"), F.count("*").alias("all")
+    )
     district = [f"cell_{axis} >> {NEIGHBOURHOODS[-1][0]} AS district_{axis}" for axis in "xy"]
     cells = cells.selectExpr("*", *district).repartition("district_x", "district_y")
 
@@ -75,7 +77,9 @@ def model_inputs(buildings: DataFrame, target: Target) -> DataFrame:
         mean_of_others = f"(coalesce(total_{k}, 0) - coalesce(y, 0)) / ({others} + 1)"
         terms += [mean_of_others, f"1 / ({others} + 1)", f"ln(all_{k})"]
     surrounded = lookup(rows, cells.selectExpr("cell_x", "cell_y", *sums), ["cell_x", "cell_y"])
-    return stored(surrounded.selectExpr("fid", "role", "label", "y", f"concat(own_inputs, array({', '.join(terms)})) AS inputs"))
+    return stored(
+        surrounded.selectExpr("fid", "role", "label", "y", f"concat(own_inputs, array({', '.join(terms)})) AS inputs")
+    )
 
 
 def train(inputs: DataFrame, target: Target, path: str) -> None:
@@ -84,7 +88,9 @@ def train(inputs: DataFrame, target: Target, path: str) -> None:
         learner = LogisticRegression(labelCol="y", family="binomial", regParam=1e-3, maxIter=15)
     else:
         learner = LinearRegression(labelCol="y", solver="normal", regParam=1e-3)
-    learner.fit(inputs.where("role = 'train'").select("y", array_to_vector(F.col("inputs")).alias("features"))).save(path)
+    learner.fit(
+        inputs.where("role = 'train'").select("y", array_to_vector(F.col("inputs")).alias("features"))
+    ).save(path)
 
 
 def score(inputs: DataFrame, target: Target, path: str) -> DataFrame:
@@ -104,7 +110,11 @@ def score_delivery(buildings: DataFrame, target: Target, output: str) -> DataFra
 def predict(buildings: DataFrame, target: Target, output: str) -> DataFrame:
     """Train, score all buildings, and publish the model and its ``test_report.json`` in ``output/<attribute>``."""
     inputs = model_inputs(buildings, target)
-    name, error = ("error_rate", "int(predicted != label)") if target.is_class else ("mean_absolute_error", "abs(predicted - label)")
+    name, error = (
+        ("error_rate", "int(predicted != label)")
+        if target.is_class
+        else ("mean_absolute_error", "abs(predicted - label)")
+    )
     measures = {"n_test": F.expr("count_if(role = 'test')"), name: F.expr(f"avg(if(role = 'test', {error}, NULL))")}
     with storage.staged(f"{output}/{target.attribute}", replace_depth=0) as folder:
         train(inputs, target, f"{folder}/model")

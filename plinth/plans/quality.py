@@ -42,7 +42,9 @@ def validate_buildings(spark: SparkSession, data_dir: str, output: str | None =
     with storage.staged(root, replace_depth=0) as folder:
         table = F.expr("if(size(problems) = 0, 'clean', 'quarantine')")
         checked.withColumn("table", table).write.mode("append").partitionBy("table").parquet(folder)
-    quarantine = spark.read.schema(checked.withColumn("table", table).schema).parquet(root).where("table = 'quarantine'")
+    quarantine = (
+        spark.read.schema(checked.withColumn("table", table).schema).parquet(root).where("table = 'quarantine'")
+    )
     return quarantine.select("fid", F.explode("problems").alias("problem"), "country")
 
 
@@ -60,9 +62,13 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def border_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buildings that lie outside the country whose file delivered them, and the country they do lie in."""
-    buildings = stored(usable(spread(tables.buildings(spark, data_dir)), "lonlat_centre").select("fid", "country", "lonlat_centre"))
+    buildings = stored(
+        usable(spread(tables.buildings(spark, data_dir)), "lonlat_centre").select("fid", "country", "lonlat_centre")
+    )
     outlines = tables.boundaries(spark, data_dir).where("admin_level = 'ADM0'")
-    hits = locate(buildings, "lonlat_centre", outlines.selectExpr("boundary_id", "country AS found", "geometry"), "boundary_id")
+    hits = locate(
+        buildings, "lonlat_centre", outlines.selectExpr("boundary_id", "country AS found", "geometry"), "boundary_id"
+    )
     places = buildings.unionByName(hits, allowMissingColumns=True).groupBy("fid", "country").agg(
         F.expr("count_if(found = country) AS n_at_home"), F.min_by("found", "boundary_id").alias("found_country")
     )

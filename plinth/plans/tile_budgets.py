@@ -15,12 +15,13 @@ from plinth.operators.thinning import TINY_SIDE
 from plinth.operators.tile_encoding import encode, with_overflow
 from plinth.operators.tiling import cut_to_own_tile, with_tile, with_world_position
 from plinth.operators.zoom_plan import BUILDINGS, at_zooms, with_band
+from plinth.plans.inputs import placed_buildings, planned_bands
 from plinth.plans.tile_building import BUILDING_CONTENT, BUILDING_ZOOMS
-from plinth.plans.tile_planning import placed_buildings, planned_bands
 from plinth.session import output_folder, spread, stored
 from plinth.tables import ATTRIBUTES
 
-COUNTRY_TILE = (*TILE, "country")
+# The most selective key comes first, since Spark sorts fastest on that one.
+COUNTRY_TILE = ("x", "y", "z", "country")
 _PLACE = ("fid", "country", "metre_key", "world_x", "world_y")
 
 
@@ -71,13 +72,17 @@ def reduce_tiny_polygons(spark: SparkSession, data_dir: str, output: str | None
     buildings = placed_buildings(spark, data_dir, "metre_key", "area", "mercator_area").where("area > 0")
     buildings = at_zooms(with_band(buildings, F.lit(BUILDINGS), planned_bands(spark, data_dir)))
     tiny = buildings.withColumn("unit_area", F.expr(f"mercator_area * pow(4, z) / {unit_metres(0) ** 2}d"))
-    tiny = stored(with_tile(tiny.where(F.col("unit_area") < TINY_SIDE**2)).select(*_PLACE, *TILE, *ATTRIBUTES, "unit_area"))
+    tiny = stored(
+        with_tile(tiny.where(F.col("unit_area") < TINY_SIDE**2)).select(*_PLACE, *TILE, *ATTRIBUTES, "unit_area")
+    )
 
     squares = thinning.stand_in_squares(tiny, COUNTRY_TILE).where("gets_square")
     for axis in "xy":
         middle = F.expr(f"int(round((world_{axis} * shiftleft(1, z) - {axis}) * {EXTENT}))")
         squares = squares.withColumns({f"{axis}0": middle - TINY_SIDE // 2, f"{axis}1": middle + TINY_SIDE // 2})
-    outline = F.format_string("POLYGON ((%1$d %2$d, %3$d %2$d, %3$d %4$d, %1$d %4$d, %1$d %2$d))", "x0", "y0", "x1", "y1")
+    outline = F.format_string(
+        "POLYGON ((%1$d %2$d, %3$d %2$d, %3$d %4$d, %1$d %4$d, %1$d %2$d))", "x0", "y0", "x1", "y1"
+    )
     squares = squares.select(*COUNTRY_TILE, "fid", *ATTRIBUTES, outline.alias("wkt"))
     with storage.staged(root, replace_depth=0) as folder:
         squares.write.mode("append").parquet(folder)

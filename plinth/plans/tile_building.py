@@ -12,7 +12,7 @@ from plinth.operators.features import reproject, usable
 from plinth.operators.tile_encoding import TileContent
 from plinth.operators.vector_tiles import tile_features
 from plinth.operators.zoom_plan import BUILDINGS, LAST_BOUNDARY_ZOOM, at_zooms, with_band, zoom_bands
-from plinth.plans.tile_planning import planned_bands
+from plinth.plans.inputs import planned_bands
 from plinth.session import output_folder, spread, stored
 from plinth.sources.outputs import finished_files, unfinished
 from plinth.sources.pmtiles import describe_features, read_tiles, write_archives
@@ -52,10 +52,14 @@ def repair_tile_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def pieces(features: DataFrame, identity: str, layer: Column, large_shapes: bool) -> DataFrame:
         shown = at_zooms(reproject(with_band(spread(features), layer, bands), MERCATOR))
-        return tiling.cut(shown.select("layer", F.col(identity).alias("feature_id"), "z", "geometry", "bbox"), forms, large_shapes)
+        return tiling.cut(
+            shown.select("layer", F.col(identity).alias("feature_id"), "z", "geometry", "bbox"), forms, large_shapes
+        )
 
     buildings = pieces(tables.buildings(spark, data_dir), "fid", F.lit(BUILDINGS), large_shapes=False)
-    return buildings.union(pieces(tables.boundaries(spark, data_dir), "boundary_id", F.col("admin_level"), large_shapes=True))
+    return buildings.union(
+        pieces(tables.boundaries(spark, data_dir), "boundary_id", F.col("admin_level"), large_shapes=True)
+    )
 
 
 def build_tiles(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:

@@ -10,8 +10,9 @@ from plinth.functions.values import centre, clamp, or_all
 from plinth.operators import zoom_plan
 from plinth.operators.features import usable
 from plinth.operators.groups import Pass, last_before, scan_groups
-from plinth.operators.tiling import cover, with_tile, with_world_position
+from plinth.operators.tiling import cover, with_tile
 from plinth.operators.zoom_plan import BUILDINGS, at_zooms, with_band
+from plinth.plans.inputs import placed_buildings, planned_bands
 from plinth.session import spread, stored
 
 DEEPEST_ZOOM = 22
@@ -20,16 +21,6 @@ UNITS_BETWEEN_NEIGHBOURS = 8
 _SKETCH_BITS = 14
 
 
-def planned_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zoom bands of every country that has boundaries or buildings."""
-    return zoom_plan.zoom_bands(tables.boundaries(spark, data_dir), tables.buildings(spark, data_dir))
-
-
-def placed_buildings(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
-    """The usable buildings with the world position of their centre and the named measures."""
-    return with_world_position(usable(spread(tables.buildings(spark, data_dir)), "lonlat_centre", *measures))
-
-
 def mean_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean on-screen area of each country's units per level, and the zoom at which they become legible."""
     return zoom_plan.mean_areas(tables.boundaries(spark, data_dir))
@@ -43,16 +34,20 @@ def zoom_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, layer and tile, the features that are candidates for it and their vertices."""
-    features = with_band(_layers(spark, data_dir, "mercator_bbox", "n_points"), F.col("layer"), planned_bands(spark, data_dir))
+    features = with_band(
+        _layers(spark, data_dir, "mercator_bbox", "n_points"), F.col("layer"), planned_bands(spark, data_dir)
+    )
     return cover(at_zooms(features), "mercator_bbox").groupBy("country", "layer", *TILE).agg(
         F.count("*").alias("n_features"), F.sum("n_points").alias("n_points")
     )
 
 
 def guess_max_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's top zoom, from the typical distance between buildings that follow each other on a Hilbert curve."""
+    """Each country's top zoom, from the typical distance between consecutive buildings on a Hilbert curve."""
     metres = (F.floor(clamp(centre(axis), 0, 2**METRE_GRID_BITS - 1)).alias(axis) for axis in "xy")
-    points = stored(usable(tables.buildings(spark, data_dir), "metre_key").select("country", "metre_key", *metres).distinct())
+    points = stored(
+        usable(tables.buildings(spark, data_dir), "metre_key").select("country", "metre_key", *metres).distinct()
+    )
     steps = scan_groups(points, ["country"], Pass(["metre_key"], {"previous": last_before(F.struct("x", "y"))}))
     spacings = steps.groupBy("country").agg(
         F.count("*").alias("n_points"), F.expr("exp(avg(ln(hypot(x - previous.x, y - previous.y)))) AS spacing_m")
@@ -65,9 +60,13 @@ def extend_zooms(spark: SparkSession, data_dir: str, first_zoom: int = 14, budge
     """Per country, the first zoom at which no tile holds more buildings than the budget, or the deepest there is."""
     placed = with_tile(at_zooms(placed_buildings(spark, data_dir), first_zoom, DEEPEST_ZOOM))
     zooms = placed.groupBy("country", *TILE).count().groupBy("country", F.col("z").alias("max_zoom"))
-    zooms = zooms.agg(F.count("*").alias("n_tiles"), F.max("count").alias("fullest")).withColumn("fits", F.col("fullest") <= budget)
+    zooms = zooms.agg(
+        F.count("*").alias("n_tiles"), F.max("count").alias("fullest")
+    ).withColumn("fits", F.col("fullest") <= budget)
     stops = zooms.where(f"fits OR max_zoom = {DEEPEST_ZOOM}").groupBy("country")
-    return stops.agg(F.min(F.struct("max_zoom", "n_tiles", "fullest", "fits")).alias("stop")).select("country", "stop.*")
+    return stops.agg(
+        F.min(F.struct("max_zoom", "n_tiles", "fullest", "fits")).alias("stop")
+    ).select("country", "stop.*")
 
 
 def approx_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +75,15 @@ def approx_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     zooms = range(MAX_ZOOM + 1)
     countries = placed_buildings(spark, data_dir).select("country", *deepest).groupBy("country").agg(
         F.count("*").alias("n_buildings"),
-        *(F.expr(f"theta_sketch_agg((x >> {MAX_ZOOM - z} << 32) | (y >> {MAX_ZOOM - z}), {_SKETCH_BITS}) AS z{z}") for z in zooms),
+        *(
+            F.expr(f"theta_sketch_agg((x >> {MAX_ZOOM - z} << 32) | (y >> {MAX_ZOOM - z}), {_SKETCH_BITS}) AS z{z}")
+            for z in zooms
+        ),
     )
     estimates = ", ".join(f"theta_sketch_estimate(theta_union_agg(z{z}, {_SKETCH_BITS}))" for z in zooms)
-    groups = countries.rollup("country").agg(F.sum("n_buildings").alias("n_buildings"), F.expr(f"array({estimates}) AS estimates"))
+    groups = countries.rollup("country").agg(
+        F.sum("n_buildings").alias("n_buildings"), F.expr(f"array({estimates}) AS estimates")
+    )
     per_zoom = groups.select(or_all("country"), "n_buildings", F.posexplode("estimates").alias("z", "est_tiles"))
     return per_zoom.select("country", "z", "n_buildings", "est_tiles")
 

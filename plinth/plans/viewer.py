@@ -50,7 +50,9 @@ def nearest_building(spark: SparkSession, data_dir: str, within_metres: float =
 
 def pick_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The administrative unit under each click at every level, with the labels of its popup."""
-    points = clicks(tables.load(spark, data_dir, "map_events")).selectExpr("event_id", "struct(lon AS x, lat AS y) AS point")
+    points = clicks(tables.load(spark, data_dir, "map_events")).selectExpr(
+        "event_id", "struct(lon AS x, lat AS y) AS point"
+    )
     hits = locate(points, "point", tables.boundaries(spark, data_dir).drop("country"), "boundary_id")
     return hits.groupBy("event_id", "admin_level").agg(
         F.min("boundary_id").alias("boundary_id"),
@@ -62,18 +64,27 @@ def pick_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiles_in_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tiles each map view wants, how many of them are published with buildings, and what those hold."""
-    sound = finite("zoom", "west", "south", "east", "north") & F.expr("kind = 'view' AND west <= east AND south <= north")
+    sound = finite("zoom", "west", "south", "east", "north") & F.expr(
+        "kind = 'view' AND west <= east AND south <= north"
+    )
     views = tables.load(spark, data_dir, "map_events").where(sound).select(
         "event_id",
         display_zoom("zoom").alias("z"),
         *(world_x(side).alias(side) for side in ("west", "east")),
-        *(world_y(f"greatest(-{_VIEW_LATITUDE}d, least({_VIEW_LATITUDE}d, {side}))").alias(side) for side in ("north", "south")),
+        *(
+            world_y(f"greatest(-{_VIEW_LATITUDE}d, least({_VIEW_LATITUDE}d, {side}))").alias(side)
+            for side in ("north", "south")
+        ),
     )
     views = views.withColumns({side: tile_index(side, "z") for side in ("west", "north", "east", "south")}).distinct()
     views = stored(views.withColumn("window", box("west", "north", "east", "south")))
 
     layers = read_tiles(tables.load(spark, data_dir, "tile_archives"), "layers").rows.select(*TILE, F.inline("layers"))
-    published = layers.where(f"layer = '{BUILDINGS}' AND n_features > 0").groupBy(*TILE).agg(F.sum("n_features").alias("n_features"))
+    published = (
+        layers.where(f"layer = '{BUILDINGS}' AND n_features > 0")
+        .groupBy(*TILE)
+        .agg(F.sum("n_features").alias("n_features"))
+    )
     published = published.select("z", box(*"xyxy").alias("bbox"), F.lit(1).cast("long").alias("n_found"), "n_features")
     found = totals_in_windows(views, published, {"n_found": F.sum, "n_features": F.sum}, cell=8, keys=["z"])
     return found.fillna(0, ["n_found", "n_features"]).selectExpr(
@@ -88,12 +99,23 @@ def city_search(spark: SparkSession, data_dir: str, suggestions: int = 5) -> Dat
     """
     searches = tables.load(spark, data_dir, "map_events").where("kind = 'search'").select("event_id", "search_text")
     searches = stored(searches.distinct().select("event_id", search_key("search_text").alias("text")))
-    texts = searches.where("text != ''").select("text").distinct().withColumn("prefix", F.left("text", F.lit(_INDEXED_PREFIX)))
+    texts = (
+        searches.where("text != ''")
+        .select("text")
+        .distinct()
+        .withColumn("prefix", F.left("text", F.lit(_INDEXED_PREFIX)))
+    )
 
     units = usable(tables.boundaries(spark, data_dir)).drop("geometry").withColumn("name", search_key("shape_name"))
     lengths = f"explode(sequence(1, greatest(1, least(length(name), {_INDEXED_PREFIX})))) AS prefix_length"
     prefixes = units.selectExpr("*", lengths).withColumn("prefix", F.left("name", "prefix_length"))
     best_first = Window.partitionBy("text").orderBy(F.expr("name != text"), "admin_level", "boundary_id")
-    matches = prefixes.join(texts, "prefix").where("startswith(name, text)").withColumn("match_no", F.row_number().over(best_first))
-    matches = matches.where(F.col("match_no") <= suggestions).select("text", "match_no", "boundary_id", "shape_name", "bbox.*")
+    matches = (
+        prefixes.join(texts, "prefix")
+        .where("startswith(name, text)")
+        .withColumn("match_no", F.row_number().over(best_first))
+    )
+    matches = matches.where(F.col("match_no") <= suggestions).select(
+        "text", "match_no", "boundary_id", "shape_name", "bbox.*"
+    )
     return lookup(searches, matches, ["text"], "inner").drop("text")

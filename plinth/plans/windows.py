@@ -6,25 +6,23 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth import storage, tables
-from plinth.functions.values import BOX_FIELDS, box, centre, extent_box, finite, uniform
+from plinth.functions.values import BOX_FIELDS, box, centre, extent_box, uniform
 from plinth.operators import features, window_totals
+from plinth.plans.inputs import query_windows
 from plinth.session import output_folder, stored
 
 # Five kilometres square in the largest city.
 CITY_WINDOW = (4149980.0, 2699980.0, 4154980.0, 2704980.0)
 DENSITY_CELL_METRES = 128
 
-
-def query_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requested boxes as ``window``, which is null unless the bounds are finite and in order."""
-    sound = finite(*BOX_FIELDS) & F.expr("xmin <= xmax AND ymin <= ymax")
-    window = F.when(sound, box(*BOX_FIELDS)).alias("window")
-    return tables.load(spark, data_dir, "query_windows").select("window_id", "size_m", window)
+_COUNT_SUMMARIES = {"mean_count": F.avg, "min_count": F.min, "max_count": F.max}
 
 
-def filter_bbox(spark: SparkSession, data_dir: str, window: features.Window = CITY_WINDOW) -> DataFrame:
+def filter_bbox(spark: SparkSession, data_dir: str, window: features.Bounds = CITY_WINDOW) -> DataFrame:
     """The buildings whose exact footprint meets one box."""
-    return features.filter_bbox(tables.buildings(spark, data_dir), window).select("fid", "country", "id", "height", "age", "type")
+    return features.filter_bbox(tables.buildings(spark, data_dir), window).select(
+        "fid", "country", "id", "height", "age", "type"
+    )
 
 
 def count_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +48,10 @@ def window_benchmark(
     buildings = tables.buildings(spark, data_dir)
     extents = features.usable(buildings).groupBy("country").agg(extent_box().alias("extent"))
     squares = extents.select("country", F.explode(F.lit(list(sizes))).alias("size_m"), "extent").selectExpr(
-        "country", "size_m", f"explode(sequence(0, {draws - 1})) AS draw", *(f"extent.{name} AS ext_{name}" for name in BOX_FIELDS)
+        "country",
+        "size_m",
+        f"explode(sequence(0, {draws - 1})) AS draw",
+        *(f"extent.{name} AS ext_{name}" for name in BOX_FIELDS),
     )
     for axis in "xy":
         room = F.expr(f"greatest(ext_{axis}max - size_m - ext_{axis}min, 0)")
@@ -81,12 +82,13 @@ def estimate_counts(windows: DataFrame, root: str) -> DataFrame:
     return counted.withColumn("est_buildings", F.expr("double(coalesce(count, 0))")).drop("count")
 
 
-def approx_window_counts(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
+def approx_window_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """The likely size of each box download. The density summary in ``output`` is built once and then reused."""
     root = f"{output_folder(spark, output)}/density"
     if overwrite or not storage.exists(root):
         write_density(tables.buildings(spark, data_dir), root)
-    return estimate_counts(query_windows(spark, data_dir).where("window IS NOT NULL"), root).select("window_id", "est_buildings")
-
-
-_COUNT_SUMMARIES = {"mean_count": F.avg, "min_count": F.min, "max_count": F.max}
+    return estimate_counts(
+        query_windows(spark, data_dir).where("window IS NOT NULL"), root
+    ).select("window_id", "est_buildings")

@@ -22,8 +22,8 @@ from plinth.functions.values import row_bytes
 LIMITS = {
     "spark.plinth.maxGroupRows": 100_000,
     "spark.plinth.maxBroadcastBytes": 128 << 20,
-    "spark.plinth.maxInlineFileBytes": 64 << 20,
-    "spark.plinth.maxGeoPackageBytes": 512 << 20,
+    "spark.plinth.maxInlineFileBytes": 16 << 20,
+    "spark.plinth.maxGeoPackageBytes": 128 << 20,
 }
 
 # Settings that must be made before a session starts. The two for malloc keep NumPy's short-lived
@@ -64,18 +64,23 @@ def prepare(spark: SparkSession) -> SparkSession:
                 spark.conf.set(key, value)
         _prepared_sessions.add(spark)
     if spark.sparkContext not in _prepared_contexts:
-        package, packed = Path(__file__).parent, io.BytesIO()
-        if package.is_dir():
-            with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
-                for module in package.rglob("*.py"):
-                    archive.write(module, module.relative_to(package.parent))
-            path = f"{new_folder(spark, 'code')}/plinth-{uuid.uuid4().hex}.zip"
-            storage.write_bytes(path, packed.getvalue())
-            spark.sparkContext.addPyFile(path)
+        _ship_package(spark, new_folder(spark, "code"))
         _prepared_contexts.add(spark.sparkContext)
     return spark
 
 
+def _ship_package(spark: SparkSession, folder: str) -> None:
+    package, packed = Path(__file__).parent, io.BytesIO()
+    if not package.is_dir():
+        return
+    with zipfile.ZipFile(packed, "w", strict_timestamps=False) as archive:
+        for module in package.rglob("*.py"):
+            archive.write(module, module.relative_to(package.parent))
+    path = f"{folder}/plinth-{uuid.uuid4().hex}.zip"
+    storage.write_bytes(path, packed.getvalue())
+    spark.sparkContext.addPyFile(path)
+
+
 def limit(spark: SparkSession, name: str) -> int:
     key = f"spark.plinth.{name}"
     return int(spark.conf.get(key, str(LIMITS[key])))
@@ -107,12 +112,12 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="plinth-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
-    return storage.normalized(context.getCheckpointDir())
+    return storage.normalized(folder)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/plinth-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -126,10 +131,10 @@ def stored(rows: DataFrame, columnar: bool = False) -> DataFrame:
     By default this is a checkpoint, which keeps the partitions as they are. A ``columnar`` copy is
     Parquet: dearer to write, but Spark knows its true size, can split it and reads only the columns asked for.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "table")
+    spark = prepare(rows.sparkSession)
     if not columnar:
         return rows.checkpoint()
+    folder = new_folder(spark, "table")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -159,7 +164,7 @@ def task_count(spark: SparkSession, uneven: bool = False) -> int:
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run independent steps at the same time, so that one fills the cores another leaves idle, and give their results."""
+    """The results of independent steps, run at the same time so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

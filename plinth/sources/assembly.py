@@ -75,7 +75,9 @@ def write_files(
     small_file, n_tasks = limit(spark, "maxInlineFileBytes"), task_count(spark)
     with storage.staged(root) as folder, storage.temporary_folder(folder) as spool_folder:
         run = Run(folder, template)
-        blocks = map_batches(run.named(rows), lambda part: _spool(part, run, encode, spool_folder), from_arrow_schema(_BLOCK))
+        blocks = map_batches(
+            run.named(rows), lambda part: _spool(part, run, encode, spool_folder), from_arrow_schema(_BLOCK)
+        )
         if summaries is not None:
             keys = F.to_json(F.struct(F.lit(0), *template_keys(template))).alias("keys")
             heads = summaries.select(output_name(template).alias("output"), keys, F.lit(0).alias("n_rows"), "summary")
@@ -120,7 +122,9 @@ def _plan(batches: Iterator[pa.RecordBatch], run: Run, lay_out: Layout, small_fi
 def _placed(output: str, pieces: list[Piece]) -> Iterator[dict]:
     offset = 0
     for piece in pieces:
-        yield {"output": output, "offset": offset, **(piece._asdict() if isinstance(piece, Span) else {"literal": piece})}
+        yield {
+            "output": output, "offset": offset, **(piece._asdict() if isinstance(piece, Span) else {"literal": piece})
+        }
         offset += length_of(piece)
 
 

@@ -31,7 +31,10 @@ _PROJECTED = {
         (crs.ORIGIN_LAT, crs.ORIGIN_LON, crs.FALSE_EASTING, crs.FALSE_NORTHING),
     ),
     3857: _Projected(
-        "WGS 84 / Pseudo-Mercator", 4326, "Popular Visualisation Pseudo Mercator", "Popular_Visualisation_Pseudo_Mercator",
+        "WGS 84 / Pseudo-Mercator",
+        4326,
+        "Popular Visualisation Pseudo Mercator",
+        "Popular_Visualisation_Pseudo_Mercator",
         (0, 0, 0, 0),
     ),
 }
@@ -68,9 +71,13 @@ def wkt(epsg: int) -> str:
 def projjson(epsg: int) -> dict:
     """A full definition for a supported system, otherwise just its code."""
     definition = {"name": name(epsg), "id": {"authority": "EPSG", "code": epsg}}
-    axes = [dict(zip(("name", "abbreviation", "direction", "unit"), axis)) for axis in _AXES.get(epsg, _GEOGRAPHIC_AXES)]
+    axes = [
+        dict(zip(("name", "abbreviation", "direction", "unit"), axis)) for axis in _AXES.get(epsg, _GEOGRAPHIC_AXES)
+    ]
     if system := _GEOGRAPHIC.get(epsg):
-        ellipsoid = {"name": system.ellipsoid, "semi_major_axis": crs.RADIUS, "inverse_flattening": system.inverse_flattening}
+        ellipsoid = {
+            "name": system.ellipsoid, "semi_major_axis": crs.RADIUS, "inverse_flattening": system.inverse_flattening
+        }
         return definition | {
             "type": "GeographicCRS",
             "datum": {"type": "GeodeticReferenceFrame", "name": system.datum, "ellipsoid": ellipsoid},
@@ -78,7 +85,8 @@ def projjson(epsg: int) -> dict:
         }
     if system := _PROJECTED.get(epsg):
         parameters = [
-            {"name": key, "value": value, "unit": unit} for (key, _, unit), value in zip(_ORIGIN_PARAMETERS, system.origin)
+            {"name": key, "value": value, "unit": unit}
+            for (key, _, unit), value in zip(_ORIGIN_PARAMETERS, system.origin)
         ]
         return definition | {
             "type": "ProjectedCRS",

@@ -136,7 +136,9 @@ def decode(
         reader = file_format.open(source)
         facts, parts = reader.facts(), list(reader.parts())
         if systems and parts and facts["epsg"] not in systems:
-            raise BrokenFile(f"unknown coordinate system EPSG:{facts['epsg']}" if facts["epsg"] else "no coordinate system stated")
+            raise BrokenFile(
+                f"unknown coordinate system EPSG:{facts['epsg']}" if facts["epsg"] else "no coordinate system stated"
+            )
         if len(parts) > 1 and source.open().size() > source.part_bytes:
             path = source.path or source.share(source.open())
             yield pa.table({"_path": [path] * len(parts), "_part": list(map(json.dumps, parts))})
@@ -225,7 +227,9 @@ class _Records:
         present = set(table.column_names)
         columns = [pa.repeat(row[name], len(table)) for name in self.carried]
         for name, field in self.read.items():
-            columns.append(typed_array(table[name], field.type) if name in present else pa.nulls(len(table), field.type))
+            columns.append(
+                typed_array(table[name], field.type) if name in present else pa.nulls(len(table), field.type)
+            )
         return pa.Table.from_arrays(columns, schema=self.schema)
 
 
@@ -284,7 +288,9 @@ def _infer_attributes(files: DataFrame, file_format: FileFormat, taken: Sequence
     for name, _, own_kinds in sorted(listed, key=lambda row: (row[1], row[0])):
         names.setdefault(name.lower(), f"source_{name}" if name.lower() in (*taken, *RESERVED) else name)
         kinds.setdefault(name.lower(), set()).update(own_kinds)
-    return {key: pa.field(name, to_arrow_type(DataType.fromDDL(_common_type(kinds[key])))) for key, name in names.items()}
+    return {
+        key: pa.field(name, to_arrow_type(DataType.fromDDL(_common_type(kinds[key])))) for key, name in names.items()
+    }
 
 
 @cache

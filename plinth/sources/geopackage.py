@@ -30,6 +30,8 @@ from plinth.sources import crs_definitions
 from plinth.sources.assembly import Block, Piece, length_of, write_files
 from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode
 
+FILE_PATTERN = "*.{gpkg,gpkg.zip}"
+
 # From the GeoPackage standard: file signature, application id and version, column types, envelope
 # sizes by flag, and the tables that register a layer.
 _SIGNATURE, _APPLICATION_ID, _VERSION = b"SQLite format 3\0", 0x47504B47, 10300
@@ -82,7 +84,9 @@ def write_geopackage(features: DataFrame, root: str, template: str) -> DataFrame
     n_volumes = F.ceil(F.sum(row_bytes(features.schema)) / limit(spark, "maxGeoPackageBytes")).alias("_n_volumes")
     sized = lookup(features, stored_for_join(features.groupBy(*keys).agg(n_volumes)), keys)
     rows = sized.withColumns({"_volume": F.expr("pmod(xxhash64(fid), _n_volumes)"), "_epsg": row_epsg(features)})
-    rows = rows.repartition(task_count(spark, uneven=True), *keys, "_volume").sortWithinPartitions(*keys, "_volume", "fid")
+    rows = rows.repartition(
+        task_count(spark, uneven=True), *keys, "_volume"
+    ).sortWithinPartitions(*keys, "_volume", "fid")
     encode = partial(
         _volumes,
         attributes=attribute_names(features, "fid", "_placeholder", *keys),
@@ -165,7 +169,9 @@ class _GeoPackageReader:
                 continue
             for name, geometry, epsg in database.execute(_FEATURE_LAYERS).fetchall():
                 listing = "SELECT name, type FROM pragma_table_info(?) WHERE pk = 0 AND lower(name) != lower(?)"
-                layers.append(_Layer(member, name, geometry, epsg, database.execute(listing, (name, geometry)).fetchall()))
+                layers.append(
+                    _Layer(member, name, geometry, epsg, database.execute(listing, (name, geometry)).fetchall())
+                )
         return layers
 
     def _query(self, layer: _Layer, sql: str, *parameters: object) -> sqlite3.Cursor:
@@ -236,10 +242,16 @@ def _database(layer: str, epsg: int, attributes: pa.Schema, batches: Iterable, c
     insert = f"INSERT INTO {_identifier(layer)} VALUES (?, ?{', ?' * len(attributes)})"
     header, boxes, n_rows = b"GP\0\1" + struct.pack("<i", epsg), [], 0
     with closing(sqlite3.connect(":memory:")) as database:
-        database.executescript(f"PRAGMA application_id = {_APPLICATION_ID}; PRAGMA user_version = {_VERSION}; {_REGISTRY}")
-        database.execute(f"CREATE TABLE {_identifier(layer)} (fid INTEGER PRIMARY KEY NOT NULL, geom GEOMETRY{''.join(declared)})")
+        database.executescript(
+            f"PRAGMA application_id = {_APPLICATION_ID}; PRAGMA user_version = {_VERSION}; {_REGISTRY}"
+        )
+        database.execute(
+            f"CREATE TABLE {_identifier(layer)} (fid INTEGER PRIMARY KEY NOT NULL, geom GEOMETRY{''.join(declared)})"
+        )
         for batch in batches:
-            values = (batch[field.name].cast(field.type if field.type in _SQL_TYPES else pa.string()) for field in attributes)
+            values = (
+                batch[field.name].cast(field.type if field.type in _SQL_TYPES else pa.string()) for field in attributes
+            )
             columns = [batch["fid"], join(header, batch["geometry"]), *values]
             database.executemany(insert, zip(*(column.to_pylist() for column in columns)))
             boxes, n_rows = [*boxes, extent_of(batch["bbox"])], n_rows + len(batch)
@@ -258,8 +270,12 @@ def _zip_layout(blocks: list[Block]) -> Iterator[Piece]:
     unknown, offset, directory = 0xFFFFFFFF, 0, b""
     for content, _, member in sorted(blocks, key=lambda block: block.summary["name"]):
         name, far = member["name"].encode(), struct.pack("<HHQ", 1, 8, offset) * (offset >= unknown)
-        entry = struct.pack("<5H3IH", 45 if far else 20, 0, 8, 0, 33, member["crc"], content.length, member["size"], len(name))
-        directory += b"PK\1\2\x2d\0" + entry + struct.pack("<4H2I", len(far), 0, 0, 0, 0, min(offset, unknown)) + name + far
+        entry = struct.pack(
+            "<5H3IH", 45 if far else 20, 0, 8, 0, 33, member["crc"], content.length, member["size"], len(name)
+        )
+        directory += b"PK\1\2\x2d\0" + entry + struct.pack(
+            "<4H2I", len(far), 0, 0, 0, 0, min(offset, unknown)
+        ) + name + far
         local_header = b"PK\3\4" + entry + b"\0\0" + name
         yield from (local_header, content)
         offset += length_of(local_header, content)
@@ -268,7 +284,9 @@ def _zip_layout(blocks: list[Block]) -> Iterator[Piece]:
     if offset >= unknown:
         yield b"PK\6\6" + struct.pack("<Q2H2I4Q", 44, 45, 45, 0, 0, *counts, offset)
         yield b"PK\6\7" + struct.pack("<IQI", 0, offset + len(directory), 1)
-    yield b"PK\5\6" + struct.pack("<4H2IH", 0, 0, *(min(n, 0xFFFF) for n in counts[:2]), counts[2], min(offset, unknown), 0)
+    yield b"PK\5\6" + struct.pack(
+        "<4H2IH", 0, 0, *(min(n, 0xFFFF) for n in counts[:2]), counts[2], min(offset, unknown), 0
+    )
 
 
 GEOPACKAGE = FileFormat(

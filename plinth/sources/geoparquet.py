@@ -22,11 +22,11 @@ from plinth.functions.batch import Batches, extent_of, for_each_partition, in_ba
 from plinth.functions.names import template_keys
 from plinth.functions.values import BOX_FIELDS
 from plinth.kernels.crs import LONLAT
-from plinth.operators.features import normalize_geometry, row_epsg
+from plinth.operators.features import Bounds, filter_bbox, normalize_geometry, row_epsg
 from plinth.session import prepare, stored_for_join
 from plinth.sources import crs_definitions
 from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode, describe
-from plinth.sources.outputs import Run, with_placeholders
+from plinth.sources.outputs import Run, recorded_files, with_placeholders
 
 VERSION = "1.1.0"
 
@@ -71,14 +71,21 @@ def write_dataset(
             for output, key_values, first, rows in run.outputs(batches):
                 name = f"part-{TaskContext.get().partitionId():07d}-{len(receipts)}-{run.id}.parquet"
                 own = json.loads(first["_columns"][0].as_py()) if "_columns" in first.column_names else columns
-                file, groups = posixpath.join(output, name), in_batches_of((part.select(own) for part in rows), encoding.row_group_rows)
-                written = _write_file(f"{folder}/{file}", first.select(own).schema, groups, first["_epsg"][0].as_py(), encoding)
+                file, groups = (
+                    posixpath.join(output, name),
+                    in_batches_of((part.select(own) for part in rows), encoding.row_group_rows),
+                )
+                written = _write_file(
+                    f"{folder}/{file}", first.select(own).schema, groups, first["_epsg"][0].as_py(), encoding
+                )
                 receipts.append(run.receipt(output, key_values, file, *written))
             run.record(receipts)
 
         for_each_partition(run.named(arranged.withColumn("_epsg", epsg)), write_partition)
         if not keys and not run.wrote_anything():
-            for_each_partition(run.named(with_placeholders(features.limit(0)).withColumn("_epsg", epsg)), write_partition)
+            for_each_partition(
+                run.named(with_placeholders(features.limit(0)).withColumn("_epsg", epsg)), write_partition
+            )
     return run.files(features, root)
 
 
@@ -88,7 +95,7 @@ def read_dataset(spark: SparkSession, root: str | Sequence[str], schema: StructT
     Without a ``schema``, the columns of all files are merged, the geometry column is normalised and the
     coordinate system is taken from the first file.
     """
-    roots = [root] if isinstance(root, str) else list(root)
+    roots = list(map(storage.normalized, [root] if isinstance(root, str) else root))
     reader = prepare(spark).read.option("recursiveFileLookup", True)
     if schema is not None:
         return reader.schema(schema).parquet(*filter(storage.exists, roots))
@@ -96,13 +103,24 @@ def read_dataset(spark: SparkSession, root: str | Sequence[str], schema: StructT
     return normalize_geometry(table, _ParquetReader(Source("", None, min(table.inputFiles()), 0, "")).facts()["epsg"])
 
 
+def read_window(spark: SparkSession, root: str, window: Bounds) -> DataFrame:
+    """The features of a dataset from ``write_dataset`` that meet a box. Only files whose extent meets it are opened."""
+    xmin, ymin, xmax, ymax = window
+    files, extent = recorded_files(spark, root), F.col("extent")
+    met = files.where((extent[0] <= xmax) & (extent[1] <= ymax) & (extent[2] >= xmin) & (extent[3] >= ymin))
+    paths = [path for path, in met.select("path").collect() if storage.exists(path)]
+    return filter_bbox(read_dataset(spark, paths or root), window)
+
+
 def with_stored_position(dataset: DataFrame, files: DataFrame, *file_columns: str) -> DataFrame:
     """Add ``row_no``, a row's position in its output across all of its files, to rows from ``read_dataset``.
 
     ``files`` lists the dataset's files, of which ``file_columns`` are added too.
     """
     earlier = Window.partitionBy("output").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select(F.col("file_name").alias("_file"), F.sum("n_rows").over(earlier).alias("_start"), *file_columns)
+    starts = files.select(
+        F.col("file_name").alias("_file"), F.sum("n_rows").over(earlier).alias("_start"), *file_columns
+    )
     rows = dataset.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS row_no")
     rows = rows.join(stored_for_join(starts), "_file")
     return rows.withColumn("row_no", F.expr("row_no + coalesce(_start, 0)")).drop("_file", "_start")
@@ -121,8 +139,8 @@ def audit(files: DataFrame) -> DataFrame:
 
 def _write_file(
     path: str, schema: pa.Schema, row_groups: Iterable[pa.Table], epsg: int | None, encoding: Encoding
-) -> tuple[int, int]:
-    """Write one file and give its size and row count."""
+) -> tuple[int, int, list[float] | None]:
+    """Write one file and give its size, row count and extent."""
     has_bbox, extent, n_rows = "bbox" in schema.names, None, 0
     options = {
         "compression": encoding.compression,
@@ -137,7 +155,7 @@ def _write_file(
                 extent = union_of([extent, extent_of(group["bbox"])]) if has_bbox else None
             if encoding.geo:
                 writer.add_key_value_metadata({"geo": json.dumps(_geo_metadata(epsg, has_bbox, extent))})
-        return file.tell(), n_rows
+        return file.tell(), n_rows, extent
 
 
 def _geo_metadata(epsg: int | None, has_bbox: bool, extent: list[float] | None) -> dict:

@@ -24,7 +24,7 @@ from plinth.functions.names import output_name, template_keys
 from plinth.session import stored_for_join
 
 _RECEIPTS = "_receipts"
-_RECEIPT = "run string, output string, keys string, file string, size_bytes bigint, n_rows bigint"
+_RECEIPT = "run string, output string, keys string, file string, size_bytes bigint, n_rows bigint, extent array<double>"
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,12 @@ class Run:
                 slices = (rows.filter(rows["_placeholder"].is_null()) for rows in slices)
             yield output, keys, first[:1], filter(len, slices)
 
-    def receipt(self, output: str, keys: str, file: str, size_bytes: int, n_rows: int) -> dict:
-        return dict(run=self.id, output=output, keys=keys, file=file, size_bytes=size_bytes, n_rows=n_rows)
+    def receipt(
+        self, output: str, keys: str, file: str, size_bytes: int, n_rows: int, extent: list | None = None
+    ) -> dict:
+        return dict(
+            run=self.id, output=output, keys=keys, file=file, size_bytes=size_bytes, n_rows=n_rows, extent=extent
+        )
 
     def record(self, receipts: list[dict]) -> None:
         if receipts:
@@ -73,6 +77,11 @@ def with_placeholders(rows: DataFrame, outputs: DataFrame | None = None) -> Data
     return rows.unionByName(outputs.withColumn("_placeholder", F.lit(True)), allowMissingColumns=True)
 
 
+def recorded_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file that has a receipt, including those that were appended to an output or have since been replaced."""
+    return _files(_receipts(spark, root, "*"), root, None)
+
+
 def finished_files(spark: SparkSession, root: str, keys: str | StructType | None = None) -> DataFrame:
     """``output``, ``file_name``, ``path``, ``size_bytes``, ``n_rows`` and ``keys`` of every finished output's files."""
     per_output = Window.partitionBy("output")
@@ -102,10 +111,12 @@ def _key_schema(rows: DataFrame, template: str) -> StructType:
 def _receipts(spark: SparkSession, root: str, run: str) -> DataFrame:
     if not storage.exists(f"{root}/{_RECEIPTS}/{run.strip('*')}"):
         return spark.createDataFrame([], _RECEIPT).limit(0)
-    return spark.read.schema(_RECEIPT).json(f"{root}/{_RECEIPTS}/{run}")
+    return spark.read.schema(_RECEIPT).json(f"{storage.normalized(root)}/{_RECEIPTS}/{run}")
 
 
 def _files(receipts: DataFrame, root: str, keys: str | StructType | None) -> DataFrame:
     path = F.concat(F.lit(f"{storage.normalized(root)}/"), "file").alias("path")
-    columns = ["output", F.substring_index("file", "/", -1).alias("file_name"), path, "size_bytes", "n_rows", "run"]
+    columns = [
+        "output", F.substring_index("file", "/", -1).alias("file_name"), path, "size_bytes", "n_rows", "extent", "run"
+    ]
     return receipts.select(*columns, *([F.inline(F.array(F.from_json("keys", keys)))] if keys else []))

@@ -33,4 +33,4 @@ def read_csv(spark: SparkSession, root: str, schema: StructType | str) -> DataFr
     """An empty field is null and ``""`` is the empty string."""
     # Spark turns any value equal to nullValue into null, quoted or not, so it must be one that never occurs.
     options = {"multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST", **_DIALECT}
-    return spark.read.schema(schema).options(**options).csv(root)
+    return spark.read.schema(schema).options(**options).csv(storage.normalized(root))

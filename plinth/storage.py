@@ -1,6 +1,6 @@
 """Files on shared storage, and publishing a job's output only once it is complete.
 
-A job writes into a staging folder beside its target. Renaming that folder commits it; its content
+A job writes into a staging folder beside its target. One marker file commits it; its content
 is then moved into place, and a later run finishes the move if this one is stopped. Whatever gets
 replaced is kept under ``_<target>.work/superseded`` until its owner chooses to remove it.
 """
@@ -129,7 +129,7 @@ def staged(target: str, replace_depth: int | None = None) -> Iterator[str]:
     folder = f"{_work_folder(target)}/staging/{run}"
     make_folder(folder)
     yield folder
-    _move(folder, f"{_work_folder(target)}/committed/{run}")
+    write_bytes(f"{_work_folder(target)}/committed/{run}", b"")
     recover(target)
 
 
@@ -137,31 +137,47 @@ def recover(target: str) -> None:
     """Move committed output into place. Safe to repeat, wherever an earlier attempt stopped."""
     target = normalized(target)
     work = _work_folder(target)
-    for run in children(f"{work}/committed"):
-        source, mode = f"{work}/committed/{run}", run.rpartition(".")[2]
-        _publish(source, target, f"{work}/superseded/{run}", -1 if mode == _MERGE else int(mode))
+    for run in (name for name in children(f"{work}/committed") if not name.startswith(".")):
+        source, mode = f"{work}/staging/{run}", run.rpartition(".")[2]
         if exists(source):
-            _move(source, f"{work}/published/{run}")
+            _publish(source, target, f"{work}/superseded/{run}", -1 if mode == _MERGE else int(mode))
+        _move(f"{work}/committed/{run}", f"{work}/published/{run}")
 
 
 def _publish(source: str, target: str, superseded: str, depth: int) -> None:
     if depth != 0 and is_folder(source) and is_folder(target):
         # Bookkeeping (names that start with an underscore) goes last and is only ever added to.
-        for name in sorted(children(source), key=lambda name: name.startswith("_")):
+        for name in _data_first(source):
             below = -1 if name.startswith("_") else depth - 1
             _publish(f"{source}/{name}", f"{target}/{name}", f"{superseded}/{name}", below)
         return
-    if exists(target):
+    # Where folders move file by file, a note tells a later attempt that what it finds in place is new.
+    cleared = f"{superseded}.cleared"
+    if exists(target) and not exists(cleared):
         _move(target, superseded)
+    if not _renames_folders(target):
+        write_bytes(cleared, b"")
     _move(source, target)
 
 
+def _data_first(folder: str) -> list[str]:
+    return sorted(children(folder), key=lambda name: name.startswith("_"))
+
+
 def _work_folder(target: str) -> str:
     parent, name = posixpath.split(target)
     return posixpath.join(parent, f"_{name.replace('=', '-')}.work")
 
 
+def _renames_folders(path: str) -> bool:
+    return resolve(path)[0].type_name not in ("s3", "gcs")
+
+
 def _move(source: str, target: str) -> None:
+    if not _renames_folders(source) and is_folder(source):
+        for name in _data_first(source):
+            _move(f"{source}/{name}", f"{target}/{name}")
+        return
     filesystem, inner = resolve(target)
     filesystem.create_dir(posixpath.dirname(inner))
     filesystem.move(resolve(source)[1], inner)

@@ -13,7 +13,9 @@ from plinth.session import output_folder
 from plinth.streaming import feeds
 
 
-def start_conversion(files: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start_conversion(
+    files: DataFrame, warehouse: Warehouse, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Load arriving GeoPackages. The warehouse knows the files it has, so a repeated batch adds nothing."""
     files = files.drop("download_link").withColumn("country", country_code("file_name"))
     return feeds.start(files, lambda batch, _: warehouse.load(batch), checkpoint, interval)
@@ -25,10 +27,16 @@ def stream_convert_files(spark: SparkSession, data_dir: str, output: str | None
     warehouse = Warehouse(f"{output}/warehouse")
     files = feeds.replay(spark, data_dir, "gpkg_files", "fetched_at", f"{output}/feed")
     start_conversion(files, warehouse, f"{output}/checkpoint").awaitTermination()
-    return warehouse.summary(spark, "country", "fetch_day").withColumnRenamed("n_loaded", "n_features").drop("n_quarantined")
+    return (
+        warehouse.summary(spark, "country", "fetch_day")
+        .withColumnRenamed("n_loaded", "n_features")
+        .drop("n_quarantined")
+    )
 
 
-def start_corrections(edits: DataFrame, table: BuildingTable, output: str, interval: str | None = None) -> StreamingQuery:
+def start_corrections(
+    edits: DataFrame, table: BuildingTable, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Merge each batch of edits into the table. Merging is idempotent, so a repeated batch changes nothing."""
 
     def merge(batch: DataFrame, number: int) -> None:

@@ -19,18 +19,22 @@ def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int) ->
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, arrival: str, folder: str, n_batches: int = 3) -> DataFrame:
-    """A table as a stream of several batches, for backfills. Its files are cut by arrival time and kept in ``folder``."""
+    """A table as a stream of several batches, for backfills. It is cut by arrival time into files in ``folder``."""
     files_per_batch = task_count(spark)
     storage.recover(folder)
     if not storage.exists(folder):
         rows = tables.load(spark, data_dir, table)
         with storage.staged(folder) as staging:
-            rows.repartitionByRange(n_batches * files_per_batch, arrival, rows.columns[0]).write.mode("append").parquet(staging)
+            rows.repartitionByRange(
+                n_batches * files_per_batch, arrival, rows.columns[0]
+            ).write.mode("append").parquet(staging)
     n_files = sum(name.endswith(".parquet") for name in storage.children(folder))
     return watch(spark, folder, table, max(1, -(-n_files // n_batches)))
 
 
-def start(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def start(
+    stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Run a batch every ``interval``; without one, work off what has arrived and stop.
 
     State is kept in RocksDB unless the session says otherwise, since no watermark bounds it.
@@ -43,7 +47,12 @@ def start(stream: DataFrame, each_batch: Callable[[DataFrame, int], None], check
     }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with settings(spark, state):
-        return stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return (
+            stream.writeStream.foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def append_batch(rows: DataFrame, root: str, batch: int) -> None:

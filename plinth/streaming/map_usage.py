@@ -37,7 +37,9 @@ def start_tile_demand(events: DataFrame, output: str, interval: str | None = Non
     )
 
     def count(batch: DataFrame, number: int) -> None:
-        counts = batch.groupBy(*_HOUR_AND_TILE, "session_id").agg(F.count("*").alias("n_views"), F.count_if("late").alias("n_late"))
+        counts = batch.groupBy(*_HOUR_AND_TILE, "session_id").agg(
+            F.count("*").alias("n_views"), F.count_if("late").alias("n_late")
+        )
         feeds.append_batch(counts, f"{output}/demand", number)
 
     return feeds.start(views.dropDuplicates(["event_id"]), count, f"{output}/checkpoint", interval)
@@ -45,7 +47,9 @@ def start_tile_demand(events: DataFrame, output: str, interval: str | None = Non
 
 def tile_demand(spark: SparkSession, output: str) -> DataFrame:
     return read_dataset(spark, f"{output}/demand", _DEMAND).groupBy(*_HOUR_AND_TILE).agg(
-        F.sum("n_views").alias("n_views"), F.countDistinct("session_id").alias("n_sessions"), F.sum("n_late").alias("n_late")
+        F.sum("n_views").alias("n_views"),
+        F.countDistinct("session_id").alias("n_sessions"),
+        F.sum("n_late").alias("n_late"),
     )
 
 
@@ -66,11 +70,15 @@ FROM views GROUP BY ALL
 def stream_tile_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Views, sessions and late views per hour and tile, to see which tiles are worth caching."""
     output = output_folder(spark, output)
-    start_tile_demand(feeds.replay(spark, data_dir, "map_events", "received_at", f"{output}/feed"), output).awaitTermination()
+    start_tile_demand(
+        feeds.replay(spark, data_dir, "map_events", "received_at", f"{output}/feed"), output
+    ).awaitTermination()
     return tile_demand(spark, output)
 
 
-def start_building_picks(events: DataFrame, buildings: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def start_building_picks(
+    events: DataFrame, buildings: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append to ``output/picks``, once per click, the building under it."""
     index = footprint_index(buildings, "country")
 

@@ -24,7 +24,9 @@ LOW_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    options = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    options = {
+        "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+    }
     session = build_session("local[4]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session

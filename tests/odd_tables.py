@@ -21,7 +21,9 @@ PILE = (4150100, 2700100)
 START = datetime.datetime(2026, 3, 1)
 HEIGHTS = [None, NAN, INF, 0.0, -1.0, 999.0, 5.0, 6.0, 12.5, 25.0, 7.3, 33.3, 40.0]
 AGES = [None, 0, 9999, 1900, 1945, 1955, 1987, 2025]
-TYPES = ["residential"] * 8 + ["non-residential"] * 3 + [None, "", " residential ", 'a;"b"\nc', "dépôt\r\n", "\r", "\\", '""']
+TYPES = ["residential"] * 8 + ["non-residential"] * 3 + [
+    None, "", " residential ", 'a;"b"\nc', "dépôt\r\n", "\r", "\\", '""'
+]
 
 
 def write(folder, samples):
@@ -52,7 +54,9 @@ def _footprints():
     def square(xmin, ymin, xmax, ymax):
         return rectangle(x + xmin, y + ymin, x + xmax, y + ymax)
 
-    circle = ring(*((900 + round(4000 * math.cos(k / 16)) / 64, round(4000 * math.sin(k / 16)) / 64) for k in range(100)))
+    circle = ring(
+        *((900 + round(4000 * math.cos(k / 16)) / 64, round(4000 * math.sin(k / 16)) / 64) for k in range(100))
+    )
     return [
         wkb([square(-400, 0, -100, 300), square(-380, 20, -120, 280)]),
         wkb([square(-260, 140, -240, 160)]),
@@ -89,7 +93,9 @@ def _footprints():
 def _house(draw, country):
     x, y = (round(middle + draw.gauss(0, 90)) for middle in TOWNS[country])
     a, b, depth = draw.randint(2, 16), draw.randint(0, 6), draw.choice([0.5, 1, 1.5])
-    return wkb([[(x, y), (x + a, y + b), (x + a - b * depth, y + b + a * depth), (x - b * depth, y + a * depth), (x, y)]])
+    return wkb(
+        [[(x, y), (x + a, y + b), (x + a - b * depth, y + b + a * depth), (x - b * depth, y + a * depth), (x, y)]]
+    )
 
 
 def _attributes(draw, country, number):
@@ -142,14 +148,23 @@ def _boundary_files():
         geometry = shape and {"type": "MultiPolygon", "coordinates": shape}
         if shape and len(shape) == 1:
             geometry = {"coordinates": shape[0], "type": "Polygon"}
-        return {"type": "Feature", "properties": name and {"shapeName": name, "x": 1, "a.b": None} or None, "geometry": geometry}
-
-    others = [feature("3-D", [[[(0, 0, 0), (1, 0, 0), (1, 1, 0), (0, 0, 0)]]]), feature("open", [[rectangle(0, 0, 1, 1)[:-1]]])]
+        return {
+            "type": "Feature",
+            "properties": name and {"shapeName": name, "x": 1, "a.b": None} or None,
+            "geometry": geometry,
+        }
+
+    others = [
+        feature("3-D", [[[(0, 0, 0), (1, 0, 0), (1, 1, 0), (0, 0, 0)]]]),
+        feature("open", [[rectangle(0, 0, 1, 1)[:-1]]]),
+    ]
     others.append({"type": "Feature", "geometry": {"type": "Point", "coordinates": [1, 2]}})
     groups = plain.grouped(_units(), lambda unit: f"{unit[0]}-{unit[1]}")
     collections = {name: [feature(*unit[2:]) for unit in units] for name, units in groups.items()}
     collections |= {"XFA-ADM1": others, "XFA-ADM2": []}
-    texts = {name: json.dumps({"type": "FeatureCollection", "features": own}, indent=1) for name, own in collections.items()}
+    texts = {
+        name: json.dumps({"type": "FeatureCollection", "features": own}, indent=1) for name, own in collections.items()
+    }
     whole = texts["XME-ADM0"]
     broken = [None, "", whole[:-1], whole[:-40], whole + "}", '{"error": "no such level"}', "[]"]
     texts |= {f"Q{number}-ADM0": text for number, text in enumerate(broken)}
@@ -170,15 +185,23 @@ def _windows(draw):
 
 def _events(draw, archives):
     x, y = TOWNS["XME"]
-    spots = [(PILE[0] + 3, PILE[1] + 3)] * 40 + [(x - 300, y + 60), (x - 390, y + 10), (x + 20, y - 55), (x + 503, y + 10)]
+    spots = [(PILE[0] + 3, PILE[1] + 3)] * 40 + [
+        (x - 300, y + 60), (x - 390, y + 10), (x + 20, y - 55), (x + 503, y + 10)
+    ]
     spots += [tuple(middle + draw.gauss(0, 90) for middle in TOWNS[country]) for country in TOWNS for _ in range(18)]
-    places = [plain.to_lonlat(*spot) for spot in spots] + [(7.0, 47.5), (7.625, 47.5), (0, 0), (181, 0), (NAN, 5), (None, 5)]
+    places = [plain.to_lonlat(*spot) for spot in spots] + [
+        (7.0, 47.5), (7.625, 47.5), (0, 0), (181, 0), (NAN, 5), (None, 5)
+    ]
     events = [("click", *place, 12.0, *[None] * 6) for place in places] + [("CLICK", *places[0], 12.0, *[None] * 6)]
     west, south, east, north = plain_files.read_archive(archives[0]["content"]).bounds
     for zoom in (-3.0, 0.0, 12.9, 14.0, 17.0, 17.2, 1e30, NAN, None):
-        for bounds in ((west, south, east, north), (-200, -90, 200, 90), (east, south, west, north), (west, south, 180, INF)):
+        for bounds in (
+            (west, south, east, north), (-200, -90, 200, 90), (east, south, west, north), (west, south, 180, INF)
+        ):
             events.append(("view", *draw.choice([*places[:50], (180, -85)]), zoom, *bounds, "Height", None))
-    texts = ["mérida", " MÉRIDA w ", "merida", "m", "", "  ", None, "al%", "a_", "al%_" + "a" * 40, "al%_" + "a" * 40 + "b"]
+    texts = [
+        "mérida", " MÉRIDA w ", "merida", "m", "", "  ", None, "al%", "a_", "al%_" + "a" * 40, "al%_" + "a" * 40 + "b"
+    ]
     events += [("search", *[None] * 8, text) for text in texts]
     rows = []
     for number, event in enumerate(events):
@@ -191,7 +214,9 @@ def _events(draw, archives):
 def _edits(draw, buildings):
     fids, rows = [row[0] for row in draw.sample(buildings, 12)] + [buildings[-1][0], 5000, 5001], []
     for number in draw.sample(range(60), 60):
-        country, operation = draw.choice([*TOWNS, "NEW"]), draw.choice(["upsert"] * 5 + ["delete"] * 3 + ["DELETE", None])
+        country, operation = (
+            draw.choice([*TOWNS, "NEW"]), draw.choice(["upsert"] * 5 + ["delete"] * 3 + ["DELETE", None])
+        )
         made = draw.choice([None, *(START + datetime.timedelta(days=day) for day in range(4))])
         shape = draw.choice([_house(draw, "XME"), _house(draw, "XBR"), None])
         received = START + datetime.timedelta(hours=draw.randint(0, 300))
@@ -204,7 +229,9 @@ def _additions(name, rows, buildings):
     link = "https://files.example/made-up"
     if name == "catalogue":
         entries = [json.dumps({"gpkg": {"name": f"v0_1-{code}.gpkg", "download_link": link + code}}) for code in TOWNS]
-        entries += ['{"gpkg": {"name": -5}}', '{"gpkg": {"name": "v-A"}} x', "{'gpkg': {'name': 'v-B'}}", "[]", '{"gpkg": 3}']
+        entries += [
+            '{"gpkg": {"name": -5}}', '{"gpkg": {"name": "v-A"}} x', "{'gpkg': {'name': 'v-B'}}", "[]", '{"gpkg": 3}'
+        ]
         return list(enumerate([*entries, '{"gpkg": {"name": "v-.gpkg"}}'], 1000))
     if name == "gpkg_files":
         features = [(row[0], row[-1], *row[3:-1]) for row in buildings]
@@ -223,9 +250,23 @@ def _additions(name, rows, buildings):
             ("XBR", "gpkg", plain_files.geopackage({"unusable": [(1, None, *[None] * 5)]})),
             ("QÉ n/2", "gpkg.zip", plain_files.zipped({"b.gpkg": whole, "x.txt": b"", "a/c.gpkg": whole})),
         ]
-        return [(9000 + n, f"v0_1-{code}.{suffix}", link + code, START, data) for n, (code, suffix, data) in enumerate(files)]
+        return [
+            (9000 + n, f"v0_1-{code}.{suffix}", link + code, START, data)
+            for n, (code, suffix, data) in enumerate(files)
+        ]
     if name == "stored_files":
-        files = [("a.gpkg", 0, True), ("a.gpkg.zip", None, True), ("a.fgb", 5, None), ("..a.fgb", 5, True), ("a-é²\n.x", 1, False)]
+        files = [
+            ("a.gpkg", 0, True),
+            ("a.gpkg.zip", None, True),
+            ("a.fgb", 5, None),
+            ("..a.fgb", 5, True),
+            ("a-é²\n.x", 1, False),
+        ]
         return [(10**9 + number, 77, *file, START) for number, file in enumerate(files)]
-    spoiled = [(*row[1:-1], content) for row in rows[:3] if row[-1] for content in (row[-1], row[-1][:-1], b"", None, b"<html>" * 30)]
+    spoiled = [
+        (*row[1:-1], content)
+        for row in rows[:3]
+        if row[-1]
+        for content in (row[-1], row[-1][:-1], b"", None, b"<html>" * 30)
+    ]
     return [(9000 + number, *row) for number, row in enumerate(spoiled)]

@@ -215,7 +215,9 @@ def to_mercator(lon, lat):
 
 def in_units(mercator_shape, z, x=0, y=0):
     size = 4096 * 2**z
-    return moved(mercator_shape, lambda u, v: ((u / WORLD + 0.5) * size - 4096 * x, (0.5 - v / WORLD) * size - 4096 * y))
+    return moved(
+        mercator_shape, lambda u, v: ((u / WORLD + 0.5) * size - 4096 * x, (0.5 - v / WORLD) * size - 4096 * y)
+    )
 
 
 def tile_of(lon, lat, z):
@@ -243,7 +245,9 @@ def hilbert(x, y, bits):
 
 def extent_key(point, bounds):
     spans = zip(point, bounds[:2], bounds[2:])
-    return hilbert(*(min(65535, math.floor(65536 * (v - low) / (high - low))) if high > low else 0 for v, low, high in spans), 16)
+    return hilbert(
+        *(min(65535, math.floor(65536 * (v - low) / (high - low))) if high > low else 0 for v, low, high in spans), 16
+    )
 
 
 def tile_id(z, x, y):
@@ -289,7 +293,9 @@ class Near:
 
     def __call__(self, xmin, ymin, xmax, ymax):
         left, bottom, right, top = self.boxes
-        return [self.items[k] for k in np.flatnonzero((left <= xmax) & (right >= xmin) & (bottom <= ymax) & (top >= ymin))]
+        return [
+            self.items[k] for k in np.flatnonzero((left <= xmax) & (right >= xmin) & (bottom <= ymax) & (top >= ymin))
+        ]
 
 
 def tile_address(wanted):
@@ -311,4 +317,6 @@ def from_wkt(text):
 def distance_to_piece(shape, point, low=-80, high=4176):
     """From a point of the buffered tile to the part of the shape that lies in that tile."""
     cut = (clip_ring([a, b, a], low, high) for a, b in edges(shape))
-    return 0 if contains(shape, point) else min(segment_distance(point, *edge) for ring in cut for edge in pairwise(ring))
+    return (
+        0 if contains(shape, point) else min(segment_distance(point, *edge) for ring in cut for edge in pairwise(ring))
+    )

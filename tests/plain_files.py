@@ -59,7 +59,9 @@ def read_geopackage(name, content):
             for layer, column, epsg in database.execute(listing).fetchall():
                 cursor = database.execute(f"SELECT * FROM [{layer}] ORDER BY fid")
                 names = [description[0] for description in cursor.description]
-                layers.append(SimpleNamespace(column=column, epsg=epsg, names=[n for n in names if n not in ("fid", column)]))
+                layers.append(
+                    SimpleNamespace(column=column, epsg=epsg, names=[n for n in names if n not in ("fid", column)])
+                )
                 features += [_feature(dict(zip(names, row)), member, layer, column, epsg) for row in cursor]
         return SimpleNamespace(n_members=len(members), layers=layers, features=features)
     except (sqlite3.Error, zipfile.BadZipFile):
@@ -75,7 +77,7 @@ def _feature(values, member, layer, column, epsg):
     return SimpleNamespace(**values, member=member, layer=layer, epsg=epsg, wkb=data, shape=shape, lonlat=lonlat)
 
 
-def read_flatgeobuf(content, flatbuffers):
+def read_flatgeobuf(content, flatbuffers, check_index=False):
     """The system and the (attributes, shape, is multi) of each feature, by the FlatBuffers runtime; None if broken."""
     types = flatbuffers.number_types
 
@@ -116,18 +118,32 @@ def read_flatgeobuf(content, flatbuffers):
         levels = [count] if count and node_size else []
         while levels and (len(levels) == 1 or levels[-1] > 1):
             levels.append(-(-levels[-1] // node_size))
-        at += 40 * sum(levels)
+        nodes = [struct.unpack_from("<4dQ", content, at + 40 * number) for number in range(sum(levels))]
+        at, starts = at + 40 * len(nodes), []
         for _ in range(count):
+            starts.append(at)
             geometry = child(feature := table(at + 4), 0)
             kind = geometry and scalar(geometry, 6, types.Uint8Flags)
             shape = list(map(polygon, children(geometry, 7) if kind == 6 else [geometry] * (kind == 3)))
             features.append((dict(values(io.BytesIO(bytes(array(feature, 1))))), plain.checked(shape), kind == 6))
             at += 4 + struct.unpack_from("<I", content, at)[0]
+        if nodes and check_index:
+            leaves = [(*plain.box(shape), start - starts[0]) for (_, shape, _), start in zip(features, starts)]
+            assert nodes == _packed_tree(leaves, len(nodes), node_size)
         return (scalar(child(header, 10), 1, types.Int32Flags), features) if at == len(content) else None
     except (struct.error, ValueError):
         return None
 
 
+def _packed_tree(level, end, node_size):
+    """The nodes of an R-tree from the root down to a level that ends at node number ``end``."""
+    start, firsts = end - len(level), range(0, len(level), node_size)
+    parents = [
+        (*plain.extent(node[:4] for node in level[first : first + node_size]), start + first) for first in firsts
+    ]
+    return (_packed_tree(parents, start, node_size) if start else []) + level
+
+
 def _varint(stream):
     number = shift = 0
     while (byte := stream.read(1)[0]) & 128:

@@ -101,7 +101,8 @@ class Tables:
         xmin, ymin, xmax, ymax = window = [max(-1e9, min(1e9, bound)) for bound in window]
         return [
             b for b in self.near(*window)
-            if plain.extent([b.box, window]) == tuple(window) or plain.meets(b.shape, [[plain.rectangle(xmin, ymin, xmax, ymax)]])
+            if plain.extent([b.box, window]) == tuple(window)
+            or plain.meets(b.shape, [[plain.rectangle(xmin, ymin, xmax, ymax)]])
         ]
 
     @cached_property
@@ -115,7 +116,11 @@ class Tables:
 
     @cached_property
     def clicks(self):
-        return [e for e in self.events("click") if len(plain.known([e.lon, e.lat])) == 2 and abs(e.lon) <= 180 and abs(e.lat) <= 85]
+        return [
+            e
+            for e in self.events("click")
+            if len(plain.known([e.lon, e.lat])) == 2 and abs(e.lon) <= 180 and abs(e.lat) <= 85
+        ]
 
     @cached_property
     def downloads(self):
@@ -145,7 +150,9 @@ class Tables:
                 multi, coordinates = geometry.get("type") == "MultiPolygon", geometry.get("coordinates")
                 shape = plain.checked(coordinates if multi else [coordinates] * (geometry.get("type") == "Polygon"))
                 place = {"country": country, "admin_level": level, "number": number, "epsg": 4326, "multi": multi}
-                units.append(Feature(**place, properties=feature.get("properties") or {}, geom=geometry or None, shape=shape))
+                units.append(
+                    Feature(**place, properties=feature.get("properties") or {}, geom=geometry or None, shape=shape)
+                )
         return units
 
 
@@ -155,7 +162,10 @@ def zoom_for(area):
 
 def mean_areas(units):
     levels = plain.grouped(units, lambda unit: (unit.country, unit.admin_level))
-    return {key: [plain.area(u.mercator) if u.shape else 0 for u in own if u.geom is not None] for key, own in levels.items()}
+    return {
+        key: [plain.area(u.mercator) if u.shape else 0 for u in own if u.geom is not None]
+        for key, own in levels.items()
+    }
 
 
 def bands_for(units, countries):
@@ -203,7 +213,10 @@ def assert_rows(found, expected, tolerance=1e-7):
     """The same rows in any order. Floats may differ by the tolerance, and NaN equals NaN."""
 
     def order(row):
-        return [repr(value) for value, inexact in zip(row, is_float) if not inexact], plain.known(v for v in row if type(v) is float)
+        return (
+            [repr(value) for value, inexact in zip(row, is_float) if not inexact],
+            plain.known(v for v in row if type(v) is float),
+        )
 
     def same(a, b):
         if isinstance(a, float) and b is not None:

@@ -2,13 +2,14 @@
 
 import csv
 import zipfile
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from plinth.plans import conversion, exports, ingest
+from plinth.plans import conversion, exports, ingest, inputs
 from plinth.streaming import deliveries
 from tests import plain, plain_files
 from tests.support import assert_rows, attributes, code_of, geo_metadata, reported, snapshot
@@ -56,12 +57,26 @@ def test_convert_compact(data, tmp_path):
     def facts(package):
         sizes = [len(f.wkb) for f in package.features if f.shape]
         names = dict.fromkeys([*(name for layer in package.layers for name in layer.names), "geometry"])
-        return True, len(package.features), len(sizes), sum(sizes), plain.total(f.height for f in package.features), ",".join(names)
+        return (
+            True,
+            len(package.features),
+            len(sizes),
+            sum(sizes),
+            plain.total(f.height for f in package.features),
+            ",".join(names),
+        )
 
-    expected = [(file.file_id, *(facts(package) if package else [False] + [None] * 5)) for file, package in data.downloads]
+    expected = [
+        (file.file_id, *(facts(package) if package else [False] + [None] * 5)) for file, package in data.downloads
+    ]
     assert_rows(data.run(conversion.convert_compact, tmp_path), expected)
-    declared = {p.parent.name: geo_metadata(p)["columns"]["geometry"]["crs"]["id"]["code"] for p in tmp_path.glob("data/*/*.parquet")}
-    assert declared == {f"file_id={file.file_id}": package.layers[0].epsg for file, package in data.downloads if package}
+    declared = {
+        p.parent.name: geo_metadata(p)["columns"]["geometry"]["crs"]["id"]["code"]
+        for p in tmp_path.glob("data/*/*.parquet")
+    }
+    assert (
+        declared == {f"file_id={file.file_id}": package.layers[0].epsg for file, package in data.downloads if package}
+    )
     assert_rows(data.run(conversion.convert_compact, tmp_path), expected)
 
 
@@ -89,7 +104,11 @@ def test_write_flatgeobuf_and_its_rerun(data, tmp_path):
         return True, len(features) - len(kept), len(kept), plain.total(f.height for f in kept), *lonlat_extent(kept)
 
     expected = [
-        (file.file_id, file.file_name.split(".")[0] + ".fgb", *(facts(package.features) if package else [False] + [None] * 7))
+        (
+            file.file_id,
+            file.file_name.split(".")[0] + ".fgb",
+            *(facts(package.features) if package else [False] + [None] * 7),
+        )
         for file, package in data.downloads
     ]
     assert_rows(data.run(conversion.write_flatgeobuf, tmp_path), expected)
@@ -102,11 +121,26 @@ def test_write_flatgeobuf_and_its_rerun(data, tmp_path):
         epsg, features = plain_files.read_flatgeobuf(path.read_bytes(), pytest.importorskip("flatbuffers"))
         names = {name for layer in package.layers for name in layer.names}
         for (values, shape, multi), source in zip(features, (f for f in package.features if f.shape), strict=True):
-            assert values == {name: value for name, value in vars(source).items() if name in names and value is not None}
-            assert (epsg, multi, list(map(len, shape))) == (4326, plain.is_multi(source.wkb), list(map(len, source.shape)))
+            assert (
+                values == {name: value for name, value in vars(source).items() if name in names and value is not None}
+            )
+            assert (
+                (epsg, multi, list(map(len, shape))) == (4326, plain.is_multi(source.wkb), list(map(len, source.shape)))
+            )
             assert np.allclose(plain.points(shape), plain.points(source.lonlat), rtol=0, atol=1e-8)
 
 
+def test_flatgeobuf_index(data, tmp_path):
+    files = conversion.to_flatgeobuf(inputs.downloads(data.spark, data.folder), str(tmp_path), index=True)
+    sizes = {file.file_id: sum(bool(f.shape) for f in package.features) for file, package in data.downloads if package}
+    for file in files.collect():
+        _, features = plain_files.read_flatgeobuf(
+            Path(file.path).read_bytes(), pytest.importorskip("flatbuffers"), check_index=True
+        )
+        assert len(features) == sizes.pop(file.file_id)
+    assert not sizes
+
+
 def test_shuffled_geopackage(data):
     found = data.run(conversion.shuffled_geopackage)
     expected = (
@@ -126,7 +160,9 @@ def test_ingest_catalogue_and_its_rerun(data, tmp_path):
         packages = [package for file, package in data.downloads if file.download_link == link]
         features = [f for package in packages if package for f in package.features]
         loaded = sum(bool(f.shape) for f in features)
-        expected.append((code, len(packages), packages.count(None), loaded, len(features) - loaded, *lonlat_extent(features)))
+        expected.append(
+            (code, len(packages), packages.count(None), loaded, len(features) - loaded, *lonlat_extent(features))
+        )
     assert_rows(data.run(ingest.ingest_catalogue, tmp_path), expected)
     before = snapshot(tmp_path / "warehouse/buildings")
     assert_rows(data.run(ingest.ingest_catalogue, tmp_path), expected)
@@ -135,14 +171,20 @@ def test_ingest_catalogue_and_its_rerun(data, tmp_path):
 
 def test_streamed_conversion(data):
     expected = []
-    for key, own in plain.grouped(data.downloads, lambda pair: (code_of(pair[0].file_name), pair[0].fetched_at.date())).items():
+    for key, own in plain.grouped(
+        data.downloads, lambda pair: (code_of(pair[0].file_name), pair[0].fetched_at.date())
+    ).items():
         features = [f for _, package in own if package for f in package.features if f.shape]
-        expected.append((*key, len(own), sum(not package for _, package in own), len(features), *lonlat_extent(features)))
+        expected.append(
+            (*key, len(own), sum(not package for _, package in own), len(features), *lonlat_extent(features))
+        )
     assert_rows(data.run(deliveries.stream_convert_files), expected)
 
 
 def test_write_geoparquet(data, tmp_path):
-    expected = ((b.fid, b.country, *attributes(b), *((b.geom, *b.box) if b.shape else [None] * 5)) for b in data.buildings)
+    expected = (
+        (b.fid, b.country, *attributes(b), *((b.geom, *b.box) if b.shape else [None] * 5)) for b in data.buildings
+    )
     assert_rows(data.run(exports.write_geoparquet, tmp_path), expected)
     files = [str(path) for path in tmp_path.glob("data/*.parquet")]
     columns = [geo_metadata(path)["columns"]["geometry"] for path in files]
@@ -153,7 +195,15 @@ def test_write_geoparquet(data, tmp_path):
 
 def test_write_geopackage(data, tmp_path):
     def stored(b):
-        return b.fid, b.id, b.id_source, b.height if b.height == b.height else None, b.age, b.type, b.geom if b.shape else None
+        return (
+            b.fid,
+            b.id,
+            b.id_source,
+            b.height if b.height == b.height else None,
+            b.age,
+            b.type,
+            b.geom if b.shape else None,
+        )
 
     found = data.run(exports.write_geopackage, tmp_path)
     assert_rows(((row[0], *row[2:]) for row in found), map(stored, data.buildings))
@@ -163,13 +213,21 @@ def test_write_geopackage(data, tmp_path):
     features = [f for path in paths for f in plain_files.read_geopackage(path.name, path.read_bytes()).features]
     assert_rows(((f.fid, *attributes(f), f.wkb) for f in features), map(stored, data.buildings))
     assert {f.epsg for f in features} == {3035}
-    assert {member.compress_type for path in paths for member in zipfile.ZipFile(path).infolist()} == {zipfile.ZIP_DEFLATED}
+    assert (
+        {
+            member.compress_type for path in paths for member in zipfile.ZipFile(path).infolist()
+        } == {zipfile.ZIP_DEFLATED}
+    )
 
 
 def test_write_wkt_csv(data, tmp_path):
     expected = ((b.fid, b.country, b.source_name, *attributes(b), b.shape and wkt(b)) for b in data.buildings)
     assert_rows(data.run(exports.write_wkt_csv, tmp_path), expected)
-    lines = [line for p in tmp_path.glob("data/*.csv") for line in csv.DictReader(p.open(newline="", encoding="utf-8"), delimiter=";")]
+    lines = [
+        line
+        for p in tmp_path.glob("data/*.csv")
+        for line in csv.DictReader(p.open(newline="", encoding="utf-8"), delimiter=";")
+    ]
     assert_rows(((int(line["fid"]), line["type"]) for line in lines), ((b.fid, b.type or "") for b in data.buildings))
 
 
@@ -184,9 +242,17 @@ def test_download_extract(data, tmp_path, countries, min_height):
     found = data.run(exports.download_extract, tmp_path, countries, min_height=min_height)
     assert_rows(found, ((b.fid, b.country, b.id, b.height, b.age, *plain.box(b.lonlat)) for b in chosen))
     content = (tmp_path / "data/flatgeobuf/buildings.fgb").read_bytes()
-    _, features = plain_files.read_flatgeobuf(content, pytest.importorskip("flatbuffers"))
-    lines = [line for p in tmp_path.glob("data/csv/*.csv") for line in csv.DictReader(p.open(encoding="utf-8"), delimiter=";")]
-    assert [values["fid"] for values, _, _ in features] == sorted(int(line["fid"]) for line in lines) == [b.fid for b in chosen]
+    _, features = plain_files.read_flatgeobuf(content, pytest.importorskip("flatbuffers"), check_index=True)
+    lines = [
+        line
+        for p in tmp_path.glob("data/csv/*.csv")
+        for line in csv.DictReader(p.open(encoding="utf-8"), delimiter=";")
+    ]
+    assert (
+        sorted(
+            values["fid"] for values, _, _ in features
+        ) == sorted(int(line["fid"]) for line in lines) == [b.fid for b in chosen]
+    )
 
 
 def test_preview_sample(data):
@@ -198,4 +264,6 @@ def test_preview_sample(data):
         assert sorted(row.pick_no for row in rows) == list(range(1, min(n, 20) + 1))
         assert len({row.fid for row in rows} & {b.fid for b in cells[cell]}) == len(rows)
         assert {row[-2:] for row in rows} == {(n, n / len(rows))}
-    assert {row.fid for row in data.run(exports.preview_sample, seed=1)} != {row.fid for rows in drawn.values() for row in rows}
+    assert {
+        row.fid for row in data.run(exports.preview_sample, seed=1)
+    } != {row.fid for rows in drawn.values() for row in rows}

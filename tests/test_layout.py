@@ -19,7 +19,11 @@ def extent_of(buildings):
 
 
 def region_of(data, b):
-    own = (u for u in data.units_at(b.lonlat_centre) if (u.admin_level, u.country) == ("ADM1", b.country)) if b.shape else ()
+    own = (
+        (u for u in data.units_at(b.lonlat_centre) if (u.admin_level, u.country) == ("ADM1", b.country))
+        if b.shape
+        else ()
+    )
     return next(((u.boundary_id, u.shape_iso) for u in own), (None, None))
 
 
@@ -37,15 +41,25 @@ def chunks_opened(data, layouts):
 
 
 def test_partition_by_country_replaces_only_that_country(data, tmp_path):
-    kept = plain.grouped((b for b in data.buildings if b.country != "XBR" or "OTHER-LICENSE" not in b.source_name), lambda b: b.country)
-    expected = ((country, len(own), plain.total(b.height for b in own), *extent_of(own)) for country, own in kept.items())
+    kept = plain.grouped(
+        (b for b in data.buildings if b.country != "XBR" or "OTHER-LICENSE" not in b.source_name), lambda b: b.country
+    )
+    expected = (
+        (country, len(own), plain.total(b.height for b in own), *extent_of(own)) for country, own in kept.items()
+    )
     assert_rows(data.run(partitioning.partition_by_country, tmp_path), expected)
 
     root = tmp_path / "data"
     before = snapshot(root, "*.parquet")
-    partitioning.replace_country(cleaned(tables.buildings(data.spark, data.folder)).where("fid IS NULL"), str(root), "XAL")
+    partitioning.replace_country(
+        cleaned(tables.buildings(data.spark, data.folder)).where("fid IS NULL"), str(root), "XAL"
+    )
     assert {path.parent.name for path, _ in before.items() ^ snapshot(root, "*.parquet").items()} == {"country=XAL"}
-    assert {country for (country,) in read_dataset(data.spark, str(root)).select("country").collect()} == kept.keys() - {"XAL"}
+    assert (
+        {
+            country for (country,) in read_dataset(data.spark, str(root)).select("country").collect()
+        } == kept.keys() - {"XAL"}
+    )
 
 
 def test_partition_by_region(data, tmp_path):
@@ -58,7 +72,11 @@ def test_sort_hilbert(data, tmp_path):
     keys = hilbert_keys(data)
     order = sorted((b.fid for b in data.buildings), key=lambda fid: keys.get(fid, math.inf))
     assert_rows(data.run(partitioning.sort_hilbert, tmp_path), ((fid, keys.get(fid), n) for n, fid in enumerate(order)))
-    assert [fid for path in sorted(tmp_path.glob("data/*.parquet")) for fid in pq.read_table(path)["fid"].to_pylist()] == order
+    assert (
+        [
+            fid for path in sorted(tmp_path.glob("data/*.parquet")) for fid in pq.read_table(path)["fid"].to_pylist()
+        ] == order
+    )
 
 
 def test_quadtree_partitions(data, tmp_path):
@@ -66,7 +84,11 @@ def test_quadtree_partitions(data, tmp_path):
 
     def leaves(buildings, depth):
         for cell, own in plain.grouped(buildings, lambda b: tuple(v >> 23 - depth for v in b.metres)).items():
-            yield from leaves(own, depth + 1) if len(own) > capacity and depth < 23 else [(depth, *cell, len(own), *extent_of(own))]
+            yield from (
+                leaves(own, depth + 1)
+                if len(own) > capacity and depth < 23
+                else [(depth, *cell, len(own), *extent_of(own))]
+            )
 
     expected = list(leaves(data.usable, 0))
     assert_rows(data.run(partitioning.quadtree_partitions, tmp_path), expected)
@@ -90,7 +112,11 @@ def test_partitioning_comparison(data):
 
 def test_ordering_comparison(data):
     curve, layouts = hilbert_keys(data), {}
-    keys = {"source": lambda b: 0, "shuffled": lambda b: hashlib.md5(str(b.fid).encode()).hexdigest(), "hilbert": lambda b: curve[b.fid]}
+    keys = {
+        "source": lambda b: 0,
+        "shuffled": lambda b: hashlib.md5(str(b.fid).encode()).hexdigest(),
+        "hilbert": lambda b: curve[b.fid],
+    }
     for name, key in keys.items():
         groups = plain.grouped(enumerate(sorted(data.usable, key=key)), lambda pair: 256 * pair[0] // len(data.usable))
         layouts[name] = [[b for _, b in group] for group in groups.values()]

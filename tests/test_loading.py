@@ -45,32 +45,55 @@ def test_inspect_geopackages(data):
     def facts(package):
         features, layers = package.features, package.layers
         ids = [f.id for f in features if f.id is not None]
-        counts = package.n_members, len(layers), len(features), sum(not f.shape for f in features), len(ids) - len(set(ids))
+        counts = (
+            package.n_members, len(layers), len(features), sum(not f.shape for f in features), len(ids) - len(set(ids))
+        )
         return True, *counts, ",".join(sorted({layer.column for layer in layers})), layers[0].epsg
 
-    expected = ((file.file_id, *(facts(package) if package else [False] + [None] * 7)) for file, package in data.downloads)
+    expected = (
+        (file.file_id, *(facts(package) if package else [False] + [None] * 7)) for file, package in data.downloads
+    )
     assert_rows(data.run(loading.inspect_geopackages), expected)
 
 
 def test_read_geoparquet(data, tmp_path):
     expected = (
-        (file.file_id, number, *(row[name] for name in ATTRIBUTES), system_of(geo), row.get("geometry", row.get("geom")))
+        (
+            file.file_id,
+            number,
+            *(row[name] for name in ATTRIBUTES),
+            system_of(geo),
+            row.get("geometry", row.get("geom")),
+        )
         for file, reader, geo in parquet_files(data) if reader for number, row in enumerate(reader.read().to_pylist())
     )
     assert_rows(data.run(loading.read_geoparquet, tmp_path), expected)
-    assert reported(tmp_path / "broken") == sorted(file.file_id for file, reader, _ in parquet_files(data) if not reader)
+    assert (
+        reported(tmp_path / "broken") == sorted(file.file_id for file, reader, _ in parquet_files(data) if not reader)
+    )
 
 
 def test_audit_geoparquet(data):
     def facts(reader, geo):
         groups = [reader.metadata.row_group(number) for number in range(reader.num_row_groups)]
         codec, version = groups[0].column(0).compression if groups else None, geo and geo["version"]
-        covered = bool(geo) and "covering" in geo["columns"][geo["primary_column"]] and "bbox" in reader.schema_arrow.names
+        covered = (
+            bool(geo) and "covering" in geo["columns"][geo["primary_column"]] and "bbox" in reader.schema_arrow.names
+        )
         layout = reader.metadata.num_rows, len(groups), max((group.num_rows for group in groups), default=0), codec
-        return True, *layout, version, geo and geo["primary_column"], covered, (covered, version, codec) == (True, "1.1.0", "ZSTD")
+        return (
+            True,
+            *layout,
+            version,
+            geo and geo["primary_column"],
+            covered,
+            (covered, version, codec) == (True, "1.1.0", "ZSTD"),
+        )
 
     broken = (False, *[None] * 7, False)
-    expected = ((file.file_id, *(facts(reader, geo) if reader else broken)) for file, reader, geo in parquet_files(data))
+    expected = (
+        (file.file_id, *(facts(reader, geo) if reader else broken)) for file, reader, geo in parquet_files(data)
+    )
     assert_rows(data.run(loading.audit_geoparquet), expected)
 
 
@@ -86,25 +109,43 @@ def test_read_flatgeobuf(data, tmp_path):
 
 def test_read_geojson(data, tmp_path):
     expected = (
-        (u.country, u.admin_level, u.number, *map(u.properties.get, ("shapeName", "shapeISO")), u.shape and plain.wkb(*u.shape, multi=u.multi))
+        (
+            u.country,
+            u.admin_level,
+            u.number,
+            *map(u.properties.get, ("shapeName", "shapeISO")),
+            u.shape and plain.wkb(*u.shape, multi=u.multi),
+        )
         for u in data.file_units
     )
     assert_rows(data.run(loading.read_geojson, tmp_path), expected)
-    broken = data.sql("SELECT file_name FROM boundary_files WHERE (json_valid(content) AND 'features' IN content) IS NOT TRUE")
+    broken = data.sql(
+        "SELECT file_name FROM boundary_files WHERE (json_valid(content) AND 'features' IN content) IS NOT TRUE"
+    )
     assert reported(tmp_path / "broken", "file_name") == sorted(name for (name,) in broken)
 
 
 def test_compact_geoparquet(data, tmp_path):
-    files = [(file, read and (read[0], [(v.get("height"), s) for v, s, _ in read[1]])) for file, read in flatgeobuf_files(data)]
+    files = [
+        (file, read and (read[0], [(v.get("height"), s) for v, s, _ in read[1]]))
+        for file, read in flatgeobuf_files(data)
+    ]
     for file, reader, geo in parquet_files(data):
-        rows = geo and [(row["height"], plain.parse(row.get("geometry", row.get("geom")))) for row in reader.read().to_pylist()]
+        rows = (
+            geo
+            and [
+                (row["height"], plain.parse(row.get("geometry", row.get("geom")))) for row in reader.read().to_pylist()
+            ]
+        )
         files.append((file, geo and (system_of(geo), rows)))
     expected = []
     for country, own in plain.grouped(files, lambda pair: code_of(pair[0].file_name)).items():
         rows = [(read[0], *row) for _, read in own if read for row in read[1]]
         boxes = (plain.box(s if epsg == 4326 else plain.moved(s, plain.to_lonlat)) for epsg, _, s in rows if s)
         rejected = sum(not read for _, read in own)
-        expected.append((country, len(own), rejected, len(rows), plain.total(row[1] for row in rows), *plain.extent(boxes)))
+        expected.append(
+            (country, len(own), rejected, len(rows), plain.total(row[1] for row in rows), *plain.extent(boxes))
+        )
     assert_rows(data.run(conversion.compact_geoparquet, tmp_path), expected)
     assert reported(tmp_path / "broken") == sorted(file.file_id for file, read in files if not read)
     assert {system_of(geo_metadata(path)) for path in tmp_path.glob("data/country=*/*.parquet")} == {4326}

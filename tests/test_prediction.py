@@ -48,9 +48,12 @@ def test_year(sample):
 def test_type(sample):
     found = sample.run(prediction.predict_type)
     assert_roles(sample, found, lambda b: b.type if b.type in ("residential", "non-residential") else None)
-    assert all(0 <= row.p_residential <= 1 and (row.predicted == "residential") == (row.p_residential >= 0.5) for row in found)
+    assert all(
+        0 <= row.p_residential <= 1 and (row.predicted == "residential") == (row.p_residential >= 0.5) for row in found
+    )
     homes, others = (
-        np.sort([row.p_residential for row in found if row[1:3] == ("test", label)]) for label in ("residential", "non-residential")
+        np.sort([row.p_residential for row in found if row[1:3] == ("test", label)])
+        for label in ("residential", "non-residential")
     )
     assert np.searchsorted(others, homes).mean() / len(others) >= 0.78
 

@@ -68,13 +68,19 @@ def test_estimated_counts_are_within_100_metres_and_reuse_the_summary(data, tmp_
 
 def test_pick_features(data):
     hits = ((click, hits_of(data, click)) for click in data.clicks)
-    expected = ((click.event_id, own[0].fid, own[0].height, own[0].age, own[0].type, len(own)) for click, own in hits if own)
+    expected = (
+        (click.event_id, own[0].fid, own[0].height, own[0].age, own[0].type, len(own)) for click, own in hits if own
+    )
     assert_rows(data.run(viewer.pick_features), expected)
 
 
 def test_streamed_picks(data):
-    picks = plain.grouped(((own[0], click) for click in data.clicks if (own := hits_of(data, click))), lambda pick: pick[0].fid)
-    expected = ((fid, own[0][0].country, len(own), len({c.session_id for _, c in own} - {None})) for fid, own in picks.items())
+    picks = plain.grouped(
+        ((own[0], click) for click in data.clicks if (own := hits_of(data, click))), lambda pick: pick[0].fid
+    )
+    expected = (
+        (fid, own[0][0].country, len(own), len({c.session_id for _, c in own} - {None})) for fid, own in picks.items()
+    )
     assert_rows(data.run(map_usage.stream_building_picks), expected)
 
 
@@ -125,6 +131,10 @@ def test_city_search(data):
     names, expected = [(key(unit.shape_name), unit) for unit in data.units], []
     for search in data.events("search"):
         text = key(search.search_text)
-        matches = sorted((name != text, u.admin_level, u.boundary_id, u) for name, u in names if text and name.startswith(text))
-        expected += [(search.event_id, n, u.boundary_id, u.shape_name, *u.box) for n, (*_, u) in enumerate(matches[:5], 1)]
+        matches = sorted(
+            (name != text, u.admin_level, u.boundary_id, u) for name, u in names if text and name.startswith(text)
+        )
+        expected += [
+            (search.event_id, n, u.boundary_id, u.shape_name, *u.box) for n, (*_, u) in enumerate(matches[:5], 1)
+        ]
     assert_rows(data.run(viewer.city_search), expected)

@@ -42,7 +42,9 @@ def test_tile_geometry(data):
         if row := found.pop((b.fid, *tile), None):
             drawn = plain.from_wkt(row.wkt)
             assert all(-80 <= value <= 4176 and type(value) is int for point in plain.points(drawn) for value in point)
-            assert all(plain.ring_area(ring) * (-1 if n else 1) > 0 for polygon in drawn for n, ring in enumerate(polygon))
+            assert all(
+                plain.ring_area(ring) * (-1 if n else 1) > 0 for polygon in drawn for n, ring in enumerate(polygon)
+            )
             assert row.area == plain.area(drawn)
             assert max(plain.distance_to_piece(shape, point) for point in plain.points(drawn)) <= 2
         if len(plain.points(shape)) > 50 or not plain.self_crossing(b.shape):
@@ -74,7 +76,11 @@ def test_build_tiles_and_its_rerun(data, tmp_path):
 
     archive = plain_files.read_archive((tmp_path / "archives/XME.pmtiles").read_bytes())
     zooms, features = planned(data)["XME", "buildings"]
-    assert {key: tile for key, (_, tile) in archive.tiles.items()} == {r.tile_id: r.data for r in found.values() if r.country == "XME"}
+    assert (
+        {key: tile for key, (_, tile) in archive.tiles.items()} == {
+            r.tile_id: r.data for r in found.values() if r.country == "XME"
+        }
+    )
     assert np.allclose(archive.bounds, plain.extent(plain.box(b.lonlat) for b in features), rtol=0, atol=1e-7)
     assert archive.zooms == (zooms[0], 17) and archive.metadata["vector_layers"][0]["fields"]["height"] == "Number"
     before = snapshot(tmp_path, "*.pmtiles")
@@ -93,7 +99,9 @@ def test_boundary_tiles(data):
 
 
 def test_fit_tile_bytes(data):
-    tiles = plain.grouped(((plain.tile_of(*b.lonlat_centre, z), b) for b in data.usable for z in range(11, 18)), lambda pair: pair[0])
+    tiles = plain.grouped(
+        ((plain.tile_of(*b.lonlat_centre, z), b) for b in data.usable for z in range(11, 18)), lambda pair: pair[0]
+    )
     found, room = data.run(tile_budgets.fit_tile_bytes), {True: [], False: []}
     assert_rows((row[:4] for row in found), ((*tile, len(own)) for tile, own in tiles.items()))
     for row in found:
@@ -120,7 +128,9 @@ def test_refreshed_tiles_equal_a_rebuild(data, tmp_path):
     merged = data.sql(corrections.UPSERT_BUILDINGS_SQL)
     after = [Feature(fid=row[0], shape=plain.parse(row[8]), epsg=3035) for row in merged]
     edited = {e.fid for e in data.rows("building_edits") if e.op in ("upsert", "delete") and e.edited_at}
-    stale = Counter(tile for tile, _ in {(tile, b.fid) for b in data.usable + after if b.fid in edited for tile in tiles_of(b)})
+    stale = Counter(
+        tile for tile, _ in {(tile, b.fid) for b in data.usable + after if b.fid in edited for tile in tiles_of(b)}
+    )
     old, new = (Counter(tile for b in version for tile in tiles_of(b)) for version in (data.usable, after))
     expected = ((*tile, n, old[tile], new[tile], "rebuild" if new[tile] else "remove") for tile, n in stale.items())
     assert_rows(data.run(tile_refresh.refresh_tiles, tmp_path), expected)

@@ -21,7 +21,9 @@ def planned(data):
 def thinned(data):
     """Per country and tile, its buildings in curve order and the fids that are kept."""
     for z in range(11, 18):
-        for (country, tile), own in plain.grouped(data.usable, lambda b: (b.country, plain.tile_of(*b.lonlat_centre, z))).items():
+        for (country, tile), own in plain.grouped(
+            data.usable, lambda b: (b.country, plain.tile_of(*b.lonlat_centre, z))
+        ).items():
             own = sorted(own, key=lambda b: (b.key, b.fid))
             gaps = [(-math.inf, own[0].fid)] + [(a.key - b.key, b.fid) for a, b in pairwise(own)]
             yield country, tile, own, {fid for _, fid in sorted(gaps)[:20]}
@@ -29,7 +31,9 @@ def thinned(data):
 
 def test_mean_area(data):
     means = {key: (len(own), plain.low_high_mean(own)[2]) for key, own in mean_areas(data.rows("boundaries")).items()}
-    assert_rows(data.run(tile_planning.mean_area), ((*key, n, mean, zoom_for(mean)) for key, (n, mean) in means.items()), 1e-3)
+    assert_rows(
+        data.run(tile_planning.mean_area), ((*key, n, mean, zoom_for(mean)) for key, (n, mean) in means.items()), 1e-3
+    )
 
 
 def test_zoom_bands(data):
@@ -44,7 +48,9 @@ def test_tile_cover(data):
         for f in features for z in zooms for tile in plain.candidate_tiles(f.mercator, z)
     )
     tiles = plain.grouped(candidates, lambda pair: pair[0])
-    assert_rows(data.run(tile_planning.tile_cover), ((*tile, len(own), sum(n for _, n in own)) for tile, own in tiles.items()))
+    assert_rows(
+        data.run(tile_planning.tile_cover), ((*tile, len(own), sum(n for _, n in own)) for tile, own in tiles.items())
+    )
 
 
 def test_guess_max_zoom(data):
@@ -70,7 +76,10 @@ def test_extend_zooms(data):
 
 
 def test_estimated_tile_counts(data):
-    groups, found = {**plain.grouped(data.usable, lambda b: b.country), "*": data.usable}, data.run(tile_planning.approx_tile_counts)
+    groups, found = (
+        {**plain.grouped(data.usable, lambda b: b.country), "*": data.usable},
+        data.run(tile_planning.approx_tile_counts),
+    )
     assert_rows((row[:3] for row in found), ((name, z, len(own)) for name, own in groups.items() for z in range(18)))
     for country, z, _, estimate in found:
         true = len({plain.tile_of(*b.lonlat_centre, z) for b in groups[country]})
@@ -100,11 +109,15 @@ def test_reduce_tiny_polygons(data, tmp_path):
     )
     tiny = plain.grouped((pair for pair in sizes if pair[1] < 4), lambda pair: pair[0])
     found = data.run(tile_budgets.reduce_tiny_polygons, tmp_path)
-    assert_rows((row[:-1] for row in found), ((*tile, len(own), sum(a for _, a in own)) for tile, own in tiny.items()), 1e-4)
+    assert_rows(
+        (row[:-1] for row in found), ((*tile, len(own), sum(a for _, a in own)) for tile, own in tiny.items()), 1e-4
+    )
     assert all(abs(row.n_squares - row.tiny_area / 4) <= 1 for row in found)
     squares, buildings = pq.read_table(tmp_path / "squares").to_pylist(), {b.fid: b for b in data.usable}
     assert len(squares) == sum(row.n_squares for row in found) > 0
     for square in squares:
         b, shape = buildings[square["fid"]], plain.from_wkt(square["wkt"])
-        (((middle,),),) = plain.in_units([[[plain.to_mercator(*b.lonlat_centre)]]], square["z"], square["x"], square["y"])
+        (((middle,),),) = plain.in_units(
+            [[[plain.to_mercator(*b.lonlat_centre)]]], square["z"], square["x"], square["y"]
+        )
         assert plain.area(shape) == 4 and math.dist(plain.centre(shape), middle) < 1 and square["id"] == b.id
