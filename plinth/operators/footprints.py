@@ -15,11 +15,12 @@ from plinth.operators.box_join import box_join, cell_index, longest_side
 from plinth.operators.components import with_component
 from plinth.operators.features import distinct_shapes
 from plinth.operators.groups import groups_above, lookup
-from plinth.session import limit, stored
+from plinth.session import limit, stored, task_count
 
 CELL_METRES = 64.0
 TIE_METRES = 0.001
 _AREA_NOISE = 1e-9
+_COPIES_PER_SALT = 128
 
 
 def footprint_index(buildings: DataFrame, *attributes: str) -> DataFrame:
@@ -81,13 +82,16 @@ def overlapping_pairs(buildings: DataFrame, *attributes: str, share: float = 0.5
     """Every pair of buildings that overlap by ``share``, as structs ``first`` and ``second`` ordered by fid.
 
     Areas are computed once per pair of distinct geometries, but the result lists n copies as
-    n(n-1)/2 pairs. ``duplicate_groups`` says the same in one row per building.
+    n(n-1)/2 pairs, which salting shares among tasks. ``duplicate_groups`` needs one row per building.
     """
     index = footprint_index(buildings)
-    members = stored(_members(buildings, index, *attributes).select("shape", F.struct("fid", *attributes).alias("row")))
-    # Rebalancing deals the copies of one geometry out to all tasks before each is paired with the others.
-    halves = overlapping_shapes(index, share).join(members.toDF("a", "one"), "a").hint("rebalance")
-    pairs = halves.join(members.toDF("b", "other"), "b").where("a != b OR one.fid < other.fid")
+    shapes = index.selectExpr("geometry", "fid AS shape", f"ceil(n_copies / {_COPIES_PER_SALT}) AS n_salts")
+    members = buildings.join(shapes.hint("merge"), "geometry").withColumn("row", F.struct("fid", *attributes))
+    members = stored(members.selectExpr("shape", "row", "pmod(xxhash64(fid), n_salts) AS salt"))
+    salts = shapes.selectExpr("shape AS b", "explode(sequence(0L, n_salts - 1)) AS salt")
+    halves = overlapping_shapes(index, share).join(salts, "b").join(members.selectExpr("shape AS a", "row AS one"), "a")
+    halves = halves.repartition(task_count(buildings.sparkSession), "b", "salt")
+    pairs = halves.join(members.toDF("b", "other", "salt"), ["b", "salt"]).where("a != b OR one.fid < other.fid")
     return pairs.selectExpr("least(one, other) AS first", "greatest(one, other) AS second", "shared_area")
 
 
@@ -118,9 +122,8 @@ def _contacts(index: DataFrame) -> DataFrame:
     if heaps is None:
         return _neighbours(index).where(meets("geometry", "other_geometry")).selectExpr("fid AS a", "other_fid AS b")
     members = stored(with_component(index, "fid", _sharing_a_point(placed.join(heaps, ["_x", "_y"], "left_semi"))))
-    piles = stored(
-        members.groupBy(F.col("component").alias("other")).agg(extent_box().alias("extent"), F.count("*").alias("n"))
-    )
+    piles = members.groupBy(F.col("component").alias("other"))
+    piles = stored(piles.agg(extent_box().alias("extent"), F.count("*").alias("n")))
     sized = lookup(members, piles.selectExpr("other AS component", "n AS own_n"), ["component"])
     reaching = box_join(stored(sized), "bbox", piles, "extent", CELL_METRES).where("(own_n, component) > (n, other)")
     others = members.selectExpr("component AS other", "geometry AS other_geometry", "bbox AS other_bbox")
@@ -147,9 +150,3 @@ def _neighbours(index: DataFrame) -> DataFrame:
     """Pairs of distinct geometries whose boxes meet."""
     other = index.selectExpr("fid AS other_fid", "geometry AS other_geometry", "bbox AS other_bbox")
     return box_join(index, "bbox", other, "other_bbox", CELL_METRES).where("fid < other_fid")
-
-
-def _members(buildings: DataFrame, index: DataFrame, *attributes: str) -> DataFrame:
-    """Each usable building with ``shape``, the fid under which the index holds its geometry."""
-    shapes = index.selectExpr("geometry", "fid AS shape").hint("merge")
-    return buildings.join(shapes, "geometry").select("fid", *attributes, "shape")

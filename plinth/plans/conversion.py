@@ -93,18 +93,20 @@ def convert_compact(
 
 
 def to_h3_partitions(files: DataFrame, output: str, resolution: int = 4) -> DataFrame:
-    """All GeoPackages as one lon/lat dataset with a folder per H3 cell, which is returned."""
+    """All GeoPackages as one lon/lat dataset with a folder per H3 cell. Gives the files."""
     decoded = geopackage.read_geopackage(files, systems=SUPPORTED).reporting(f"{output}/broken")
     located = with_h3(reproject(decoded.rows, LONLAT, "lonlat_centroid"), resolution)
     features = located.drop("lonlat_centroid").fillna({"h3_cell": NO_CELL})
     with staged(f"{output}/data", replace_depth=0) as folder:
         write_dataset(features, folder, "h3_cell={h3_cell}")
-    return read_dataset(files.sparkSession, f"{output}/data", features.schema)
+    return finished_files(files.sparkSession, f"{output}/data", "h3_cell string")
 
 
 def partition_by_h3(spark: SparkSession, data_dir: str, output: str | None = None, resolution: int = 4) -> DataFrame:
     """Split all downloads by H3 cell, and say what each partition holds. Unusable features go to "none"."""
-    dataset = to_h3_partitions(downloads(spark, data_dir), output_folder(spark, output), resolution)
+    output = output_folder(spark, output)
+    to_h3_partitions(downloads(spark, data_dir), output, resolution)
+    dataset = read_dataset(spark, f"{output}/data", f"h3_cell string, file_id bigint, height double, {BBOX_SCHEMA}")
     return dataset.groupBy("h3_cell").agg(
         F.count("*").alias("n_features"),
         F.countDistinct("file_id").alias("n_files"),

@@ -21,7 +21,7 @@ from plinth.functions.values import centre
 from plinth.operators.features import usable
 from plinth.operators.groups import lookup
 from plinth.plans.quality import PLAUSIBLE
-from plinth.session import output_folder, stored, stored_with
+from plinth.session import output_folder, stored, task_count
 
 CELL_METRES = 16
 # Neighbourhoods are squares of 2^bits cells, some shifted by half their side. All lie within one
@@ -40,12 +40,19 @@ class Target:
     attribute: str
     learned: str
     predicted: str
+    prior: float
     is_class: bool = False
 
 
-HEIGHT = Target("height", "ln(height)", "exp(greatest(-2, least(ln(500), prediction)))")
-YEAR = Target("age", "(age - 1960) / 50", "int(greatest(1000, least(2026, round(1960 + 50 * prediction))))")
-TYPE = Target("type", "double(type = 'residential')", "if(prediction >= 0.5, 'residential', 'non-residential')", True)
+HEIGHT = Target("height", "ln(height)", "exp(greatest(-2, least(ln(500), prediction)))", prior=2.0)
+YEAR = Target("age", "(age - 1960) / 50", "int(greatest(1000, least(2026, round(1960 + 50 * prediction))))", prior=0.0)
+TYPE = Target(
+    "type",
+    "double(type = 'residential')",
+    "if(prediction >= 0.5, 'residential', 'non-residential')",
+    prior=0.5,
+    is_class=True,
+)
 TARGETS = (HEIGHT, YEAR, TYPE)
 
 
@@ -67,7 +74,7 @@ def model_inputs(buildings: DataFrame, target: Target) -> DataFrame:
         F.sum("y").alias("total"), F.count("y").alias("n"), F.count("*").alias("all")
     )
     district = [f"cell_{axis} >> {NEIGHBOURHOODS[-1][0]} AS district_{axis}" for axis in "xy"]
-    cells = cells.selectExpr("*", *district).repartition("district_x", "district_y")
+    cells = cells.selectExpr("*", *district).repartition(task_count(rows.sparkSession), "district_x", "district_y")
 
     sums, terms = [], []
     for k, (bits, shift) in enumerate(NEIGHBOURHOODS):
@@ -93,12 +100,18 @@ def train(inputs: DataFrame, target: Target, path: str) -> None:
     ).save(path)
 
 
-def score(inputs: DataFrame, target: Target, path: str) -> DataFrame:
-    """``fid``, ``role``, ``label``, a saved model's ``prediction`` (for a class: its probability) and ``predicted``."""
-    model = (LogisticRegressionModel if target.is_class else LinearRegressionModel).load(path)
-    scored = model.transform(inputs.withColumn("features", array_to_vector(F.col("inputs"))))
-    if target.is_class:
-        scored = scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+def score(inputs: DataFrame, target: Target, path: str | None) -> DataFrame:
+    """``fid``, ``role``, ``label``, a saved model's ``prediction`` (for a class: its probability) and ``predicted``.
+
+    Without a model, every building gets the target's prior.
+    """
+    if path is None:
+        scored = inputs.withColumn("prediction", F.lit(target.prior))
+    else:
+        model = (LogisticRegressionModel if target.is_class else LinearRegressionModel).load(path)
+        scored = model.transform(inputs.withColumn("features", array_to_vector(F.col("inputs"))))
+        if target.is_class:
+            scored = scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
     return scored.selectExpr("fid", "role", "label", "prediction", f"{target.predicted} AS predicted")
 
 
@@ -107,22 +120,27 @@ def score_delivery(buildings: DataFrame, target: Target, output: str) -> DataFra
     return score(model_inputs(buildings, target), target, f"{output}/{target.attribute}/model")
 
 
+def held_out_quality(scored: DataFrame, target: Target) -> dict:
+    """The number of test rows and, over them, the area under the ROC curve or the mean absolute error."""
+    tested = scored.where("role = 'test'")
+    if not target.is_class:
+        error = F.expr("avg(abs(predicted - label)) AS mean_absolute_error")
+        return tested.agg(F.count("*").alias("n_test"), error).first().asDict()
+    tested = tested.withColumnRenamed("label", target.attribute).withColumn("y", F.expr(target.learned))
+    evaluator, n_test = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="y"), tested.count()
+    return {"n_test": n_test, "area_under_roc": evaluator.evaluate(tested) if n_test else None}
+
+
 def predict(buildings: DataFrame, target: Target, output: str) -> DataFrame:
     """Train, score all buildings, and publish the model and its ``test_report.json`` in ``output/<attribute>``."""
     inputs = model_inputs(buildings, target)
-    name, error = (
-        ("error_rate", "int(predicted != label)")
-        if target.is_class
-        else ("mean_absolute_error", "abs(predicted - label)")
-    )
-    measures = {"n_test": F.expr("count_if(role = 'test')"), name: F.expr(f"avg(if(role = 'test', {error}, NULL))")}
+    if inputs.where("role = 'train'").isEmpty():
+        _log.warning("no building has a %s to learn from; all get the same guess", target.attribute)
+        return score(inputs, target, None)
     with storage.staged(f"{output}/{target.attribute}", replace_depth=0) as folder:
         train(inputs, target, f"{folder}/model")
-        scored, report = stored_with(score(inputs, target, f"{folder}/model"), **measures)
-        if target.is_class and report["n_test"]:
-            tested = scored.where("role = 'test'").withColumnRenamed("label", target.attribute)
-            evaluator = BinaryClassificationEvaluator(rawPredictionCol="prediction", labelCol="y")
-            report["area_under_roc"] = evaluator.evaluate(tested.withColumn("y", F.expr(target.learned)))
+        scored = stored(score(inputs, target, f"{folder}/model"))
+        report = held_out_quality(scored, target)
         storage.write_bytes(f"{folder}/test_report.json", json.dumps(report).encode())
     _log.info("test of the %s model: %s", target.attribute, report)
     return scored

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from plinth import storage
-from plinth.functions.batch import for_each_partition, map_batches, streamed_groups
+from plinth.functions.batch import Batches, for_each_partition, map_batches, streamed_groups
 from plinth.functions.names import output_name, template_keys
 from plinth.session import limit, stored_with, task_count
 from plinth.sources.outputs import Run
@@ -54,7 +54,7 @@ class Block(NamedTuple):
 
 
 Piece = bytes | Span
-Encoder = Callable[[str, pa.RecordBatch, Iterator[pa.RecordBatch]], Iterable[Block]]
+Encoder = Callable[[str, pa.RecordBatch, Batches], Iterable[Block]]
 Layout = Callable[[list[Block]], Iterable[Piece]]
 
 
@@ -79,7 +79,7 @@ def write_files(
             run.named(rows), lambda part: _spool(part, run, encode, spool_folder), from_arrow_schema(_BLOCK)
         )
         if summaries is not None:
-            keys = F.to_json(F.struct(F.lit(0), *template_keys(template))).alias("keys")
+            keys = F.to_json(F.struct(*template_keys(template))).alias("keys")
             heads = summaries.select(output_name(template).alias("output"), keys, F.lit(0).alias("n_rows"), "summary")
             blocks = blocks.unionByName(heads, allowMissingColumns=True)
         blocks = blocks.repartition(n_tasks, "output").sortWithinPartitions("output", "place")
@@ -91,7 +91,7 @@ def write_files(
     return run.files(rows, root)
 
 
-def _spool(batches: Iterator[pa.RecordBatch], run: Run, encode: Encoder, folder: str) -> Iterator[pa.RecordBatch]:
+def _spool(batches: Batches, run: Run, encode: Encoder, folder: str) -> Batches:
     source, first_place, blocks = f"{folder}/{uuid.uuid4().hex}", TaskContext.get().partitionId() << 32, []
     with storage.open_output(source) as spool:
         for output, keys, first, rows in run.outputs(batches):
@@ -103,7 +103,7 @@ def _spool(batches: Iterator[pa.RecordBatch], run: Run, encode: Encoder, folder:
         yield pa.record_batch(list(zip(*blocks)), schema=_BLOCK)
 
 
-def _plan(batches: Iterator[pa.RecordBatch], run: Run, lay_out: Layout, small_file: int) -> Iterator[pa.RecordBatch]:
+def _plan(batches: Batches, run: Run, lay_out: Layout, small_file: int) -> Batches:
     receipts = []
     for output, slices in streamed_groups(batches, "output"):
         rows = [row for batch in slices for row in batch.to_pylist()]
@@ -122,13 +122,12 @@ def _plan(batches: Iterator[pa.RecordBatch], run: Run, lay_out: Layout, small_fi
 def _placed(output: str, pieces: list[Piece]) -> Iterator[dict]:
     offset = 0
     for piece in pieces:
-        yield {
-            "output": output, "offset": offset, **(piece._asdict() if isinstance(piece, Span) else {"literal": piece})
-        }
+        content = piece._asdict() if isinstance(piece, Span) else {"literal": piece}
+        yield {"output": output, "offset": offset, **content}
         offset += length_of(piece)
 
 
-def _copy(batches: Iterator[pa.RecordBatch], folder: str) -> None:
+def _copy(batches: Batches, folder: str) -> None:
     """Put pieces in place. A retried task writes the same bytes to the same place again."""
     for row in (row for batch in batches for row in batch.to_pylist()):
         path = f"{folder}/{row['output']}"

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type, to_arro
 from pyspark.sql.types import DataType, StructType
 
 from plinth import storage
-from plinth.functions.batch import typed_array
+from plinth.functions.batch import Batches, typed_array
 from plinth.session import limit, new_folder, prepare, spread, stored_with, task_count
 
 MAX_ATTRIBUTES = 2000
@@ -148,10 +148,10 @@ def decode(
         names = (wanted[name.lower()].name for name, _ in reader.attributes() if name.lower() in wanted)
         yield pa.table({"_facts": [json.dumps({**facts, "attributes": list(dict.fromkeys(names))})]})
 
-    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def first_pass(batches: Batches) -> Batches:
         return records.batches((row, _guarded(source, decode_file(source))) for row, source in sources(batches))
 
-    def second_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def second_pass(batches: Batches) -> Batches:
         def decode_part(source: Source, part: str) -> Iterator[pa.Table]:
             yield from file_format.open(source).read(json.loads(part))
 
@@ -190,7 +190,7 @@ def describe(files: DataFrame, file_format: FileFormat) -> DataFrame:
     def facts_of(source: Source) -> Iterator[pa.Table]:
         yield pa.table({"_facts": [json.dumps(file_format.open(source).facts())]})
 
-    def describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe_files(batches: Batches) -> Batches:
         return records.batches((row, _guarded(source, facts_of(source))) for row, source in sources(batches))
 
     statuses = _dealt_out(files).mapInArrow(describe_files, from_arrow_schema(records.schema))
@@ -211,7 +211,7 @@ class _Records:
         self.read |= attribute_columns(attributes.items()) | {field.name: field for field in [*own, *_NOTES]}
         self.schema = pa.schema([*carried, *self.read.values()])
 
-    def batches(self, files: Iterable[tuple[dict, Iterable[pa.Table]]]) -> Iterator[pa.RecordBatch]:
+    def batches(self, files: Iterable[tuple[dict, Iterable[pa.Table]]]) -> Batches:
         held, n_rows, n_bytes = [], 0, 0
         for row, tables in files:
             for table in tables:
@@ -251,10 +251,10 @@ def _fault_of_file(source: Source, error: Exception) -> str:
     return str(error) if isinstance(error, BrokenFile) else repr(error)
 
 
-def _source_maker(spark: SparkSession) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[dict, Source]]]:
+def _source_maker(spark: SparkSession) -> Callable[[Batches], Iterator[tuple[dict, Source]]]:
     part_bytes, scratch = limit(spark, "maxInlineFileBytes"), new_folder(spark, "unpacked")
 
-    def sources(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Source]]:
+    def sources(batches: Batches) -> Iterator[tuple[dict, Source]]:
         for batch in batches:
             for values in zip(*batch.columns):
                 row = dict(zip(batch.column_names, values))
@@ -269,7 +269,7 @@ def _infer_attributes(files: DataFrame, file_format: FileFormat, taken: Sequence
     """The attributes of all readable files in source order, each with a type that holds all its values."""
     sources = _source_maker(files.sparkSession)
 
-    def list_attributes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_attributes(batches: Batches) -> Batches:
         found = set()
         for _, source in sources(batches):
             try:

@@ -8,6 +8,7 @@ import json
 import posixpath
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import PurePosixPath
 
 import pyarrow as pa
@@ -66,26 +67,13 @@ def write_dataset(
     with storage.staged(root, None if append else len(PurePosixPath(template).parts)) as folder:
         run = Run(folder, template)
 
-        def write_partition(batches: Batches) -> None:
-            receipts = []
-            for output, key_values, first, rows in run.outputs(batches):
-                name = f"part-{TaskContext.get().partitionId():07d}-{len(receipts)}-{run.id}.parquet"
-                own = json.loads(first["_columns"][0].as_py()) if "_columns" in first.column_names else columns
-                file, groups = (
-                    posixpath.join(output, name),
-                    in_batches_of((part.select(own) for part in rows), encoding.row_group_rows),
-                )
-                written = _write_file(
-                    f"{folder}/{file}", first.select(own).schema, groups, first["_epsg"][0].as_py(), encoding
-                )
-                receipts.append(run.receipt(output, key_values, file, *written))
-            run.record(receipts)
-
-        for_each_partition(run.named(arranged.withColumn("_epsg", epsg)), write_partition)
+        def write(rows: DataFrame) -> None:
+            named = run.named(rows.withColumn("_epsg", epsg))
+            for_each_partition(named, partial(_write_partition, run=run, columns=columns, encoding=encoding))
+
+        write(arranged)
         if not keys and not run.wrote_anything():
-            for_each_partition(
-                run.named(with_placeholders(features.limit(0)).withColumn("_epsg", epsg)), write_partition
-            )
+            write(with_placeholders(features.limit(0)))
     return run.files(features, root)
 
 
@@ -137,6 +125,19 @@ def audit(files: DataFrame) -> DataFrame:
     return describe(files, GEOPARQUET).selectExpr("*", "error IS NULL AS ok", passes)
 
 
+def _write_partition(batches: Batches, run: Run, columns: list[str], encoding: Encoding) -> None:
+    """File names depend only on the partition, so a repeated task replaces its own files."""
+    partition, receipts = TaskContext.get().partitionId(), []
+    for number, (output, key_values, first, rows) in enumerate(run.outputs(batches)):
+        file = posixpath.join(output, f"part-{partition:07d}-{number}-{run.id}.parquet")
+        own = json.loads(first["_columns"][0].as_py()) if "_columns" in first.column_names else columns
+        groups = in_batches_of((part.select(own) for part in rows), encoding.row_group_rows)
+        epsg = first["_epsg"][0].as_py()
+        written = _write_file(f"{run.folder}/{file}", first.select(own).schema, groups, epsg, encoding)
+        receipts.append(run.receipt(output, key_values, file, *written))
+    run.record(receipts)
+
+
 def _write_file(
     path: str, schema: pa.Schema, row_groups: Iterable[pa.Table], epsg: int | None, encoding: Encoding
 ) -> tuple[int, int, list[float] | None]:

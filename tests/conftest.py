@@ -27,7 +27,7 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
     }
-    session = build_session("local[4]", options)
+    session = build_session("local[4,2]", options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -65,3 +65,9 @@ def test_test_labels_have_no_influence_and_the_saved_model_scores_alike(data, tm
     later = prediction.score_delivery(buildings, prediction.HEIGHT, str(tmp_path))
     for other in (second, later):
         assert_rows(first.select("fid", "predicted").collect(), other.select("fid", "predicted").collect())
+
+
+def test_without_labels_every_building_gets_the_prior(data, tmp_path):
+    unlabelled = tables.buildings(data.spark, data.folder).withColumn("age", F.lit(0))
+    found = prediction.predict(unlabelled, prediction.YEAR, str(tmp_path)).select("role", "predicted").collect()
+    assert found == [("fill", 1960)] * len(data.usable)

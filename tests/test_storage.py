@@ -1,8 +1,10 @@
 """Publishing: nothing shows before it is complete, and a stop at any point can be recovered from."""
 
+import time
 from contextlib import suppress
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -57,6 +59,21 @@ def test_a_failed_write_leaves_no_dataset(data, tmp_path):
     assert not (tmp_path / "data").exists()
 
 
+def test_a_task_that_fails_halfway_and_is_retried_writes_each_row_once(spark, tmp_path):
+    def fail_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 15 and TaskContext.get().attemptNumber() == 0:
+                time.sleep(1)
+                raise OSError("lost for the test")
+            yield batch
+
+    rows = spark.range(400_000, numPartitions=2).selectExpr("id", "binary(md5(string(id))) AS geometry")
+    root = str(tmp_path / "data")
+    files = write_dataset(rows.mapInArrow(fail_on_first_attempt, rows.schema), root)
+    assert read_dataset(spark, root).agg(F.count("*"), F.countDistinct("id")).first() == (400_000, 400_000)
+    assert sum(file.n_rows for file in files.collect()) == 400_000
+
+
 def test_an_empty_dataset_keeps_its_schema_and_system(data, tmp_path):
     buildings = cleaned(tables.buildings(data.spark, data.folder)).where("fid IS NULL")
     write_dataset(buildings, str(tmp_path / "data"))
