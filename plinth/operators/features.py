@@ -103,4 +103,5 @@ def filter_bbox(features: DataFrame, window: Bounds) -> DataFrame:
 
 def distinct_shapes(features: DataFrame, *aggregates: Column, by: tuple[str, ...] = ()) -> DataFrame:
     """One usable row per distinct geometry, so that a pile of copies costs a spatial join no more than one."""
-    return usable(features.where("geometry IS NOT NULL").groupBy(*by, "geometry").agg(*aggregates))
+    shape = [name for name in ("geometry", "bbox") if name in features.columns]
+    return usable(features.where("geometry IS NOT NULL").groupBy(*by, *shape).agg(*aggregates))

@@ -1,16 +1,18 @@
-"""Joins of footprints with points and with each other, in metres.
+"""Joins of footprints with each other, in metres: blocks of attached buildings, and duplicates.
 
 All of them start from ``footprint_index``, where copies of a geometry are one row.
 """
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.batch import unpack
-from plinth.functions.geometry import distance_to_point, meets, meets_box, overlap
-from plinth.functions.values import box, boxes_meet, centre, extent_box
+from plinth.functions.geometry import meets, overlap
+from plinth.functions.values import BOX_FIELDS, boxes_meet, centre, extent_box
 from plinth.operators.box_join import box_join, cell_index, longest_side
 from plinth.operators.components import with_component
 from plinth.operators.features import distinct_shapes
@@ -18,9 +20,12 @@ from plinth.operators.groups import groups_above, lookup
 from plinth.session import limit, stored, task_count
 
 CELL_METRES = 64.0
-TIE_METRES = 0.001
 _AREA_NOISE = 1e-9
 _COPIES_PER_SALT = 128
+_AS_OTHER = ("fid AS other_fid", "geometry AS other_geometry", "bbox AS other_bbox")
+
+# Takes rows that hold a footprint and another one, and keeps those where the two are linked.
+PairFilter = Callable[[DataFrame], DataFrame]
 
 
 def footprint_index(buildings: DataFrame, *attributes: str) -> DataFrame:
@@ -29,124 +34,96 @@ def footprint_index(buildings: DataFrame, *attributes: str) -> DataFrame:
     return stored(distinct_shapes(buildings, F.min("fid").alias("fid"), F.count("*").alias("n_copies"), *lowest))
 
 
-def pick(points: DataFrame, index: DataFrame) -> DataFrame:
-    """The rows whose ``point`` meets a footprint, with the lowest such building and ``n_hits``."""
-    points = stored(points)
-    probes = points.select("point").distinct().withColumn("probe", box("point.x", "point.y", "point.x", "point.y"))
-    hits = box_join(index, "bbox", probes, "probe", CELL_METRES).where(meets_box("geometry", "probe"))
-    building = F.struct(*index.drop("geometry", "bbox", "n_copies").columns)
-    first = hits.groupBy("point").agg(F.min_by(building, "fid").alias("hit"), F.sum("n_copies").alias("n_hits"))
-    return lookup(points, first.select("point", "hit.*", "n_hits"), ["point"], "inner")
-
-
-def nearest(points: DataFrame, index: DataFrame, within: float) -> DataFrame:
-    """Add the ``distance`` from each ``point`` to the closest footprint in reach, and its ``fid``.
-
-    Among footprints that are equally close to a millimetre, the lowest fid wins.
-    """
-    points = stored(points)
-    reach = [f"point.{axis} {sign} {within + TIE_METRES}d" for sign in "-+" for axis in "xy"]
-    probes = points.select("point").distinct().withColumn("probe", box(*reach))
-    pairs = box_join(index, "bbox", probes, "probe", CELL_METRES)
-    distances = stored(pairs.select("point", "fid", distance_to_point("geometry", "point").alias("own_distance")))
-    least = distances.groupBy("point").agg(F.min("own_distance").alias("distance")).where(F.col("distance") <= within)
-    tied = lookup(distances, least, ["point"], "inner").where(f"own_distance <= distance + {TIE_METRES}d")
-    return lookup(points, tied.groupBy("point", "distance").agg(F.min("fid").alias("fid")), ["point"])
-
-
 def blocks(buildings: DataFrame) -> DataFrame:
     """Per usable building, the lowest fid and the size of the block it is connected to by shared points."""
-    index = footprint_index(buildings)
-    return _groups(buildings, index, _contacts(index)).toDF("fid", "block_fid", "block_size")
-
+    return _groups(buildings, _meeting).toDF("fid", "block_fid", "block_size")
 
-def overlapping_shapes(index: DataFrame, share: float) -> DataFrame:
-    """Pairs of index rows (``a`` <= ``b``) whose ``shared_area`` is at least ``share`` of the smaller region.
 
-    A geometry that has copies is paired with itself.
-    """
-    boxes_overlap = " AND ".join(
-        f"least(bbox.{axis}max, other_bbox.{axis}max) > greatest(bbox.{axis}min, other_bbox.{axis}min)" for axis in "xy"
-    )
-    others = _neighbours(index).where(boxes_overlap).select("fid", "other_fid", "geometry", "other_geometry")
-    copies = index.where("n_copies > 1").select("fid", "fid", "geometry", "geometry")
-    return (
-        others.union(copies)
-        .select(F.col("fid").alias("a"), F.col("other_fid").alias("b"), unpack(overlap("geometry", "other_geometry")))
-        .where(f"shared_area > {_AREA_NOISE}d AND shared_area >= {share}d * smaller_area - {_AREA_NOISE}d")
-        .drop("smaller_area")
-    )
+def duplicate_groups(buildings: DataFrame, share: float = 0.5) -> DataFrame:
+    """Per building that overlaps another by ``share``: the lowest fid and the size of its chain of duplicates."""
+    return _groups(buildings, partial(_overlapping, share=share), alone_too=False).toDF("fid", "kept_fid", "group_size")
 
 
 def overlapping_pairs(buildings: DataFrame, *attributes: str, share: float = 0.5) -> DataFrame:
-    """Every pair of buildings that overlap by ``share``, as structs ``first`` and ``second`` ordered by fid.
+    """Every pair of buildings whose ``shared_area`` is at least ``share`` of the smaller, as ``first`` and ``second``.
 
     Areas are computed once per pair of distinct geometries, but the result lists n copies as
     n(n-1)/2 pairs, which salting shares among tasks. ``duplicate_groups`` needs one row per building.
     """
     index = footprint_index(buildings)
+    candidates = _neighbours(index).unionByName(_with_itself(index.where("n_copies > 1")))
+    overlaps = _overlapping(candidates, share).selectExpr("fid AS a", "other_fid AS b", "shared_area")
+
     shapes = index.selectExpr("geometry", "fid AS shape", f"ceil(n_copies / {_COPIES_PER_SALT}) AS n_salts")
     members = buildings.join(shapes.hint("merge"), "geometry").withColumn("row", F.struct("fid", *attributes))
     members = stored(members.selectExpr("shape", "row", "pmod(xxhash64(fid), n_salts) AS salt"))
     salts = shapes.selectExpr("shape AS b", "explode(sequence(0L, n_salts - 1)) AS salt")
-    halves = overlapping_shapes(index, share).join(salts, "b").join(members.selectExpr("shape AS a", "row AS one"), "a")
+    halves = overlaps.join(salts, "b").join(members.selectExpr("shape AS a", "row AS one"), "a")
     halves = halves.repartition(task_count(buildings.sparkSession), "b", "salt")
     pairs = halves.join(members.toDF("b", "other", "salt"), ["b", "salt"]).where("a != b OR one.fid < other.fid")
     return pairs.selectExpr("least(one, other) AS first", "greatest(one, other) AS second", "shared_area")
 
 
-def duplicate_groups(buildings: DataFrame, share: float = 0.5) -> DataFrame:
-    """Per building that overlaps another by ``share``: the lowest fid and the size of its chain of duplicates."""
-    index = footprint_index(buildings)
-    overlaps = stored(overlapping_shapes(index, share))
-    involved = index.join(overlaps.selectExpr("stack(2, a, b) AS fid"), "fid", "left_semi")
-    return _groups(buildings, involved, overlaps).toDF("fid", "kept_fid", "group_size")
+def _meeting(pairs: DataFrame) -> DataFrame:
+    return pairs.where(boxes_meet("bbox", "other_bbox")).where(meets("geometry", "other_geometry"))
 
 
-def _groups(buildings: DataFrame, index: DataFrame, links: DataFrame) -> DataFrame:
-    """Each building whose geometry is in the index, with the lowest fid and the size of its connected group."""
-    shapes = stored(with_component(index.select("fid", "n_copies", "geometry"), "fid", links))
+def _overlapping(pairs: DataFrame, share: float) -> DataFrame:
+    for axis in "xy":
+        low, high = (f"bbox.{axis}{end}, other_bbox.{axis}{end}" for end in ("min", "max"))
+        pairs = pairs.where(f"least({high}) > greatest({low})")
+    measured = pairs.select("*", unpack(overlap("geometry", "other_geometry")))
+    return measured.where(f"shared_area > {_AREA_NOISE}d AND shared_area >= {share}d * smaller_area - {_AREA_NOISE}d")
+
+
+def _groups(buildings: DataFrame, linked: PairFilter, alone_too: bool = True) -> DataFrame:
+    """Each usable building with the lowest fid and the size of the group that chains of links connect it to."""
+    index = footprint_index(buildings)
+    shapes = stored(with_component(index, "fid", _spanning_links(index, linked)))
     totals = shapes.groupBy("component").agg(F.min("fid").alias("lowest"), F.sum("n_copies").alias("size"))
-    per_shape = lookup(shapes, totals, ["component"]).select("geometry", "lowest", "size")
-    return buildings.join(per_shape.hint("merge"), "geometry").select("fid", "lowest", "size")
+    shapes = lookup(shapes, totals, ["component"])
+    if not alone_too:
+        shapes = linked(_with_itself(shapes.where("size > 1")))
+    shapes = shapes.select("geometry", "lowest", "size").hint("merge")
+    return buildings.join(shapes, "geometry").select("fid", "lowest", "size")
 
 
-def _contacts(index: DataFrame) -> DataFrame:
-    """Links between footprints that meet: not all of them, but enough to connect every block.
+def _spanning_links(index: DataFrame, linked: PairFilter) -> DataFrame:
+    """Links between footprints: not all of them, but enough to connect every group.
 
-    Where near copies are heaped on one spot, those that share a lattice point form a pile, and only
-    footprints of different piles are compared.
+    Where near copies are heaped on one spot, they are first joined into piles at linear cost, and
+    only footprints of different piles are compared.
     """
     placed = index.withColumns({f"_{axis}": F.floor(centre(axis) / CELL_METRES) for axis in "xy"})
     heaps = groups_above(placed, ["_x", "_y"], math.isqrt(limit(index.sparkSession, "maxGroupRows")))
     if heaps is None:
-        return _neighbours(index).where(meets("geometry", "other_geometry")).selectExpr("fid AS a", "other_fid AS b")
-    members = stored(with_component(index, "fid", _sharing_a_point(placed.join(heaps, ["_x", "_y"], "left_semi"))))
-    piles = members.groupBy(F.col("component").alias("other"))
+        return linked(_neighbours(index)).selectExpr("fid AS a", "other_fid AS b")
+
+    members = stored(with_component(index, "fid", _pile_links(placed.join(heaps, ["_x", "_y"], "left_semi"), linked)))
+    piles = members.groupBy(F.col("component").alias("pile"))
     piles = stored(piles.agg(extent_box().alias("extent"), F.count("*").alias("n")))
-    sized = lookup(members, piles.selectExpr("other AS component", "n AS own_n"), ["component"])
-    reaching = box_join(stored(sized), "bbox", piles, "extent", CELL_METRES).where("(own_n, component) > (n, other)")
-    others = members.selectExpr("component AS other", "geometry AS other_geometry", "bbox AS other_bbox")
-    touching = (
-        reaching.join(others, "other")
-        .where(boxes_meet("bbox", "other_bbox"))
-        .where(meets("geometry", "other_geometry"))
-    )
-    return touching.selectExpr("component AS a", "other AS b").union(members.select("fid", "component"))
-
-
-def _sharing_a_point(index: DataFrame) -> DataFrame:
-    """Link each footprint to the lowest one that holds the same point of a lattice a few times finer than it."""
-    probes = index.withColumn("step", F.expr(f"pow(2, ceil(log2(greatest({longest_side('bbox')}, 0.001d))) - 2)"))
-    for axis in "xy":
-        first, last = (cell_index(f"bbox.{axis}{end}", "step") for end in ("min", "max"))
-        probes = probes.selectExpr("*", f"explode(sequence({first}, {last})) AS {axis}")
-    probes = probes.withColumn("probe", box(*["x * step", "y * step"] * 2)).where(boxes_meet("bbox", "probe"))
-    held = stored(probes.where(meets_box("geometry", "probe")).selectExpr("probe", "fid AS a"))
-    return lookup(held, held.groupBy("probe").agg(F.min("a").alias("b")), ["probe"])
+    sized = stored(lookup(members, piles.selectExpr("pile AS component", "n AS own_n"), ["component"]))
+    # The members of the larger pile do the reaching, so that the work lies where the rows already are.
+    reaching = box_join(sized, "bbox", piles, "extent", CELL_METRES).where("(own_n, component) > (n, pile)")
+    pairs = reaching.join(members.selectExpr("component AS pile", *_AS_OTHER), "pile")
+    return linked(pairs).selectExpr("component AS a", "pile AS b").union(members.select("fid", "component"))
+
+
+def _pile_links(index: DataFrame, linked: PairFilter) -> DataFrame:
+    """Try each footprint against the lowest one with nearly the same box, and those against each other."""
+    step = f"pow(2, ceil(log2(greatest({longest_side('bbox')}, 0.001d))) - 3)"
+    rough = index.withColumn("rough_box", F.array(*(F.expr(cell_index(f"bbox.{side}", step)) for side in BOX_FIELDS)))
+    leaders = rough.groupBy("rough_box").agg(F.min_by(F.struct("fid", "geometry", "bbox"), "fid").alias("leader"))
+    leaders = stored(leaders.select("rough_box", "leader.*"))
+    led = lookup(rough, leaders.selectExpr("rough_box", *_AS_OTHER), ["rough_box"])
+    pairs = led.unionByName(_neighbours(leaders), allowMissingColumns=True)
+    return linked(pairs).selectExpr("fid AS a", "other_fid AS b")
 
 
 def _neighbours(index: DataFrame) -> DataFrame:
     """Pairs of distinct geometries whose boxes meet."""
-    other = index.selectExpr("fid AS other_fid", "geometry AS other_geometry", "bbox AS other_bbox")
-    return box_join(index, "bbox", other, "other_bbox", CELL_METRES).where("fid < other_fid")
+    return box_join(index, "bbox", index.selectExpr(*_AS_OTHER), "other_bbox", CELL_METRES).where("fid < other_fid")
+
+
+def _with_itself(index: DataFrame) -> DataFrame:
+    return index.selectExpr("*", *_AS_OTHER)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from plinth.functions.values import row_bytes
 from plinth.session import broadcast_if_small, limit, stored, stored_for_join, stored_with, task_count
 
+_SAMPLED_ROWS = 400
+
 
 class Running(NamedTuple):
     """An aggregate over the earlier rows of a group, or over all of them."""
@@ -68,7 +70,9 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass) -> DataFram
 
     ``rows`` is read more than once, so it should be stored or cheap to compute.
     """
-    hot = groups_above(rows, keys, limit(rows.sparkSession, "maxGroupRows"))
+    # Either route gives the same result, so a sample is enough to choose between them.
+    most = limit(rows.sparkSession, "maxGroupRows")
+    hot = groups_above(rows.sample(min(1.0, _SAMPLED_ROWS / most), seed=0), keys, min(most, _SAMPLED_ROWS))
     if hot is None:
         return scan_small_groups(rows, keys, *passes)
     small = scan_small_groups(rows.join(hot, list(keys), "left_anti"), keys, *passes)

@@ -15,7 +15,7 @@ from plinth.operators.zoom_plan import BUILDINGS, LAST_BOUNDARY_ZOOM, at_zooms,
 from plinth.plans.inputs import planned_bands
 from plinth.session import output_folder, spread, stored
 from plinth.sources.outputs import finished_files, unfinished
-from plinth.sources.pmtiles import describe_features, read_tiles, write_archives
+from plinth.sources.pmtiles import describe_features, in_archive_order, read_tiles, write_archives
 
 # The zooms at which every country shows buildings.
 BUILDING_ZOOMS = (LAST_BOUNDARY_ZOOM + 1, MAX_ZOOM)
@@ -33,7 +33,7 @@ def write_tileset(features: DataFrame, content: TileContent, root: str, template
     """Tile features from ``for_tiling`` over their bands, and publish one archive per output of the template."""
     keys = [key for key in template_keys(template) if key != "layer"]
     features = usable(features)
-    tiles = stored(tile_encoding.build_tiles(features, keys, content))
+    tiles = in_archive_order(tile_encoding.build_tiles(features, keys, content), template)
     write_archives(tiles, describe_features(features, keys, content.attributes), root, template)
 
 

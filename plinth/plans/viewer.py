@@ -9,7 +9,7 @@ from plinth.functions.names import search_key
 from plinth.functions.tiles import TILE, display_zoom, tile_index, world_x, world_y
 from plinth.functions.values import box, finite
 from plinth.kernels.crs import EUROPE, LONLAT
-from plinth.operators import footprints
+from plinth.operators import picking
 from plinth.operators.features import usable
 from plinth.operators.groups import lookup
 from plinth.operators.regions import locate
@@ -30,22 +30,22 @@ def clicks(events: DataFrame) -> DataFrame:
 
 
 def with_metre_point(events: DataFrame) -> DataFrame:
-    return events.withColumn("point", convert_point("lon", "lat", LONLAT, EUROPE)).drop("lon", "lat")
+    """The events, stored, with their position as a ``point`` in EPSG:3035."""
+    return stored(events.withColumn("point", convert_point("lon", "lat", LONLAT, EUROPE)).drop("lon", "lat"))
 
 
 def pick_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The building under each click that hits one, and how many it hits."""
     shown = ("height", "age", "type")
     points = with_metre_point(clicks(tables.load(spark, data_dir, "map_events")))
-    index = footprints.footprint_index(tables.buildings(spark, data_dir), *shown)
-    return footprints.pick(points, index).select("event_id", "fid", *shown, "n_hits")
+    return picking.pick(points, tables.buildings(spark, data_dir), shown).select("event_id", "fid", *shown, "n_hits")
 
 
 def nearest_building(spark: SparkSession, data_dir: str, within_metres: float = 50.0) -> DataFrame:
     """The building closest to each click, if any is in reach, so that a near miss still selects one."""
     points = with_metre_point(clicks(tables.load(spark, data_dir, "map_events")))
-    index = footprints.footprint_index(tables.buildings(spark, data_dir))
-    return footprints.nearest(points, index, within_metres).selectExpr("event_id", "fid", "distance AS distance_m")
+    matched = picking.nearest(points, tables.buildings(spark, data_dir), within_metres)
+    return matched.selectExpr("event_id", "fid", "distance AS distance_m")
 
 
 def pick_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from plinth import tables
 from plinth.functions.tiles import TILE, display_zoom
 from plinth.functions.values import finite
-from plinth.operators.footprints import footprint_index, pick
+from plinth.operators.picking import by_district, in_districts_of, pick
 from plinth.operators.tiling import with_tile, with_world_position
 from plinth.plans.viewer import ON_THE_MAP, clicks, with_metre_point
 from plinth.session import output_folder
@@ -80,11 +80,12 @@ def start_building_picks(
     events: DataFrame, buildings: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append to ``output/picks``, once per click, the building under it."""
-    index = footprint_index(buildings, "country")
+    filed = by_district(buildings.select("fid", "country", "geometry"))
 
     def match(batch: DataFrame, number: int) -> None:
-        picks = pick(with_metre_point(batch), index).select("event_id", "session_id", "fid", "country")
-        feeds.append_batch(picks, f"{output}/picks", number)
+        points = with_metre_point(batch)
+        picks = pick(points, in_districts_of(points, filed), ["country"])
+        feeds.append_batch(picks.select("event_id", "session_id", "fid", "country"), f"{output}/picks", number)
 
     return feeds.start(clicks(events), match, f"{output}/checkpoint", interval)
 

@@ -25,7 +25,11 @@ LOW_LIMITS = {
 @pytest.fixture(scope="session")
 def spark():
     options = {
-        "spark.sql.shuffle.partitions": "4", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"
+        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[4,2]", options)
     session.sparkContext.setLogLevel("ERROR")

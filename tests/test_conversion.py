@@ -12,9 +12,7 @@ import pytest
 from plinth.plans import conversion, exports, ingest, inputs
 from plinth.streaming import deliveries
 from tests import plain, plain_files
-from tests.support import assert_rows, attributes, code_of, geo_metadata, reported, snapshot
-from tests.test_geometry_jobs import h3_names
-from tests.test_loading import flatgeobuf_files
+from tests.support import assert_rows, attributes, code_of, flatgeobuf_files, geo_metadata, h3_names, reported, snapshot
 
 NO_BOX = (None,) * 4
 

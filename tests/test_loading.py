@@ -4,11 +4,10 @@ import json
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from plinth.plans import conversion, loading
-from tests import plain, plain_files
-from tests.support import ATTRIBUTES, assert_rows, attributes, code_of, geo_metadata, reported
+from tests import plain
+from tests.support import ATTRIBUTES, assert_rows, attributes, code_of, flatgeobuf_files, geo_metadata, reported
 
 
 def parquet_files(data):
@@ -26,12 +25,6 @@ def system_of(geo):
     return geo and geo["columns"][geo["primary_column"]].get("crs", {"id": {"code": 4326}})["id"]["code"]
 
 
-def flatgeobuf_files(data):
-    flatbuffers = pytest.importorskip("flatbuffers")
-    files = (file for file in data.rows("converted_files") if file.file_name.endswith(".fgb"))
-    return [(file, plain_files.read_flatgeobuf(file.content, flatbuffers)) for file in files]
-
-
 def test_read_geopackage(data, tmp_path):
     expected = (
         (file.file_id, f.member, f.layer, f.fid, *attributes(f), f.floors, f.epsg, f.wkb)

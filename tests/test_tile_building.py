@@ -10,23 +10,17 @@ from plinth import tables
 from plinth.operators.features import normalize_geometry
 from plinth.plans import corrections, tile_budgets, tile_building, tile_refresh
 from tests import plain, plain_files
-from tests.support import Feature, assert_rows, assert_valid, snapshot, tile_properties
-from tests.test_tile_planning import planned
-
-
-def exact_pieces(features, zooms):
-    """Each feature with every tile within two units of its box, and its whole shape in that tile's units."""
-    for feature in features:
-        for tile in (tile for z in zooms for tile in plain.candidate_tiles(feature.mercator, z, margin=82)):
-            yield feature, tile, plain.in_units(feature.mercator, *tile)
-
-
-def is_near(shape):
-    return plain.meets([[plain.rectangle(-82, -82, 4178, 4178)]], shape)
-
-
-def must_show(shape):
-    return plain.area(plain.clipped(shape, 0, 4096)) >= 64
+from tests.support import (
+    Feature,
+    assert_rows,
+    assert_valid,
+    exact_pieces,
+    is_near,
+    must_show,
+    planned,
+    snapshot,
+    tile_properties,
+)
 
 
 def assert_area_close(shape, area):

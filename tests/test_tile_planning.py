@@ -8,14 +8,7 @@ import pyarrow.parquet as pq
 
 from plinth.plans import tile_budgets, tile_planning
 from tests import plain
-from tests.support import assert_rows, bands_for, mean_areas, zoom_for
-
-
-def planned(data):
-    """The zooms and the features of each country's layers."""
-    bands = bands_for(data.rows("boundaries"), (b.country for b in data.buildings))
-    layers = plain.grouped([*data.usable, *data.units], lambda f: (f.country, getattr(f, "admin_level", "buildings")))
-    return {key: (zooms, layers[key]) for key, zooms in bands.items()}
+from tests.support import assert_rows, mean_areas, planned, zoom_for
 
 
 def thinned(data):
