@@ -215,7 +215,7 @@ def _value(message: bytes) -> object:
         return struct.unpack("<f" if tag == FLOAT else "<d", value)[0]
     if tag == INT:
         return value - (value >> 63 << 64)
-    return unzigzag(value) if tag == SINT else bool(value) if tag == BOOL else value
+    return {UINT: int, SINT: unzigzag, BOOL: bool}.get(tag, lambda _: None)(value)
 
 
 def _varint(number: int) -> bytes:

@@ -56,7 +56,7 @@ def in_districts_of(points: DataFrame, filed: DataFrame) -> DataFrame:
     wanted = _squares_around(points, 0, _DISTRICT_METRES).limit(_MOST_DISTRICTS_NAMED + 1).collect()
     if len(wanted) > _MOST_DISTRICTS_NAMED:
         return filed
-    return filed.where(f"district IS NULL OR district IN ({', '.join(str(square) for square, in wanted) or 'NULL'})")
+    return filed.where(f"district IS NULL OR district IN ({', '.join(str(square) for (square,) in wanted) or 'NULL'})")
 
 
 def _candidates(points: DataFrame, buildings: DataFrame, reach: float, attributes: Sequence[str]) -> DataFrame:

@@ -52,9 +52,8 @@ def format_benchmark(
 
 def partitioning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many partitions and rows each box query must open with one file, one per country and one per region."""
-    buildings = usable(
-        tables.buildings(spark, data_dir), "lonlat_centre"
-    ).select("fid", "country", "bbox", "lonlat_centre")
+    buildings = usable(tables.buildings(spark, data_dir), "lonlat_centre")
+    buildings = buildings.select("fid", "country", "bbox", "lonlat_centre")
     regions = with_region(stored(buildings), tables.boundaries(spark, data_dir)).groupBy("country", "boundary_id")
     regions = regions.agg(extent_box().alias("bbox"), F.count("*").alias("n_rows"))
     scheme = F.expr("CASE grouping_id() WHEN 0 THEN 'region' WHEN 1 THEN 'country' ELSE 'single' END AS scheme")

@@ -7,6 +7,7 @@ The ``to_...`` functions take any table of files (see ``sources.decoding``). The
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth import tables
 from plinth.functions.names import country_code
 from plinth.functions.values import extent_columns, known, uniform
 from plinth.kernels.crs import LONLAT, SUPPORTED
@@ -14,7 +15,7 @@ from plinth.operators.features import BBOX_SCHEMA, cleaned, reproject, with_h3,
 from plinth.operators.groups import Pass, lookup, position, scan_groups
 from plinth.operators.layout import with_hilbert_key
 from plinth.plans.inputs import converted_files, downloads
-from plinth.session import output_folder, stored, stored_for_join
+from plinth.session import output_folder, side_by_side, stored, stored_for_join
 from plinth.sources import flatgeobuf, geopackage, geoparquet
 from plinth.sources.decoding import Decoded
 from plinth.sources.geoparquet import Encoding, read_dataset, write_dataset
@@ -34,9 +35,8 @@ _SOURCE_ORDER = ("member", "layer", "fid")
 def to_clustered_geoparquet(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """One dataset per GeoPackage, in Hilbert order and with a box per feature. Gives all finished files."""
     root = f"{output}/data"
-    decoded = geopackage.read_geopackage(
-        unfinished(files, root, DATASET_PER_FILE, overwrite)
-    ).reporting(f"{output}/broken")
+    pending = unfinished(files, root, DATASET_PER_FILE, overwrite)
+    decoded = geopackage.read_geopackage(pending).reporting(f"{output}/broken")
     keyed = with_hilbert_key(stored(cleaned(decoded.rows)), by=["file_id"])
     rows = _per_file_layout(keyed, decoded, "hilbert_key", "geometry", "bbox")
     write_dataset(rows, root, DATASET_PER_FILE, order=[F.asc_nulls_last("hilbert_key"), *_SOURCE_ORDER])
@@ -58,9 +58,8 @@ def convert_clustered(
 def to_compact_geoparquet(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
     """One dataset per GeoPackage, as small as possible. Gives all finished files."""
     root = f"{output}/data"
-    decoded = geopackage.read_geopackage(
-        unfinished(files, root, DATASET_PER_FILE, overwrite)
-    ).reporting(f"{output}/broken")
+    pending = unfinished(files, root, DATASET_PER_FILE, overwrite)
+    decoded = geopackage.read_geopackage(pending).reporting(f"{output}/broken")
     rows = _per_file_layout(cleaned(decoded.rows).drop("bbox", *_SOURCE_ORDER), decoded, "geometry")
     write_dataset(rows, root, DATASET_PER_FILE, encoding=COMPACT)
     return finished_files(files.sparkSession, root, "file_id bigint")
@@ -175,28 +174,30 @@ def shuffled_geopackage(spark: SparkSession, data_dir: str, output: str | None =
     return features.selectExpr("file_id", "feature_no", "fid AS new_fid", "id", "height", "area")
 
 
-def compact_geoparquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the small converted files, of any format and system, into one ordered lon/lat dataset per country."""
-    output = output_folder(spark, output)
-    first, second = (
-        read(
-            converted_files(spark, data_dir, suffix).withColumn("country", country_code("file_name")),
-            ATTRIBUTE_SCHEMA,
-            SUPPORTED,
-        )
-        for suffix, read in ((".fgb", flatgeobuf.read_flatgeobuf), (".parquet", geoparquet.read_geoparquet))
+def to_country_datasets(files: DataFrame, output: str, attributes: str = ATTRIBUTE_SCHEMA) -> DataFrame:
+    """FlatGeobuf and GeoParquet files as one ordered lon/lat dataset per country. Gives each file's ``error``."""
+    files = files.withColumn("country", country_code("file_name"))
+    fgb, parquet = side_by_side(
+        files.sparkSession,
+        lambda: flatgeobuf.read_flatgeobuf(files.where("endswith(file_name, '.fgb')"), attributes, SUPPORTED),
+        lambda: geoparquet.read_geoparquet(files.where("NOT endswith(file_name, '.fgb')"), attributes, SUPPORTED),
     )
     status = ("file_id", "file_name", "country", "error")
     decoded = Decoded(
-        first.rows.unionByName(second.rows.withColumnRenamed("row_no", "feature_no")),
-        first.files.select(*status).union(second.files.select(*status)),
-        first.n_broken + second.n_broken,
-    ).reporting(f"{output}/broken")
-    features = stored(reproject(decoded.rows.drop("file_name"), LONLAT, "metre_key"))
+        fgb.rows.unionByName(parquet.rows.withColumnRenamed("row_no", "feature_no")),
+        fgb.files.select(*status).union(parquet.files.select(*status)),
+        fgb.n_broken + parquet.n_broken,
+    )
+    features = stored(reproject(decoded.reporting(f"{output}/broken").rows.drop("file_name"), LONLAT, "metre_key"))
     write_dataset(features, f"{output}/data", "country={country}", order=["metre_key", "file_id", "feature_no"])
+    return decoded.files
 
-    files = decoded.files.selectExpr("country", "file_id", "error")
-    rows = read_dataset(spark, f"{output}/data", features.schema).select("country", "feature_no", "height", "bbox")
+
+def compact_geoparquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the small converted files, of any format and system, into one tidy dataset per country."""
+    output = output_folder(spark, output)
+    files = to_country_datasets(tables.load(spark, data_dir, "converted_files"), output)
+    rows = read_dataset(spark, f"{output}/data", f"country string, feature_no bigint, height double, {BBOX_SCHEMA}")
     return files.unionByName(rows, allowMissingColumns=True).groupBy("country").agg(
         F.count("file_id").alias("n_files"),
         F.count("error").alias("n_rejected"),

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plinth import storage, tables
+from plinth import tables
 from plinth.functions.names import country_code, safe_name, stem
 from plinth.session import output_folder
 from plinth.sources.catalogue import choose_countries, manifest, parse_entries
+from plinth.sources.outputs import publish_table
 
 MIB = 1 << 20
 FORMATS = ("gpkg", "gpkg.zip", "parquet", "fgb", "pmtiles")
@@ -32,8 +33,8 @@ QUALIFY entry_no = max(entry_no) OVER (PARTITION BY code)
 def read_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The current download link of every country. Malformed entries are listed in ``output/malformed``."""
     catalogue = tables.load(spark, data_dir, "catalogue")
-    with storage.staged(f"{output_folder(spark, output)}/malformed", replace_depth=0) as folder:
-        parse_entries(catalogue).where("problem IS NOT NULL").write.mode("append").json(folder)
+    malformed = parse_entries(catalogue).where("problem IS NOT NULL")
+    publish_table(malformed, f"{output_folder(spark, output)}/malformed", "json")
     return manifest(catalogue)
 
 
@@ -97,9 +98,8 @@ def with_saving(sizes: DataFrame, dataset: Sequence[str]) -> DataFrame:
     """Turn the ``size_bytes`` of each format of a dataset into ``size_mib`` and the saving against plain GeoPackage."""
     base = F.max(F.expr("if(format = 'gpkg', size_bytes, NULL)")).over(Window.partitionBy(*dataset))
     size = F.col("size_bytes")
-    return sizes.withColumns(
-        {"size_mib": size / MIB, "pct_smaller": F.try_divide(100.0 * (base - size), base)}
-    ).drop("size_bytes")
+    saving = F.try_divide(100.0 * (base - size), base)
+    return sizes.withColumns({"size_mib": size / MIB, "pct_smaller": saving}).drop("size_bytes")
 
 
 STORAGE_REPORT_SQL = f"""
@@ -118,9 +118,8 @@ def storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every stored dataset per format, and what the format saves against plain GeoPackage."""
     ending = F.coalesce(*(F.expr(f"if(endswith(file_name, '.{name}'), '{name}', NULL)") for name in FORMATS))
     files = file_states(tables.load(spark, data_dir, "stored_files")).withColumn("format", ending)
-    datasets = files.where(
-        "finished AND size_bytes IS NOT NULL AND format IS NOT NULL"
-    ).groupBy("run_id", "stem", "format")
+    counted = files.where("finished AND size_bytes IS NOT NULL AND format IS NOT NULL")
+    datasets = counted.groupBy("run_id", "stem", "format")
     sizes = datasets.agg(F.count("*").alias("n_files"), F.sum("size_bytes").alias("size_bytes"))
     return with_saving(sizes, ["run_id", "stem"])
 

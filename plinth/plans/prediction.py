@@ -95,9 +95,8 @@ def train(inputs: DataFrame, target: Target, path: str) -> None:
         learner = LogisticRegression(labelCol="y", family="binomial", regParam=1e-3, maxIter=15)
     else:
         learner = LinearRegression(labelCol="y", solver="normal", regParam=1e-3)
-    learner.fit(
-        inputs.where("role = 'train'").select("y", array_to_vector(F.col("inputs")).alias("features"))
-    ).save(path)
+    training = inputs.where("role = 'train'").select("y", array_to_vector(F.col("inputs")).alias("features"))
+    learner.fit(training).save(path)
 
 
 def score(inputs: DataFrame, target: Target, path: str | None) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth import storage, tables
+from plinth import tables
 from plinth.functions.tiles import TILE, unit_metres
 from plinth.kernels.clip import EXTENT
 from plinth.kernels.crs import MERCATOR
@@ -18,6 +18,7 @@ from plinth.operators.zoom_plan import BUILDINGS, at_zooms, with_band
 from plinth.plans.inputs import placed_buildings, planned_bands
 from plinth.plans.tile_building import BUILDING_CONTENT, BUILDING_ZOOMS
 from plinth.session import output_folder, spread, stored
+from plinth.sources.outputs import publish_table
 from plinth.tables import ATTRIBUTES
 
 # The most selective key comes first, since Spark sorts fastest on that one.
@@ -84,8 +85,7 @@ def reduce_tiny_polygons(spark: SparkSession, data_dir: str, output: str | None
         "POLYGON ((%1$d %2$d, %3$d %2$d, %3$d %4$d, %1$d %4$d, %1$d %2$d))", "x0", "y0", "x1", "y1"
     )
     squares = squares.select(*COUNTRY_TILE, "fid", *ATTRIBUTES, outline.alias("wkt"))
-    with storage.staged(root, replace_depth=0) as folder:
-        squares.write.mode("append").parquet(folder)
+    publish_table(squares, root)
 
     written = spark.read.schema(squares.schema).parquet(root).selectExpr(*COUNTRY_TILE, "NULL AS unit_area")
     return tiny.select(*written.columns).union(written).groupBy("country", *TILE).agg(

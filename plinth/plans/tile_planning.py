@@ -34,9 +34,8 @@ def zoom_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tile_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per country, layer and tile, the features that are candidates for it and their vertices."""
-    features = with_band(
-        _layers(spark, data_dir, "mercator_bbox", "n_points"), F.col("layer"), planned_bands(spark, data_dir)
-    )
+    layers = _layers(spark, data_dir, "mercator_bbox", "n_points")
+    features = with_band(layers, F.col("layer"), planned_bands(spark, data_dir))
     return cover(at_zooms(features), "mercator_bbox").groupBy("country", "layer", *TILE).agg(
         F.count("*").alias("n_features"), F.sum("n_points").alias("n_points")
     )
@@ -45,9 +44,8 @@ def tile_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def guess_max_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's top zoom, from the typical distance between consecutive buildings on a Hilbert curve."""
     metres = (F.floor(clamp(centre(axis), 0, 2**METRE_GRID_BITS - 1)).alias(axis) for axis in "xy")
-    points = stored(
-        usable(tables.buildings(spark, data_dir), "metre_key").select("country", "metre_key", *metres).distinct()
-    )
+    buildings = usable(tables.buildings(spark, data_dir), "metre_key")
+    points = stored(buildings.select("country", "metre_key", *metres).distinct())
     steps = scan_groups(points, ["country"], Pass(["metre_key"], {"previous": last_before(F.struct("x", "y"))}))
     spacings = steps.groupBy("country").agg(
         F.count("*").alias("n_points"), F.expr("exp(avg(ln(hypot(x - previous.x, y - previous.y)))) AS spacing_m")
@@ -59,33 +57,33 @@ def guess_max_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
 def extend_zooms(spark: SparkSession, data_dir: str, first_zoom: int = 14, budget: int = 20) -> DataFrame:
     """Per country, the first zoom at which no tile holds more buildings than the budget, or the deepest there is."""
     placed = with_tile(at_zooms(placed_buildings(spark, data_dir), first_zoom, DEEPEST_ZOOM))
-    zooms = placed.groupBy("country", *TILE).count().groupBy("country", F.col("z").alias("max_zoom"))
-    zooms = zooms.agg(
-        F.count("*").alias("n_tiles"), F.max("count").alias("fullest")
-    ).withColumn("fits", F.col("fullest") <= budget)
-    stops = zooms.where(f"fits OR max_zoom = {DEEPEST_ZOOM}").groupBy("country")
-    return stops.agg(
-        F.min(F.struct("max_zoom", "n_tiles", "fullest", "fits")).alias("stop")
-    ).select("country", "stop.*")
+    zooms = (
+        placed.groupBy("country", *TILE)
+        .count()
+        .groupBy("country", F.col("z").alias("max_zoom"))
+        .agg(F.count("*").alias("n_tiles"), F.max("count").alias("fullest"))
+        .withColumn("fits", F.col("fullest") <= budget)
+    )
+    first = F.min(F.struct("max_zoom", "n_tiles", "fullest", "fits")).alias("first")
+    return zooms.where(f"fits OR max_zoom = {DEEPEST_ZOOM}").groupBy("country").agg(first).select("country", "first.*")
 
 
 def approx_tile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many tiles each zoom will have, per country and overall. Only fixed-size sketches are shuffled."""
     deepest = (tile_index(f"world_{axis}", MAX_ZOOM).cast("long").alias(axis) for axis in "xy")
-    zooms = range(MAX_ZOOM + 1)
-    countries = placed_buildings(spark, data_dir).select("country", *deepest).groupBy("country").agg(
-        F.count("*").alias("n_buildings"),
-        *(
-            F.expr(f"theta_sketch_agg((x >> {MAX_ZOOM - z} << 32) | (y >> {MAX_ZOOM - z}), {_SKETCH_BITS}) AS z{z}")
-            for z in zooms
-        ),
-    )
-    estimates = ", ".join(f"theta_sketch_estimate(theta_union_agg(z{z}, {_SKETCH_BITS}))" for z in zooms)
-    groups = countries.rollup("country").agg(
-        F.sum("n_buildings").alias("n_buildings"), F.expr(f"array({estimates}) AS estimates")
+    tiles = {f"z{z}": F.expr(f"(x >> {MAX_ZOOM - z} << 32) | (y >> {MAX_ZOOM - z})") for z in range(MAX_ZOOM + 1)}
+    sketches = (F.theta_sketch_agg(tile, _SKETCH_BITS).alias(name) for name, tile in tiles.items())
+    estimates = F.array(*(F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)) for name in tiles))
+    return (
+        placed_buildings(spark, data_dir)
+        .select("country", *deepest)
+        .groupBy("country")
+        .agg(F.count("*").alias("n_buildings"), *sketches)
+        .rollup("country")
+        .agg(F.sum("n_buildings").alias("n_buildings"), estimates.alias("estimates"))
+        .select(or_all("country"), "n_buildings", F.posexplode("estimates").alias("z", "est_tiles"))
+        .select("country", "z", "n_buildings", "est_tiles")
     )
-    per_zoom = groups.select(or_all("country"), "n_buildings", F.posexplode("estimates").alias("z", "est_tiles"))
-    return per_zoom.select("country", "z", "n_buildings", "est_tiles")
 
 
 def _layers(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:

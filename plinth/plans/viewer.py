@@ -15,7 +15,7 @@ from plinth.operators.groups import lookup
 from plinth.operators.regions import locate
 from plinth.operators.window_totals import totals_in_windows
 from plinth.operators.zoom_plan import BUILDINGS
-from plinth.session import stored
+from plinth.session import stored, stored_for_join
 from plinth.sources.pmtiles import read_tiles
 
 ON_THE_MAP = "lon BETWEEN -180 AND 180 AND lat BETWEEN -85 AND 85"
@@ -64,32 +64,17 @@ def pick_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tiles_in_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tiles each map view wants, how many of them are published with buildings, and what those hold."""
-    sound = finite("zoom", "west", "south", "east", "north") & F.expr(
-        "kind = 'view' AND west <= east AND south <= north"
-    )
-    views = tables.load(spark, data_dir, "map_events").where(sound).select(
-        "event_id",
-        display_zoom("zoom").alias("z"),
-        *(world_x(side).alias(side) for side in ("west", "east")),
-        *(
-            world_y(f"greatest(-{_VIEW_LATITUDE}d, least({_VIEW_LATITUDE}d, {side}))").alias(side)
-            for side in ("north", "south")
-        ),
-    )
-    views = views.withColumns({side: tile_index(side, "z") for side in ("west", "north", "east", "south")}).distinct()
-    views = stored(views.withColumn("window", box("west", "north", "east", "south")))
-
-    layers = read_tiles(tables.load(spark, data_dir, "tile_archives"), "layers").rows.select(*TILE, F.inline("layers"))
+    views = stored(_tile_ranges(tables.load(spark, data_dir, "map_events")))
+    tiles = read_tiles(tables.load(spark, data_dir, "tile_archives"), "layers").rows
     published = (
-        layers.where(f"layer = '{BUILDINGS}' AND n_features > 0")
+        tiles.select(*TILE, F.inline("layers"))
+        .where(f"layer = '{BUILDINGS}' AND n_features > 0")
         .groupBy(*TILE)
         .agg(F.sum("n_features").alias("n_features"))
+        .select("z", box("x", "y", "x", "y").alias("bbox"), F.lit(1).cast("long").alias("n_found"), "n_features")
     )
-    published = published.select("z", box(*"xyxy").alias("bbox"), F.lit(1).cast("long").alias("n_found"), "n_features")
     found = totals_in_windows(views, published, {"n_found": F.sum, "n_features": F.sum}, cell=8, keys=["z"])
-    return found.fillna(0, ["n_found", "n_features"]).selectExpr(
-        "event_id", "z", "bigint(east - west + 1) * (south - north + 1) AS n_wanted", "n_found", "n_features"
-    )
+    return found.fillna(0, ["n_found", "n_features"]).select("event_id", "z", "n_wanted", "n_found", "n_features")
 
 
 def city_search(spark: SparkSession, data_dir: str, suggestions: int = 5) -> DataFrame:
@@ -99,23 +84,35 @@ def city_search(spark: SparkSession, data_dir: str, suggestions: int = 5) -> Dat
     """
     searches = tables.load(spark, data_dir, "map_events").where("kind = 'search'").select("event_id", "search_text")
     searches = stored(searches.distinct().select("event_id", search_key("search_text").alias("text")))
-    texts = (
-        searches.where("text != ''")
-        .select("text")
-        .distinct()
-        .withColumn("prefix", F.left("text", F.lit(_INDEXED_PREFIX)))
-    )
+    texts = searches.where("text != ''").selectExpr("text", f"left(text, {_INDEXED_PREFIX}) AS prefix").distinct()
 
     units = usable(tables.boundaries(spark, data_dir)).drop("geometry").withColumn("name", search_key("shape_name"))
     lengths = f"explode(sequence(1, greatest(1, least(length(name), {_INDEXED_PREFIX})))) AS prefix_length"
-    prefixes = units.selectExpr("*", lengths).withColumn("prefix", F.left("name", "prefix_length"))
     best_first = Window.partitionBy("text").orderBy(F.expr("name != text"), "admin_level", "boundary_id")
     matches = (
-        prefixes.join(texts, "prefix")
+        units.selectExpr("*", lengths)
+        .withColumn("prefix", F.left("name", "prefix_length"))
+        .join(stored_for_join(texts), "prefix")
         .where("startswith(name, text)")
         .withColumn("match_no", F.row_number().over(best_first))
-    )
-    matches = matches.where(F.col("match_no") <= suggestions).select(
-        "text", "match_no", "boundary_id", "shape_name", "bbox.*"
+        .where(F.col("match_no") <= suggestions)
+        .select("text", "match_no", "boundary_id", "shape_name", "bbox.*")
     )
     return lookup(searches, matches, ["text"], "inner").drop("text")
+
+
+def _tile_ranges(events: DataFrame) -> DataFrame:
+    """Each sound view once, with its zoom ``z``, its tiles as a ``window`` of columns and rows, and their number."""
+    sides = ("west", "north", "east", "south")
+    world = {side: world_x(side) for side in ("west", "east")}
+    for side in ("north", "south"):
+        world[side] = world_y(f"greatest(-{_VIEW_LATITUDE}d, least({_VIEW_LATITUDE}d, {side}))")
+    n_wanted = F.expr("bigint(east - west + 1) * (south - north + 1) AS n_wanted")
+    return (
+        events.where("kind = 'view' AND west <= east AND south <= north")
+        .where(finite("zoom", *sides))
+        .withColumns({"z": display_zoom("zoom"), **world})
+        .withColumns({side: tile_index(side, "z") for side in sides})
+        .select("event_id", "z", box(*sides).alias("window"), n_wanted)
+        .distinct()
+    )

@@ -10,6 +10,7 @@ from plinth.functions.values import BOX_FIELDS, box, centre, extent_box, uniform
 from plinth.operators import features, window_totals
 from plinth.plans.inputs import query_windows
 from plinth.session import output_folder, stored
+from plinth.sources.outputs import publish_table
 
 # Five kilometres square in the largest city.
 CITY_WINDOW = (4149980.0, 2699980.0, 4154980.0, 2704980.0)
@@ -69,8 +70,7 @@ def window_benchmark(
 def write_density(buildings: DataFrame, root: str) -> None:
     """Publish the number of building centres per grid cell."""
     cell = [F.floor(centre(axis) / DENSITY_CELL_METRES).alias(f"cell_{axis}") for axis in "xy"]
-    with storage.staged(root, replace_depth=0) as folder:
-        features.usable(buildings).groupBy(*cell).count().write.mode("append").parquet(folder)
+    publish_table(features.usable(buildings).groupBy(*cell).count(), root)
 
 
 def estimate_counts(windows: DataFrame, root: str) -> DataFrame:
@@ -89,6 +89,5 @@ def approx_window_counts(
     root = f"{output_folder(spark, output)}/density"
     if overwrite or not storage.exists(root):
         write_density(tables.buildings(spark, data_dir), root)
-    return estimate_counts(
-        query_windows(spark, data_dir).where("window IS NOT NULL"), root
-    ).select("window_id", "est_buildings")
+    windows = query_windows(spark, data_dir).where("window IS NOT NULL")
+    return estimate_counts(windows, root).select("window_id", "est_buildings")

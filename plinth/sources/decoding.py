@@ -5,13 +5,13 @@ decoded where they are found. A large one is only cut into parts there, and a se
 parts among all tasks. The result is kept as Parquet, so nothing is decoded twice.
 """
 
+import hashlib
 import json
 import logging
 import shutil
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, partial
 from typing import BinaryIO, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType, StructType
 from plinth import storage
 from plinth.functions.batch import Batches, typed_array
 from plinth.session import limit, new_folder, prepare, spread, stored_with, task_count
+from plinth.sources.outputs import publish_table
 
 MAX_ATTRIBUTES = 2000
 # Columns that jobs add to features. An attribute of the same name is read as ``source_<name>``.
@@ -56,14 +57,19 @@ class Source:
             raise BrokenFile("the file is empty")
         return file
 
-    def share(self, stream: BinaryIO) -> str:
-        """Copy a stream to the shared folder, where other tasks can read parts of it."""
-        path = f"{self.scratch}/{uuid.uuid4().hex}"
-        with storage.open_output(path) as copy:
-            shutil.copyfileobj(stream, copy, 1 << 22)
+    def share(self, stream: BinaryIO, label: str = "") -> str:
+        """Copy the file, or its member ``label``, once to the shared folder, where other tasks can read parts of it."""
+        path = f"{self.scratch}-{_digest(label)}"
+        if not storage.exists(path):
+            with storage.open_output(path) as copy:
+                shutil.copyfileobj(stream, copy, 1 << 22)
         return path
 
 
+# Turns batches of a table of files into each row and its file.
+Sources = Callable[[Batches], Iterator[tuple[dict, Source]]]
+
+
 class Reader(Protocol):
     """What a format provides for one open file. Facts and parts must be fit for JSON."""
 
@@ -94,8 +100,7 @@ class Decoded(NamedTuple):
     def reporting(self, folder: str) -> "Decoded":
         """List the broken files, with the reason, in ``folder``."""
         if self.n_broken or storage.exists(folder):
-            with storage.staged(folder, replace_depth=0) as staging:
-                self.files.where("error IS NOT NULL").write.mode("append").json(staging)
+            publish_table(self.files.where("error IS NOT NULL"), folder, "json")
         return self
 
     def all_rows(self) -> DataFrame:
@@ -125,28 +130,13 @@ def decode(
     With ``systems``, a file in any other coordinate system is treated as broken.
     """
     carried, own = to_arrow_schema(_carried(files)), _arrow_schema(file_format.columns)
+    sources = _source_maker(files.sparkSession, carried.names)
     if attributes is None:
-        wanted = _infer_attributes(files, file_format, taken=[*carried.names, *own.names])
+        wanted = _infer_attributes(files, file_format, sources, taken=[*carried.names, *own.names])
     else:
         wanted = {field.name.lower(): field for field in _arrow_schema(attributes)}
     records = _Records(carried, own, wanted)
-    sources = _source_maker(files.sparkSession)
-
-    def decode_file(source: Source) -> Iterator[pa.Table]:
-        reader = file_format.open(source)
-        facts, parts = reader.facts(), list(reader.parts())
-        if systems and parts and facts["epsg"] not in systems:
-            raise BrokenFile(
-                f"unknown coordinate system EPSG:{facts['epsg']}" if facts["epsg"] else "no coordinate system stated"
-            )
-        if len(parts) > 1 and source.open().size() > source.part_bytes:
-            path = source.path or source.share(source.open())
-            yield pa.table({"_path": [path] * len(parts), "_part": list(map(json.dumps, parts))})
-        else:
-            for part in parts:
-                yield from reader.read(part)
-        names = (wanted[name.lower()].name for name, _ in reader.attributes() if name.lower() in wanted)
-        yield pa.table({"_facts": [json.dumps({**facts, "attributes": list(dict.fromkeys(names))})]})
+    decode_file = partial(_decode_file, file_format=file_format, wanted=wanted, systems=systems)
 
     def first_pass(batches: Batches) -> Batches:
         return records.batches((row, _guarded(source, decode_file(source))) for row, source in sources(batches))
@@ -185,7 +175,7 @@ def decode(
 def describe(files: DataFrame, file_format: FileFormat) -> DataFrame:
     """One row per file with its facts or ``error``, from its headers and indexes alone."""
     carried = to_arrow_schema(_carried(files))
-    records, sources = _Records(carried, pa.schema([]), {}), _source_maker(files.sparkSession)
+    records, sources = _Records(carried, pa.schema([]), {}), _source_maker(files.sparkSession, carried.names)
 
     def facts_of(source: Source) -> Iterator[pa.Table]:
         yield pa.table({"_facts": [json.dumps(file_format.open(source).facts())]})
@@ -226,13 +216,31 @@ class _Records:
     def _conformed(self, row: dict, table: pa.Table) -> pa.Table:
         present = set(table.column_names)
         columns = [pa.repeat(row[name], len(table)) for name in self.carried]
-        for name, field in self.read.items():
-            columns.append(
-                typed_array(table[name], field.type) if name in present else pa.nulls(len(table), field.type)
-            )
+        columns += [
+            typed_array(table[name], field.type) if name in present else pa.nulls(len(table), field.type)
+            for name, field in self.read.items()
+        ]
         return pa.Table.from_arrays(columns, schema=self.schema)
 
 
+def _decode_file(
+    source: Source, file_format: FileFormat, wanted: dict[str, pa.Field], systems: Sequence[int] | None
+) -> Iterator[pa.Table]:
+    """The rows of a small file or the parts of a large one, then the facts about it."""
+    reader = file_format.open(source)
+    facts, parts = reader.facts(), list(reader.parts())
+    if systems and parts and (epsg := facts["epsg"]) not in systems:
+        raise BrokenFile(f"unknown coordinate system EPSG:{epsg}" if epsg else "no coordinate system stated")
+    if len(parts) > 1 and (facts.get("unpacked_bytes") or source.open().size()) > source.part_bytes:
+        path = source.path or source.share(source.open())
+        yield pa.table({"_path": [path] * len(parts), "_part": list(map(json.dumps, parts))})
+    else:
+        for part in parts:
+            yield from reader.read(part)
+    names = (wanted[name.lower()].name for name, _ in reader.attributes() if name.lower() in wanted)
+    yield pa.table({"_facts": [json.dumps({**facts, "attributes": list(dict.fromkeys(names))})]})
+
+
 def _guarded(source: Source, tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
     """Turn a file's fault into a note, which says whether rows had already gone out."""
     after_rows = None
@@ -246,12 +254,15 @@ def _guarded(source: Source, tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
 
 def _fault_of_file(source: Source, error: Exception) -> str:
     """Describe an error. One that lies with the machine or the storage is raised, so that Spark retries."""
-    if isinstance(error, MemoryError) or (isinstance(error, OSError) and (source.path or error.errno)):
+    remote = not storage.is_mounted(source.path or source.scratch)
+    of_storage = isinstance(error, OSError) and (error.errno or (remote and "thrift" not in str(error)))
+    of_database = getattr(error, "sqlite_errorname", "").startswith(("SQLITE_IOERR", "SQLITE_CANTOPEN"))
+    if of_storage or of_database or isinstance(error, MemoryError | ImportError):
         raise error
     return str(error) if isinstance(error, BrokenFile) else repr(error)
 
 
-def _source_maker(spark: SparkSession) -> Callable[[Batches], Iterator[tuple[dict, Source]]]:
+def _source_maker(spark: SparkSession, identity: Sequence[str]) -> Sources:
     part_bytes, scratch = limit(spark, "maxInlineFileBytes"), new_folder(spark, "unpacked")
 
     def sources(batches: Batches) -> Iterator[tuple[dict, Source]]:
@@ -260,14 +271,16 @@ def _source_maker(spark: SparkSession) -> Callable[[Batches], Iterator[tuple[dic
                 row = dict(zip(batch.column_names, values))
                 content = row["content"].as_buffer() if "content" in row else None
                 path = row["path"].as_py() if "path" in row else None
-                yield row, Source(row["file_name"].as_py(), content, path, part_bytes, scratch)
+                own_scratch = f"{scratch}/{_digest(repr([row[name].as_py() for name in identity]))}"
+                yield row, Source(row["file_name"].as_py(), content, path, part_bytes, own_scratch)
 
     return sources
 
 
-def _infer_attributes(files: DataFrame, file_format: FileFormat, taken: Sequence[str]) -> dict[str, pa.Field]:
+def _infer_attributes(
+    files: DataFrame, file_format: FileFormat, sources: Sources, taken: Sequence[str]
+) -> dict[str, pa.Field]:
     """The attributes of all readable files in source order, each with a type that holds all its values."""
-    sources = _source_maker(files.sparkSession)
 
     def list_attributes(batches: Batches) -> Batches:
         found = set()
@@ -288,9 +301,8 @@ def _infer_attributes(files: DataFrame, file_format: FileFormat, taken: Sequence
     for name, _, own_kinds in sorted(listed, key=lambda row: (row[1], row[0])):
         names.setdefault(name.lower(), f"source_{name}" if name.lower() in (*taken, *RESERVED) else name)
         kinds.setdefault(name.lower(), set()).update(own_kinds)
-    return {
-        key: pa.field(name, to_arrow_type(DataType.fromDDL(_common_type(kinds[key])))) for key, name in names.items()
-    }
+    types = {key: to_arrow_type(DataType.fromDDL(_common_type(own))) for key, own in kinds.items()}
+    return {key: pa.field(name, types[key]) for key, name in names.items()}
 
 
 @cache
@@ -313,6 +325,10 @@ def _with_facts(statuses: DataFrame, carried: Sequence[str], file_format: FileFo
     return statuses.select(*carried, F.col("_error").alias("error"), facts).select(*carried, "error", "facts.*")
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:32]
+
+
 def _carried(files: DataFrame) -> StructType:
     return files.drop("content", "path").schema.toNullable()
 

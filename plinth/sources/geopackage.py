@@ -5,7 +5,6 @@ import posixpath
 import sqlite3
 import struct
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from functools import cached_property, partial
@@ -27,8 +26,9 @@ from plinth.operators.features import attribute_names, row_epsg
 from plinth.operators.groups import lookup
 from plinth.session import limit, stored_for_join, task_count
 from plinth.sources import crs_definitions
-from plinth.sources.assembly import Block, Piece, length_of, write_files
+from plinth.sources.assembly import Block, write_files
 from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode
+from plinth.sources.zip_archive import zip_layout, zip_member
 
 FILE_PATTERN = "*.{gpkg,gpkg.zip}"
 
@@ -84,9 +84,8 @@ def write_geopackage(features: DataFrame, root: str, template: str) -> DataFrame
     n_volumes = F.ceil(F.sum(row_bytes(features.schema)) / limit(spark, "maxGeoPackageBytes")).alias("_n_volumes")
     sized = lookup(features, stored_for_join(features.groupBy(*keys).agg(n_volumes)), keys)
     rows = sized.withColumns({"_volume": F.expr("pmod(xxhash64(fid), _n_volumes)"), "_epsg": row_epsg(features)})
-    rows = rows.repartition(
-        task_count(spark, uneven=True), *keys, "_volume"
-    ).sortWithinPartitions(*keys, "_volume", "fid")
+    volume = [*keys, "_volume"]
+    rows = rows.repartition(task_count(spark, uneven=True), *volume).sortWithinPartitions(*volume, "fid")
     encode = partial(
         _volumes,
         attributes=attribute_names(features, "fid", "_placeholder", *keys),
@@ -94,7 +93,7 @@ def write_geopackage(features: DataFrame, root: str, template: str) -> DataFrame
         zipped=zipped,
     )
     if zipped:
-        return write_files(rows, root, template, encode, _zip_layout)
+        return write_files(rows, root, template, encode, zip_layout)
     rows = rows.withColumn("_suffix", F.expr("if(_volume = 0, '.gpkg', format_string('.%04d.gpkg', _volume))"))
     return write_files(rows, root, template.removesuffix(".gpkg"), encode, lambda blocks: [blocks[0].content])
 
@@ -120,6 +119,7 @@ class _GeoPackageReader:
             "epsg": systems.pop() if len(systems) == 1 else None,
             "n_members": len(self.members),
             "n_layers": len(self.layers),
+            "unpacked_bytes": sum(map(self._size, self.members)),
             "geometry_columns": sorted({layer.geometry for layer in self.layers}),
             "is_empty": not any(self._query(layer, "SELECT 1 FROM {} LIMIT 1").fetchone() for layer in self.layers),
         }
@@ -169,11 +169,13 @@ class _GeoPackageReader:
                 continue
             for name, geometry, epsg in database.execute(_FEATURE_LAYERS).fetchall():
                 listing = "SELECT name, type FROM pragma_table_info(?) WHERE pk = 0 AND lower(name) != lower(?)"
-                layers.append(
-                    _Layer(member, name, geometry, epsg, database.execute(listing, (name, geometry)).fetchall())
-                )
+                columns = database.execute(listing, (name, geometry)).fetchall()
+                layers.append(_Layer(member, name, geometry, epsg, columns))
         return layers
 
+    def _size(self, member: str) -> int:
+        return self.archive.getinfo(member).file_size if self.archive else self.source.open().size()
+
     def _query(self, layer: _Layer, sql: str, *parameters: object) -> sqlite3.Cursor:
         return self._connect(layer.member).execute(sql.format(_identifier(layer.name)), parameters)
 
@@ -181,8 +183,7 @@ class _GeoPackageReader:
         """A small member is opened in memory, a large one from a file on mounted storage."""
         if member == self.open_member:
             return self.database
-        source = self.source
-        size = self.archive.getinfo(member).file_size if self.archive else source.open().size()
+        source, size = self.source, self._size(member)
         stream = partial(self.archive.open, member) if self.archive else source.open
         if member not in self.unpacked:
             _check_header(stream().read(100), size)
@@ -233,25 +234,22 @@ def _volumes(
     for volume, batches in chain([next(volumes, (first["_volume"][0].as_py(), []))], volumes):
         content, n_rows = _database(layer, epsg, first.select(attributes).schema, batches, changed)
         name = f"{layer}.{volume:04d}.gpkg" if volume else f"{layer}.gpkg"
-        member = {"name": name, "crc": zlib.crc32(content), "size": len(content)}
-        yield Block(zlib.compress(content, wbits=-15) if zipped else content, n_rows, member)
+        yield zip_member(name, content, n_rows) if zipped else Block(content, n_rows, {})
 
 
 def _database(layer: str, epsg: int, attributes: pa.Schema, batches: Iterable, changed: str) -> tuple[bytes, int]:
-    declared = (f", {_identifier(field.name)} {_SQL_TYPES.get(field.type, 'TEXT')}" for field in attributes)
-    insert = f"INSERT INTO {_identifier(layer)} VALUES (?, ?{', ?' * len(attributes)})"
+    """The bytes and the row count of a GeoPackage with one layer."""
+    table = _identifier(layer)
+    kinds = {field.name: field.type if field.type in _SQL_TYPES else pa.string() for field in attributes}
+    declared = "".join(f", {_identifier(name)} {_SQL_TYPES[kind]}" for name, kind in kinds.items())
+    insert = f"INSERT INTO {table} VALUES (?, ?{', ?' * len(kinds)})"
     header, boxes, n_rows = b"GP\0\1" + struct.pack("<i", epsg), [], 0
     with closing(sqlite3.connect(":memory:")) as database:
-        database.executescript(
-            f"PRAGMA application_id = {_APPLICATION_ID}; PRAGMA user_version = {_VERSION}; {_REGISTRY}"
-        )
-        database.execute(
-            f"CREATE TABLE {_identifier(layer)} (fid INTEGER PRIMARY KEY NOT NULL, geom GEOMETRY{''.join(declared)})"
-        )
+        database.executescript(f"PRAGMA application_id = {_APPLICATION_ID}; PRAGMA user_version = {_VERSION};")
+        database.executescript(_REGISTRY)
+        database.execute(f"CREATE TABLE {table} (fid INTEGER PRIMARY KEY NOT NULL, geom GEOMETRY{declared})")
         for batch in batches:
-            values = (
-                batch[field.name].cast(field.type if field.type in _SQL_TYPES else pa.string()) for field in attributes
-            )
+            values = (batch[name].cast(kind) for name, kind in kinds.items())
             columns = [batch["fid"], join(header, batch["geometry"]), *values]
             database.executemany(insert, zip(*(column.to_pylist() for column in columns)))
             boxes, n_rows = [*boxes, extent_of(batch["bbox"])], n_rows + len(batch)
@@ -265,30 +263,6 @@ def _database(layer: str, epsg: int, attributes: pa.Schema, batches: Iterable, c
         return database.serialize(), n_rows
 
 
-def _zip_layout(blocks: list[Block]) -> Iterator[Piece]:
-    """A zip of members that are already deflated, with 64-bit offsets once it passes 4 GiB."""
-    unknown, offset, directory = 0xFFFFFFFF, 0, b""
-    for content, _, member in sorted(blocks, key=lambda block: block.summary["name"]):
-        name, far = member["name"].encode(), struct.pack("<HHQ", 1, 8, offset) * (offset >= unknown)
-        entry = struct.pack(
-            "<5H3IH", 45 if far else 20, 0, 8, 0, 33, member["crc"], content.length, member["size"], len(name)
-        )
-        directory += b"PK\1\2\x2d\0" + entry + struct.pack(
-            "<4H2I", len(far), 0, 0, 0, 0, min(offset, unknown)
-        ) + name + far
-        local_header = b"PK\3\4" + entry + b"\0\0" + name
-        yield from (local_header, content)
-        offset += length_of(local_header, content)
-    yield directory
-    counts = (len(blocks), len(blocks), len(directory))
-    if offset >= unknown:
-        yield b"PK\6\6" + struct.pack("<Q2H2I4Q", 44, 45, 45, 0, 0, *counts, offset)
-        yield b"PK\6\7" + struct.pack("<IQI", 0, offset + len(directory), 1)
-    yield b"PK\5\6" + struct.pack(
-        "<4H2IH", 0, 0, *(min(n, 0xFFFF) for n in counts[:2]), counts[2], min(offset, unknown), 0
-    )
-
-
 GEOPACKAGE = FileFormat(
     _GeoPackageReader,
     columns="member string, layer string, fid bigint, epsg int, geometry binary",

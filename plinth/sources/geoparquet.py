@@ -96,7 +96,7 @@ def read_window(spark: SparkSession, root: str, window: Bounds) -> DataFrame:
     xmin, ymin, xmax, ymax = window
     files, extent = recorded_files(spark, root), F.col("extent")
     met = files.where((extent[0] <= xmax) & (extent[1] <= ymax) & (extent[2] >= xmin) & (extent[3] >= ymin))
-    paths = [path for path, in met.select("path").collect() if storage.exists(path)]
+    paths = [path for (path,) in met.select("path").collect() if storage.exists(path)]
     return filter_bbox(read_dataset(spark, paths or root), window)
 
 

@@ -70,6 +70,18 @@ class Run:
         return _files(_receipts(rows.sparkSession, root, self.id), root, _key_schema(rows, self.template))
 
 
+def publish_table(rows: DataFrame, root: str, file_format: str = "parquet") -> None:
+    """Write a table with Spark's own writer and put it in the place of the one at ``root``."""
+    with storage.staged(root, replace_depth=0) as folder:
+        rows.write.save(folder, file_format, mode="append")
+
+
+def publish_batch(rows: DataFrame, root: str, batch: int) -> None:
+    """Add a batch to a Parquet table in a folder of its own, which a repeated batch replaces."""
+    with storage.staged(root, replace_depth=1) as folder:
+        rows.write.parquet(f"{folder}/batch={batch}")
+
+
 def with_placeholders(rows: DataFrame, outputs: DataFrame | None = None) -> DataFrame:
     """Make a sink write the ``outputs`` (rows of key values; by default its only one) even if they get no rows."""
     if outputs is None:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plinth import storage, tables
 from plinth.session import prepare, settings, task_count
+from plinth.sources.outputs import publish_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,10 +25,7 @@ def replay(spark: SparkSession, data_dir: str, table: str, arrival: str, folder:
     storage.recover(folder)
     if not storage.exists(folder):
         rows = tables.load(spark, data_dir, table)
-        with storage.staged(folder) as staging:
-            rows.repartitionByRange(
-                n_batches * files_per_batch, arrival, rows.columns[0]
-            ).write.mode("append").parquet(staging)
+        publish_table(rows.repartitionByRange(n_batches * files_per_batch, arrival, rows.columns[0]), folder)
     n_files = sum(name.endswith(".parquet") for name in storage.children(folder))
     return watch(spark, folder, table, max(1, -(-n_files // n_batches)))
 
@@ -53,9 +51,3 @@ def start(
             .trigger(**trigger)
             .start()
         )
-
-
-def append_batch(rows: DataFrame, root: str, batch: int) -> None:
-    """Add a batch to a table in a folder of its own, which a repeated batch replaces."""
-    with storage.staged(root, replace_depth=1) as folder:
-        rows.write.parquet(f"{folder}/batch={batch}")

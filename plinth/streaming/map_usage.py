@@ -12,6 +12,7 @@ from plinth.operators.tiling import with_tile, with_world_position
 from plinth.plans.viewer import ON_THE_MAP, clicks, with_metre_point
 from plinth.session import output_folder
 from plinth.sources.geoparquet import read_dataset
+from plinth.sources.outputs import publish_batch
 from plinth.streaming import feeds
 
 LATE_SECONDS = 600
@@ -40,7 +41,7 @@ def start_tile_demand(events: DataFrame, output: str, interval: str | None = Non
         counts = batch.groupBy(*_HOUR_AND_TILE, "session_id").agg(
             F.count("*").alias("n_views"), F.count_if("late").alias("n_late")
         )
-        feeds.append_batch(counts, f"{output}/demand", number)
+        publish_batch(counts, f"{output}/demand", number)
 
     return feeds.start(views.dropDuplicates(["event_id"]), count, f"{output}/checkpoint", interval)
 
@@ -70,9 +71,8 @@ FROM views GROUP BY ALL
 def stream_tile_demand(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Views, sessions and late views per hour and tile, to see which tiles are worth caching."""
     output = output_folder(spark, output)
-    start_tile_demand(
-        feeds.replay(spark, data_dir, "map_events", "received_at", f"{output}/feed"), output
-    ).awaitTermination()
+    events = feeds.replay(spark, data_dir, "map_events", "received_at", f"{output}/feed")
+    start_tile_demand(events, output).awaitTermination()
     return tile_demand(spark, output)
 
 
@@ -85,7 +85,7 @@ def start_building_picks(
     def match(batch: DataFrame, number: int) -> None:
         points = with_metre_point(batch)
         picks = pick(points, in_districts_of(points, filed), ["country"])
-        feeds.append_batch(picks.select("event_id", "session_id", "fid", "country"), f"{output}/picks", number)
+        publish_batch(picks.select("event_id", "session_id", "fid", "country"), f"{output}/picks", number)
 
     return feeds.start(clicks(events), match, f"{output}/checkpoint", interval)
 

@@ -37,7 +37,8 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(shared_tables
 def test_a_stopped_merge_is_completed_and_a_repeated_one_writes_nothing(data, tmp_path, monkeypatch):
     root, edits = tmp_path / "buildings", tables.load(data.spark, data.folder, "building_edits")
     table = corrections.BuildingTable(data.spark, str(root))
-    table.create(tables.load(data.spark, data.folder, "buildings"), rows_per_bucket=len(data.buildings) // 8)
+    per_country = len(data.buildings) // len({b.country for b in data.buildings})
+    table.create(tables.load(data.spark, data.folder, "buildings"), rows_per_folder=per_country // 8)
     first, move, budget = snapshot(root, "*.parquet"), storage._move, iter(range(3))
 
     def failing_move(source, target):

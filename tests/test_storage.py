@@ -1,6 +1,8 @@
 """Publishing: nothing shows before it is complete, and a stop at any point can be recovered from."""
 
+import tempfile
 import time
+import zipfile
 from contextlib import suppress
 
 import pytest
@@ -10,8 +12,10 @@ from pyspark.sql import functions as F
 
 from plinth import session, storage, tables
 from plinth.operators.features import cleaned
+from plinth.sources.assembly import Block, Span
 from plinth.sources.geoparquet import read_dataset, write_dataset
 from plinth.sources.outputs import finished_files
+from plinth.sources.zip_archive import zip_layout, zip_member
 
 
 def contents(folder):
@@ -91,6 +95,19 @@ def test_odd_key_values_get_distinct_folders_inside_the_dataset(spark, tmp_path)
     assert {row.key for row in finished_files(spark, root, "key string").collect()} == set(values)
 
 
+def test_a_zip_member_beyond_four_gibibytes_can_be_read():
+    """The two large members are made up: they are holes in a sparse file."""
+    last = zip_member("c", b"far away", 1)
+    members = [Block(Span("hole", 0, 3 << 30), 1, {"name": name, "crc": 0, "size": 0}) for name in "ab"]
+    with tempfile.TemporaryFile() as file:
+        for piece in zip_layout([*members, last._replace(content=Span("last", 0, len(last.content)))]):
+            if isinstance(piece, Span) and piece.source == "hole":
+                file.seek(file.tell() + piece.length)
+            else:
+                file.write(last.content if isinstance(piece, Span) else piece)
+        assert zipfile.ZipFile(file).read("c") == b"far away"
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = session.stored(spark.range(3), columnar=True)
     assert all(storage.normalized(path).startswith(session.shared_folder(spark)) for path in stored.inputFiles())
