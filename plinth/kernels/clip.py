@@ -103,7 +103,7 @@ def _half_plane(shapes: Shapes, axis: int, limit: np.ndarray, keep_above: bool)
 
 
 def snap(pieces: Pieces) -> tuple[Pieces, np.ndarray]:
-    """Simplify, round and repair pieces. Gives those that are left, in input order, and which were tangled."""
+    """Simplify, snap and repair pieces. Gives those that are left, in input order, and which were tangled."""
     xmin, ymin, xmax, ymax = pieces.shapes.box
     waiting = xmax - xmin + ymax - ymin >= 1
     quads, quad_rows = _convex_quads(pieces.shapes, waiting)

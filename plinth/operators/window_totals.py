@@ -6,7 +6,7 @@ follows its perimeter rather than its content.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from plinth.functions.values import box_within, boxes_meet, extent_box, known, r
 from plinth.operators.box_join import box_join, cell_index, longest_side
 from plinth.operators.features import distinct_shapes
 from plinth.operators.groups import lookup
-from plinth.session import broadcast_if_small, stored, stored_with
+from plinth.session import broadcast_if_small, side_by_side, stored, stored_with
 
 _FAN_OUT_BITS = 4
 _TOP_CELLS_PER_WINDOW = 32
@@ -41,10 +41,13 @@ def totals_in_windows(
     """
     combined = [combine(name).alias(name) for name, combine in totals.items()]
     boxes = windows.where("window IS NOT NULL").select(*keys, "window").distinct()
-    boxes, asked = stored_with(boxes, side=F.max(F.expr(longest_side("window"))))
     parent = F.expr(f"struct({cell_index('bbox.xmin', cell)} AS x, {cell_index('bbox.ymin', cell)} AS y)")
     reach = F.expr("greatest(max(_parent.x) - min(_parent.x), max(_parent.y) - min(_parent.y))")
-    items, held = stored_with(items.withColumn("_parent", parent), cells_across=reach)
+    (boxes, asked), (items, held) = side_by_side(
+        items.sparkSession,
+        partial(stored_with, boxes, side=F.max(F.expr(longest_side("window")))),
+        partial(stored_with, items.withColumn("_parent", parent), cells_across=reach),
+    )
 
     cells_across = min((asked["side"] or 0) / cell, held["cells_across"] or 0)
     levels = [items, _coarser(items, keys, combined)]
@@ -62,8 +65,8 @@ def totals_in_windows(
         met = met.where(boxes_meet("bbox", "window")).drop("_parent")
     found += [met] if exact_test is None else [met.where(inside), met.where(~inside).where(exact_test)]
 
-    partial = reduce(DataFrame.union, (rows.select(*keys, "window", *totals) for rows in found))
-    return lookup(windows, partial.groupBy(*keys, "window").agg(*combined), [*keys, "window"])
+    shares = reduce(DataFrame.union, (rows.select(*keys, "window", *totals) for rows in found))
+    return lookup(windows, shares.groupBy(*keys, "window").agg(*combined), [*keys, "window"])
 
 
 def _coarser(level: DataFrame, keys: Sequence[str], combined: Sequence[Column]) -> DataFrame:

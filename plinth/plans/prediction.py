@@ -111,6 +111,8 @@ def score(inputs: DataFrame, target: Target, path: str | None) -> DataFrame:
         scored = model.transform(inputs.withColumn("features", array_to_vector(F.col("inputs"))))
         if target.is_class:
             scored = scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    # Sums come out a hair different from run to run; rounding keeps that out of the result.
+    scored = scored.withColumn("prediction", F.round("prediction", 5))
     return scored.selectExpr("fid", "role", "label", "prediction", f"{target.predicted} AS predicted")
 
 

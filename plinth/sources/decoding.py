@@ -57,7 +57,7 @@ class Source:
             raise BrokenFile("the file is empty")
         return file
 
-    def share(self, stream: BinaryIO, label: str = "") -> str:
+    def share(self, stream: BinaryIO, label: str) -> str:
         """Copy the file, or its member ``label``, once to the shared folder, where other tasks can read parts of it."""
         path = f"{self.scratch}-{_digest(label)}"
         if not storage.exists(path):
@@ -110,14 +110,17 @@ class Decoded(NamedTuple):
         return self.rows
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """``file_id``, ``file_name`` and ``path`` of the matching files under a folder. No content is read."""
-    listing = prepare(spark).read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    path = "regexp_replace(path, '^file:', '')"
-    return listing.load(folder).selectExpr(
-        f"shiftrightunsigned(xxhash64({path}), 1) AS file_id",
-        "substring_index(path, '/', -1) AS file_name",
-        f"{path} AS path",
+def list_files(spark: SparkSession, folder: str, *suffixes: str) -> DataFrame:
+    """``file_id``, ``file_name`` and ``path`` of the files under a folder that end in one of the suffixes.
+
+    Unlike Spark's own listing, this includes empty files, so that a failed download gets reported.
+    """
+    folder = storage.normalized(folder)
+    names = pa.array([name for name in storage.files_under(folder) if name.endswith(suffixes)], pa.string())
+    return prepare(spark).createDataFrame(pa.table({"name": names})).select(
+        F.shiftrightunsigned(F.xxhash64("name"), 1).alias("file_id"),
+        F.substring_index("name", "/", -1).alias("file_name"),
+        F.concat(F.lit(f"{folder}/"), "name").alias("path"),
     )
 
 
@@ -232,7 +235,7 @@ def _decode_file(
     if systems and parts and (epsg := facts["epsg"]) not in systems:
         raise BrokenFile(f"unknown coordinate system EPSG:{epsg}" if epsg else "no coordinate system stated")
     if len(parts) > 1 and (facts.get("unpacked_bytes") or source.open().size()) > source.part_bytes:
-        path = source.path or source.share(source.open())
+        path = source.path or source.share(source.open(), label="")
         yield pa.table({"_path": [path] * len(parts), "_part": list(map(json.dumps, parts))})
     else:
         for part in parts:

@@ -30,7 +30,7 @@ from plinth.sources.assembly import Block, write_files
 from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode
 from plinth.sources.zip_archive import zip_layout, zip_member
 
-FILE_PATTERN = "*.{gpkg,gpkg.zip}"
+SUFFIXES = (".gpkg", ".gpkg.zip")
 
 # From the GeoPackage standard: file signature, application id and version, column types, envelope
 # sizes by flag, and the tables that register a layer.
@@ -190,7 +190,7 @@ class _GeoPackageReader:
             if size > source.part_bytes and not self.archive and source.path and storage.is_mounted(source.path):
                 self.unpacked[member] = source.path
             elif size > source.part_bytes and storage.is_mounted(source.scratch):
-                self.unpacked[member] = source.share(stream())
+                self.unpacked[member] = source.share(stream(), member)
         if member in self.unpacked:
             self.database = sqlite3.connect(f"file:{quote(self.unpacked[member])}?immutable=1", uri=True)
         else:

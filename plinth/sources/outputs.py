@@ -91,16 +91,16 @@ def with_placeholders(rows: DataFrame, outputs: DataFrame | None = None) -> Data
 
 def recorded_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file that has a receipt, including those that were appended to an output or have since been replaced."""
-    return _files(_receipts(spark, root, "*"), root, None)
+    return _files(_receipts(spark, root), root, None)
 
 
 def finished_files(spark: SparkSession, root: str, keys: str | StructType | None = None) -> DataFrame:
     """``output``, ``file_name``, ``path``, ``size_bytes``, ``n_rows`` and ``keys`` of every finished output's files."""
-    per_output = Window.partitionBy("output")
-    latest = _receipts(spark, root, "*").withColumn("latest", F.max("run").over(per_output)).where("run = latest")
-    files = _files(latest, root, keys)
-    files = files.withColumn("intact", _size_on_storage("path") == F.col("size_bytes"))
-    return files.withColumn("intact", F.min("intact").over(per_output)).where("intact").drop("intact")
+    files = _files(_receipts(spark, root), root, keys)
+    files = files.withColumn("_intact", _size_on_storage("path") == F.col("size_bytes"))
+    latest = F.col("run") == F.max("run").over(Window.partitionBy("output"))
+    whole = F.min("_intact").over(Window.partitionBy("output", "run"))
+    return files.withColumn("_finished", latest & whole).where("_finished").drop("_intact", "_finished")
 
 
 def unfinished(rows: DataFrame, root: str, template: str, overwrite: bool = False) -> DataFrame:
@@ -120,10 +120,10 @@ def _key_schema(rows: DataFrame, template: str) -> StructType:
     return StructType([rows.schema[key] for key in template_keys(template)])
 
 
-def _receipts(spark: SparkSession, root: str, run: str) -> DataFrame:
-    if not storage.exists(f"{root}/{_RECEIPTS}/{run.strip('*')}"):
-        return spark.createDataFrame([], _RECEIPT).limit(0)
-    return spark.read.schema(_RECEIPT).json(f"{storage.normalized(root)}/{_RECEIPTS}/{run}")
+def _receipts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    folder = f"{storage.normalized(root)}/{_RECEIPTS}"
+    runs = [f"{folder}/{name}" for name in storage.children(folder) if run in (None, name)]
+    return spark.read.schema(_RECEIPT).option("recursiveFileLookup", True).json(runs)
 
 
 def _files(receipts: DataFrame, root: str, keys: str | StructType | None) -> DataFrame:

@@ -69,6 +69,13 @@ def children(folder: str) -> list[str]:
     return sorted(info.base_name for info in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True)))
 
 
+def files_under(folder: str) -> list[str]:
+    """The relative paths of all files below a folder."""
+    filesystem, inner = resolve(folder)
+    found = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
+    return sorted(posixpath.relpath(info.path, inner) for info in found if info.is_file)
+
+
 def make_folder(folder: str) -> None:
     filesystem, inner = resolve(folder)
     filesystem.create_dir(inner)

@@ -236,6 +236,7 @@ def _additions(name, rows, buildings):
     if name == "gpkg_files":
         features = [(row[0], row[-1], *row[3:-1]) for row in buildings]
         whole = plain_files.geopackage({"all": features})
+        half = plain_files.geopackage({"all": features[::2]})
         in_lonlat = [(1, wkb([rectangle(9.0, 47.5, 9.0002, 47.5001)]), "a", None, 3.5, None, "", 2, "x")]
         extra_columns = plain_files.COLUMNS | {"floors": "MEDIUMINT", "roof.kind": "TEXT(9)"}
         files = [
@@ -248,7 +249,7 @@ def _additions(name, rows, buildings):
             ("XAL", "gpkg", plain_files.geopackage({'a "b"': in_lonlat, "B": []}, 4326, "geometry", extra_columns)),
             ("XAL", "gpkg", plain_files.geopackage({"empty": []})),
             ("XBR", "gpkg", plain_files.geopackage({"unusable": [(1, None, *[None] * 5)]})),
-            ("QÉ n/2", "gpkg.zip", plain_files.zipped({"b.gpkg": whole, "x.txt": b"", "a/c.gpkg": whole})),
+            ("QÉ n/2", "gpkg.zip", plain_files.zipped({"b.gpkg": whole, "x.txt": b"", "a/c.gpkg": half})),
         ]
         return [
             (9000 + n, f"v0_1-{code}.{suffix}", link + code, START, data)

@@ -4,11 +4,12 @@ import math
 from collections import Counter
 from itertools import pairwise
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from plinth.plans import tile_budgets, tile_planning
 from tests import plain
-from tests.support import assert_rows, mean_areas, planned, zoom_for
+from tests.support import Tables, assert_rows, mean_areas, planned, zoom_for
 
 
 def thinned(data):
@@ -79,6 +80,13 @@ def test_estimated_tile_counts(data):
         assert abs(estimate - true) <= max(2, 0.05 * true)
 
 
+def test_estimated_tile_counts_ignore_repeats_and_row_order(data, tmp_path):
+    buildings = pq.read_table(f"{data.folder}/buildings.parquet")
+    pq.write_table(pa.concat_tables([buildings[::-1], buildings[::3]]), tmp_path / "buildings.parquet")
+    first, second = (own.run(tile_planning.approx_tile_counts) for own in (data, Tables(data.spark, tmp_path)))
+    assert {row[:2]: row.est_tiles for row in first} == {row[:2]: row.est_tiles for row in second}
+
+
 def test_thin_tiles(data):
     expected = ((z, fid, country, x, y, len(own)) for country, (z, x, y), own, kept in thinned(data) for fid in kept)
     assert_rows(data.run(tile_budgets.thin_tiles), expected)
