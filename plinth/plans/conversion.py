@@ -56,12 +56,12 @@ def convert_clustered(
 
 
 def to_compact_geoparquet(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
-    """One dataset per GeoPackage, as small as possible. Gives all finished files."""
+    """One dataset per GeoPackage, in source order and as small as possible. Gives all finished files."""
     root = f"{output}/data"
     pending = unfinished(files, root, DATASET_PER_FILE, overwrite)
     decoded = geopackage.read_geopackage(pending).reporting(f"{output}/broken")
-    rows = _per_file_layout(cleaned(decoded.rows).drop("bbox", *_SOURCE_ORDER), decoded, "geometry")
-    write_dataset(rows, root, DATASET_PER_FILE, encoding=COMPACT)
+    rows = _per_file_layout(cleaned(decoded.rows).drop("bbox"), decoded, "geometry")
+    write_dataset(rows, root, DATASET_PER_FILE, order=_SOURCE_ORDER, encoding=COMPACT)
     return finished_files(files.sparkSession, root, "file_id bigint")
 
 
