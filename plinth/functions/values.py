@@ -3,7 +3,7 @@
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from plinth.functions.batch import batch_udf
 from plinth.kernels import wkb
@@ -20,11 +20,14 @@ def quoted(name: str) -> str:
 
 
 def row_bytes(schema: StructType) -> Column:
-    """About how much memory a row of scalars and structs takes."""
+    """About how much memory a row of scalars, structs and arrays takes."""
 
     def sizes(name: str, kind: DataType) -> list[str]:
         if isinstance(kind, StructType):
             return ["16", *(size for field in kind for size in sizes(f"{name}.{quoted(field.name)}", field.dataType))]
+        if isinstance(kind, ArrayType):
+            each = " + ".join(sizes("element", kind.elementType))
+            return [f"coalesce(aggregate({name}, 24L, (total, element) -> total + {each}), 8)"]
         return [f"16 + coalesce(octet_length({name}), 0)" if isinstance(kind, StringType | BinaryType) else "8"]
 
     return F.expr(

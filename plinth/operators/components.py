@@ -46,17 +46,23 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
+def lowest_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """For the nodes 0 to ``n_nodes`` - 1 of a graph in memory, the lowest node that the two rows of ``ends`` lead to."""
+    parent = np.arange(n_nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        ends = parent[ends]
+    return parent
+
+
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's links with one link from each node to the lowest node it reaches there."""
     links = [np.array([batch["a"], batch["b"]]) for batch in batches]
     if not links:
         return
     nodes, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
-    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while (parent != parent[parent]).any():
-            parent = parent[parent]
-        ends = parent[ends]
+    parent = lowest_reachable(len(nodes), ends.reshape(2, -1))
     linked = nodes != nodes[parent]
     yield pa.record_batch({"a": nodes[linked], "b": nodes[parent][linked]})
