@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructType
 
-from plinth.kernels.ragged import offsets_of
+from plinth.kernels.ragged import offsets_of, slices_by_size
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -110,6 +110,16 @@ def in_batches_of(batches: Iterable[pa.RecordBatch], most_rows: int, most_bytes:
         yield pa.Table.from_batches(held)
 
 
+def byte_lengths(values: pa.Array) -> np.ndarray:
+    return numbers(pc.binary_length(values).fill_null(0))
+
+
+def batches_by_size(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int) -> Batches:
+    """Cut batches so that each holds about ``most_bytes`` of a text or binary column."""
+    for batch in batches:
+        yield from (batch[part] for part in slices_by_size(byte_lengths(batch[column]), most_bytes))
+
+
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The rows at which a sorted batch turns to a new value of its non-null ``keys``."""
     changed = np.arange(len(batch)) == 0

@@ -22,6 +22,20 @@ def from_buffers(data: np.ndarray, offsets: np.ndarray, valid: np.ndarray | None
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def cut_out(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column of the given stretches of ``data``."""
+    if (starts + sizes > len(data)).any():
+        raise IndexError("a value ends outside its buffer")
+    return from_buffers(data[spans(starts, sizes)], offsets_of(sizes))
+
+
+def scattered(values: pa.Array, rows: np.ndarray, n_rows: int) -> pa.Array:
+    """A column with the values in the given rows and null in the others. Of several for one row, the last stays."""
+    source = np.full(n_rows, -1)
+    source[rows] = np.arange(len(rows))
+    return values.take(pa.array(source, mask=source < 0))
+
+
 def at_every_byte(data: np.ndarray, dtype: str) -> np.ndarray:
     """A view whose element ``k`` is the number that starts at byte ``k``."""
     return np.ndarray(max(len(data) - np.dtype(dtype).itemsize + 1, 0), dtype, data, strides=(1,))
@@ -73,6 +87,18 @@ def unpack_varints(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.add.reduceat(digits, offsets[:-1]), offsets[:-1]
 
 
+def read_varints(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The base-128 number at each position, and the position after it."""
+    values, at, rows = np.zeros(len(at), np.int64), at.copy(), np.arange(len(at))
+    for shift in range(0, 70, 7):
+        digits = data[at[rows]]
+        values[rows] |= (digits & 0x7F).astype(np.int64) << shift
+        at[rows] += 1
+        if not len(rows := rows[digits >= 0x80]):
+            break
+    return values, at
+
+
 def zigzag(values: np.ndarray) -> np.ndarray:
     return (values << 1) ^ (values >> 63)
 

@@ -42,6 +42,12 @@ def reduce_lists(operation: np.ufunc, values: np.ndarray, counts: np.ndarray) ->
     return result
 
 
+def slices_by_size(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive runs of items whose sizes add up to about ``most``. No item is cut."""
+    starts, _ = runs(offsets_of(sizes)[:-1] // most)
+    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
+
+
 def span_chunks(starts: np.ndarray, counts: np.ndarray) -> IndexPairs:
     """``owners`` and ``spans`` side by side, in chunks small enough to stay in cache."""
     offsets = offsets_of(counts)
