@@ -1,44 +1,18 @@
 """Texts as NumPy arrays, and hashes of their spans, for a batch of rows inside a task."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from plinth.kernels.binary import from_buffers
 from plinth.kernels.ragged import offsets_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
-def slices_by_size(sizes: np.ndarray, most: int) -> Iterator[slice]:
-    """Consecutive runs of items whose sizes add up to about ``most``. No item is cut."""
-    part = offsets_of(sizes)[:-1] // most
-    starts = np.flatnonzero(np.diff(part, prepend=-1))
-    return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(sizes)]))
-
-
-def byte_lengths(texts: pa.Array) -> np.ndarray:
-    return pc.binary_length(texts).to_numpy()
-
-
-def batches_by_size(batches: Iterable[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Recut batches so that each holds about ``most_bytes`` of a non-null text column."""
-    for batch in batches:
-        yield from (batch[part] for part in slices_by_size(byte_lengths(batch[column]), most_bytes))
-
-
-def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of non-null texts end to end, and where each starts, followed by the total."""
-    texts = texts.cast(pa.large_binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def decoded(texts: pa.Array) -> list[str]:
     """Non-null texts as Python strings. Bytes that are not UTF-8 become the replacement character."""
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
@@ -75,9 +49,7 @@ def _powers(n_bits: int) -> np.ndarray:
 
 def binaries(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """One binary value per list, holding the bytes of its numbers."""
-    offsets = offsets_of(counts) * values.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.large_binary(), len(counts), buffers).cast(pa.binary())
+    return from_buffers(values, offsets_of(counts) * values.itemsize)
 
 
 def lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:

@@ -19,9 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches
+from plinth.functions.batch import Batches, batches_by_size
 from plinth.kernels.ragged import offsets_of, owners
-from plinth.llm.arrays import batches_by_size, code_points, decoded, lists
+from plinth.llm.arrays import code_points, decoded, lists
 from plinth.llm.documents import aliased, as_documents
 
 UNDETERMINED = "und"
@@ -89,6 +89,10 @@ def _folded_letters() -> np.ndarray:
     return folded
 
 
+def _has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
+
+
 def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """The features of each span that has a letter, by order, span and position, and the text of each such span.
 
@@ -109,7 +113,8 @@ def _count_ngrams(languages: Sequence[str], batches: Batches) -> Batches:
     counts = {}
     for batch in batches_by_size(batches, "text", 4 * _BATCH_BYTES):
         for name in batch["lang"].unique().to_pylist():
-            features, _ = _features(decoded(batch["text"].filter(pc.equal(batch["lang"], name))))
+            texts = decoded(batch["text"].filter(pc.equal(batch["lang"], name)))
+            features, _ = _features(list(filter(_has_letter, texts)))
             counts[name] = counts.get(name, 0) + np.bincount(features.ravel(), minlength=N_FEATURES)
     for name, own in counts.items():
         seen = np.flatnonzero(own).astype(np.int32)
@@ -121,7 +126,7 @@ def _predict(shared: Broadcast, max_languages: int, batches: Batches) -> Batches
     names, most = pa.array([*model.languages, UNDETERMINED]), max(min(max_languages, len(model.languages)), 1)
     for batch in batches_by_size(batches, "text", _BATCH_BYTES):
         texts = decoded(batch["text"])
-        known = [number for number, text in enumerate(texts) if model.languages and any(map(str.isalpha, text))]
+        known = [number for number, text in enumerate(texts) if model.languages and _has_letter(text)]
         chosen, shares = np.full((len(batch), most), len(model.languages)), np.zeros((len(batch), most))
         score = np.zeros(len(batch))
         if known:

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches, group_starts, numbers
-from plinth.kernels.ragged import offsets_of, span_chunks
-from plinth.llm.arrays import batches_by_size, byte_lengths, code_points, decoded, lists, scrambled, slices_by_size, span_hashes
+from plinth.functions.batch import Batches, batches_by_size, byte_lengths, group_starts, numbers
+from plinth.kernels.ragged import offsets_of, slices_by_size, span_chunks
+from plinth.llm.arrays import code_points, decoded, lists, scrambled, span_hashes
 from plinth.llm.buckets import TILE_KEYS, block_count, in_tiles, map_tiles
 from plinth.llm.documents import as_documents, digest, hidden_name, original_columns, seniority
 from plinth.llm.edit_distance import ContentFilter, within_edits

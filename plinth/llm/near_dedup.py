@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.batch import Batches, numbers
+from plinth.kernels.binary import buffers_of
 from plinth.kernels.ragged import owners, spans
-from plinth.llm.arrays import binaries, lists, scrambled, utf8
+from plinth.llm.arrays import binaries, lists, scrambled
 from plinth.llm.buckets import TILE_KEYS, block_count, in_tiles, map_tiles, shared_tiles
 from plinth.llm.documents import as_documents, digest, original_columns, repeat_rows, seniority
 from plinth.llm.shingles import Shingles, map_counted_shards
@@ -227,8 +228,8 @@ def _verify_tiles(threshold: float, batch: pa.RecordBatch) -> Batches:
 
 def _common_weights(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The weight that each text on the left shares with each other text on the right, as a matrix product."""
-    data, offsets = utf8(tile["elements"])
-    elements, weights = data.view(np.uint64), utf8(tile["weights"])[0].view(np.float32)
+    data, offsets = buffers_of(tile["elements"])
+    elements, weights = data.view(np.uint64), buffers_of(tile["weights"])[0].view(np.float32)
     order = np.argsort(elements)
     repeats = elements[order[1:]] == elements[order[:-1]]
     order = order[np.append(repeats, False) | np.append(False, repeats)]

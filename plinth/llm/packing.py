@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches
+from plinth.functions.batch import Batches, batches_by_size
 from plinth.kernels.ragged import owners, spans
-from plinth.llm.arrays import batches_by_size, binaries
+from plinth.llm.arrays import binaries
 from plinth.llm.best_fit import best_fit
 from plinth.llm.documents import as_documents
 from plinth.llm.steps import save

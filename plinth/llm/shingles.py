@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches
-from plinth.kernels.ragged import offsets_of, owners, runs, spans
-from plinth.llm.arrays import byte_lengths, decoded, scrambled, slices_by_size, span_hashes, utf8
+from plinth.functions.batch import Batches, byte_lengths
+from plinth.kernels.binary import buffers_of
+from plinth.kernels.ragged import offsets_of, owners, runs, slices_by_size, spans
+from plinth.llm.arrays import decoded, scrambled, span_hashes
 from plinth.session import task_count
 
 _SHARD_BYTES = 6 << 20
@@ -74,7 +75,7 @@ def shingles_of(texts: pa.Array, n_words: int) -> Shingles:
 
 
 def _window_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = utf8(pa.array([text.lower() + " " for text in decoded(texts)], pa.large_string()))
+    data, offsets = buffers_of(pa.array([text.lower() + " " for text in decoded(texts)], pa.large_string()))
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
     per_text = np.diff(np.searchsorted(starts, offsets))

@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth import storage
-from plinth.functions.batch import Batches, numbers
-from plinth.kernels.ragged import offsets_of
+from plinth.functions.batch import Batches, batches_by_size, byte_lengths, in_batches_of, numbers
+from plinth.kernels.binary import buffers_of
+from plinth.kernels.ragged import offsets_of, slices_by_size
 from plinth.llm import dictionaries
-from plinth.llm.arrays import batches_by_size, binaries, slices_by_size
+from plinth.llm.arrays import binaries
 from plinth.llm.documents import as_documents, seniority
 from plinth.llm.steps import Scratch, write_table
 from plinth.llm.tokenization import BATCH_BYTES, Encoder
@@ -35,6 +36,7 @@ _HEADER = struct.Struct("<8sII32s")
 _ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_bytes", "<u4"), ("n_tokens", "<u4"), ("null_id", "?")])
 _SHARDS = "shard string, first_id bigint, last_id bigint, n_documents bigint, n_tokens bigint, n_bytes bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, stored_bytes bigint, ids binary"
+_SHARD_DOCUMENTS, _SHARD_BYTES = 200_000, 24 << 20
 _TOKENS_PER_BATCH = 1 << 20
 
 
@@ -132,17 +134,23 @@ def _serialise(encoder: Encoder, batches: Batches) -> Batches:
     return (pa.record_batch({"ids": _serialised(encoder, batch["text"])[0]}) for batch in batches)
 
 
-def _write_shards(folder: str, encoder: Encoder, dictionary: bytes, level: int, batches: Batches) -> Batches:
-    compressor, dictionary_hash = dictionaries.compressor(dictionary, level), hashlib.sha256(dictionary).digest()
-    for number, batch in enumerate(batches_by_size(batches, "text", BATCH_BYTES)):
+def _compress(encoder: Encoder, compressor: zstandard.ZstdCompressor, batches: Batches) -> Batches:
+    for batch in batches_by_size(batches, "text", BATCH_BYTES):
         serialised, counts = _serialised(encoder, batch["text"])
-        frames = [compressor.compress(ids) for ids in serialised.to_pylist()]
-        index = np.zeros(len(batch), _ENTRY)
+        frames = pa.array([compressor.compress(ids) for ids in serialised.to_pylist()], pa.large_binary())
+        # The ids are copied, so that they do not keep the batch of texts in memory.
+        yield pa.record_batch({"doc_id": pa.concat_arrays([batch["doc_id"]]), "n_tokens": counts, "frame": frames})
+
+
+def _write_shards(folder: str, encoder: Encoder, dictionary: bytes, level: int, batches: Batches) -> Batches:
+    compressed = _compress(encoder, dictionaries.compressor(dictionary, level), batches)
+    for number, batch in enumerate(in_batches_of(compressed, _SHARD_DOCUMENTS, _SHARD_BYTES)):
+        index, counts = np.zeros(len(batch), _ENTRY), numbers(batch["n_tokens"])
         index["doc_id"], index["null_id"] = numbers(batch["doc_id"].fill_null(0)), numbers(batch["doc_id"].is_null())
-        index["n_bytes"], index["n_tokens"] = [*map(len, frames)], counts
+        index["n_bytes"], index["n_tokens"] = byte_lengths(batch["frame"]), counts
         index["offset"] = _HEADER.size + index.nbytes + offsets_of(index["n_bytes"])[:-1]
-        header = _HEADER.pack(_MAGIC, encoder.id_type().itemsize, len(batch), dictionary_hash)
-        content = b"".join([header, index.tobytes(), *frames])
+        header = _HEADER.pack(_MAGIC, encoder.id_type().itemsize, len(batch), hashlib.sha256(dictionary).digest())
+        content = b"".join([header, index.tobytes(), *(buffers_of(frames)[0] for frames in batch["frame"].chunks)])
 
         # A repeated task writes the same bytes under the same name.
         shard = f"shards/{TaskContext.get().partitionId():07d}-{number:06d}.tokens"

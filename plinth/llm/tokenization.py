@@ -1,9 +1,17 @@
-"""Encoding batches of texts inside a task, with a tokenizer file of the ``tokenizers`` library."""
+"""Encoding batches of texts inside a task, with a tokenizer file of the ``tokenizers`` library.
+
+Most of a tokenizer's time goes into splitting text, and most words repeat. So texts are cut, with array
+operations, at places that no token reaches across, and each distinct piece is encoded once. A probe
+text decides for each tokenizer whether that gives its own ids; if not, it gets whole texts.
+"""
 
 import os
+import re
+from array import array
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +21,23 @@ from tokenizers import Tokenizer
 
 from plinth import storage
 from plinth.functions.batch import numbers
+from plinth.kernels.binary import buffers_of, from_buffers
 from plinth.kernels.ragged import offsets_of
-from plinth.llm.arrays import byte_lengths, decoded, lists, slices_by_size, utf8
+from plinth.llm.arrays import lists
 
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 3 << 20
 
-_BYTES_PER_CALL = 64 << 10
+_REMEMBERED_PIECES, _REMEMBERED_BYTES = 500_000, 16 << 20
 _ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
-_PROBE = "Of the  New York rooms, it's 12 345 (é) wide.\n \tIn a  b ! !  "
+_IS_LETTER, _IS_GAP, _IS_STOP = (np.isin(np.arange(256), [*own]) for own in (ascii_letters.encode(), b" \n", b".,;:!?"))
+_ENDS_ACCENTED_LETTER = np.isin(np.arange(256), [point - 0x40 for point in range(0xC0, 0x100) if chr(point).isalpha()])
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_PROBE = "Of the  New York rooms, it's 12 345 (é) wide.\nIn a\n\nb  c! ?\n \tso.. " + " ".join(
+    f"{letter} a{letter}b" for letter in map(chr, range(256))
+)
+# Byte-level vocabularies spell the bytes that do not print as the characters from U+0100 on.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_BYTE_CHARACTERS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -41,50 +58,86 @@ class Encoder:
 
     def id_type(self) -> np.dtype:
         """The narrower of the 16-bit and 32-bit little-endian types that holds every id."""
-        return np.dtype("<u2" if max(_load(self.definition.value)[2], self.end_id) < 1 << 16 else "<u4")
+        return np.dtype("<u2" if max(_load(self.definition.value).largest_id, self.end_id) < 1 << 16 else "<u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of whole non-null texts end to end, each followed by the end id, and how many each text has."""
-        tokenizer, by_words, _ = _load(self.definition.value)
-        ids, counts = _encode_by_words(tokenizer, texts) if by_words else _encode_each(tokenizer, texts)
+        ids, counts = _load(self.definition.value).encode(texts)
         return np.insert(ids, np.cumsum(counts), self.end_id), counts + 1
 
 
+def _as_bytes(word: str) -> str:
+    if word.isascii():
+        return word.replace(" ", chr(_BYTE_CHARACTERS[0x20]))
+    return word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+
+
+def _as_lower_bytes(word: str) -> str:
+    return _as_bytes(word.lstrip().lower())
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 text, whether it lies between a word and a gap or a stop, or after a lone line break."""
+    cut, letter = np.zeros(len(data) + 1, bool), _IS_LETTER.take(data)
+    accented = np.flatnonzero(data[:-1] == 0xC3)
+    accented = accented[_ENDS_ACCENTED_LETTER[data[accented + 1]]]
+    letter[accented] = letter[accented + 1] = True
+    solid = letter | ~_ENDS_WHITE_SPACE.take(data)
+    cut[1:-1] = (_IS_GAP.take(data[1:]) & solid[:-1]) | (_IS_STOP.take(data[1:]) & letter[:-1])
+    cut[1:-1] |= cut[:-2] & (data[:-1] == ord("\n")) & letter[1:]
+    return cut
+
+
+class _LoadedTokenizer:
+    """A tokenizer in one process, with the ids of recent pieces.
+
+    ``spelling``, if known, is what its normaliser and splitter make of a plain word, which can then go straight to its model.
+    """
+
+    def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self.largest_id = max(tokenizer.get_vocab().values())
+        splits = tokenizer.pre_tokenizer is not None and len(tokenizer.pre_tokenizer.pre_tokenize_str("of the.")) > 2
+        for token in tokenizer.get_added_tokens_decoder().values():
+            cut_apart = _safe_cuts(np.frombuffer(token.content.encode(), np.uint8)).any()
+            splits &= not (cut_apart or token.lstrip or token.rstrip or _PLAIN_WORD.fullmatch(token.content))
+        expected = tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        shortcuts = [(True, _as_bytes), (True, _as_lower_bytes), (True, None)] if splits else []
+        for by_words, spelling in [*shortcuts, (False, None)]:
+            self.by_words, self.spelling, self.remembered, self.remembered_bytes = by_words, spelling, {}, 0
+            if self.encode(pa.array([_PROBE]))[0].tolist() == expected:
+                break
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = buffers_of(texts)
+        cut = _safe_cuts(data) & self.by_words
+        cut[offsets] = True
+        cuts = np.flatnonzero(cut)
+        pieces = from_buffers(data, cuts).dictionary_encode()
+        ids, bounds = buffers_of(self._piece_ids(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()))
+        encoded = lists(ids.view("<u4"), np.diff(bounds) // 4).take(pieces.indices)
+        ids_before = offsets_of(numbers(encoded.value_lengths()))[np.searchsorted(cuts, offsets)]
+        return numbers(encoded.flatten()), np.diff(ids_before)
+
+    def _piece_ids(self, pieces: Sequence[bytes]) -> pa.Array:
+        if len(self.remembered) > _REMEMBERED_PIECES or self.remembered_bytes > _REMEMBERED_BYTES:
+            self.remembered, self.remembered_bytes = {}, 0
+        new = [piece for piece in pieces if piece not in self.remembered]
+        self.remembered_bytes += sum(map(len, new))
+        tokenize = self.tokenizer.model.tokenize
+        for piece in new:
+            text = piece.decode(errors="replace")
+            if self.spelling and _PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in tokenize(self.spelling(text))]
+            else:
+                ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            self.remembered[piece] = array("I", ids).tobytes()
+        return pa.array([self.remembered[piece] for piece in pieces], pa.large_binary())
+
+
 @lru_cache(maxsize=1)
-def _load(definition: str) -> tuple[Tokenizer, bool, int]:
-    """The tokenizer, whether it treats each word apart from its neighbours, and its largest id."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    added, probe = tokenizer.get_added_tokens_decoder().values(), pa.array([_PROBE])
-    by_words = (
-        tokenizer.pre_tokenizer is not None
-        and len(tokenizer.pre_tokenizer.pre_tokenize_str("of the")) > 1
-        and not any(token.rstrip or " " in token.content.lstrip() for token in added)
-        and np.array_equal(_encode_by_words(tokenizer, probe)[0], _encode_each(tokenizer, probe)[0])
-    )
-    return tokenizer, by_words, max(tokenizer.get_vocab().values())
-
-
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, counts = [np.zeros(0, "<u4")], []
-    for part in slices_by_size(byte_lengths(texts), _BYTES_PER_CALL):
-        found = [encoding.ids for encoding in tokenizer.encode_batch_fast(decoded(texts[part]), add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(found), "<u4"))
-        counts.extend(map(len, found))
-    return np.concatenate(ids), np.array(counts, np.int64)
-
-
-def _encode_by_words(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Cut the texts before every space that follows a word, where no token reaches across, and encode each piece once."""
-    data, offsets = utf8(texts)
-    cut = np.append(data == 0x20, True)
-    cut[1:] &= ~_ENDS_WHITE_SPACE[data]
-    cut[offsets] = True
-    cuts = np.flatnonzero(cut)
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    pieces = pieces.dictionary_encode()
-    encoded = lists(*_encode_each(tokenizer, pieces.dictionary)).take(pieces.indices)
-    ids_before = offsets_of(numbers(encoded.value_lengths()))[np.searchsorted(cuts, offsets)]
-    return numbers(encoded.flatten()), np.diff(ids_before)
+def _load(definition: str) -> _LoadedTokenizer:
+    return _LoadedTokenizer(definition)
