@@ -33,7 +33,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]`` that does not depend on where the span lies."""
-    powers, inverse_powers = _powers(max(len(values).bit_length(), 21))
+    powers, inverse_powers = _powers(max(len(values).bit_length(), 19))
     prefix = np.zeros(len(values) + 1, np.uint64)
     np.multiply(values, powers[: len(values)], out=prefix[1:])
     np.cumsum(prefix, out=prefix)

@@ -26,7 +26,7 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _PLACE = "place struct<seniority: bigint, version: bigint, line_no: int>"
 # A block of a bucket holds about a thousand lines, or fewer long ones.
 _BLOCK_CHARS, _CHARS_PER_LINE = 2 << 20, 2048
-_BATCH_BYTES = 1 << 20
+_BATCH_BYTES = 384 << 10
 
 
 def dedup_lines(

@@ -21,8 +21,9 @@ from plinth.kernels.ragged import offsets_of, owners, runs, slices_by_size, span
 from plinth.llm.arrays import decoded, scrambled, span_hashes
 from plinth.session import task_count
 
-_SHARD_BYTES = 6 << 20
-_BATCH_BYTES = 1 << 20
+_SHARD_BYTES = 3 << 20
+_SHARDS_PER_RANGE = 2
+_BATCH_BYTES = 256 << 10
 _WORD_FACTOR = np.uint64(0x100000001B3)
 
 
@@ -49,9 +50,8 @@ def map_counted_shards(
     n_shards = max(-(-n_bytes // _SHARD_BYTES), min(task_count(texts.sparkSession), 1 + (n_bytes >> 16)))
     shard = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(n_shards)), F.lit(0)).alias("shard")
     shards = texts.groupBy(shard).agg(F.collect_set("text").alias("texts"))
-    sent = shards.mapInArrow(
-        partial(_send_shingles, n_words, n_shards), "shard bigint, hash_range bigint, hashes binary, counts binary"
-    )
+    send = partial(_send_shingles, n_words, -(-n_shards // _SHARDS_PER_RANGE))
+    sent = shards.mapInArrow(send, "shard bigint, hash_range bigint, hashes binary, counts binary")
     replies = sent.groupBy("hash_range").applyInArrow(_count_range, "shard bigint, hash_range bigint, counts binary")
     in_order = F.sort_array(F.collect_list(F.struct("hash_range", "counts")))["counts"].alias("replies")
 

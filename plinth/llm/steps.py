@@ -16,7 +16,7 @@ from plinth.session import limit, new_folder, prepare, settings
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": 16 << 20,
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
 }
 # Tasks here hold large batches of text, which leaves less room for a broadcast than elsewhere.
 _MOST_BROADCAST_BYTES = 32 << 20
