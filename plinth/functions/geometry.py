@@ -52,8 +52,11 @@ class Batch(NamedTuple):
         first = offsets_of(self.shapes.n_points)[:-1]
         return [np.append(axis, 0)[first] for axis in (self.shapes.x, self.shapes.y)]
 
+    def metre_cell(self) -> np.ndarray:
+        return np.floor(np.clip(self.centre(crs.EUROPE), 0, 2**METRE_GRID_BITS - 1))
+
     def metre_key(self) -> np.ndarray:
-        return hilbert.curve_index(*np.clip(self.centre(crs.EUROPE), 0, 2**METRE_GRID_BITS - 1), METRE_GRID_BITS)
+        return hilbert.curve_index(*self.metre_cell(), METRE_GRID_BITS)
 
 
 MEASURES: dict[str, tuple[pa.DataType, Callable[[Batch], object]]] = {
@@ -71,10 +74,16 @@ MEASURES: dict[str, tuple[pa.DataType, Callable[[Batch], object]]] = {
     "lonlat_centroid": (POINT, Batch.lonlat_centroid),
     "mercator_bbox": (BOX, lambda batch: batch.converted(crs.MERCATOR).shapes.box),
     "mercator_area": (pa.float64(), lambda batch: batch.converted(crs.MERCATOR).shapes.area),
+    "source_area": (pa.float64(), lambda batch: (batch.unconverted or batch).shapes.area),
+    "metre_cell": (POINT, Batch.metre_cell),
     "metre_key": (pa.int64(), Batch.metre_key),
 }
 
 
+def boxes_of(shapes: Shapes) -> pa.Array:
+    return struct_of(shapes.usable, **dict(zip(BOX_FIELDS, shapes.box)))
+
+
 def _measure(batch: Batch, name: str) -> pa.Array:
     kind, compute = MEASURES[name]
     values, usable = compute(batch), batch.shapes.usable
@@ -183,7 +192,7 @@ def register_sql(spark: SparkSession) -> None:
         return measure_geometry
 
     functions = {name: single(name) for name in MEASURES}
-    for target in crs.SUPPORTED:
+    for target in crs.COMMON:
         functions[f"to_{target}"] = single("geometry", lambda batch, target=target: batch.converted(target))
     functions.update(flip=single("geometry", Batch.flipped), meets=meets, meets_box=meets_box)
     functions.update(distance_to_point=distance_to_point, overlap=overlap, simplified=simplified)

@@ -6,6 +6,7 @@ World coordinates run from 0 to 1, eastwards from the date line and southwards f
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from plinth.functions.values import box
 from plinth.kernels.clip import BUFFER, EXTENT
 from plinth.kernels.crs import RADIUS, WORLD_METRES
 
@@ -47,6 +48,14 @@ def tile_range(bbox: str, z: str) -> Column:
     return F.expr(f"named_struct('x0', {x0}, 'y0', {y0}, 'x1', {x1}, 'y1', {y1})")
 
 
+def buffered_box() -> Column:
+    """The Web Mercator box of the buffered tile ``z``, ``x``, ``y``."""
+    side, margin, half = f"({WORLD_METRES}d / shiftleft(1L, z))", f"{BUFFER / EXTENT}d", f"{WORLD_METRES / 2}d"
+    west, east = (f"(x + {edge}) * {side} - {half}" for edge in (f"-{margin}", f"1 + {margin}"))
+    north, south = (f"{half} - (y + {edge}) * {side}" for edge in (f"-{margin}", f"1 + {margin}"))
+    return box(west, south, east, north)
+
+
 def mercator_lon(x: str) -> Column:
     return F.expr(f"degrees({x} / {RADIUS}d)")
 

@@ -1,7 +1,7 @@
 """Small expressions for attribute values and boxes. Arguments are column names or SQL text."""
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -59,6 +59,13 @@ def or_all(key: str) -> Column:
     return F.coalesce(key, F.lit(ALL)).alias(key)
 
 
+def per_key_and_overall(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates that ignore nulls, per non-null key and under ``*`` for the whole table, even an empty one."""
+    blank = rows.sparkSession.range(1, numPartitions=1).select()
+    groups = rows.unionByName(blank, allowMissingColumns=True).rollup(key).agg(F.grouping(key).alias("_all"), *aggregates)
+    return groups.where(f"{key} IS NOT NULL OR _all = 1").withColumn(key, or_all(key)).drop("_all")
+
+
 def box(xmin: str, ymin: str, xmax: str, ymax: str) -> Column:
     fields = (f"'{name}', double({bound})" for name, bound in zip(BOX_FIELDS, (xmin, ymin, xmax, ymax)))
     return F.expr(f"named_struct({', '.join(fields)})")

@@ -142,6 +142,12 @@ def _snap_any(exact: Shapes) -> tuple[Shapes, np.ndarray, np.ndarray]:
     return shapes, np.append(np.arange(len(valid)), exact.point_row[marks]), tangled
 
 
+def squares_around(x: np.ndarray, y: np.ndarray, side: int) -> Shapes:
+    """Squares of an even side around the nearest grid points."""
+    west, north = (np.rint(axis).astype(np.int64)[:, None] - side // 2 for axis in (x, y))
+    return _single_rings(west + [0, side, side, 0, 0], north + [0, 0, side, side, 0])
+
+
 def _unit_squares(x: np.ndarray, y: np.ndarray) -> Shapes:
     west, north = (np.clip(np.floor(axis), -BUFFER, EXTENT + BUFFER - 1).astype(np.int64) for axis in (x, y))
     return _single_rings(west[:, None] + [0, 1, 1, 0, 0], north[:, None] + [0, 0, 1, 1, 0])

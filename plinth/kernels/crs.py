@@ -1,11 +1,15 @@
-"""Conversion between lon/lat (EPSG:4326), Web Mercator (3857) and the European grid (3035).
+"""Conversion between lon/lat (EPSG:4326), Web Mercator (3857), the European grids and the UTM zones.
 
-The equal-area formulas follow Snyder, "Map Projections: A Working Manual" (1987), chapter 24.
+The equal-area and conic formulas follow Snyder, "Map Projections: A Working Manual" (1987), chapters
+24 and 15, and the transverse Mercator is Krüger's series. No datum shift is applied: ETRS89 and
+WGS 84 are taken as one, and their ellipsoids differ by a tenth of a millimetre.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
-LONLAT, MERCATOR, EUROPE = 4326, 3857, 3035
+LONLAT, MERCATOR, EUROPE = COMMON = 4326, 3857, 3035
 
 # GRS80 ellipsoid, and the origin and false origin of EPSG:3035.
 RADIUS, FLATTENING = 6378137.0, 1 / 298.257222101
@@ -72,14 +76,100 @@ def _unchanged(x: np.ndarray, y: np.ndarray) -> Points:
     return x, y
 
 
-_TO_LONLAT = {LONLAT: _unchanged, MERCATOR: _from_mercator, EUROPE: _from_europe}
-_FROM_LONLAT = {LONLAT: _unchanged, MERCATOR: _to_mercator, EUROPE: _to_europe}
+_N = FLATTENING / (2 - FLATTENING)
+UTM_SCALE, UTM_FALSE_EASTING = 0.9996, 500000.0
+_UTM_RADIUS = UTM_SCALE * RADIUS / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
+# Krüger's coefficients of sin 2z, sin 4z and sin 6z, to the grid and back.
+_TO_GRID = (_N / 2 - 2 * _N**2 / 3 + 5 * _N**3 / 16, 13 * _N**2 / 48 - 3 * _N**3 / 5, 61 * _N**3 / 240)
+_FROM_GRID = (_N / 2 - 2 * _N**2 / 3 + 37 * _N**3 / 96, _N**2 / 48 + _N**3 / 15, 17 * _N**3 / 480)
+
+
+def _isometric(lat: np.ndarray | float) -> np.ndarray:
+    return np.arcsinh(np.tan(np.radians(lat))) - _E2**0.5 * np.arctanh(_E2**0.5 * np.sin(np.radians(lat)))
+
+
+def _from_isometric(isometric: np.ndarray) -> np.ndarray:
+    spherical = isometric
+    for _ in range(5):
+        spherical = isometric + _E2**0.5 * np.arctanh(_E2**0.5 * np.tanh(spherical))
+    return np.degrees(np.arctan(np.sinh(spherical)))
+
+
+def _sine_series(coefficients: tuple[float, ...], angle: np.ndarray) -> np.ndarray:
+    return sum(coefficient * np.sin(2 * k * angle) for k, coefficient in enumerate(coefficients, 1))
+
+
+class UtmZone(NamedTuple):
+    """A transverse Mercator strip six degrees wide."""
+
+    number: int
+    false_northing: float
+
+    @property
+    def origin_lon(self) -> int:
+        return 6 * self.number - 183
+
+    def from_lonlat(self, lon: np.ndarray, lat: np.ndarray) -> Points:
+        turn, isometric = np.radians(lon - self.origin_lon), _isometric(lat)
+        point = np.arctan2(np.sinh(isometric), np.cos(turn)) + 1j * np.arctanh(np.sin(turn) / np.cosh(isometric))
+        point = _UTM_RADIUS * (point + _sine_series(_TO_GRID, point))
+        return UTM_FALSE_EASTING + point.imag, self.false_northing + point.real
+
+    def to_lonlat(self, x: np.ndarray, y: np.ndarray) -> Points:
+        point = (y - self.false_northing + 1j * (x - UTM_FALSE_EASTING)) / _UTM_RADIUS
+        point = point - _sine_series(_FROM_GRID, point)
+        lon = self.origin_lon + np.degrees(np.arctan2(np.sinh(point.imag), np.cos(point.real)))
+        return lon - 360 * np.round(lon / 360), _from_isometric(np.arctanh(np.sin(point.real) / np.cosh(point.imag)))
+
+
+class ConformalConic(NamedTuple):
+    """Lambert's conic projection with two standard parallels north of the equator."""
+
+    origin_lat: float
+    origin_lon: float
+    first_parallel: float
+    second_parallel: float
+    false_easting: float
+    false_northing: float
+
+    def from_lonlat(self, lon: np.ndarray, lat: np.ndarray) -> Points:
+        cone, scale, apex = self._constants()
+        radius, turn = scale * np.exp(-cone * _isometric(lat)), cone * np.radians(lon - self.origin_lon)
+        return self.false_easting + radius * np.sin(turn), apex - radius * np.cos(turn)
+
+    def to_lonlat(self, x: np.ndarray, y: np.ndarray) -> Points:
+        cone, scale, apex = self._constants()
+        east, south = x - self.false_easting, apex - y
+        lon = self.origin_lon + np.degrees(np.arctan2(east, south)) / cone
+        return lon, _from_isometric(-np.log(np.hypot(east, south) / scale) / cone)
+
+    def _constants(self) -> tuple[float, float, float]:
+        parallels = np.array([self.first_parallel, self.second_parallel], float)
+        radii = RADIUS * np.cos(np.radians(parallels)) / np.sqrt(1 - _E2 * np.sin(np.radians(parallels)) ** 2)
+        low, high = _isometric(parallels)
+        cone = np.log(radii[0] / radii[1]) / (high - low)
+        scale = radii[0] / cone * np.exp(cone * low)
+        return cone, scale, self.false_northing + scale * np.exp(-cone * _isometric(self.origin_lat))
+
+
+# EPSG codes: the UTM zones on WGS 84 (north, south) and on ETRS89, and the European and French conic grids.
+GRIDS = {
+    **{32600 + number: UtmZone(number, 0.0) for number in range(1, 61)},
+    **{32700 + number: UtmZone(number, 10_000_000.0) for number in range(1, 61)},
+    **{25800 + number: UtmZone(number, 0.0) for number in range(28, 38)},
+    3034: ConformalConic(52, 10, 35, 65, 4_000_000, 2_800_000),
+    2154: ConformalConic(46.5, 3, 49, 44, 700_000, 6_600_000),
+}
+_TO_LONLAT = {LONLAT: _unchanged, 4258: _unchanged, MERCATOR: _from_mercator, EUROPE: _from_europe}
+_TO_LONLAT |= {epsg: grid.to_lonlat for epsg, grid in GRIDS.items()}
+_FROM_LONLAT = {LONLAT: _unchanged, 4258: _unchanged, MERCATOR: _to_mercator, EUROPE: _to_europe}
+_FROM_LONLAT |= {epsg: grid.from_lonlat for epsg, grid in GRIDS.items()}
 SUPPORTED = tuple(_TO_LONLAT)
 
 
 def require_supported(epsg: int) -> int:
     if epsg not in SUPPORTED:
-        raise ValueError(f"unknown coordinate system EPSG:{epsg}; supported are {SUPPORTED}")
+        raise ValueError(f"unknown coordinate system EPSG:{epsg}")
     return epsg
 
 

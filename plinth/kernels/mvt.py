@@ -1,15 +1,27 @@
-"""Vector tiles (MVT 2): many tiles are encoded at once from columns, and read one at a time."""
+"""Vector tiles (MVT 2). Many tiles are encoded, taken apart or merged at once, as columns."""
 
 import struct
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from plinth.kernels.binary import buffers_of, fixed_width, join, join_lists, unpack_varints, unzigzag, varints, zigzag
+from plinth.kernels.binary import (
+    buffers_of,
+    cut_out,
+    fixed_width,
+    join,
+    join_lists,
+    read_varints,
+    scattered,
+    unpack_varints,
+    unzigzag,
+    varints,
+    zigzag,
+)
 from plinth.kernels.clip import EXTENT
 from plinth.kernels.ragged import offsets_of, owners, spans
 from plinth.kernels.shapes import Shapes
@@ -74,8 +86,37 @@ def encode_tiles(
 
     Unknown values are left out, and a tile lists only the keys and values that it uses.
     """
-    n, keys = len(commands), sorted(attributes)
-    codes, messages = np.full((n, len(keys)), -1), [pa.array([], pa.binary())]
+    return _layers(names, np.full(len(counts), EXTENT), counts, _polygon_fields(commands), _tags_of(attributes))
+
+
+def layer_part(commands: pa.Array, attributes: Mapping[str, pa.Array], first_value: int) -> tuple[bytes, int]:
+    """Some features of a layer with their values, numbered from ``first_value``, and how many values these are."""
+    tags = _tags_of(attributes)
+    features = _features(_polygon_fields(commands), tags.feature, tags.key, first_value + tags.value)
+    fields = pa.concat_arrays([_delimited(LAYER_VALUE, tags.values), features])
+    return buffers_of(fields)[0].tobytes(), len(tags.values)
+
+
+def layer_head(name: str, keys: Sequence[str], part_bytes: int) -> bytes:
+    """What must precede ``part_bytes`` of ``layer_part`` to make a tile."""
+    head = _field(LAYER_VERSION, VERSION) + _field(LAYER_NAME, name.encode()) + _field(LAYER_EXTENT, EXTENT)
+    head += b"".join(_field(LAYER_KEY, key.encode()) for key in sorted(keys))
+    return bytes([TILE_LAYER]) + _varint(len(head) + part_bytes) + head
+
+
+class _Tags(NamedTuple):
+    """Properties in feature order, each as a place in ``keys`` and one in the encoded ``values``."""
+
+    feature: np.ndarray
+    key: np.ndarray
+    value: np.ndarray
+    keys: pa.Array
+    values: pa.Array
+
+
+def _tags_of(attributes: Mapping[str, pa.Array]) -> _Tags:
+    keys, messages = sorted(attributes), [pa.array([], pa.binary())]
+    codes = np.full((max(map(len, attributes.values()), default=0), len(keys)), -1)
     for key, column in enumerate(map(attributes.get, keys)):
         if pa.types.is_floating(column.type):
             column = pc.if_else(pc.is_finite(column), column, None)
@@ -83,30 +124,38 @@ def encode_tiles(
         codes[:, key] = pc.add(coded.indices, sum(map(len, messages))).fill_null(-1)
         messages.append(_value_messages(coded.dictionary))
     feature, key = np.nonzero(codes >= 0)
-    tile = owners(counts)[feature]
+    return _Tags(feature, key, codes[feature, key], pa.array(keys, pa.binary()), pa.concat_arrays(messages))
+
+
+def _polygon_fields(commands: pa.Array) -> pa.Array:
+    return join(_field(FEATURE_TYPE, POLYGON_TYPE), _delimited(FEATURE_GEOMETRY, commands))
+
+
+def _features(other_fields: pa.Array, feature: np.ndarray, key: np.ndarray, value: np.ndarray) -> pa.Array:
+    tags = join_lists(varints(np.column_stack([key, value]).ravel()), 2 * np.bincount(feature, minlength=len(other_fields)))
+    return _delimited(LAYER_FEATURE, join(_delimited(FEATURE_TAGS, tags), other_fields))
+
+
+def _layers(names: pa.Array, extents: np.ndarray, counts: np.ndarray, other_fields: pa.Array, tags: _Tags) -> pa.Array:
+    layer = owners(counts)[tags.feature]
 
     def listed(tag: int, pool: pa.Array, code: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """Each tile's own list of the pool's items, and the place of every tag's item in it."""
-        used = pa.array(tile << 32 | code).dictionary_encode()
-        item_tile, item = np.divmod(used.dictionary.to_numpy(), 1 << 32)
-        sizes = np.bincount(item_tile, minlength=len(counts))
-        return join_lists(_delimited(tag, pool).take(item), sizes), used.indices.to_numpy() - offsets_of(sizes)[tile]
-
-    key_lists, key_places = listed(LAYER_KEY, pa.array(keys, pa.binary()), key)
-    value_lists, value_places = listed(LAYER_VALUE, pa.concat_arrays(messages), codes[feature, key])
-    tags = varints(np.column_stack([key_places, value_places]).ravel())
-    features = join(
-        _delimited(FEATURE_TAGS, join_lists(tags, 2 * np.bincount(feature, minlength=n))),
-        _field(FEATURE_TYPE, POLYGON_TYPE),
-        _delimited(FEATURE_GEOMETRY, commands),
-    )
+        """Each layer's own list of the pool's items, and the place of every tag's item in it."""
+        used = pa.array(layer << 32 | code).dictionary_encode()
+        item_layer, item = np.divmod(used.dictionary.to_numpy(), 1 << 32)
+        sizes = np.bincount(item_layer, minlength=len(counts))
+        return join_lists(_delimited(tag, pool).take(item), sizes), used.indices.to_numpy() - offsets_of(sizes)[layer]
+
+    key_lists, key_places = listed(LAYER_KEY, tags.keys, tags.key)
+    value_lists, value_places = listed(LAYER_VALUE, tags.values, tags.value)
     layers = join(
         _field(LAYER_VERSION, VERSION),
         _delimited(LAYER_NAME, names.cast(pa.binary())),
-        _field(LAYER_EXTENT, EXTENT),
+        bytes([LAYER_EXTENT]),
+        varints(extents),
         key_lists,
         value_lists,
-        join_lists(_delimited(LAYER_FEATURE, features), counts),
+        join_lists(_features(other_fields, tags.feature, key_places, value_places), counts),
     )
     return _delimited(TILE_LAYER, layers)
 
@@ -125,41 +174,101 @@ def _delimited(tag: int, payloads: pa.Array) -> pa.Array:
     return join(bytes([tag]), varints(pc.binary_length(payloads).to_numpy()), payloads)
 
 
-@dataclass
-class Layer:
-    """A layer whose keys, values and features are still encoded."""
-
-    name: str = ""
-    extent: int = EXTENT
-    keys: list[bytes] = field(default_factory=list)
-    values: list[bytes] = field(default_factory=list)
-    features: list[bytes] = field(default_factory=list)
-
-    def decoded(self) -> Iterator[tuple[dict[str, object], bytes]]:
-        """The properties and drawing commands of each feature."""
-        keys, values = [key.decode() for key in self.keys], [_value(message) for message in self.values]
-        for message in self.features:
-            parts = dict(_fields(message))
-            tags = iter(_numbers(parts.get(FEATURE_TAGS, b"")))
-            yield {keys[key]: values[value] for key, value in zip(tags, tags)}, parts.get(FEATURE_GEOMETRY, b"")
+class ParsedTiles:
+    """The layers of many tiles (``tile``, ``names``, ``extents``, ``n_features``) and all their features, in order."""
+
+    def __init__(self, tiles: Sequence[bytes]):
+        listed, layers = {LAYER_KEY: [], LAYER_VALUE: [], LAYER_FEATURE: []}, []
+        for number, tile in enumerate(tiles):
+            for message in (value for tag, value in _fields(tile) if tag == TILE_LAYER):
+                layers.append((number, *_split_layer(message, listed), *map(len, listed.values())))
+        tile, names, extents, *ends = zip(*layers) if layers else [()] * 6
+        self.tile, self.extents = np.array(tile, np.int64), np.array(extents, np.int64)
+        self.names = pa.array(names, pa.binary()).cast(pa.string())
+        n_keys, n_values, self.n_features = np.diff(np.array(ends, np.int64), prepend=0)
+        keys, values, features = (pa.array(items, pa.binary()) for items in listed.values())
+        self._data, self._fields, self._n = *_walk_fields(features), len(features)
+
+        data, offsets = buffers_of(self._payloads(FEATURE_TAGS))
+        words, starts = unpack_varints(data)
+        n_words = np.diff(np.searchsorted(starts, offsets))
+        feature = owners(n_words // 2)
+        layer, key, value = owners(self.n_features)[feature], words[0::2], words[1::2]
+        if (n_words % 2).any() or (key >= n_keys[layer]).any() or (value >= n_values[layer]).any():
+            raise ValueError("a feature names a property that its layer does not list")
+        keys, values = keys.dictionary_encode(), values.dictionary_encode()
+        key = keys.indices.to_numpy()[offsets_of(n_keys)[layer] + key]
+        value = values.indices.to_numpy()[offsets_of(n_values)[layer] + value]
+        self._tags = _Tags(feature, key, value, keys.dictionary, values.dictionary)
+
+    def commands(self) -> pa.Array:
+        return self._payloads(FEATURE_GEOMETRY)
+
+    def property(self, name: str) -> tuple[list, pa.Array]:
+        """The distinct values of a property, and each feature's place among them, null where it has none."""
+        own = self._tags.key == self._tags.keys.index(name.encode()).as_py()
+        used, place = np.unique(self._tags.value[own], return_inverse=True)
+        values = list(map(_value, self._tags.values.take(used).to_pylist()))
+        return values, scattered(pa.array(place), self._tags.feature[own], self._n)
+
+    def merged(self, counts: np.ndarray) -> pa.Array:
+        """One tile for every ``counts[k]`` consecutive ones, with all their features and each layer name once."""
+        target = owners(counts)[self.tile] << 32 | pc.rank(self.names, tiebreaker="dense").to_numpy().astype(np.int64)
+        targets, first, layer = np.unique(target, return_index=True, return_inverse=True)
+        if (self.extents != self.extents[first][layer]).any():
+            raise ValueError("layers of one name come with different extents")
+        feature_layer = np.repeat(layer, self.n_features)
+        order, n_tags = np.argsort(feature_layer, kind="stable"), np.bincount(self._tags.feature, minlength=self._n)
+        tag = spans(offsets_of(n_tags)[order], n_tags[order])
+        tags = self._tags._replace(feature=owners(n_tags[order]), key=self._tags.key[tag], value=self._tags.value[tag])
+
+        feature, _, start, _, end = self._fields[:, self._fields[1] != FEATURE_TAGS]
+        others = join_lists(cut_out(self._data, start, end - start), np.bincount(feature, minlength=self._n))
+        sizes = np.bincount(feature_layer, minlength=len(targets))
+        layers = _layers(self.names.take(first), self.extents[first], sizes, others.take(order), tags)
+        return join_lists(layers, np.bincount(targets >> 32, minlength=len(counts)))
+
+    def _payloads(self, tag: int) -> pa.Array:
+        feature, _, _, start, end = self._fields[:, self._fields[1] == tag]
+        return join_lists(cut_out(self._data, start, end - start), np.bincount(feature, minlength=self._n))
+
+
+def _split_layer(message: bytes, listed: Mapping[int, list[bytes]]) -> tuple[bytes, int]:
+    """Add a layer's keys, values and features to their lists, and give its name and extent."""
+    single, at, end = {LAYER_NAME: b"", LAYER_EXTENT: EXTENT}, 0, len(message)
+    while at < end:
+        if (items := listed.get(message[at])) is not None and (length := message[at + 1]) < 0x80:
+            at += 2 + length
+            items.append(message[at - length : at])
+        else:
+            tag, single[tag], at = _read_field(message, at)
+            if items is not None:
+                items.append(single[tag])
+    if at > end:
+        raise ValueError("a vector tile is cut short")
+    return single[LAYER_NAME], single[LAYER_EXTENT]
 
 
-def read_layers(tile: bytes) -> Iterator[Layer]:
-    for message in (value for tag, value in _fields(tile) if tag == TILE_LAYER):
-        layer = Layer()
-        lists = {LAYER_FEATURE: layer.features, LAYER_VALUE: layer.values, LAYER_KEY: layer.keys}
-        for tag, value in _fields(message):
-            if tag in lists:
-                lists[tag].append(value)
-            elif tag == LAYER_NAME:
-                layer.name = value.decode()
-            elif tag == LAYER_EXTENT:
-                layer.extent = value
-        yield layer
+def _walk_fields(messages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The messages' bytes, and per field its message, tag, start, payload start and end. All are walked in step."""
+    data, offsets = buffers_of(messages)
+    rows, cursor, found = np.arange(len(messages)), offsets[:-1], [np.empty((5, 0), np.int64)]
+    while (open_ := cursor < offsets[rows + 1]).any():
+        rows, cursor = rows[open_], cursor[open_]
+        tag, payload = read_varints(data, cursor)
+        end, numbered = payload + np.where(tag & 7 == 1, 8, 4), tag & 5 == 0
+        number, payload[numbered] = read_varints(data, payload[numbered])
+        end[numbered] = payload[numbered] + number * (tag[numbered] & 7 == 2)
+        if ((end < payload) | (end > offsets[rows + 1])).any():
+            raise ValueError("a vector tile is cut short")
+        found.append(np.array([rows, tag, cursor, payload, end]))
+        cursor = end
+    fields = np.concatenate(found, axis=1)
+    return data, fields[:, np.argsort(fields[2])]
 
 
 def count_features(tile: bytes) -> Iterator[tuple[str, int]]:
-    """The name and feature count of each layer. Faster than ``read_layers``, as short fields are stepped over."""
+    """The name and feature count of each layer. Faster than ``ParsedTiles``, as short fields are stepped over."""
     for layer in (value for tag, value in _fields(tile) if tag == TILE_LAYER):
         name, count, at, end = b"", 0, 0, len(layer)
         while at < end:
@@ -174,39 +283,6 @@ def count_features(tile: bytes) -> Iterator[tuple[str, int]]:
         yield name.decode(), count
 
 
-def merge_tiles(tiles: Iterable[bytes]) -> bytes:
-    """One tile with every feature of all the tiles, and each layer name once."""
-    by_name: dict[str, list[Layer]] = {}
-    for tile in tiles:
-        for layer in read_layers(tile):
-            by_name.setdefault(layer.name, []).append(layer)
-    return b"".join(_field(TILE_LAYER, _merge_layers(by_name[name])) for name in sorted(by_name))
-
-
-def _merge_layers(layers: list[Layer]) -> bytes:
-    name, extent = layers[0].name, layers[0].extent
-    keys, values, features = {}, {}, []
-    for layer in layers:
-        if layer.extent != extent:
-            raise ValueError(f"layer {name} comes with the extents {extent} and {layer.extent}")
-        slots = [
-            [pool.setdefault(item, len(pool)) for item in own]
-            for pool, own in ((keys, layer.keys), (values, layer.values))
-        ]
-        unmoved = all(own == list(range(len(own))) for own in slots)
-        features += layer.features if unmoved else (_retagged(message, slots) for message in layer.features)
-    head = [_field(LAYER_VERSION, VERSION), _field(LAYER_NAME, name.encode()), _field(LAYER_EXTENT, extent)]
-    lists = ((LAYER_KEY, keys), (LAYER_VALUE, values), (LAYER_FEATURE, features))
-    return b"".join(head + [_field(tag, item) for tag, items in lists for item in items])
-
-
-def _retagged(feature: bytes, slots: list[list[int]]) -> bytes:
-    parts = dict(_fields(feature))
-    tags = _numbers(parts.get(FEATURE_TAGS, b""))
-    parts[FEATURE_TAGS] = b"".join(_varint(slots[at % 2][index]) for at, index in enumerate(tags))
-    return b"".join(_field(tag, value) for tag, value in parts.items())
-
-
 def _value(message: bytes) -> object:
     tag, value = next(_fields(message), (None, None))
     if tag == STRING:
@@ -234,16 +310,6 @@ def _read_varint(data: bytes, at: int) -> tuple[int, int]:
     return number | byte << shift, at + 1
 
 
-def _numbers(packed: bytes) -> Iterable[int]:
-    if packed.isascii():
-        return packed
-    at, found = 0, []
-    while at < len(packed):
-        number, at = _read_varint(packed, at)
-        found.append(number)
-    return found
-
-
 def _read_field(message: bytes, at: int) -> tuple[int, int | bytes, int]:
     tag, at = (message[at], at + 1) if message[at] < 0x80 else _read_varint(message, at)
     wire = tag & 7

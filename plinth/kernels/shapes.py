@@ -163,6 +163,10 @@ class Shapes:
         taken = self.take_rings(spans(offsets_of(self.n_rings)[:-1][rows], counts))
         return replace(taken, ring_row=owners(counts), multi=self.multi[rows])
 
+    def joined(self, counts: np.ndarray) -> Shapes:
+        """One row with all the polygons of every ``counts[k]`` consecutive rows."""
+        return replace(self, ring_row=owners(counts)[self.ring_row], multi=np.ones(len(counts), bool))
+
     def redrawn(self, x: np.ndarray, y: np.ndarray, ring: np.ndarray) -> Shapes:
         """Give the rings new corners and close them; a ring left with fewer than three goes."""
         counts = np.bincount(ring, minlength=len(self.ring_sizes))

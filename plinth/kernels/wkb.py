@@ -1,4 +1,4 @@
-"""Well-known binary and well-known text for batches of polygons."""
+"""Well-known binary, well-known text and GeoJSON for batches of polygons."""
 
 import numpy as np
 import pyarrow as pa
@@ -122,12 +122,22 @@ def decimal_text(numbers: pa.Array) -> pa.Array:
 
 def to_wkt(shapes: Shapes) -> pa.Array:
     """Well-known text, null for rows without rings."""
+    return _to_text(shapes, (" ", ", ", "), (", ")), (("), ("POLYGON ((", "))"), ("MULTIPOLYGON (((", ")))"))
 
-    def listed(items: pa.Array, counts: np.ndarray, separator: str) -> pa.Array:
-        return pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(counts), items), separator)
 
-    points = pc.binary_join_element_wise(decimal_text(pa.array(shapes.x)), decimal_text(pa.array(shapes.y)), " ")
-    polygons = listed(listed(points, shapes.ring_sizes, ", "), rings_per_polygon(shapes), "), (")
-    multi = pa.array(shapes.multi, mask=~shapes.usable)
-    opening, closing = pc.if_else(multi, "MULTIPOLYGON (((", "POLYGON (("), pc.if_else(multi, ")))", "))")
-    return pc.binary_join_element_wise(opening, listed(polygons, shapes.n_polygons, ")), (("), closing, "")
+def to_geojson(shapes: Shapes) -> pa.Array:
+    """GeoJSON geometries whose outer rings run counter-clockwise and holes clockwise, null for rows without rings."""
+    backwards = np.repeat((shapes.ring_areas < 0) == shapes.outer, shapes.ring_sizes)
+    last_to_first = spans(shapes.ring_starts + shapes.ring_sizes - 1, shapes.ring_sizes, -1)
+    point = np.where(backwards, last_to_first, np.arange(len(shapes.x)))
+    single, multi = ('{"type":"Polygon","coordinates":[[[', "]]]}"), ('{"type":"MultiPolygon","coordinates":[[[[', "]]]]}")
+    return _to_text(shapes.moved(shapes.x[point], shapes.y[point]), (",", "],[", "]],[[", "]]],[[["), single, multi)
+
+
+def _to_text(shapes: Shapes, separators: tuple[str, ...], single: tuple[str, str], multi: tuple[str, str]) -> pa.Array:
+    """Join numbers, points, rings and polygons with their separators, between the opening and closing of each type."""
+    text = pc.binary_join_element_wise(decimal_text(pa.array(shapes.x)), decimal_text(pa.array(shapes.y)), separators[0])
+    for counts, separator in zip((shapes.ring_sizes, rings_per_polygon(shapes), shapes.n_polygons), separators[1:]):
+        text = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(counts), text), separator)
+    opening, closing = (pc.if_else(pa.array(shapes.multi, mask=~shapes.usable), *forms) for forms in zip(multi, single))
+    return pc.binary_join_element_wise(opening, text, closing, "")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.values import box, boxes_meet, row_bytes
-from plinth.session import broadcast_if_small
+from plinth.session import broadcast_if_small, stored_for_join
 
 # From one level to the next the cells grow by this many doublings; a box is at most this many cells long.
 LEVEL_BITS, CELLS_ACROSS = 3, 4
@@ -40,6 +40,17 @@ def point_join(
     return _join(points, "_point", None, boxes, bbox, cell, keys).drop("_point")
 
 
+def near_boxes(rows: DataFrame, bbox: str, boxes: DataFrame, other_box: str, cell: float) -> DataFrame:
+    """The rows whose box may meet one of ``boxes``: a first cut that moves no row if the boxes cover few cells."""
+    for axis in "xy":
+        first, last = (cell_index(f"{other_box}.{axis}{end}", cell) for end in ("min", "max"))
+        boxes = boxes.selectExpr("*", f"explode(sequence({first} - 1, {last})) AS _near_{axis}")
+    cells = boxes.where(f"{other_box} IS NOT NULL").select("_near_x", "_near_y").distinct()
+    corner = [F.expr(f"{cell_index(f'{bbox}.{axis}min', cell)} = _near_{axis}") for axis in "xy"]
+    matched = rows.where(f"{bbox} IS NOT NULL").join(stored_for_join(cells), corner, "left")
+    return matched.where(f"_near_x IS NOT NULL OR {longest_side(bbox)} >= {float(cell)}d").drop(*cells.columns)
+
+
 def cell_index(coordinate: str, size: str | float) -> str:
     """SQL for the grid cell of a coordinate; absurdly distant ones share the outermost cells."""
     return f"floor({_bounded(coordinate)} / double({size}))"

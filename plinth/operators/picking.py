@@ -52,10 +52,12 @@ def by_district(buildings: DataFrame) -> DataFrame:
 
 
 def in_districts_of(points: DataFrame, filed: DataFrame) -> DataFrame:
-    """Skip the row groups that no point can hit. With points all over the map, nothing is skipped."""
-    wanted = _squares_around(points, 0, _DISTRICT_METRES).limit(_MOST_DISTRICTS_NAMED + 1).collect()
+    """The buildings that a point can hit. A few districts are named to the scan, which skips the rest; more are joined."""
+    districts = _squares_around(points, 0, _DISTRICT_METRES)
+    wanted = districts.limit(_MOST_DISTRICTS_NAMED + 1).collect()
     if len(wanted) > _MOST_DISTRICTS_NAMED:
-        return filed
+        matched = filed.join(stored_for_join(districts), F.expr("district = _square"), "left")
+        return matched.where("district <=> _square").drop("_square")
     return filed.where(f"district IS NULL OR district IN ({', '.join(str(square) for (square,) in wanted) or 'NULL'})")
 
 

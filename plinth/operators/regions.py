@@ -12,13 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.batch import batch_udf, lists_of, struct_of, unpack
-from plinth.functions.geometry import BOX, POINT, meets
-from plinth.functions.values import BOX_FIELDS
+from plinth.functions.geometry import BOX, POINT, boxes_of, meets
 from plinth.kernels.ragged import offsets_of, owners, runs, spans
 from plinth.kernels.shapes import Shapes
 from plinth.kernels.wkb import from_wkb, to_wkb
-from plinth.operators.box_join import box_join, point_join
-from plinth.operators.features import attribute_names
+from plinth.operators.box_join import box_join, near_boxes, point_join
+from plinth.operators.features import attribute_names, usable
 from plinth.session import broadcast_if_small, spread, stored, stored_with
 
 _REGION_CELL_DEGREES = 0.25
@@ -53,7 +52,8 @@ def select_meeting(features: DataFrame, feature_id: str, regions: DataFrame, reg
 
     Either a ring of the feature starts in the region, or a stretch of the region's outline reaches it.
     """
-    features, regions = stored(features), regions.select(region_id, "geometry")
+    regions = regions.select(region_id, "geometry")
+    features = stored(near_boxes(features, "bbox", usable(regions).select("bbox"), "bbox", _REGION_CELL_DEGREES))
     starts = features.select(feature_id, F.explode(_ring_starts("geometry")).alias("start"))
     stretches = stored(regions.select(F.inline(_stretches("geometry"))))
     near_outline = box_join(features, "bbox", stretches, "_stretch_box", _FOOTPRINT_CELL_DEGREES)
@@ -72,10 +72,6 @@ def _meets_point(x: str, y: str) -> Column:
         ELSE state END) > 0""")
 
 
-def _boxes(shapes: Shapes) -> pa.Array:
-    return struct_of(shapes.usable, **dict(zip(BOX_FIELDS, shapes.box)))
-
-
 @batch_udf(
     pa.struct(
         [("_outline", BOX), ("_strip_height", pa.float64()), ("_n_edges", pa.int64()), ("_strips", pa.list_(_STRIP))]
@@ -103,7 +99,7 @@ def _strips(geometry: pa.Array) -> pa.Array:
         _edges=lists_of(edges, owners(counts), len(counts)),
     )
     return struct_of(
-        _outline=_boxes(shapes),
+        _outline=boxes_of(shapes),
         _strip_height=height,
         _n_edges=np.bincount(row[edge], minlength=len(shapes)),
         _strips=lists_of(strips, key[starts] >> 32, len(shapes)),
@@ -128,4 +124,4 @@ def _stretches(geometry: pa.Array) -> pa.Array:
     point = np.repeat(start + length, sizes) - np.abs(spans(-length, sizes))
     flat = Shapes(shapes.x[point], shapes.y[point], sizes, np.arange(n), np.ones(n, bool), np.zeros(n, bool))
     flat = flat.with_corners(np.arange(len(point)))
-    return lists_of(struct_of(_stretch=to_wkb(flat), _stretch_box=_boxes(flat)), shapes.ring_row[ring], len(shapes))
+    return lists_of(struct_of(_stretch=to_wkb(flat), _stretch_box=boxes_of(flat)), shapes.ring_row[ring], len(shapes))

@@ -2,7 +2,8 @@
 
 Items are summed into a pyramid of grid cells that record their true extent. A window takes the
 totals of the cells wholly inside it and descends only into those on its border, so its cost
-follows its perimeter rather than its content.
+follows its perimeter rather than its content. Items are summed into cells where they are read, and
+only those in a border cell are ever shuffled.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from plinth.functions.geometry import meets_box
 from plinth.functions.values import box_within, boxes_meet, extent_box, known, row_bytes
 from plinth.operators.box_join import box_join, cell_index, longest_side
-from plinth.operators.features import distinct_shapes
+from plinth.operators.features import usable
 from plinth.operators.groups import lookup
 from plinth.session import broadcast_if_small, side_by_side, stored, stored_with
 
@@ -38,21 +39,22 @@ def totals_in_windows(
     ``totals`` maps item columns to the aggregate that combines them (``F.sum``, ``F.min``, ``F.max``);
     they are null where a window meets nothing. Only items with the window's ``keys`` count, and
     those not wholly inside it must also pass ``exact_test``. ``cell`` is the side of the finest cells.
+    ``items`` is read twice.
     """
     combined = [combine(name).alias(name) for name, combine in totals.items()]
     boxes = windows.where("window IS NOT NULL").select(*keys, "window").distinct()
     parent = F.expr(f"struct({cell_index('bbox.xmin', cell)} AS x, {cell_index('bbox.ymin', cell)} AS y)")
-    reach = F.expr("greatest(max(_parent.x) - min(_parent.x), max(_parent.y) - min(_parent.y))")
-    (boxes, asked), (items, held) = side_by_side(
+    items = items.withColumn("_parent", parent)
+    reach = F.expr("greatest(max(_cell.x) - min(_cell.x), max(_cell.y) - min(_cell.y))")
+    (boxes, asked), (finest, held) = side_by_side(
         items.sparkSession,
         partial(stored_with, boxes, side=F.max(F.expr(longest_side("window")))),
-        partial(stored_with, items.withColumn("_parent", parent), cells_across=reach),
+        partial(stored_with, _coarser(items, keys, combined), cells_across=reach),
     )
 
-    cells_across = min((asked["side"] or 0) / cell, held["cells_across"] or 0)
-    levels = [items, _coarser(items, keys, combined)]
+    cells_across, levels = min((asked["side"] or 0) / cell, held["cells_across"] or 0), [items, finest]
     while cells_across > _TOP_CELLS_PER_WINDOW:
-        levels.append(_coarser(levels[-1], keys, combined))
+        levels.append(stored(_coarser(levels[-1], keys, combined)))
         cells_across, cell = cells_across / 2**_FAN_OUT_BITS, cell * 2**_FAN_OUT_BITS
 
     inside, found = box_within("bbox", "window"), []
@@ -61,6 +63,10 @@ def totals_in_windows(
         met, border = stored_with(met, size_bytes=F.sum(F.when(~inside, row_bytes(met.schema))))
         found.append(met.where(inside))
         opened = met.where(~inside).select(*keys, "window", F.col("_cell").alias("_parent"))
+        if finer is items:
+            # Equal items are added up first, so that a pile of copies meets each window once.
+            cells = broadcast_if_small(opened.drop("window").distinct(), border["size_bytes"])
+            finer = items.join(cells, [*keys, "_parent"], "left_semi").groupBy(*items.drop(*totals).columns).agg(*combined)
         met = finer.join(broadcast_if_small(opened, border["size_bytes"]), [*keys, "_parent"])
         met = met.where(boxes_meet("bbox", "window")).drop("_parent")
     found += [met] if exact_test is None else [met.where(inside), met.where(~inside).where(exact_test)]
@@ -72,7 +78,7 @@ def totals_in_windows(
 def _coarser(level: DataFrame, keys: Sequence[str], combined: Sequence[Column]) -> DataFrame:
     cells = level.groupBy(*keys, "_parent.x", "_parent.y").agg(extent_box().alias("bbox"), *combined)
     parent = f"struct(shiftright(x, {_FAN_OUT_BITS}) AS x, shiftright(y, {_FAN_OUT_BITS}) AS y) AS _parent"
-    return stored(cells.selectExpr("* EXCEPT (x, y)", "struct(x, y) AS _cell", parent))
+    return cells.selectExpr("* EXCEPT (x, y)", "struct(x, y) AS _cell", parent)
 
 
 def count_in_windows(windows: DataFrame, buildings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -81,14 +87,13 @@ def count_in_windows(windows: DataFrame, buildings: DataFrame, keys: Sequence[st
     Coordinates are in metres. All four are null where the window is null.
     """
     height = known("height")
-    footprints = distinct_shapes(
-        buildings,
-        F.count("*").alias("n_buildings"),
-        F.count(height).alias("n_heights"),
-        F.sum(height).alias("sum_height"),
-        F.min(height).alias("min_height"),
-        F.max(height).alias("max_height"),
-        by=tuple(keys),
+    footprints = usable(buildings).select(
+        *keys,
+        "geometry",
+        "bbox",
+        F.lit(1).alias("n_buildings"),
+        height.isNotNull().cast("int").alias("n_heights"),
+        *(height.alias(f"{total}_height") for total in ("sum", "min", "max")),
     )
     totals = {"n_buildings": F.sum, "n_heights": F.sum, "sum_height": F.sum, "min_height": F.min, "max_height": F.max}
     exact = meets_box("geometry", "window")

@@ -7,13 +7,19 @@ after the last. Areas are taken in Web Mercator, because that is their size on s
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.tiles import MAX_ZOOM
+from plinth.functions.tiles import MAX_ZOOM, TILE, unit_metres
+from plinth.functions.values import clamp
 from plinth.operators.features import with_measures
+from plinth.operators.groups import Pass, last_before, scan_groups
+from plinth.operators.tiling import cover
 from plinth.session import stored, stored_for_join
 
 BUILDINGS = "buildings"
 # Units of this mean area (square metres) are legible at this zoom; buildings start by the zoom after the last.
 LEGIBLE_AREA, LEGIBLE_ZOOM, LAST_BOUNDARY_ZOOM = 20_000_000, 9, 10
+DEEPEST_ZOOM = 22
+# Neighbouring buildings should be at least this many tile units apart at the top zoom.
+UNITS_BETWEEN_NEIGHBOURS = 8
 
 
 def legible_zoom(area: str) -> Column:
@@ -49,6 +55,33 @@ def zoom_bands(boundaries: DataFrame, countries: DataFrame | None = None, max_zo
     return stored(bands.where("min_zoom <= max_zoom"))
 
 
+def guessed_zooms(features: DataFrame) -> DataFrame:
+    """Per ``country``: ``n_points``, their typical ``spacing_m`` along the curve, and the ``max_zoom`` that resolves it.
+
+    ``features`` are usable and carry ``metre_key`` and ``metre_cell``.
+    """
+    points = stored(features.select("country", "metre_key", "metre_cell.*").distinct())
+    steps = scan_groups(points, ["country"], Pass(["metre_key"], {"previous": last_before(F.struct("x", "y"))}))
+    spacings = steps.groupBy("country").agg(
+        F.count("*").alias("n_points"), F.expr("exp(avg(ln(hypot(x - previous.x, y - previous.y)))) AS spacing_m")
+    )
+    fine_enough = F.ceil(F.log2(UNITS_BETWEEN_NEIGHBOURS * unit_metres(0) / F.col("spacing_m")))
+    return spacings.withColumn("max_zoom", clamp(fine_enough, 0, DEEPEST_ZOOM).cast("int"))
+
+
+def automatic_zooms(features: DataFrame, min_zoom: int, budget: int) -> DataFrame:
+    """Per ``country``: ``guessed_zoom``, and the first ``max_zoom`` from there at which no tile exceeds the budget.
+
+    ``features`` are stored, as for ``guessed_zooms``, and have a Web Mercator ``bbox``.
+    """
+    guesses = guessed_zooms(features).selectExpr("country", f"greatest(max_zoom, {min_zoom}) AS guessed_zoom")
+    zooms = at_zooms(features.select("country", "bbox").join(stored_for_join(guesses), "country"), "guessed_zoom", DEEPEST_ZOOM)
+    tiles = cover(zooms).groupBy("country", "guessed_zoom", *TILE).count()
+    fullest = tiles.groupBy("country", "guessed_zoom", "z").agg(F.max("count").alias("fullest"))
+    first_fit = F.expr(f"min(if(fullest <= {budget}, z, {DEEPEST_ZOOM})) AS max_zoom")
+    return stored(fullest.groupBy("country", "guessed_zoom").agg(first_fit))
+
+
 def with_band(features: DataFrame, layer: Column, bands: DataFrame) -> DataFrame:
     """The features whose layer is shown, with ``layer``, ``min_zoom`` and ``max_zoom``."""
     return features.withColumn("layer", layer).join(stored_for_join(bands), ["country", "layer"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plinth import tables
 from plinth.functions import style
 from plinth.functions.names import openly_licensed
-from plinth.functions.values import known, or_all
+from plinth.functions.values import known, or_all, per_key_and_overall
 
 ATTRIBUTE_SUMMARY_SQL = """
 SELECT coalesce(country, '*') AS country, count(*) AS n_buildings,
@@ -23,8 +23,10 @@ def attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of buildings and the coverage, range and mean of their attributes, per country and overall."""
     buildings = tables.load(spark, data_dir, "buildings").withColumn("height", known("height"))
     statistics = {"n": F.count, "min": F.min, "max": F.max, "mean": F.avg}
-    summary = buildings.rollup("country").agg(
-        F.count("*").alias("n_buildings"),
+    return per_key_and_overall(
+        buildings,
+        "country",
+        F.count("country").alias("n_buildings"),
         *(
             compute(name).alias(f"{label}_{name}")
             for name in ("height", "age")
@@ -32,7 +34,6 @@ def attribute_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         F.count("type").alias("n_type"),
     )
-    return summary.withColumn("country", or_all("country"))
 
 
 ATTRIBUTE_HISTOGRAMS_SQL = """
@@ -85,6 +86,7 @@ def approx_height_quantiles(
     return quantiles.select("country", F.lit(list(percents))[F.col("place")].alias("pct"), "n", "height")
 
 
+# Under the map's three styles and one that it does not have.
 APPLY_STYLE_SQL = """
 WITH placed AS (
     SELECT fid, type, style, if(isfinite(height), height, NULL) AS h, if(style = 'Height', 10, 20) AS step,
@@ -105,8 +107,8 @@ FROM placed
 """
 
 
-def apply_style(spark: SparkSession, data_dir: str, styles: Sequence[str] = (*style.STYLES, "Roof")) -> DataFrame:
-    """Every building's colour and extrusion under each style. The map has no "Roof" style, so that one is grey."""
+def apply_style(spark: SparkSession, data_dir: str, styles: Sequence[str] = ("Height",)) -> DataFrame:
+    """Every building's colour and extrusion under each style. A style that the map does not have is grey."""
     styled = F.inline(
         F.array(*(F.struct(F.lit(name).alias("style"), style.colour(name).alias("colour")) for name in styles))
     )

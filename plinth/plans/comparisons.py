@@ -15,7 +15,7 @@ from plinth.operators.layout import with_hilbert_key
 from plinth.plans.inputs import query_windows
 from plinth.plans.inventory import with_saving
 from plinth.plans.partitioning import FOLDER_PER_COUNTRY, with_region
-from plinth.plans.windows import CITY_WINDOW
+from plinth.plans.windows import WHOLE_GRID
 from plinth.session import output_folder, side_by_side, stored
 from plinth.sources.geopackage import read_geopackage, write_geopackage
 from plinth.sources.geoparquet import Encoding, read_dataset, write_dataset
@@ -25,7 +25,7 @@ _CHUNK_CELL_METRES = 65536.0
 
 
 def format_benchmark(
-    spark: SparkSession, data_dir: str, output: str | None = None, window: Bounds = CITY_WINDOW
+    spark: SparkSession, data_dir: str, output: str | None = None, window: Bounds = WHOLE_GRID
 ) -> DataFrame:
     """Store each country in four formats, compare their sizes, and answer the same questions from each."""
     output = output_folder(spark, output)

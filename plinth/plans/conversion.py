@@ -1,7 +1,7 @@
 """Converting tables of files to other formats and layouts.
 
 The ``to_...`` functions take any table of files (see ``sources.decoding``). They publish to
-``output/data`` and list broken files in ``output/broken``.
+``output/data``, and list the files they reject in ``output/broken`` and ``output/unsupported``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +33,12 @@ _SOURCE_ORDER = ("member", "layer", "fid")
 
 
 def to_clustered_geoparquet(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
-    """One dataset per GeoPackage, in Hilbert order and with a box per feature. Gives all finished files."""
+    """One dataset per GeoPackage, with its own types, in Hilbert order and with boxes. Gives all finished files."""
     root = f"{output}/data"
     pending = unfinished(files, root, DATASET_PER_FILE, overwrite)
-    decoded = geopackage.read_geopackage(pending).reporting(f"{output}/broken")
-    keyed = with_hilbert_key(stored(cleaned(decoded.rows)), by=["file_id"])
-    rows = _per_file_layout(keyed, decoded, "hilbert_key", "geometry", "bbox")
+    decoded = geopackage.read_geopackage(pending, own_types=True, boxes=True).reporting(f"{output}/broken")
+    keyed = with_hilbert_key(cleaned(decoded.rows), by=["file_id"])
+    rows = _per_file_layout(keyed, decoded.files.where("is_empty"), decoded, "hilbert_key", "geometry", "bbox")
     write_dataset(rows, root, DATASET_PER_FILE, order=[F.asc_nulls_last("hilbert_key"), *_SOURCE_ORDER])
     return finished_files(files.sparkSession, root, "file_id bigint")
 
@@ -47,20 +47,19 @@ def convert_clustered(
     spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Convert every download to spatially ordered GeoParquet, and list the stored features with their positions."""
-    output = output_folder(spark, output)
-    files = to_clustered_geoparquet(downloads(spark, data_dir), output, overwrite)
-    footers = geoparquet.audit(files.select("file_id", "output", "file_name", "path"))
-    dataset = read_dataset(spark, f"{output}/data", f"{ATTRIBUTE_SCHEMA}, hilbert_key bigint, {BBOX_SCHEMA}")
-    features = geoparquet.with_stored_position(dataset, footers, "file_id", "epsg")
+    files = to_clustered_geoparquet(downloads(spark, data_dir), output_folder(spark, output), overwrite)
+    columns = f"id string, height double, age int, type string, hilbert_key bigint, {BBOX_SCHEMA}"
+    parts = files.select("file_id", geoparquet.first_row().alias("first_row"), "file_name", "path")
+    features = geoparquet.read_geoparquet(parts, columns).all_rows().withColumn("row_no", F.expr("first_row + row_no"))
     return features.select("file_id", "row_no", "hilbert_key", "id", "height", "age", "type", "epsg", "bbox.*")
 
 
 def to_compact_geoparquet(files: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
-    """One dataset per GeoPackage, in source order and as small as possible. Gives all finished files."""
+    """One dataset per GeoPackage, with its own types, in source order and smallest. Gives all finished files."""
     root = f"{output}/data"
     pending = unfinished(files, root, DATASET_PER_FILE, overwrite)
-    decoded = geopackage.read_geopackage(pending).reporting(f"{output}/broken")
-    rows = _per_file_layout(cleaned(decoded.rows).drop("bbox"), decoded, "geometry")
+    decoded = geopackage.read_geopackage(pending, own_types=True).reporting(f"{output}/broken")
+    rows = _per_file_layout(cleaned(decoded.rows).drop("bbox"), decoded.files.where("is_empty"), decoded, "geometry")
     write_dataset(rows, root, DATASET_PER_FILE, order=_SOURCE_ORDER, encoding=COMPACT)
     return finished_files(files.sparkSession, root, "file_id bigint")
 
@@ -69,14 +68,13 @@ def convert_compact(
     spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Convert every download to the smallest GeoParquet form, and say per download what was stored."""
-    output, sources = output_folder(spark, output), downloads(spark, data_dir)
-    files = to_compact_geoparquet(sources, output, overwrite)
-    footers = geoparquet.audit(files.select("file_id", "file_name", "path"))
-    layouts = footers.groupBy("file_id").agg(
+    sources = downloads(spark, data_dir)
+    files = to_compact_geoparquet(sources, output_folder(spark, output), overwrite)
+    written = geoparquet.read_geoparquet(files.select("file_id", "file_name", "path"), "height double")
+    layouts = written.files.groupBy("file_id").agg(
         F.sum("n_rows").alias("n_rows"), F.max(F.array_join("columns", ",")).alias("column_names")
     )
-    file_id = F.expr(r"bigint(regexp_extract(_metadata.file_path, r'file_id=(-?\d+)/[^/]*$')) AS file_id")
-    contents = read_dataset(spark, f"{output}/data", "height double, geometry binary").groupBy(file_id).agg(
+    contents = written.all_rows().groupBy("file_id").agg(
         F.count("geometry").alias("n_geometries"),
         F.sum(F.length("geometry")).alias("geometry_bytes"),
         F.sum(known("height")).alias("sum_height"),
@@ -91,6 +89,20 @@ def convert_compact(
     )
 
 
+def to_lonlat_dataset(files: DataFrame, output: str, attributes: str | None = None) -> DataFrame:
+    """All GeoPackages, each from its own coordinate system, as one lon/lat dataset. Gives its rows.
+
+    Every usable feature keeps its ``source_epsg`` and its first vertex as delivered (``source_x``, ``source_y``).
+    """
+    decoded = geopackage.read_geopackage(files, attributes, SUPPORTED).reporting(f"{output}/broken")
+    delivered = with_measures(decoded.rows, "first_point").where("first_point IS NOT NULL").withColumns(
+        {"source_epsg": F.col("epsg"), "source_x": F.col("first_point.x"), "source_y": F.col("first_point.y")}
+    )
+    features = reproject(delivered.drop("first_point"), LONLAT)
+    write_dataset(features, f"{output}/data")
+    return read_dataset(files.sparkSession, f"{output}/data", features.schema)
+
+
 def to_h3_partitions(files: DataFrame, output: str, resolution: int = 4) -> DataFrame:
     """All GeoPackages as one lon/lat dataset with a folder per H3 cell. Gives the files."""
     decoded = geopackage.read_geopackage(files, systems=SUPPORTED).reporting(f"{output}/broken")
@@ -114,15 +126,13 @@ def partition_by_h3(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
-def to_flatgeobuf(files: DataFrame, output: str, overwrite: bool = False, index: bool = False) -> DataFrame:
+def to_flatgeobuf(files: DataFrame, output: str, overwrite: bool = False, index: bool = True) -> DataFrame:
     """One lon/lat FlatGeobuf file per GeoPackage. Gives all finished files, with ``n_skipped`` unusable features."""
     spark, root = files.sparkSession, f"{output}/data"
     pending = unfinished(_with_stem(files), root, FLATGEOBUF_PER_FILE, overwrite)
-    decoded = geopackage.read_geopackage(pending, systems=SUPPORTED).reporting(f"{output}/broken")
-    features = stored(reproject(decoded.rows.drop("file_name"), LONLAT))
-    rows = with_placeholders(
-        features.where("bbox IS NOT NULL"), decoded.files.where("error IS NULL").select("file_id", "stem")
-    )
+    decoded = geopackage.read_geopackage(pending, systems=SUPPORTED, own_types=True).reporting(f"{output}/broken")
+    features = stored(reproject(decoded.rows, LONLAT))
+    rows = _per_file_layout(features.where("bbox IS NOT NULL"), decoded.files.where("error IS NULL"), decoded)
     with staged(root) as folder:
         flatgeobuf.write_flatgeobuf(rows, folder, FLATGEOBUF_PER_FILE, _SOURCE_ORDER, hidden=_SOURCE_ORDER, index=index)
         skipped = features.where("bbox IS NULL").select("file_id", *_SOURCE_ORDER)
@@ -174,8 +184,8 @@ def shuffled_geopackage(spark: SparkSession, data_dir: str, output: str | None =
     return features.selectExpr("file_id", "feature_no", "fid AS new_fid", "id", "height", "area")
 
 
-def to_country_datasets(files: DataFrame, output: str, attributes: str = ATTRIBUTE_SCHEMA) -> DataFrame:
-    """FlatGeobuf and GeoParquet files as one ordered lon/lat dataset per country. Gives each file's ``error``."""
+def read_converted(files: DataFrame, attributes: str = ATTRIBUTE_SCHEMA) -> Decoded:
+    """The features of FlatGeobuf and GeoParquet files with the ``country`` of their names, each in its own system."""
     files = files.withColumn("country", country_code("file_name"))
     fgb, parquet = side_by_side(
         files.sparkSession,
@@ -183,12 +193,18 @@ def to_country_datasets(files: DataFrame, output: str, attributes: str = ATTRIBU
         lambda: geoparquet.read_geoparquet(files.where("NOT endswith(file_name, '.fgb')"), attributes, SUPPORTED),
     )
     status = ("file_id", "file_name", "country", "error")
-    decoded = Decoded(
-        fgb.rows.unionByName(parquet.rows.withColumnRenamed("row_no", "feature_no")),
+    return Decoded(
+        fgb.rows.unionByName(parquet.rows.withColumnRenamed("row_no", "feature_no")).drop("file_name"),
         fgb.files.select(*status).union(parquet.files.select(*status)),
-        fgb.n_broken + parquet.n_broken,
+        fgb.n_rejected + parquet.n_rejected,
+        fgb.n_unsupported + parquet.n_unsupported,
     )
-    features = stored(reproject(decoded.reporting(f"{output}/broken").rows.drop("file_name"), LONLAT, "metre_key"))
+
+
+def to_country_datasets(files: DataFrame, output: str, attributes: str = ATTRIBUTE_SCHEMA) -> DataFrame:
+    """FlatGeobuf and GeoParquet files as one ordered lon/lat dataset per country. Gives each file's ``error``."""
+    decoded = read_converted(files, attributes).reporting(f"{output}/broken")
+    features = stored(reproject(decoded.rows, LONLAT, "metre_key"))
     write_dataset(features, f"{output}/data", "country={country}", order=["metre_key", "file_id", "feature_no"])
     return decoded.files
 
@@ -211,9 +227,9 @@ def _with_stem(files: DataFrame) -> DataFrame:
     return files.withColumn("stem", F.substring_index("file_name", ".", 1))
 
 
-def _per_file_layout(rows: DataFrame, decoded: Decoded, *added: str) -> DataFrame:
-    """Give each file's dataset that file's system and attributes, and a dataset even to a file without features."""
-    columns = F.to_json(F.concat("attributes", F.lit(list(added)))).alias("_columns")
+def _per_file_layout(rows: DataFrame, perhaps_empty: DataFrame, decoded: Decoded, *added: str) -> DataFrame:
+    """Give each file's output that file's system and attributes, and an output even to a file without features."""
+    columns = F.to_json(F.concat("attributes", F.lit(list(added)).cast("array<string>"))).alias("_columns")
     layouts = stored_for_join(decoded.files.where("error IS NULL").select("file_id", "epsg", columns))
-    empty = decoded.files.where("is_empty").select("file_id")
-    return lookup(with_placeholders(rows.drop("file_name", "epsg"), empty), layouts, ["file_id"])
+    outputs = perhaps_empty.select(*(key for key in ("file_id", "stem") if key in rows.columns))
+    return lookup(with_placeholders(rows.drop("file_name", "epsg"), outputs), layouts, ["file_id"])

@@ -1,17 +1,17 @@
 """Measuring, converting and simplifying whole tables of geometries."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth import tables
 from plinth.functions.batch import unpack
-from plinth.functions.geometry import h3_cell, simplified
+from plinth.functions.geometry import Batch, h3_cell, measures, simplified
 from plinth.functions.tiles import unit_metres
-from plinth.functions.values import extent_columns, or_all
-from plinth.kernels.crs import MERCATOR, SUPPORTED
+from plinth.functions.values import extent_columns, per_key_and_overall
+from plinth.kernels.crs import COMMON, MERCATOR, require_supported
 from plinth.operators import features
 from plinth.session import spread
 
@@ -25,8 +25,7 @@ def add_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds of each country's usable footprints, and of all of them."""
     boxes = features.with_measures(tables.buildings(spark, data_dir), "bbox")
-    extents = boxes.rollup("country").agg(F.count("bbox").alias("n_usable"), *extent_columns())
-    return extents.withColumn("country", or_all("country"))
+    return per_key_and_overall(boxes, "country", F.count("bbox").alias("n_usable"), *extent_columns())
 
 
 def add_h3(spark: SparkSession, data_dir: str, resolution: int = 4) -> DataFrame:
@@ -51,16 +50,17 @@ def cell_counts(spark: SparkSession, data_dir: str, resolutions: Sequence[int] =
     )
 
 
-def reproject(spark: SparkSession, data_dir: str, targets: Sequence[int] = SUPPORTED) -> DataFrame:
+def reproject(spark: SparkSession, data_dir: str, targets: Sequence[int] = COMMON) -> DataFrame:
     """Each footprint's point count, first vertex and box after conversion to each target system."""
-    buildings = tables.buildings(spark, data_dir)
-    converted = (
-        features.reproject(buildings, epsg, "n_points", "first_point").selectExpr(
-            "fid", f"{epsg} AS epsg", "n_points", "first_point.x AS first_x", "first_point.y AS first_y", "bbox.*"
-        )
-        for epsg in targets
+    buildings, names = tables.buildings(spark, data_dir), ("n_points", "first_point", "bbox")
+
+    def converted(epsg: int) -> Column:
+        move = partial(Batch.converted, target=require_supported(epsg))
+        return F.struct(F.lit(epsg).alias("epsg"), measures("geometry", features.row_epsg(buildings), names, move).alias("it"))
+
+    return buildings.select("fid", F.inline(F.array(*map(converted, targets)))).selectExpr(
+        "fid", "epsg", "it.n_points", "it.first_point.x AS first_x", "it.first_point.y AS first_y", "it.bbox.*"
     )
-    return reduce(DataFrame.union, converted)
 
 
 def flip_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

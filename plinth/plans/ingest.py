@@ -13,42 +13,66 @@ from plinth.operators.groups import lookup
 from plinth.session import output_folder, side_by_side, stored, stored_for_join
 from plinth.sources.catalogue import choose_countries, downloads_of, manifest
 from plinth.sources.geopackage import read_geopackage
-from plinth.sources.geoparquet import read_dataset, write_dataset
+from plinth.sources.geoparquet import PLAIN, read_dataset, write_dataset
+from plinth.sources.outputs import with_placeholders
 
-_ORIGIN = "country string, file_id bigint, fetched_at timestamp_ntz"
+_ORIGIN = "country string, file_id bigint, download_link string, fetched_at timestamp_ntz"
+_FOLDER = "country={country}"
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder with three tables that are always committed together.
+    """A folder with three tables by country that are always committed together.
 
-    ``buildings`` is lon/lat GeoParquet by country, ``quarantine`` has the unusable features with a
-    reason, and ``files`` every file taken so far, with an ``error`` if it was broken.
+    ``buildings`` is lon/lat GeoParquet, ``quarantine`` has the unusable features with a reason, and
+    ``files`` every file taken so far, with an ``error`` if it was rejected.
     """
 
     root: str
 
     def load(self, files: DataFrame) -> None:
         """Add the GeoPackages (with ``country`` and ``fetched_at``) that are not committed yet."""
-        spark, identity = files.sparkSession, ["country", "file_id"]
         storage.recover(self.root)
         if storage.exists(f"{self.root}/files"):
-            files = lookup(files, stored_for_join(self._read(spark, "files").select(*identity)), identity, "left_anti")
+            taken = self._read(files.sparkSession, "files").select("country", "file_id")
+            files = lookup(files, stored_for_join(taken), taken.columns, "left_anti")
+        self._write(files, replaced=None)
+
+    def follow(self, countries: DataFrame, downloads: DataFrame) -> None:
+        """Hold exactly the files of each country's ``download_link``.
+
+        A country whose link has changed is replaced in one commit, and one that is no longer listed is emptied.
+        """
+        files = downloads_of(countries, downloads)
+        storage.recover(self.root)
+        if storage.exists(f"{self.root}/files"):
+            superseded = self._read(files.sparkSession, "files").join(countries, countries.columns, "left_anti")
+            superseded = stored_for_join(superseded.select("country").distinct())
+            if not superseded.isEmpty():
+                self._write(files.join(superseded, "country", "left_semi"), replaced=superseded)
+        self.load(files)
+
+    def _write(self, files: DataFrame, replaced: DataFrame | None) -> None:
         decoded = read_geopackage(files, systems=SUPPORTED)
         features = reproject(decoded.rows.withColumn("as_delivered", F.struct("epsg", "geometry")), LONLAT)
         features = stored(features.withColumn("as_delivered", F.expr("if(bbox IS NULL, as_delivered, NULL)")))
         unusable = features.where("bbox IS NULL").selectExpr(
             "* EXCEPT (geometry, bbox, as_delivered)",
-            "as_delivered.*",
+            "as_delivered.geometry",
+            "as_delivered.epsg AS source_epsg",
             "if(as_delivered.geometry IS NULL, 'no geometry', 'unusable geometry') AS reason",
         )
-        loaded = features.where("bbox IS NOT NULL").drop("as_delivered")
-        with storage.staged(self.root) as folder:
+        with storage.staged(self.root, None if replaced is None else 2) as folder:
+
+            def write(rows: DataFrame, table: str, **options: object) -> None:
+                rows = rows if replaced is None else with_placeholders(rows, replaced)
+                write_dataset(rows, f"{folder}/{table}", _FOLDER, **options)
+
             side_by_side(
-                spark,
-                lambda: write_dataset(loaded, f"{folder}/buildings", "country={country}", append=True),
-                lambda: unusable.write.parquet(f"{folder}/quarantine"),
-                lambda: decoded.files.write.parquet(f"{folder}/files"),
+                files.sparkSession,
+                lambda: write(features.where("bbox IS NOT NULL").drop("as_delivered"), "buildings"),
+                lambda: write(unusable, "quarantine", encoding=PLAIN),
+                lambda: write(decoded.files, "files", encoding=PLAIN),
             )
 
     def summary(self, spark: SparkSession, *by: str) -> DataFrame:
@@ -68,6 +92,6 @@ def ingest_catalogue(spark: SparkSession, data_dir: str, output: str | None = No
     """Load the current, openly licensed downloads, and say per country what was loaded and what set aside."""
     countries = stored(choose_countries(manifest(tables.load(spark, data_dir, "catalogue"))))
     warehouse = Warehouse(f"{output_folder(spark, output)}/warehouse")
-    warehouse.load(downloads_of(countries, tables.load(spark, data_dir, "gpkg_files")))
+    warehouse.follow(countries, tables.load(spark, data_dir, "gpkg_files"))
     summary = countries.select("country").join(warehouse.summary(spark, "country"), "country", "left")
     return summary.fillna(0, ["n_files", "n_broken", "n_loaded", "n_quarantined"])

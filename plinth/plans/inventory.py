@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,9 +18,6 @@ FORMATS = ("gpkg", "gpkg.zip", "parquet", "fgb", "pmtiles")
 # Each stage of the map build, with the format it reads and the format it writes.
 STAGES = {"flatgeobuf": ("gpkg.zip", "fgb"), "tiles": ("fgb", "pmtiles")}
 
-COUNTRY_REQUESTS = {"listed": ("XME", "XAL", "XAL", "XBR", "XOR", "QSO", "xce", "ZZZ"), "all": None}
-EXCLUDED_COUNTRIES = ("XBR", "ZZY")
-
 MANIFEST_SQL = """
 WITH entries AS (SELECT entry_no, if(json_valid(entry), entry, NULL)::JSON -> 'gpkg' AS gpkg FROM catalogue)
 SELECT split_part(split_part(gpkg ->> 'name', '-', 2), '.', 1) AS code, entry_no, gpkg ->> 'name' AS name,
@@ -38,18 +36,20 @@ def read_manifest(spark: SparkSession, data_dir: str, output: str | None = None)
     return manifest(catalogue)
 
 
+# For two requests, one for all countries and one for a list with repeated and unknown codes, and two exclusions.
 SELECT_COUNTRIES_SQL = f"""
 SELECT request, code AS country, download_link, (SELECT count(*) FROM buildings b WHERE b.country = code) AS n_buildings
 FROM ({MANIFEST_SQL}), (VALUES ('listed'), ('all')) requests(request)
-WHERE code NOT IN {EXCLUDED_COUNTRIES} AND (request = 'all' OR code IN {COUNTRY_REQUESTS["listed"]})
+WHERE code NOT IN ('XBR', 'ZZY')
+    AND (request = 'all' OR code IN ('XME', 'XAL', 'XAL', 'XBR', 'XOR', 'QSO', 'xce', 'ZZZ'))
 """
 
 
 def select_countries(
     spark: SparkSession,
     data_dir: str,
-    requests: Mapping[str, Sequence[str] | None] = COUNTRY_REQUESTS,
-    exclude: Sequence[str] = EXCLUDED_COUNTRIES,
+    requests: Mapping[str, Sequence[str] | None] = MappingProxyType({"all": None}),
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """The countries that each request resolves to (None asks for all), and how many buildings each has."""
     codes = manifest(tables.load(spark, data_dir, "catalogue"))

@@ -36,7 +36,7 @@ def read_flatgeobuf(spark: SparkSession, data_dir: str, output: str | None = Non
 def read_geojson(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The units in the boundary files, keyed by country and level; unusable geometry is null."""
     decoded = geojson.read_geojson(geojson.with_country_and_level(tables.load(spark, data_dir, "boundary_files")))
-    labels = ("properties.shapeName AS shape_name", "properties.shapeISO AS shape_iso")
+    labels = ("string(properties.shapeName) AS shape_name", "string(properties.shapeISO) AS shape_iso")
     return _rows(decoded, output).selectExpr("country", "admin_level", "feature_no", *labels, "geometry")
 
 

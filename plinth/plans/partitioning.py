@@ -23,12 +23,13 @@ def replace_country(buildings: DataFrame, root: str, country: str) -> None:
 
 
 def partition_by_country(
-    spark: SparkSession, data_dir: str, output: str | None = None, relicensed: str = "XBR"
+    spark: SparkSession, data_dir: str, output: str | None = None, relicensed: str | None = None
 ) -> DataFrame:
-    """Store one dataset per country, then withdraw the restricted sources of one, and say what each holds."""
+    """Store one dataset per country, withdraw the restricted sources of a ``relicensed`` one, and say what each holds."""
     root, buildings = f"{output_folder(spark, output)}/data", cleaned(tables.buildings(spark, data_dir))
     write_dataset(buildings, root, FOLDER_PER_COUNTRY)
-    replace_country(buildings.where(openly_licensed("source_name")), root, relicensed)
+    if relicensed is not None:
+        replace_country(buildings.where(openly_licensed("source_name")), root, relicensed)
     return read_dataset(spark, root, buildings.schema).groupBy("country").agg(
         F.count("*").alias("n_buildings"), F.sum(known("height")).alias("sum_height"), *extent_columns()
     )

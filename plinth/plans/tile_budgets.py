@@ -11,13 +11,14 @@ from plinth.kernels.clip import EXTENT
 from plinth.kernels.crs import MERCATOR
 from plinth.operators import thinning
 from plinth.operators.features import reproject, usable
-from plinth.operators.thinning import TINY_SIDE
-from plinth.operators.tile_encoding import encode, with_overflow
+from plinth.operators.thinning import MAX_TILE_BYTES, MAX_TILE_FEATURES, TINY_SIDE
+from plinth.operators.tile_encoding import encode
 from plinth.operators.tiling import cut_to_own_tile, with_tile, with_world_position
 from plinth.operators.zoom_plan import BUILDINGS, at_zooms, with_band
 from plinth.plans.inputs import placed_buildings, planned_bands
 from plinth.plans.tile_building import BUILDING_CONTENT, BUILDING_ZOOMS
 from plinth.session import output_folder, spread, stored
+from plinth.sources.geoparquet import read_dataset, write_dataset
 from plinth.sources.outputs import publish_table
 from plinth.tables import ATTRIBUTES
 
@@ -26,41 +27,39 @@ COUNTRY_TILE = ("x", "y", "z", "country")
 _PLACE = ("fid", "country", "metre_key", "world_x", "world_y")
 
 
-def thin_tiles(spark: SparkSession, data_dir: str, budget: int = 20) -> DataFrame:
+def thin_tiles(spark: SparkSession, data_dir: str, budget: int = MAX_TILE_FEATURES) -> DataFrame:
     """The buildings that stay at each zoom when a country may have only ``budget`` of them in a tile."""
     buildings = stored(placed_buildings(spark, data_dir, "metre_key").select(*_PLACE))
     kept = thinning.drop_crowded(with_tile(at_zooms(buildings, *BUILDING_ZOOMS)), COUNTRY_TILE, budget)
     return kept.select("z", "fid", "country", "x", "y", "n_before")
 
 
-def coalesce_tiles(spark: SparkSession, data_dir: str, budget: int = 20) -> DataFrame:
-    """The features left at each zoom when the buildings beyond a tile's budget are merged into their neighbours."""
+def coalesce_tiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, budget: int = MAX_TILE_FEATURES
+) -> DataFrame:
+    """The features left at each zoom when the buildings beyond a tile's budget are merged into their neighbours.
+
+    The merged shapes go to ``output/features``, each with the attributes of the building that took the others in.
+    """
+    root = f"{output_folder(spark, output)}/features"
     buildings = placed_buildings(spark, data_dir, "metre_key", "n_polygons", "area")
-    buildings = stored(buildings.select(*_PLACE, "height", "n_polygons", "area", "geometry"))
-    parts = thinning.coalesce_crowded(with_tile(at_zooms(buildings, *BUILDING_ZOOMS)), COUNTRY_TILE, ["height"], budget)
-    return parts.groupBy("z", "fid", "country", "x", "y").agg(
-        F.max("height").alias("height"), *(F.sum(name).alias(name) for name in ("n_merged", "n_polygons", "area"))
+    buildings = stored(buildings.select(*_PLACE, *ATTRIBUTES, "n_polygons", "area", "geometry"))
+    parts = thinning.coalesce_crowded(with_tile(at_zooms(buildings, *BUILDING_ZOOMS)), COUNTRY_TILE, ATTRIBUTES, budget)
+    write_dataset(parts.withMetadata("geometry", buildings.schema["geometry"].metadata), root)
+    return read_dataset(spark, root, parts.schema).groupBy("z", "fid", "country", "x", "y").agg(
+        F.first("height").alias("height"), *(F.sum(name).alias(name) for name in ("n_merged", "n_polygons", "area"))
     )
 
 
-def fit_tile_bytes(spark: SparkSession, data_dir: str, budget: int = 4000) -> DataFrame:
-    """Every occupied tile, gzipped, after dropping its most crowded buildings until it fits ``budget`` bytes.
-
-    For a tile above the feature budget, ``full_bytes`` adds up parts that are compressed in separate tasks.
-    """
-    content = replace(BUILDING_CONTENT, max_bytes=budget)
+def fit_tile_bytes(spark: SparkSession, data_dir: str, budget: int = MAX_TILE_BYTES) -> DataFrame:
+    """Every occupied tile, gzipped, after dropping its most crowded buildings until it fits ``budget`` bytes."""
+    content = replace(BUILDING_CONTENT, max_features=None, max_bytes=budget, merge=False)
     buildings = reproject(spread(tables.buildings(spark, data_dir)), MERCATOR, "lonlat_centre", "metre_key")
     buildings = with_world_position(usable(buildings))
     buildings = stored(buildings.select(*_PLACE, *ATTRIBUTES, "geometry")).withColumn("layer", F.lit(BUILDINGS))
     placed = with_tile(at_zooms(buildings, *BUILDING_ZOOMS))
-    pieces = with_overflow(cut_to_own_tile(placed, keep_invisible=True), placed, [], content)
-    parts = encode(pieces, ["overflow"], content)
-    return parts.groupBy(*TILE).agg(
-        F.sum("n_input").alias("n_input"),
-        F.sum("full_bytes").alias("full_bytes"),
-        F.min_by("n_features", "overflow").alias("n_kept"),
-        F.min_by("gzipped", "overflow").alias("data"),
-    )
+    tiles = encode(cut_to_own_tile(placed, keep_invisible=True), placed, [], content)
+    return tiles.selectExpr(*TILE, "n_input", "full_bytes", "n_features AS n_kept", "gzipped AS data")
 
 
 def reduce_tiny_polygons(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -72,12 +71,11 @@ def reduce_tiny_polygons(spark: SparkSession, data_dir: str, output: str | None
     root = f"{output_folder(spark, output)}/squares"
     buildings = placed_buildings(spark, data_dir, "metre_key", "area", "mercator_area").where("area > 0")
     buildings = at_zooms(with_band(buildings, F.lit(BUILDINGS), planned_bands(spark, data_dir)))
-    tiny = buildings.withColumn("unit_area", F.expr(f"mercator_area * pow(4, z) / {unit_metres(0) ** 2}d"))
-    tiny = stored(
-        with_tile(tiny.where(F.col("unit_area") < TINY_SIDE**2)).select(*_PLACE, *TILE, *ATTRIBUTES, "unit_area")
-    )
+    tiny = buildings.withColumn("_share", thinning.tiny_share("mercator_area")).where("_share IS NOT NULL")
+    unit_area = F.expr(f"mercator_area * pow(4, z) / {unit_metres(0) ** 2}d AS unit_area")
+    tiny = stored(with_tile(tiny).select(*_PLACE, *TILE, *ATTRIBUTES, "_share", unit_area))
 
-    squares = thinning.stand_in_squares(tiny, COUNTRY_TILE).where("gets_square")
+    squares = thinning.standing_in(tiny, COUNTRY_TILE)
     for axis in "xy":
         middle = F.expr(f"int(round((world_{axis} * shiftleft(1, z) - {axis}) * {EXTENT}))")
         squares = squares.withColumns({f"{axis}0": middle - TINY_SIDE // 2, f"{axis}1": middle + TINY_SIDE // 2})

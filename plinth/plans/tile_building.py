@@ -1,20 +1,28 @@
 """Cutting the loaded buildings and boundaries into tiles and archives."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth import tables
-from plinth.functions.names import template_keys
+from plinth import storage, tables
+from plinth.functions.names import country_code
 from plinth.functions.tiles import MAX_ZOOM, TILE
 from plinth.kernels.crs import MERCATOR
 from plinth.operators import tile_encoding, tiling
 from plinth.operators.features import reproject, usable
-from plinth.operators.tile_encoding import TileContent
+from plinth.operators.thinning import MAX_TILE_BYTES, MAX_TILE_FEATURES, squares_for
+from plinth.operators.tile_fitting import TileContent
 from plinth.operators.vector_tiles import tile_features
-from plinth.operators.zoom_plan import BUILDINGS, LAST_BOUNDARY_ZOOM, at_zooms, with_band, zoom_bands
+from plinth.operators.zoom_plan import BUILDINGS, LAST_BOUNDARY_ZOOM, at_zooms, automatic_zooms, with_band, zoom_bands
+from plinth.plans.conversion import read_converted
 from plinth.plans.inputs import planned_bands
-from plinth.session import output_folder, spread, stored
-from plinth.sources.outputs import finished_files, unfinished
+from plinth.session import output_folder, spread, stored, stored_with
+from plinth.sources.geoparquet import PLAIN, read_dataset, write_dataset
+from plinth.sources.outputs import finished_files, unfinished, with_placeholders
 from plinth.sources.pmtiles import describe_features, in_archive_order, read_tiles, write_archives
 
 # The zooms at which every country shows buildings.
@@ -23,18 +31,69 @@ BUILDING_CONTENT = TileContent(tables.ATTRIBUTES)
 ARCHIVE_PER_COUNTRY = "{country}.pmtiles"
 ARCHIVE_PER_LAYER = "{country}/{layer}.pmtiles"
 
+_COUNTRY_TILE = ["country", *TILE]
+_LOSSES = ("n_shapes", "n_merged", "n_dropped")
+
+
+class Tileset(NamedTuple):
+    """Stored ``tiles`` by country and layer, the ``descriptions`` of their layers, and how many tiles were thinned."""
+
+    tiles: DataFrame
+    descriptions: DataFrame
+    n_thinned: int = 0
+
+    @classmethod
+    def of(cls, features: DataFrame, content: TileContent) -> "Tileset":
+        """Tile features from ``for_tiling`` over their bands."""
+        features = usable(features)
+        tiles = tile_encoding.build_tiles(features, ["country"], content)
+        tiles, found = stored_with(tiles, n_thinned=F.expr("count_if(n_features < n_shapes)"))
+        return cls(tiles, describe_features(features, ["country"], content.attributes), found["n_thinned"])
+
+    @classmethod
+    def read(cls, archives: DataFrame) -> "Tileset":
+        decoded = read_tiles(archives.select("country", "file_name", "path"), "gzipped")
+        return cls(decoded.all_rows(), decoded.files)
+
+    @classmethod
+    def union(cls, tilesets: Sequence["Tileset"]) -> "Tileset":
+        tiles, descriptions, n_thinned = zip(*tilesets)
+        stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
+        return cls(stacked(tiles), stacked(descriptions), sum(n_thinned))
+
+    @property
+    def filled_tiles(self) -> DataFrame:
+        return self.tiles.where("n_features IS DISTINCT FROM 0") if "n_features" in self.tiles.columns else self.tiles
+
+    def write(self, root: str, template: str, report: str | None = None) -> None:
+        """Publish one archive per output of the template.
+
+        The tiles with merged or dropped shapes are counted in the table ``report``, by default ``root/_thinned``.
+        """
+        report = report or f"{root}/_thinned"
+        if self.n_thinned or storage.exists(report):
+            thinned = self.tiles.where("n_features < n_shapes").select("country", "layer", *TILE, *_LOSSES)
+            thinned = with_placeholders(thinned, self.descriptions.select("country", "layer"))
+            write_dataset(thinned, report, "country={country}/layer={layer}", encoding=PLAIN)
+        write_archives(in_archive_order(self.filled_tiles, template), self.descriptions, root, template)
+
 
-def for_tiling(features: DataFrame, layer: Column, bands: DataFrame) -> DataFrame:
-    """The features that have a band, stored in Web Mercator with all that tiling needs."""
-    return stored(reproject(with_band(features, layer, bands), MERCATOR, "metre_key"))
+def outline_content(attributes: Sequence[str], identity: Sequence[str]) -> TileContent:
+    """Boundaries have no budget, since a missing or merged unit would be a hole in the map."""
+    return TileContent(attributes, identity, max_features=None, max_bytes=None, large_shapes=True)
 
 
-def write_tileset(features: DataFrame, content: TileContent, root: str, template: str) -> None:
-    """Tile features from ``for_tiling`` over their bands, and publish one archive per output of the template."""
-    keys = [key for key in template_keys(template) if key != "layer"]
-    features = usable(features)
-    tiles = in_archive_order(tile_encoding.build_tiles(features, keys, content), template)
-    write_archives(tiles, describe_features(features, keys, content.attributes), root, template)
+def for_tiling(features: DataFrame, layer: Column, bands: DataFrame, replaceable: str | None = None) -> DataFrame:
+    """The features that have a band, stored in Web Mercator with all that tiling needs.
+
+    ``replaceable`` is the condition under which a square may stand in for a footprint where it is tiny.
+    """
+    banded = with_band(features, layer, bands)
+    if replaceable is None:
+        return stored(reproject(banded, MERCATOR, "metre_key"))
+    measured = reproject(banded, MERCATOR, "metre_key", "lonlat_centre", "source_area", "mercator_area")
+    measured = tile_encoding.with_stand_ins(measured, F.when(F.expr(replaceable), F.col("mercator_area")))
+    return stored(measured.drop("source_area", "mercator_area"))
 
 
 def tile_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +126,63 @@ def build_tiles(spark: SparkSession, data_dir: str, output: str | None = None, o
     root = f"{output_folder(spark, output)}/archives"
     bands = unfinished(planned_bands(spark, data_dir), root, ARCHIVE_PER_COUNTRY, overwrite)
     buildings = for_tiling(spread(tables.buildings(spark, data_dir)), F.lit(BUILDINGS), bands)
-    write_tileset(buildings, BUILDING_CONTENT, root, ARCHIVE_PER_COUNTRY)
-    archives = finished_files(spark, root, "country string").select("country", "file_name", "path")
-    tiles = read_tiles(archives, "data", "layers").all_rows()
-    return tiles.selectExpr("country", *TILE, "tile_id", "layers[0].n_features AS n_features", "data")
+    Tileset.of(buildings, BUILDING_CONTENT).write(root, ARCHIVE_PER_COUNTRY)
+    return _published_tiles(spark, root, "data")
+
+
+def generalise_tileset(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_features: int = MAX_TILE_FEATURES,
+    max_bytes: int = MAX_TILE_BYTES,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Publish building tiles in which towns stay whole at low zooms, and say per tile what that took.
+
+    Squares stand in for tiny footprints, and crowded buildings are merged before any is dropped. The
+    counts are kept as a table in ``output/counts``.
+    """
+    output = output_folder(spark, output)
+    bands = unfinished(planned_bands(spark, data_dir), f"{output}/archives", ARCHIVE_PER_COUNTRY, overwrite)
+    buildings = for_tiling(spread(tables.buildings(spark, data_dir)), F.lit(BUILDINGS), bands, "source_area > 0")
+    tileset = Tileset.of(buildings, replace(BUILDING_CONTENT, max_features=max_features, max_bytes=max_bytes, stand_ins=True))
+    candidates = tiling.cover(at_zooms(buildings)).withColumn("share", tile_encoding.replaced_share())
+    counts = candidates.groupBy(*_COUNTRY_TILE).agg(
+        F.count("*").alias("n_input"), F.count("share").alias("n_tiny"), squares_for("sum(share)").alias("n_squares")
+    )
+    counts = counts.join(tileset.tiles.select(*_COUNTRY_TILE, *_LOSSES), _COUNTRY_TILE, "left").fillna(0)
+    return _write_with_counts(tileset, counts, output, "gzipped")
+
+
+def tile_converted_files(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    min_zoom: int = BUILDING_ZOOMS[0],
+    max_zoom: int | None = None,
+    budget: int = MAX_TILE_FEATURES,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Tile the FlatGeobuf and GeoParquet files into one archive per country, and list each tile with its candidates.
+
+    Without a ``max_zoom``, each country's is guessed from the spacing of its buildings and then raised
+    until no tile has more than ``budget`` candidates, so that the top zoom needs no thinning.
+    """
+    output = output_folder(spark, output)
+    files = tables.load(spark, data_dir, "converted_files").withColumn("country", country_code("file_name"))
+    decoded = read_converted(unfinished(files, f"{output}/archives", ARCHIVE_PER_COUNTRY, overwrite))
+    features = reproject(decoded.reporting(f"{output}/broken").rows, MERCATOR, "metre_key", "metre_cell")
+    features = stored(usable(features))
+    if max_zoom is None:
+        zooms = automatic_zooms(features, min_zoom, budget)
+    else:
+        zooms = features.selectExpr("country", "int(NULL) AS guessed_zoom", f"{max_zoom} AS max_zoom").distinct()
+    bands = zooms.withColumns({"layer": F.lit(BUILDINGS), "min_zoom": F.lit(min_zoom)})
+    features = with_band(features, F.lit(BUILDINGS), bands.where("min_zoom <= max_zoom"))
+    tileset = Tileset.of(features, TileContent(tables.ATTRIBUTES, ("file_id", "feature_no"), max_features=budget))
+    counts = tiling.cover(at_zooms(features)).groupBy(*_COUNTRY_TILE, "guessed_zoom", "max_zoom")
+    return _write_with_counts(tileset, counts.agg(F.count("*").alias("n_input")), output, "data")
 
 
 def boundary_tiles(spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False) -> DataFrame:
@@ -78,8 +190,24 @@ def boundary_tiles(spark: SparkSession, data_dir: str, output: str | None = None
     root, boundaries = f"{output_folder(spark, output)}/archives", tables.boundaries(spark, data_dir)
     bands = unfinished(zoom_bands(boundaries), root, ARCHIVE_PER_LAYER, overwrite)
     labelled = boundaries.withColumnsRenamed({"shape_name": "shapeName", "shape_iso": "shapeISO"})
-    content = TileContent(["shapeName", "shapeISO", "boundary_id"], identity=["boundary_id"], large_shapes=True)
-    write_tileset(for_tiling(labelled, F.col("admin_level"), bands), content, root, ARCHIVE_PER_LAYER)
+    content = outline_content(["shapeName", "shapeISO", "boundary_id"], ["boundary_id"])
+    Tileset.of(for_tiling(labelled, F.col("admin_level"), bands), content).write(root, ARCHIVE_PER_LAYER)
     tiles = read_tiles(finished_files(spark, root).select("file_name", "path"), "data").all_rows()
     pieces = tile_features(tiles.select(*TILE, "data"), "boundary_id bigint, shapeName string")
     return pieces.selectExpr("boundary_id", *TILE, "layer", "shapeName AS shape_name", "area")
+
+
+def _write_with_counts(tileset: Tileset, counts: DataFrame, output: str, form: str) -> DataFrame:
+    """Publish a table of counts per tile and then the archives, and read both back, those of earlier runs included."""
+    write_dataset(counts, f"{output}/counts", "country={country}", encoding=PLAIN)
+    tileset.write(f"{output}/archives", ARCHIVE_PER_COUNTRY)
+    spark = counts.sparkSession
+    tiles = _published_tiles(spark, f"{output}/archives", form).drop("tile_id")
+    counts = read_dataset(spark, f"{output}/counts", counts.schema.toNullable())
+    return counts.join(tiles, _COUNTRY_TILE, "left").fillna({"n_features": 0})
+
+
+def _published_tiles(spark: SparkSession, root: str, form: str) -> DataFrame:
+    archives = finished_files(spark, root, "country string").select("country", "file_name", "path")
+    tiles = read_tiles(archives, form, "layers").all_rows()
+    return tiles.selectExpr(*_COUNTRY_TILE, "tile_id", "layers[0].n_features AS n_features", f"{form} AS data")

@@ -4,20 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth import tables
-from plinth.functions.geometry import METRE_GRID_BITS
-from plinth.functions.tiles import MAX_ZOOM, TILE, tile_index, unit_metres
-from plinth.functions.values import centre, clamp, or_all
+from plinth.functions.tiles import MAX_ZOOM, TILE, tile_index
+from plinth.functions.values import or_all
 from plinth.operators import zoom_plan
 from plinth.operators.features import usable
-from plinth.operators.groups import Pass, last_before, scan_groups
+from plinth.operators.thinning import MAX_TILE_FEATURES
 from plinth.operators.tiling import cover, with_tile
-from plinth.operators.zoom_plan import BUILDINGS, at_zooms, with_band
+from plinth.operators.zoom_plan import BUILDINGS, DEEPEST_ZOOM, at_zooms, with_band
 from plinth.plans.inputs import placed_buildings, planned_bands
-from plinth.session import spread, stored
+from plinth.session import spread
 
-DEEPEST_ZOOM = 22
-# Neighbouring buildings should be at least this many tile units apart at the top zoom.
-UNITS_BETWEEN_NEIGHBOURS = 8
 _SKETCH_BITS = 14
 
 
@@ -43,18 +39,12 @@ def tile_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def guess_max_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's top zoom, from the typical distance between consecutive buildings on a Hilbert curve."""
-    metres = (F.floor(clamp(centre(axis), 0, 2**METRE_GRID_BITS - 1)).alias(axis) for axis in "xy")
-    buildings = usable(tables.buildings(spark, data_dir), "metre_key")
-    points = stored(buildings.select("country", "metre_key", *metres).distinct())
-    steps = scan_groups(points, ["country"], Pass(["metre_key"], {"previous": last_before(F.struct("x", "y"))}))
-    spacings = steps.groupBy("country").agg(
-        F.count("*").alias("n_points"), F.expr("exp(avg(ln(hypot(x - previous.x, y - previous.y)))) AS spacing_m")
-    )
-    fine_enough = F.ceil(F.log2(UNITS_BETWEEN_NEIGHBOURS * unit_metres(0) / F.col("spacing_m")))
-    return spacings.withColumn("max_zoom", clamp(fine_enough, 0, DEEPEST_ZOOM).cast("int"))
+    return zoom_plan.guessed_zooms(usable(tables.buildings(spark, data_dir), "metre_key", "metre_cell"))
 
 
-def extend_zooms(spark: SparkSession, data_dir: str, first_zoom: int = 14, budget: int = 20) -> DataFrame:
+def extend_zooms(
+    spark: SparkSession, data_dir: str, first_zoom: int = 14, budget: int = MAX_TILE_FEATURES
+) -> DataFrame:
     """Per country, the first zoom at which no tile holds more buildings than the budget, or the deepest there is."""
     placed = with_tile(at_zooms(placed_buildings(spark, data_dir), first_zoom, DEEPEST_ZOOM))
     zooms = (

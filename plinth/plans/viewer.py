@@ -19,14 +19,14 @@ from plinth.session import stored, stored_for_join
 from plinth.sources.pmtiles import read_tiles
 
 ON_THE_MAP = "lon BETWEEN -180 AND 180 AND lat BETWEEN -85 AND 85"
+CLICK = f"kind = 'click' AND {ON_THE_MAP}"
 _VIEW_LATITUDE = 85.05
 _INDEXED_PREFIX = 24
 
 
 def clicks(events: DataFrame) -> DataFrame:
-    """The clicks that lie on the map, each once. Works on a table or a stream."""
-    placed = events.where(f"kind = 'click' AND {ON_THE_MAP}")
-    return placed.select("event_id", "session_id", "lon", "lat").dropDuplicates(["event_id"])
+    """The clicks that lie on the map, each once."""
+    return events.where(CLICK).select("event_id", "session_id", "lon", "lat").dropDuplicates(["event_id"])
 
 
 def with_metre_point(events: DataFrame) -> DataFrame:

@@ -12,14 +12,14 @@ from plinth.plans.inputs import query_windows
 from plinth.session import output_folder, stored
 from plinth.sources.outputs import publish_table
 
-# Five kilometres square in the largest city.
-CITY_WINDOW = (4149980.0, 2699980.0, 4154980.0, 2704980.0)
+# A box around everything that EPSG:3035 can show.
+WHOLE_GRID = (-2e7, -2e7, 2e7, 2e7)
 DENSITY_CELL_METRES = 128
 
 _COUNT_SUMMARIES = {"mean_count": F.avg, "min_count": F.min, "max_count": F.max}
 
 
-def filter_bbox(spark: SparkSession, data_dir: str, window: features.Bounds = CITY_WINDOW) -> DataFrame:
+def filter_bbox(spark: SparkSession, data_dir: str, window: features.Bounds = WHOLE_GRID) -> DataFrame:
     """The buildings whose exact footprint meets one box."""
     return features.filter_bbox(tables.buildings(spark, data_dir), window).select(
         "fid", "country", "id", "height", "age", "type"

@@ -23,7 +23,6 @@ LIMITS = {
     "spark.plinth.maxGroupRows": 100_000,
     "spark.plinth.maxBroadcastBytes": 128 << 20,
     "spark.plinth.maxInlineFileBytes": 16 << 20,
-    "spark.plinth.maxGeoPackageBytes": 128 << 20,
 }
 
 # Settings that must be made before a session starts. The two for malloc keep NumPy's short-lived
@@ -120,6 +119,18 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/plinth-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def database_folder(spark: SparkSession) -> str:
+    """An unused path for unpacked files and SQLite databases, which only open from mounted storage.
+
+    Where the shared folder is on HDFS or an object store, ``spark.plinth.mountedDir`` can name a
+    folder that all executors mount.
+    """
+    mounted = spark.conf.get("spark.plinth.mountedDir", None)
+    if mounted is None:
+        return new_folder(spark, "databases")
+    return storage.normalized(Path(storage.local_path(mounted), f"plinth-{uuid.uuid4().hex}").as_uri())
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's choice, else a new path in the shared folder."""
     return storage.normalized(output) if output else new_folder(spark, "output")
@@ -172,7 +183,14 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Repartition an input that is too small to give every core a split. A large one is left alone."""
-    cores, files = rows.sparkSession.sparkContext.defaultParallelism, rows.inputFiles()
-    if 0 < len(files) < cores and sum(map(storage.size_of, files)) < cores * (32 << 20):
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 0 < len(files) < cores and sum(_input_bytes(spark, file) for file in files) < cores * (32 << 20):
         return rows.repartition(cores)
     return rows
+
+
+def _input_bytes(spark: SparkSession, uri: str) -> int:
+    """Asks Hadoop, because an input may lie in a store that Arrow cannot open."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()

@@ -12,42 +12,78 @@ class _Geographic(NamedTuple):
     inverse_flattening: float
 
 
+class _Method(NamedTuple):
+    name: str
+    wkt_name: str
+    parameters: tuple[tuple[str, str, str], ...]
+
+
 class _Projected(NamedTuple):
     name: str
     base: int
-    method: str
-    wkt_method: str
-    origin: tuple[float, float, float, float]
+    method: _Method
+    values: tuple[float, ...]
 
 
-# Names and parameters as the EPSG registry gives them.
+# Names and parameters as the EPSG registry gives them. A parameter has a name, a WKT name and a unit.
 _GEOGRAPHIC = {
+    4171: _Geographic("RGF93 v1", "Reseau Geodesique Francais 1993 v1", "GRS 1980", 298.257222101),
     4258: _Geographic("ETRS89", "European Terrestrial Reference System 1989", "GRS 1980", 298.257222101),
     4326: _Geographic("WGS 84", "World Geodetic System 1984", "WGS 84", 298.257223563),
 }
+_FALSE_ORIGIN = (("False easting", "false_easting", "metre"), ("False northing", "false_northing", "metre"))
+_CENTRED = (
+    ("Latitude of natural origin", "latitude_of_center", "degree"),
+    ("Longitude of natural origin", "longitude_of_center", "degree"),
+    *_FALSE_ORIGIN,
+)
+_EQUAL_AREA = _Method("Lambert Azimuthal Equal Area", "Lambert_Azimuthal_Equal_Area", _CENTRED)
+_PSEUDO_MERCATOR = _Method("Popular Visualisation Pseudo Mercator", "Popular_Visualisation_Pseudo_Mercator", _CENTRED)
+_TRANSVERSE_MERCATOR = _Method(
+    "Transverse Mercator",
+    "Transverse_Mercator",
+    (
+        ("Latitude of natural origin", "latitude_of_origin", "degree"),
+        ("Longitude of natural origin", "central_meridian", "degree"),
+        ("Scale factor at natural origin", "scale_factor", "unity"),
+        *_FALSE_ORIGIN,
+    ),
+)
+_CONIC = _Method(
+    "Lambert Conic Conformal (2SP)",
+    "Lambert_Conformal_Conic_2SP",
+    (
+        ("Latitude of false origin", "latitude_of_origin", "degree"),
+        ("Longitude of false origin", "central_meridian", "degree"),
+        ("Latitude of 1st standard parallel", "standard_parallel_1", "degree"),
+        ("Latitude of 2nd standard parallel", "standard_parallel_2", "degree"),
+        ("Easting at false origin", "false_easting", "metre"),
+        ("Northing at false origin", "false_northing", "metre"),
+    ),
+)
+
+
+def _utm_zone(epsg: int, zone: crs.UtmZone) -> _Projected:
+    base = 4258 if epsg < 32600 else 4326
+    title = f"{_GEOGRAPHIC[base].name} / UTM zone {zone.number}{'S' if zone.false_northing else 'N'}"
+    values = (0, zone.origin_lon, crs.UTM_SCALE, crs.UTM_FALSE_EASTING, zone.false_northing)
+    return _Projected(title, base, _TRANSVERSE_MERCATOR, values)
+
+
 _PROJECTED = {
+    2154: _Projected("RGF93 v1 / Lambert-93", 4171, _CONIC, crs.GRIDS[2154]),
+    3034: _Projected("ETRS89-extended / LCC Europe", 4258, _CONIC, crs.GRIDS[3034]),
     3035: _Projected(
-        "ETRS89-extended / LAEA Europe", 4258, "Lambert Azimuthal Equal Area", "Lambert_Azimuthal_Equal_Area",
+        "ETRS89-extended / LAEA Europe",
+        4258,
+        _EQUAL_AREA,
         (crs.ORIGIN_LAT, crs.ORIGIN_LON, crs.FALSE_EASTING, crs.FALSE_NORTHING),
     ),
-    3857: _Projected(
-        "WGS 84 / Pseudo-Mercator",
-        4326,
-        "Popular Visualisation Pseudo Mercator",
-        "Popular_Visualisation_Pseudo_Mercator",
-        (0, 0, 0, 0),
-    ),
-}
-_ORIGIN_PARAMETERS = (
-    ("Latitude of natural origin", "latitude_of_center", "degree"),
-    ("Longitude of natural origin", "longitude_of_center", "degree"),
-    ("False easting", "false_easting", "metre"),
-    ("False northing", "false_northing", "metre"),
-)
-_AXES = {
-    3035: (("Northing", "Y", "north", "metre"), ("Easting", "X", "east", "metre")),
-    3857: (("Easting", "X", "east", "metre"), ("Northing", "Y", "north", "metre")),
+    3857: _Projected("WGS 84 / Pseudo-Mercator", 4326, _PSEUDO_MERCATOR, (0, 0, 0, 0)),
+    **{epsg: _utm_zone(epsg, grid) for epsg, grid in crs.GRIDS.items() if isinstance(grid, crs.UtmZone)},
 }
+_EAST_FIRST = (("Easting", "X", "east", "metre"), ("Northing", "Y", "north", "metre"))
+_AXES = {epsg: _EAST_FIRST[::-1] if epsg in (3034, 3035) else _EAST_FIRST for epsg in _PROJECTED}
 _GEOGRAPHIC_AXES = (("Geodetic latitude", "Lat", "north", "degree"), ("Geodetic longitude", "Lon", "east", "degree"))
 
 
@@ -62,8 +98,8 @@ def wkt(epsg: int) -> str:
         datum = f'DATUM["{system.datum}",SPHEROID["{system.ellipsoid}",{crs.RADIUS},{system.inverse_flattening}]]'
         return f'GEOGCS["{system.name}",{datum},PRIMEM["Greenwich",0],UNIT["degree",0.0174532925199433],{authority}]'
     if system := _PROJECTED.get(epsg):
-        values = (f'PARAMETER["{key}",{value}]' for (_, key, _), value in zip(_ORIGIN_PARAMETERS, system.origin))
-        projection = f'PROJECTION["{system.wkt_method}"],{",".join(values)}'
+        values = (f'PARAMETER["{key}",{value}]' for (_, key, _), value in zip(system.method.parameters, system.values))
+        projection = f'PROJECTION["{system.method.wkt_name}"],{",".join(values)}'
         return f'PROJCS["{system.name}",{wkt(system.base)},{projection},UNIT["metre",1],{authority}]'
     return "undefined"
 
@@ -86,12 +122,12 @@ def projjson(epsg: int) -> dict:
     if system := _PROJECTED.get(epsg):
         parameters = [
             {"name": key, "value": value, "unit": unit}
-            for (key, _, unit), value in zip(_ORIGIN_PARAMETERS, system.origin)
+            for (key, _, unit), value in zip(system.method.parameters, system.values)
         ]
         return definition | {
             "type": "ProjectedCRS",
             "base_crs": projjson(system.base),
-            "conversion": {"name": system.method, "method": {"name": system.method}, "parameters": parameters},
+            "conversion": {"name": system.name, "method": {"name": system.method.name}, "parameters": parameters},
             "coordinate_system": {"subtype": "Cartesian", "axis": axes},
         }
     return definition

@@ -8,8 +8,15 @@ parts among all tasks. The result is kept as Parquet, so nothing is decoded twic
 import hashlib
 import json
 import logging
+import posixpath
 import shutil
+import sqlite3
+import struct
+import zipfile
+import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache, partial
 from typing import BinaryIO, NamedTuple, Protocol
@@ -22,14 +29,21 @@ from pyspark.sql.types import DataType, StructType
 
 from plinth import storage
 from plinth.functions.batch import Batches, typed_array
-from plinth.session import limit, new_folder, prepare, spread, stored_with, task_count
+from plinth.session import database_folder, limit, prepare, spread, stored_with, task_count
 from plinth.sources.outputs import publish_table
 
-MAX_ATTRIBUTES = 2000
 # Columns that jobs add to features. An attribute of the same name is read as ``source_<name>``.
 RESERVED = (
-    "bbox", "commands", "country", "fid", "h3_cell", "hilbert_key", "layer", "max_zoom", "metre_key", "min_zoom",
-    "overflow", "reason", "x", "y", "z",
+    "bbox", "commands", "country", "fid", "h3_cell", "hilbert_key", "layer", "lonlat_centre", "max_zoom",
+    "mercator_area", "metre_cell", "metre_key", "min_zoom", "reason", "source_area", "x", "y", "z",
+)
+# How the error of a sound file begins if its coordinates cannot be converted.
+UNSUPPORTED = "unsupported coordinate system"
+# Separates an attribute's name from a number, where files give that name different types.
+_VARIANT = "\N{UNIT SEPARATOR}"
+_FORMAT_ERRORS = (
+    EOFError, UnicodeDecodeError, json.JSONDecodeError, sqlite3.DatabaseError, struct.error, zipfile.BadZipFile,
+    zlib.error,
 )
 _BATCH_ROWS, _BATCH_BYTES = 20_000, 32 << 20
 _NOTES = pa.schema([(name, pa.string()) for name in ("_facts", "_error", "_after_rows", "_path", "_part")])
@@ -41,6 +55,17 @@ class BrokenFile(ValueError):
     """The file is missing, cut short or not of the format that its name says."""
 
 
+@contextmanager
+def parsing(what: str) -> Iterator[None]:
+    """Around code that follows a file's own offsets and codes, where a bad index or value is the file's fault."""
+    try:
+        yield
+    except BrokenFile:
+        raise
+    except (LookupError, ValueError, OverflowError, NotImplementedError) as error:
+        raise BrokenFile(f"malformed {what}: {error!r}") from error
+
+
 @dataclass(frozen=True)
 class Source:
     """One file as a task sees it. A reader cuts it into parts of about ``part_bytes``."""
@@ -51,6 +76,10 @@ class Source:
     part_bytes: int
     scratch: str
 
+    @classmethod
+    def at(cls, path: str, part_bytes: int, scratch: str) -> "Source":
+        return cls(posixpath.basename(path), None, path, part_bytes, f"{scratch}/{_digest(path)}")
+
     def open(self) -> pa.NativeFile:
         file = storage.open_input(self.path) if self.path else pa.BufferReader(self.content or b"")
         if not file.size():
@@ -95,17 +124,24 @@ class Decoded(NamedTuple):
 
     rows: DataFrame
     files: DataFrame
-    n_broken: int
+    n_rejected: int
+    n_unsupported: int = 0
 
     def reporting(self, folder: str) -> "Decoded":
-        """List the broken files, with the reason, in ``folder``."""
-        if self.n_broken or storage.exists(folder):
-            publish_table(self.files.where("error IS NOT NULL"), folder, "json")
+        """List the broken files in ``folder``, and beside it those in an unsupported coordinate system."""
+        parent, name = posixpath.split(folder)
+        unsupported = F.col("error").startswith(UNSUPPORTED)
+        for place, condition, count in (
+            (folder, ~unsupported, self.n_rejected - self.n_unsupported),
+            (f"{parent}/unsupported{name.removeprefix('broken')}", unsupported, self.n_unsupported),
+        ):
+            if count or storage.exists(place):
+                publish_table(self.files.where(condition), place, "json")
         return self
 
     def all_rows(self) -> DataFrame:
         """The rows, for files of which none may be broken."""
-        if self.n_broken:
+        if self.n_rejected:
             raise BrokenFile(str(self.files.where("error IS NOT NULL").first()))
         return self.rows
 
@@ -125,20 +161,25 @@ def list_files(spark: SparkSession, folder: str, *suffixes: str) -> DataFrame:
 
 
 def decode(
-    files: DataFrame, file_format: FileFormat, attributes: str | None, systems: Sequence[int] | None = None
+    files: DataFrame,
+    file_format: FileFormat,
+    attributes: str | None,
+    systems: Sequence[int] | None = None,
+    own_types: bool = False,
 ) -> Decoded:
     """Decode all files. Their other columns, which must identify them, are copied to every row.
 
-    ``attributes`` is the schema of the attributes to read; None takes all that occur in any file.
-    With ``systems``, a file in any other coordinate system is treated as broken.
+    ``attributes`` is the schema of the attributes to read. None takes all that occur in any file, each
+    with a type that holds all its values; or with ``own_types``, in one column for each type and
+    spelling that it has (see ``stored_name``). With ``systems``, files in any other are rejected.
     """
     carried, own = to_arrow_schema(_carried(files)), _arrow_schema(file_format.columns)
-    sources = _source_maker(files.sparkSession, carried.names)
+    sources = source_maker(files.sparkSession, carried.names)
     if attributes is None:
-        wanted = _infer_attributes(files, file_format, sources, taken=[*carried.names, *own.names])
+        wanted = _infer_attributes(files, file_format, sources, [*carried.names, *own.names], own_types)
     else:
-        wanted = {field.name.lower(): field for field in _arrow_schema(attributes)}
-    records = _Records(carried, own, wanted)
+        wanted = _Attributes({field.name.lower(): field for field in _arrow_schema(attributes)})
+    records = _Records(carried, own, wanted.fields)
     decode_file = partial(_decode_file, file_format=file_format, wanted=wanted, systems=systems)
 
     def first_pass(batches: Batches) -> Batches:
@@ -146,7 +187,7 @@ def decode(
 
     def second_pass(batches: Batches) -> Batches:
         def decode_part(source: Source, part: str) -> Iterator[pa.Table]:
-            yield from file_format.open(source).read(json.loads(part))
+            yield from _read(file_format.open(source), *json.loads(part))
 
         return records.batches(
             (row, _guarded(source, decode_part(source, row["_part"].as_py()))) for row, source in sources(batches)
@@ -154,9 +195,10 @@ def decode(
 
     schema = from_arrow_schema(records.schema)
     counters = {"errors": F.count("_error"), "after_rows": F.count("_after_rows"), "parts": F.count("_part")}
+    counters["unsupported"] = F.count_if(F.col("_error").startswith(UNSUPPORTED))
     table, seen = stored_with(_dealt_out(files).mapInArrow(first_pass, schema), columnar=True, **counters)
     statuses = table.where("_facts IS NOT NULL OR _error IS NOT NULL")
-    n_errors, has_stray_rows = seen["errors"], seen["after_rows"] > 0
+    n_errors, n_unsupported, has_stray_rows = seen["errors"], seen["unsupported"], seen["after_rows"] > 0
     if seen["parts"]:
         parts = table.where("_part IS NOT NULL").selectExpr(*carried.names, "_path AS path", "_part")
         parts = parts.repartition(min(seen["parts"], 8 * task_count(files.sparkSession)))
@@ -168,17 +210,17 @@ def decode(
 
     rows = table.where("coalesce(_facts, _error, _part) IS NULL").drop(*_NOTES.names)
     if n_errors:
-        _log.warning("%d files or parts of files are broken and were left out", n_errors)
+        _log.warning("%d files or parts of files could not be used and were left out", n_errors)
     if has_stray_rows:
         broken = statuses.where("_error IS NOT NULL").select(F.struct(*carried.names).alias("_file"))
         rows = rows.join(broken, F.struct(*carried.names) == F.col("_file"), "left_anti")
-    return Decoded(rows, _with_facts(statuses, carried.names, file_format), n_errors)
+    return Decoded(rows, _with_facts(statuses, carried.names, file_format), n_errors, n_unsupported)
 
 
 def describe(files: DataFrame, file_format: FileFormat) -> DataFrame:
     """One row per file with its facts or ``error``, from its headers and indexes alone."""
     carried = to_arrow_schema(_carried(files))
-    records, sources = _Records(carried, pa.schema([]), {}), _source_maker(files.sparkSession, carried.names)
+    records, sources = _Records(carried, pa.schema([]), {}), source_maker(files.sparkSession, carried.names)
 
     def facts_of(source: Source) -> Iterator[pa.Table]:
         yield pa.table({"_facts": [json.dumps(file_format.open(source).facts())]})
@@ -195,13 +237,32 @@ def attribute_columns(columns: Iterable[tuple[str, object]]) -> dict[str, object
     return {f"@{name.lower()}": values for name, values in columns}
 
 
+def stored_name(column: str) -> str:
+    """The name that a column read with ``own_types`` has in its files."""
+    return column.partition(_VARIANT)[0]
+
+
+class _Attributes(NamedTuple):
+    """The attribute columns of a decoded table: by lower-case name, or with ``own_types`` by name and type."""
+
+    fields: dict[str, pa.Field]
+    own_types: bool = False
+
+    def keys_in(self, reader: Reader) -> dict[str, str]:
+        """For each wanted attribute of a file, by lower-case name and in source order, its key in ``fields``."""
+        if self.own_types:
+            return {name.lower(): f"{name} {kind}" for name, kind in _file_attributes(reader)}
+        return {name.lower(): name.lower() for name, _ in reader.attributes() if name.lower() in self.fields}
+
+
 class _Records:
     """Brings whatever the readers yield, rows and notes about files alike, to one schema."""
 
     def __init__(self, carried: pa.Schema, own: pa.Schema, attributes: dict[str, pa.Field]):
         self.carried = carried.names
         self.read = {field.name: field for field in own if field.name != "geometry"}
-        self.read |= attribute_columns(attributes.items()) | {field.name: field for field in [*own, *_NOTES]}
+        self.read |= {f"@{key}": field for key, field in attributes.items()}
+        self.read |= {field.name: field for field in [*own, *_NOTES]}
         self.schema = pa.schema([*carried, *self.read.values()])
 
     def batches(self, files: Iterable[tuple[dict, Iterable[pa.Table]]]) -> Batches:
@@ -227,21 +288,27 @@ class _Records:
 
 
 def _decode_file(
-    source: Source, file_format: FileFormat, wanted: dict[str, pa.Field], systems: Sequence[int] | None
+    source: Source, file_format: FileFormat, wanted: _Attributes, systems: Sequence[int] | None
 ) -> Iterator[pa.Table]:
     """The rows of a small file or the parts of a large one, then the facts about it."""
     reader = file_format.open(source)
-    facts, parts = reader.facts(), list(reader.parts())
+    facts, parts, keys = reader.facts(), list(reader.parts()), wanted.keys_in(reader)
     if systems and parts and (epsg := facts["epsg"]) not in systems:
-        raise BrokenFile(f"unknown coordinate system EPSG:{epsg}" if epsg else "no coordinate system stated")
+        raise BrokenFile(f"{UNSUPPORTED} EPSG:{epsg}" if epsg else f"{UNSUPPORTED}: none stated")
     if len(parts) > 1 and (facts.get("unpacked_bytes") or source.open().size()) > source.part_bytes:
         path = source.path or source.share(source.open(), label="")
-        yield pa.table({"_path": [path] * len(parts), "_part": list(map(json.dumps, parts))})
+        yield pa.table({"_path": [path] * len(parts), "_part": [json.dumps([part, keys]) for part in parts]})
     else:
         for part in parts:
-            yield from reader.read(part)
-    names = (wanted[name.lower()].name for name, _ in reader.attributes() if name.lower() in wanted)
-    yield pa.table({"_facts": [json.dumps({**facts, "attributes": list(dict.fromkeys(names))})]})
+            yield from _read(reader, part, keys)
+    names = [wanted.fields[key].name for key in keys.values()]
+    yield pa.table({"_facts": [json.dumps({**facts, "attributes": names})]})
+
+
+def _read(reader: Reader, part: list, keys: dict[str, str]) -> Iterator[pa.Table]:
+    renamed = {f"@{name}": f"@{key}" for name, key in keys.items()}
+    for table in reader.read(part):
+        yield table.rename_columns([renamed.get(name, name) for name in table.column_names])
 
 
 def _guarded(source: Source, tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -256,17 +323,20 @@ def _guarded(source: Source, tables: Iterator[pa.Table]) -> Iterator[pa.Table]:
 
 
 def _fault_of_file(source: Source, error: Exception) -> str:
-    """Describe an error. One that lies with the machine or the storage is raised, so that Spark retries."""
-    remote = not storage.is_mounted(source.path or source.scratch)
-    of_storage = isinstance(error, OSError) and (error.errno or (remote and "thrift" not in str(error)))
-    of_database = getattr(error, "sqlite_errorname", "").startswith(("SQLITE_IOERR", "SQLITE_CANTOPEN"))
-    if of_storage or of_database or isinstance(error, MemoryError | ImportError):
+    """Describe an error in a file's format. Any other is raised, so that Spark retries or the job fails."""
+    if isinstance(error, BrokenFile):
+        return str(error)
+    # Arrow reports corrupt content as an OSError without a number, but on remote storage a lost connection too.
+    mounted = not source.path or storage.is_mounted(source.path)
+    corrupt = isinstance(error, OSError) and not error.errno and (mounted or "thrift" in str(error))
+    of_machine = getattr(error, "sqlite_errorname", "").startswith(("SQLITE_IOERR", "SQLITE_CANTOPEN", "SQLITE_FULL"))
+    if of_machine or isinstance(error, sqlite3.ProgrammingError) or not (corrupt or isinstance(error, _FORMAT_ERRORS)):
         raise error
-    return str(error) if isinstance(error, BrokenFile) else repr(error)
+    return repr(error)
 
 
-def _source_maker(spark: SparkSession, identity: Sequence[str]) -> Sources:
-    part_bytes, scratch = limit(spark, "maxInlineFileBytes"), new_folder(spark, "unpacked")
+def source_maker(spark: SparkSession, identity: Sequence[str]) -> Sources:
+    part_bytes, scratch = limit(spark, "maxInlineFileBytes"), database_folder(spark)
 
     def sources(batches: Batches) -> Iterator[tuple[dict, Source]]:
         for batch in batches:
@@ -281,31 +351,42 @@ def _source_maker(spark: SparkSession, identity: Sequence[str]) -> Sources:
 
 
 def _infer_attributes(
-    files: DataFrame, file_format: FileFormat, sources: Sources, taken: Sequence[str]
-) -> dict[str, pa.Field]:
-    """The attributes of all readable files in source order, each with a type that holds all its values."""
+    files: DataFrame, file_format: FileFormat, sources: Sources, taken: Sequence[str], own_types: bool
+) -> _Attributes:
+    """The attributes of all readable files, in source order. Only their distinct names and types are collected."""
 
     def list_attributes(batches: Batches) -> Batches:
         found = set()
         for _, source in sources(batches):
             try:
-                own = dict.fromkeys(file_format.open(source).attributes())
-                found.update((place, name, _spark_type(kind)) for place, (name, kind) in enumerate(own))
+                found.update((place, *own) for place, own in enumerate(_file_attributes(file_format.open(source))))
             except Exception as error:
                 _log.debug("no schema from %s: %s", source.name, _fault_of_file(source, error))
         if found:
             yield pa.record_batch(list(zip(*found)), ["place", "name", "kind"])
 
     listed = _dealt_out(files).mapInArrow(list_attributes, "place bigint, name string, kind string")
-    listed = listed.groupBy("name").agg(F.min("place"), F.collect_set("kind")).limit(MAX_ATTRIBUTES + 1).collect()
-    if len(listed) > MAX_ATTRIBUTES:
-        raise ValueError(f"the files have more than {MAX_ATTRIBUTES} different attributes; name those to read")
-    names, kinds = {}, {}
-    for name, _, own_kinds in sorted(listed, key=lambda row: (row[1], row[0])):
-        names.setdefault(name.lower(), f"source_{name}" if name.lower() in (*taken, *RESERVED) else name)
-        kinds.setdefault(name.lower(), set()).update(own_kinds)
-    types = {key: to_arrow_type(DataType.fromDDL(_common_type(own))) for key, own in kinds.items()}
-    return {key: pa.field(name, types[key]) for key, name in names.items()}
+    listed = listed.groupBy("name", "kind").agg(F.min("place").alias("place")).select("place", "name", "kind")
+    variants = [(name, kind) for _, name, kind in sorted(listed.collect())]
+    fields, uses = {}, Counter()
+    for name, kind in variants if own_types else _unified(variants):
+        label = f"source_{name}" if name.lower() in (*taken, *RESERVED) else name
+        uses[label.lower()] += 1
+        column = label if uses[label.lower()] == 1 else f"{label}{_VARIANT}{uses[label.lower()]}"
+        fields[f"{name} {kind}" if own_types else name.lower()] = pa.field(column, to_arrow_type(DataType.fromDDL(kind)))
+    return _Attributes(fields, own_types)
+
+
+def _file_attributes(reader: Reader) -> list[tuple[str, str]]:
+    return _unified((name, _spark_type(kind)) for name, kind in reader.attributes())
+
+
+def _unified(attributes: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
+    """Each name once, as it was first spelled, with a type that holds all its values."""
+    found = {}
+    for name, kind in attributes:
+        found.setdefault(name.lower(), (name, set()))[1].add(kind)
+    return [(name, _common_type(kinds)) for name, kinds in found.values()]
 
 
 @cache

@@ -5,30 +5,29 @@ import posixpath
 import sqlite3
 import struct
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from functools import cached_property, partial
-from itertools import chain
 from typing import NamedTuple
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plinth import storage
-from plinth.functions.batch import extent_of, streamed_groups, typed_array, union_of
+from plinth.functions.batch import Batches, extent_of, typed_array, union_of
+from plinth.functions.geometry import boxes_of
 from plinth.functions.names import template_keys
-from plinth.functions.values import row_bytes
 from plinth.kernels.binary import join
 from plinth.kernels.crs import LONLAT
-from plinth.operators.features import attribute_names, row_epsg
-from plinth.operators.groups import lookup
-from plinth.session import limit, stored_for_join, task_count
+from plinth.kernels.wkb import from_wkb
+from plinth.operators.features import BBOX_SCHEMA, Bounds, attribute_names, row_epsg
+from plinth.session import database_folder, task_count
 from plinth.sources import crs_definitions
-from plinth.sources.assembly import Block, write_files
-from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode
-from plinth.sources.zip_archive import zip_layout, zip_member
+from plinth.sources.assembly import Block, Piece, write_files
+from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode, parsing
+from plinth.sources.zip_archive import deflated, zip_layout
 
 SUFFIXES = (".gpkg", ".gpkg.zip")
 
@@ -53,6 +52,9 @@ CREATE TABLE gpkg_geometry_columns (
     table_name TEXT NOT NULL UNIQUE REFERENCES gpkg_contents, column_name TEXT NOT NULL,
     geometry_type_name TEXT NOT NULL, srs_id INTEGER NOT NULL REFERENCES gpkg_spatial_ref_sys,
     z TINYINT NOT NULL, m TINYINT NOT NULL, PRIMARY KEY (table_name, column_name));
+CREATE TABLE gpkg_extensions (
+    table_name TEXT, column_name TEXT, extension_name TEXT NOT NULL, definition TEXT NOT NULL, scope TEXT NOT NULL,
+    CONSTRAINT ge_tce UNIQUE (table_name, column_name, extension_name));
 INSERT INTO gpkg_spatial_ref_sys VALUES
     ('Undefined Cartesian SRS', -1, 'NONE', -1, 'undefined', NULL),
     ('Undefined geographic SRS', 0, 'NONE', 0, 'undefined', NULL);
@@ -64,38 +66,59 @@ FROM gpkg_contents c JOIN gpkg_geometry_columns g USING (table_name)
 LEFT JOIN gpkg_spatial_ref_sys s ON s.srs_id = g.srs_id
 WHERE c.data_type = 'features' ORDER BY 1
 """
-_FETCH_ROWS, _TYPICAL_ROW_BYTES = 20_000, 256
+# The standard's spatial index extension: its registration, and the triggers that keep it current.
+_INDEX_EXTENSION = ("gpkg_rtree_index", "http://www.geopackage.org/spec120/#extension_rtree", "write-only")
+_HAS_SHAPE = "(NEW.geom NOT NULL AND NOT ST_IsEmpty(NEW.geom))"
+_ADD_BOX = (
+    "INSERT OR REPLACE INTO {index} "
+    "VALUES (NEW.fid, ST_MinX(NEW.geom), ST_MaxX(NEW.geom), ST_MinY(NEW.geom), ST_MaxY(NEW.geom));"
+)
+_DROP_BOX, _DROP_BOXES = "DELETE FROM {index} WHERE id = OLD.fid;", "DELETE FROM {index} WHERE id IN (OLD.fid, NEW.fid);"
+_INDEX_TRIGGERS = {
+    "insert": ("INSERT", _HAS_SHAPE, _ADD_BOX),
+    "update1": ("UPDATE OF geom", f"OLD.fid = NEW.fid AND {_HAS_SHAPE}", _ADD_BOX),
+    "update2": ("UPDATE OF geom", f"OLD.fid = NEW.fid AND NOT {_HAS_SHAPE}", _DROP_BOX),
+    "update3": ("UPDATE", f"OLD.fid != NEW.fid AND {_HAS_SHAPE}", _DROP_BOX + _ADD_BOX),
+    "update4": ("UPDATE", f"OLD.fid != NEW.fid AND NOT {_HAS_SHAPE}", _DROP_BOXES),
+    "delete": ("DELETE", "OLD.geom NOT NULL", _DROP_BOX),
+}
+_FETCH_ROWS, _TYPICAL_ROW_BYTES, _BLOCK_BYTES = 20_000, 256, 8 << 20
 _ALL_ROWS = (-(2**63), 2**63 - 1)
 
 
-def read_geopackage(files: DataFrame, attributes: str | None = None, systems: Sequence[int] | None = None) -> Decoded:
-    """Every feature: ``member``, ``layer``, its key ``fid``, ``epsg``, attributes and ``geometry`` as stored."""
-    return decode(files, GEOPACKAGE, attributes, systems)
+def read_geopackage(
+    files: DataFrame,
+    attributes: str | None = None,
+    systems: Sequence[int] | None = None,
+    own_types: bool = False,
+    boxes: bool = False,
+) -> Decoded:
+    """Every feature: ``member``, ``layer``, its key ``fid``, ``epsg``, attributes and ``geometry`` as stored.
+
+    With ``boxes``, its ``bbox`` is measured and kept in the same pass.
+    """
+    boxed = GEOPACKAGE._replace(open=partial(_GeoPackageReader, boxes=True), columns=f"{GEOPACKAGE.columns}, {BBOX_SCHEMA}")
+    return decode(files, boxed if boxes else GEOPACKAGE, attributes, systems, own_types)
 
 
-def write_geopackage(features: DataFrame, root: str, template: str) -> DataFrame:
-    """Write one layer, keyed by ``fid``, per output of a template that ends in ``.gpkg`` or ``.gpkg.zip``.
+def write_geopackage(features: DataFrame, root: str, template: str, index: bool = True) -> DataFrame:
+    """Write one GeoPackage, of one layer keyed by ``fid``, per output of a template ending in ``.gpkg`` or ``.zip``.
 
-    SQLite has one writer, so an output above ``spark.plinth.maxGeoPackageBytes`` is written in
-    volumes by several tasks: further members of the zip, or further numbered plain files.
-    ``features`` carry ``bbox`` and are read twice.
+    ``features`` carry ``bbox``. SQLite has one writer, so one task streams each output's rows into a
+    database on mounted storage (see ``session.database_folder``), or without any, in memory.
     """
     spark, keys, zipped = features.sparkSession, template_keys(template), template.endswith(".zip")
-    n_volumes = F.ceil(F.sum(row_bytes(features.schema)) / limit(spark, "maxGeoPackageBytes")).alias("_n_volumes")
-    sized = lookup(features, stored_for_join(features.groupBy(*keys).agg(n_volumes)), keys)
-    rows = sized.withColumns({"_volume": F.expr("pmod(xxhash64(fid), _n_volumes)"), "_epsg": row_epsg(features)})
-    volume = [*keys, "_volume"]
-    rows = rows.repartition(task_count(spark, uneven=True), *volume).sortWithinPartitions(*volume, "fid")
+    rows = features.withColumn("_epsg", row_epsg(features))
+    rows = rows.repartition(task_count(spark, uneven=True), *keys) if keys else rows.repartition(1)
     encode = partial(
-        _volumes,
+        _file_blocks,
         attributes=attribute_names(features, "fid", "_placeholder", *keys),
         changed=datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%S.000Z"),
+        index=index,
         zipped=zipped,
+        scratch=database_folder(spark),
     )
-    if zipped:
-        return write_files(rows, root, template, encode, zip_layout)
-    rows = rows.withColumn("_suffix", F.expr("if(_volume = 0, '.gpkg', format_string('.%04d.gpkg', _volume))"))
-    return write_files(rows, root, template.removesuffix(".gpkg"), encode, lambda blocks: [blocks[0].content])
+    return write_files(rows.sortWithinPartitions(*keys, "fid"), root, template, encode, zip_layout if zipped else _as_is)
 
 
 class _Layer(NamedTuple):
@@ -107,9 +130,10 @@ class _Layer(NamedTuple):
 
 
 class _GeoPackageReader:
-    def __init__(self, source: Source):
-        self.source = source
-        self.archive = zipfile.ZipFile(source.open()) if source.name.endswith(".zip") else None
+    def __init__(self, source: Source, boxes: bool = False):
+        self.source, self.boxes = source, boxes
+        with parsing("zip"):
+            self.archive = zipfile.ZipFile(source.open()) if source.name.endswith(".zip") else None
         self.unpacked: dict[str, str] = {}
         self.open_member, self.database = None, None
 
@@ -142,17 +166,44 @@ class _GeoPackageReader:
         layer, path, *key_range = _Layer(*part[0]), *part[1:]
         if path:
             self.unpacked[layer.member] = path
+        return self._features(layer, "BETWEEN ? AND ?", key_range)
+
+    def extent(self) -> Bounds | None:
+        bounds = "SELECT min_x, min_y, max_x, max_y FROM gpkg_contents WHERE table_name = ? AND min_x NOT NULL"
+        return self._query(self._only_layer, bounds, self._only_layer.name).fetchone()
+
+    def search(self, window: Bounds) -> Iterator[np.ndarray]:
+        layer = self._only_layer
+        index = _identifier(f"rtree_{layer.name}_{layer.geometry}")
+        query = f"SELECT id FROM {index} WHERE maxx >= ? AND maxy >= ? AND minx <= ? AND miny <= ?"
+        cursor = self._connect(layer.member).execute(query, window)
+        while rows := cursor.fetchmany(_FETCH_ROWS):
+            yield np.fromiter((key for (key,) in rows), np.int64, len(rows))
+
+    def fetch(self, keys: np.ndarray) -> pa.Table:
+        listed = "IN (SELECT value FROM json_each(?)) ORDER BY rowid"
+        return pa.concat_tables(self._features(self._only_layer, listed, [str(keys.tolist())]))
+
+    @property
+    def _only_layer(self) -> _Layer:
+        if len(self.layers) != 1:
+            raise BrokenFile("only a GeoPackage of one layer can be searched")
+        return self.layers[0]
+
+    def _features(self, layer: _Layer, key_test: str, parameters: Sequence) -> Iterator[pa.Table]:
         selected = ", ".join(map(_identifier, [layer.geometry, *(name for name, _ in layer.columns)]))
-        query = f"SELECT rowid, {selected} FROM {_identifier(layer.name)} WHERE rowid BETWEEN ? AND ?"
-        cursor = self._connect(layer.member).execute(query, key_range)
+        query = f"SELECT rowid, {selected} FROM {_identifier(layer.name)} WHERE rowid {key_test}"
+        cursor = self._connect(layer.member).execute(query, parameters)
         while rows := cursor.fetchmany(_FETCH_ROWS):
             keys, blobs, *values = zip(*rows)
             constants = {"member": layer.member, "layer": layer.name, "epsg": layer.epsg}
             typed = ((name, typed_array(own, _arrow_type(kind))) for (name, kind), own in zip(layer.columns, values))
+            geometry = pa.array(map(_without_header, blobs), pa.binary())
             yield pa.table({
                 **{name: pa.repeat(value, len(rows)) for name, value in constants.items()},
                 "fid": pa.array(keys, pa.int64()),
-                "geometry": pa.array(map(_without_header, blobs), pa.binary()),
+                "geometry": geometry,
+                **({"bbox": boxes_of(from_wkb(geometry))} if self.boxes else {}),
                 **attribute_columns(typed),
             })
 
@@ -186,13 +237,17 @@ class _GeoPackageReader:
         source, size = self.source, self._size(member)
         stream = partial(self.archive.open, member) if self.archive else source.open
         if member not in self.unpacked:
-            _check_header(stream().read(100), size)
+            if self.archive and self.archive.getinfo(member).flag_bits & 1:
+                raise BrokenFile("the zip is encrypted")
+            with parsing("zip member"):
+                _check_header(stream().read(100), size)
             if size > source.part_bytes and not self.archive and source.path and storage.is_mounted(source.path):
                 self.unpacked[member] = source.path
             elif size > source.part_bytes and storage.is_mounted(source.scratch):
                 self.unpacked[member] = source.share(stream(), member)
         if member in self.unpacked:
-            self.database = sqlite3.connect(f"file:{quote(self.unpacked[member])}?immutable=1", uri=True)
+            path = storage.local_path(self.unpacked[member])
+            self.database = sqlite3.connect(f"file:{quote(path)}?immutable=1", uri=True)
         else:
             content = bytearray(stream().read())
             content[18:20] = b"\1\1"  # A database in memory cannot be in write-ahead mode.
@@ -207,7 +262,7 @@ def _check_header(header: bytes, size: int) -> None:
         raise BrokenFile("not a GeoPackage")
     page_bytes, n_pages = struct.unpack_from(">H10xI", header, 16)
     page_bytes = 65536 if page_bytes == 1 else page_bytes
-    if size % page_bytes or size < page_bytes * n_pages:
+    if not page_bytes or size % page_bytes or size < page_bytes * n_pages:
         raise BrokenFile("the GeoPackage is cut short")
 
 
@@ -226,41 +281,78 @@ def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _volumes(
-    output: str, first: pa.RecordBatch, rows: Iterator, attributes: list[str], changed: str, zipped: bool
+def _file_blocks(
+    output: str,
+    first: pa.RecordBatch,
+    rows: Batches,
+    attributes: list[str],
+    changed: str,
+    index: bool,
+    zipped: bool,
+    scratch: str,
 ) -> Iterator[Block]:
     layer, epsg = posixpath.basename(output).partition(".")[0], first["_epsg"][0].as_py() or -1
-    volumes = streamed_groups(rows, "_volume")
-    for volume, batches in chain([next(volumes, (first["_volume"][0].as_py(), []))], volumes):
-        content, n_rows = _database(layer, epsg, first.select(attributes).schema, batches, changed)
-        name = f"{layer}.{volume:04d}.gpkg" if volume else f"{layer}.gpkg"
-        yield zip_member(name, content, n_rows) if zipped else Block(content, n_rows, {})
-
-
-def _database(layer: str, epsg: int, attributes: pa.Schema, batches: Iterable, changed: str) -> tuple[bytes, int]:
-    """The bytes and the row count of a GeoPackage with one layer."""
-    table = _identifier(layer)
+    blocks = _database_blocks(partial(_fill, layer, epsg, first.select(attributes).schema, rows, changed, index), scratch)
+    return deflated(f"{layer}.gpkg", blocks) if zipped else blocks
+
+
+def _as_is(blocks: list[Block]) -> list[Piece]:
+    return [block.content for block in blocks]
+
+
+def _database_blocks(fill: Callable[[sqlite3.Connection], int], scratch: str) -> Iterator[Block]:
+    if not storage.is_mounted(scratch):
+        with closing(sqlite3.connect(":memory:")) as database:
+            n_rows = fill(database)
+            yield Block(database.serialize(), n_rows, {})
+        return
+    with storage.temporary_folder(scratch) as folder:
+        path = f"{storage.local_path(folder)}/layer.gpkg"
+        with closing(sqlite3.connect(path)) as database:
+            database.executescript("PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF; PRAGMA cache_size = -131072;")
+            yield Block(b"", fill(database), {})
+        with open(path, "rb") as file:
+            while content := file.read(_BLOCK_BYTES):
+                yield Block(content, 0, {})
+
+
+def _fill(
+    layer: str, epsg: int, attributes: pa.Schema, batches: Batches, changed: str, index: bool, database: sqlite3.Connection
+) -> int:
+    """Make an empty database a GeoPackage of one layer, and give its row count."""
+    table, boxes = _identifier(layer), _identifier(f"rtree_{layer}_geom")
     kinds = {field.name: field.type if field.type in _SQL_TYPES else pa.string() for field in attributes}
     declared = "".join(f", {_identifier(name)} {_SQL_TYPES[kind]}" for name, kind in kinds.items())
-    insert = f"INSERT INTO {table} VALUES (?, ?{', ?' * len(kinds)})"
-    header, boxes, n_rows = b"GP\0\1" + struct.pack("<i", epsg), [], 0
-    with closing(sqlite3.connect(":memory:")) as database:
-        database.executescript(f"PRAGMA application_id = {_APPLICATION_ID}; PRAGMA user_version = {_VERSION};")
-        database.executescript(_REGISTRY)
-        database.execute(f"CREATE TABLE {table} (fid INTEGER PRIMARY KEY NOT NULL, geom GEOMETRY{declared})")
-        for batch in batches:
-            values = (batch[name].cast(kind) for name, kind in kinds.items())
-            columns = [batch["fid"], join(header, batch["geometry"]), *values]
-            database.executemany(insert, zip(*(column.to_pylist() for column in columns)))
-            boxes, n_rows = [*boxes, extent_of(batch["bbox"])], n_rows + len(batch)
-        for code in {LONLAT, epsg} - {-1}:
-            system = (crs_definitions.name(code), code, code, crs_definitions.wkt(code))
-            database.execute("INSERT INTO gpkg_spatial_ref_sys VALUES (?, ?, 'EPSG', ?, ?, NULL)", system)
-        contents = (layer, layer, changed, *(union_of(boxes) or [None] * 4), epsg)
-        database.execute("INSERT INTO gpkg_contents VALUES (?, 'features', ?, '', ?, ?, ?, ?, ?, ?)", contents)
-        database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, 'geom', 'GEOMETRY', ?, 0, 0)", (layer, epsg))
-        database.commit()
-        return database.serialize(), n_rows
+    header, extent, n_rows = b"GP\0\1" + struct.pack("<i", epsg), None, 0
+    database.executescript(f"PRAGMA application_id = {_APPLICATION_ID}; PRAGMA user_version = {_VERSION}; {_REGISTRY}")
+    database.execute(f"CREATE TABLE {table} (fid INTEGER PRIMARY KEY NOT NULL, geom GEOMETRY{declared})")
+    if index:
+        database.execute(f"CREATE VIRTUAL TABLE {boxes} USING rtree(id, minx, maxx, miny, maxy)")
+    for batch in batches:
+        values = (batch[name].cast(kind) for name, kind in kinds.items())
+        _insert(database, table, batch["fid"], join(header, batch["geometry"]), *values)
+        if index:
+            xmin, ymin, xmax, ymax = batch["bbox"].drop_null().flatten()
+            _insert(database, boxes, batch["fid"].filter(batch["bbox"].is_valid()), xmin, xmax, ymin, ymax)
+        extent, n_rows = union_of([extent, extent_of(batch["bbox"])]), n_rows + len(batch)
+    for code in {LONLAT, epsg} - {-1}:
+        system = (crs_definitions.name(code), code, code, crs_definitions.wkt(code))
+        database.execute("INSERT INTO gpkg_spatial_ref_sys VALUES (?, ?, 'EPSG', ?, ?, NULL)", system)
+    contents = (layer, layer, changed, *(extent or [None] * 4), epsg)
+    database.execute("INSERT INTO gpkg_contents VALUES (?, 'features', ?, '', ?, ?, ?, ?, ?, ?)", contents)
+    database.execute("INSERT INTO gpkg_geometry_columns VALUES (?, 'geom', 'GEOMETRY', ?, 0, 0)", (layer, epsg))
+    if index:
+        database.execute("INSERT INTO gpkg_extensions VALUES (?, 'geom', ?, ?, ?)", (layer, *_INDEX_EXTENSION))
+        for name, (event, condition, action) in _INDEX_TRIGGERS.items():
+            trigger, action = _identifier(f"rtree_{layer}_geom_{name}"), action.format(index=boxes)
+            database.execute(f"CREATE TRIGGER {trigger} AFTER {event} ON {table} WHEN {condition} BEGIN {action} END")
+    database.commit()
+    return n_rows
+
+
+def _insert(database: sqlite3.Connection, table: str, *columns: pa.Array) -> None:
+    statement = f"INSERT INTO {table} VALUES ({', '.join('?' * len(columns))})"
+    database.executemany(statement, zip(*(column.to_pylist() for column in columns)))
 
 
 GEOPACKAGE = FileFormat(

@@ -26,8 +26,18 @@ from plinth.kernels.crs import LONLAT
 from plinth.operators.features import Bounds, filter_bbox, normalize_geometry, row_epsg
 from plinth.session import prepare, stored_for_join
 from plinth.sources import crs_definitions
-from plinth.sources.decoding import BrokenFile, Decoded, FileFormat, Source, attribute_columns, decode, describe
-from plinth.sources.outputs import Run, recorded_files, with_placeholders
+from plinth.sources.decoding import (
+    BrokenFile,
+    Decoded,
+    FileFormat,
+    Source,
+    attribute_columns,
+    decode,
+    describe,
+    parsing,
+    stored_name,
+)
+from plinth.sources.outputs import Run, in_place, recorded_files, with_placeholders
 
 VERSION = "1.1.0"
 
@@ -42,6 +52,9 @@ class Encoding:
     geo: bool = True
 
 
+PLAIN = Encoding(geo=False)
+
+
 def write_dataset(
     features: DataFrame,
     root: str,
@@ -81,12 +94,16 @@ def read_dataset(spark: SparkSession, root: str | Sequence[str], schema: StructT
     """All files under a folder, or under chosen folders of a dataset, as one table.
 
     Without a ``schema``, the columns of all files are merged, the geometry column is normalised and the
-    coordinate system is taken from the first file.
+    coordinate system is taken from the first file. Of chosen folders, those that do not exist are empty.
     """
-    roots = list(map(storage.normalized, [root] if isinstance(root, str) else root))
+    roots = list(map(storage.normalized, [root] if isinstance(root, str) else filter(storage.exists, root)))
+    return _read_files(spark, roots, schema)
+
+
+def _read_files(spark: SparkSession, roots: Sequence[str], schema: StructType | str | None = None) -> DataFrame:
     reader = prepare(spark).read.option("recursiveFileLookup", True)
     if schema is not None:
-        return reader.schema(schema).parquet(*filter(storage.exists, roots))
+        return reader.schema(schema).parquet(*roots)
     table = reader.option("mergeSchema", True).parquet(*roots)
     return normalize_geometry(table, _ParquetReader(Source("", None, min(table.inputFiles()), 0, "")).facts()["epsg"])
 
@@ -96,22 +113,27 @@ def read_window(spark: SparkSession, root: str, window: Bounds) -> DataFrame:
     xmin, ymin, xmax, ymax = window
     files, extent = recorded_files(spark, root), F.col("extent")
     met = files.where((extent[0] <= xmax) & (extent[1] <= ymax) & (extent[2] >= xmin) & (extent[3] >= ymin))
-    paths = [path for (path,) in met.select("path").collect() if storage.exists(path)]
-    return filter_bbox(read_dataset(spark, paths or root), window)
+    if paths := [path for (path,) in in_place(met).select("path").collect()]:
+        return filter_bbox(_read_files(spark, paths), window)
+    any_file = in_place(files).first()
+    return _read_files(spark, [any_file.path if any_file else root]).limit(0)
 
 
-def with_stored_position(dataset: DataFrame, files: DataFrame, *file_columns: str) -> DataFrame:
+def with_stored_position(dataset: DataFrame, files: DataFrame) -> DataFrame:
     """Add ``row_no``, a row's position in its output across all of its files, to rows from ``read_dataset``.
 
-    ``files`` lists the dataset's files, of which ``file_columns`` are added too.
+    ``files`` lists the dataset's files.
     """
-    earlier = Window.partitionBy("output").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select(
-        F.col("file_name").alias("_file"), F.sum("n_rows").over(earlier).alias("_start"), *file_columns
-    )
+    starts = files.select(F.col("file_name").alias("_file"), first_row().alias("_start"))
     rows = dataset.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS row_no")
     rows = rows.join(stored_for_join(starts), "_file")
-    return rows.withColumn("row_no", F.expr("row_no + coalesce(_start, 0)")).drop("_file", "_start")
+    return rows.withColumn("row_no", F.expr("row_no + _start")).drop("_file", "_start")
+
+
+def first_row() -> Column:
+    """In a list of a dataset's files: how many rows of the same output come before each."""
+    earlier = Window.partitionBy("output").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("n_rows").over(earlier), F.lit(0))
 
 
 def read_geoparquet(files: DataFrame, attributes: str | None = None, systems: Sequence[int] | None = None) -> Decoded:
@@ -131,9 +153,10 @@ def _write_partition(batches: Batches, run: Run, columns: list[str], encoding: E
     for number, (output, key_values, first, rows) in enumerate(run.outputs(batches)):
         file = posixpath.join(output, f"part-{partition:07d}-{number}-{run.id}.parquet")
         own = json.loads(first["_columns"][0].as_py()) if "_columns" in first.column_names else columns
-        groups = in_batches_of((part.select(own) for part in rows), encoding.row_group_rows)
-        epsg = first["_epsg"][0].as_py()
-        written = _write_file(f"{run.folder}/{file}", first.select(own).schema, groups, epsg, encoding)
+        names, epsg = list(map(stored_name, own)), first["_epsg"][0].as_py()
+        groups = in_batches_of((part.select(own).rename_columns(names) for part in rows), encoding.row_group_rows)
+        schema = first.select(own).rename_columns(names).schema
+        written = _write_file(f"{run.folder}/{file}", schema, groups, epsg, encoding)
         receipts.append(run.receipt(output, key_values, file, *written))
     run.record(receipts)
 
@@ -169,6 +192,7 @@ def _geo_metadata(epsg: int | None, has_bbox: bool, extent: list[float] | None)
 
 
 class _ParquetReader:
+    @parsing("Parquet footer")
     def __init__(self, source: Source):
         self.part_bytes, self.file = source.part_bytes, pq.ParquetFile(source.open())
         self.schema, footer = self.file.schema_arrow, self.file.metadata
@@ -179,6 +203,7 @@ class _ParquetReader:
         candidates = ("geometry", "geom", self.geo.get("primary_column"))
         self.geometry = next((name for name in candidates if name in self.schema.names), None)
 
+    @parsing("geo metadata")
     def facts(self) -> dict:
         code = ((self.primary["crs"] or {}).get("id") or {}).get("code") if "crs" in self.primary else "CRS84"
         return {
@@ -211,13 +236,13 @@ class _ParquetReader:
 
     def read(self, part: list) -> Iterator[pa.Table]:
         first_row, groups = part
-        names = [name for name, _ in self.attributes()]
-        table = self.file.read_row_groups(groups, [*names, self.geometry], use_threads=False)
+        with parsing("Parquet data"):
+            table = self.file.read_row_groups(groups, use_threads=False)
         yield pa.table({
             "row_no": pa.arange(first_row, first_row + len(table)),
             "epsg": pa.repeat(self.facts()["epsg"], len(table)),
             "geometry": table[self.geometry],
-            **attribute_columns((name, table[name]) for name in names),
+            **attribute_columns((name, table[name]) for name in table.column_names if name != self.geometry),
         })
 
 

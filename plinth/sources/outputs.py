@@ -94,6 +94,11 @@ def recorded_files(spark: SparkSession, root: str) -> DataFrame:
     return _files(_receipts(spark, root), root, None)
 
 
+def in_place(files: DataFrame) -> DataFrame:
+    """The recorded files that are on storage with their recorded size, as the tasks find them."""
+    return files.where(_size_on_storage("path") == F.col("size_bytes"))
+
+
 def finished_files(spark: SparkSession, root: str, keys: str | StructType | None = None) -> DataFrame:
     """``output``, ``file_name``, ``path``, ``size_bytes``, ``n_rows`` and ``keys`` of every finished output's files."""
     files = _files(_receipts(spark, root), root, keys)

@@ -9,28 +9,64 @@ import os
 import posixpath
 import time
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import cache
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from functools import cache, lru_cache
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import SparkContext, TaskContext
+from pyspark.errors import PySparkRuntimeError
+from pyspark.sql import SparkSession
 
 _STAGING = ".work/staging/"
 _MERGE = "merge"
+# Up to this many entries of a folder are moved by the driver; more are shared among tasks.
+_DRIVER_RENAMES, _DRIVER_COPIES = 2000, 4
 
 
 def normalized(path: str | os.PathLike) -> str:
-    """An absolute path for a mounted folder, a URI for any other."""
-    path = os.fspath(path)
+    """A form of the path that means the same to Spark and to Arrow.
+
+    A path without a scheme lies on Spark's default file system. Only where that is the local one are
+    mounted folders written without their scheme.
+    """
+    path, home = os.fspath(path), _remote_home(SparkContext._active_spark_context)
     if path.startswith("file:"):
-        return os.path.abspath(unquote(urlsplit(path).path))
-    return path.rstrip("/") if "://" in path else os.path.abspath(path)
+        return f"file://{urlsplit(path).path.rstrip('/')}" if home else local_path(path)
+    if "://" in path:
+        return path.rstrip("/")
+    if not home:
+        return os.path.abspath(path)
+    scheme, authority, folder, *_ = urlsplit(home)
+    return f"{scheme}://{authority}{posixpath.normpath(posixpath.join(folder, path))}"
 
 
 def is_mounted(path: str) -> bool:
-    return "://" not in normalized(path)
+    return normalized(path).startswith(("/", "file:"))
+
+
+def local_path(path: str) -> str:
+    """A mounted path as the operating system names it."""
+    return os.path.abspath(unquote(urlsplit(path).path) if path.startswith("file:") else path)
+
+
+def _session() -> SparkSession | None:
+    try:
+        return None if TaskContext.get() else SparkSession.active()
+    except PySparkRuntimeError:
+        return None
+
+
+@lru_cache(maxsize=1)
+def _remote_home(context: SparkContext | None) -> str | None:
+    """The folder against which Spark resolves paths without a scheme, unless it is a local one."""
+    if context is None:
+        return None
+    default = context._jvm.org.apache.hadoop.fs.FileSystem.get(context._jsc.hadoopConfiguration())
+    home = default.getWorkingDirectory().toString()
+    return None if home.startswith("file:") else home
 
 
 @cache
@@ -39,9 +75,9 @@ def _filesystem(scheme: str, authority: str) -> tuple[fs.FileSystem, str]:
 
 
 def resolve(path: str) -> tuple[fs.FileSystem, str]:
-    if is_mounted(path):
-        return fs.LocalFileSystem(), normalized(path)
-    parts = urlsplit(path)
+    parts = urlsplit(path := normalized(path))
+    if parts.scheme in ("", "file"):
+        return fs.LocalFileSystem(), local_path(path)
     filesystem, base = _filesystem(parts.scheme, parts.netloc)
     return filesystem, base.rstrip("/") + parts.path
 
@@ -114,8 +150,12 @@ def temporary_folder(parent: str) -> Iterator[str]:
     folder = f"{parent}/.spool-{uuid.uuid4().hex}"
     filesystem, inner = resolve(folder)
     filesystem.create_dir(inner)
-    yield folder
-    filesystem.delete_dir(inner)
+    try:
+        yield folder
+    finally:
+        # Tasks of a failed job may still be writing here, which must not hide why the job failed.
+        with suppress(OSError):
+            filesystem.delete_dir(inner)
 
 
 @contextmanager
@@ -154,9 +194,11 @@ def recover(target: str) -> None:
 def _publish(source: str, target: str, superseded: str, depth: int) -> None:
     if depth != 0 and is_folder(source) and is_folder(target):
         # Bookkeeping (names that start with an underscore) goes last and is only ever added to.
-        for name in _data_first(source):
+        def publish_child(name: str) -> None:
             below = -1 if name.startswith("_") else depth - 1
             _publish(f"{source}/{name}", f"{target}/{name}", f"{superseded}/{name}", below)
+
+        _for_each_child(source, publish_child)
         return
     # Where folders move file by file, a note tells a later attempt that what it finds in place is new.
     cleared = f"{superseded}.cleared"
@@ -167,8 +209,28 @@ def _publish(source: str, target: str, superseded: str, depth: int) -> None:
     _move(source, target)
 
 
-def _data_first(folder: str) -> list[str]:
-    return sorted(children(folder), key=lambda name: name.startswith("_"))
+def _for_each_child(folder: str, move: Callable[[str], None]) -> None:
+    """Move a folder's data, and only then its bookkeeping, in parallel where that is worth a job."""
+    names, most = children(folder), _DRIVER_RENAMES if _renames_folders(folder) else _DRIVER_COPIES
+    for bookkeeping in (False, True):
+        own = [name for name in names if name.startswith("_") == bookkeeping]
+        if len(own) > most and (spark := _session()):
+            _move_in_tasks(spark, folder, own, move)
+        else:
+            for name in own:
+                move(name)
+
+
+def _move_in_tasks(spark: SparkSession, folder: str, names: Sequence[str], move: Callable[[str], None]) -> None:
+    def move_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            # A retried task finds some of its entries moved already.
+            if exists(f"{folder}/{name}"):
+                move(name)
+        return iter(())
+
+    listed = spark.createDataFrame(pa.table({"name": names})).repartition(spark.sparkContext.defaultParallelism)
+    listed.mapInArrow(move_all, "nothing int").collect()
 
 
 def _work_folder(target: str) -> str:
@@ -182,8 +244,7 @@ def _renames_folders(path: str) -> bool:
 
 def _move(source: str, target: str) -> None:
     if not _renames_folders(source) and is_folder(source):
-        for name in _data_first(source):
-            _move(f"{source}/{name}", f"{target}/{name}")
+        _for_each_child(source, lambda name: _move(f"{source}/{name}", f"{target}/{name}"))
         return
     filesystem, inner = resolve(target)
     filesystem.create_dir(posixpath.dirname(inner))

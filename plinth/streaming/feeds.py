@@ -3,14 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plinth import storage, tables
-from plinth.session import prepare, settings, task_count
+from plinth.functions.names import output_name
+from plinth.session import prepare, settings, stored, stored_with, task_count
+from plinth.sources.geoparquet import PLAIN, read_dataset, write_dataset
 from plinth.sources.outputs import publish_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_DAY = "day={day}"
 
 
 def watch(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
@@ -33,21 +35,30 @@ def replay(spark: SparkSession, data_dir: str, table: str, arrival: str, folder:
 def start(
     stream: DataFrame, each_batch: Callable[[DataFrame, int], None], checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Run a batch every ``interval``; without one, work off what has arrived and stop.
-
-    State is kept in RocksDB unless the session says otherwise, since no watermark bounds it.
-    """
+    """Run a batch every ``interval``; without one, work off what has arrived and stop."""
     spark = stream.sparkSession
-    state = {
-        _STATE_STORE: spark.conf.get(_STATE_STORE, None) or _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": task_count(spark),
-    }
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with settings(spark, state):
+    with settings(spark, {"spark.sql.shuffle.partitions": task_count(spark)}):
         return (
             stream.writeStream.foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .start()
         )
+
+
+def first_deliveries(events: DataFrame, seen: str, batch: int) -> DataFrame:
+    """The events of a batch that no earlier batch had, each once, however late they come.
+
+    The ids taken are kept in the table ``seen`` by the day of their ``event_time``, which all deliveries
+    of an event share. So the stream holds no state, and a batch reads only the days that it touches.
+    A repeated batch gets the same events again.
+    """
+    dated = events.dropDuplicates(["event_id"]).withColumn("day", F.to_date("event_time"))
+    dated, found = stored_with(dated, days=F.collect_set(output_name(_DAY)))
+    storage.recover(seen)
+    taken = read_dataset(events.sparkSession, [f"{seen}/{day}" for day in found["days"]], "event_id bigint, batch bigint")
+    new = stored(dated.join(taken.where(F.col("batch") < batch), "event_id", "left_anti"))
+    ids = new.select("day", "event_id", F.lit(batch).cast("long").alias("batch"))
+    write_dataset(ids, seen, _DAY + "/batch={batch}", encoding=PLAIN)
+    return new.drop("day")

@@ -9,7 +9,7 @@ from plinth.functions.tiles import TILE, display_zoom
 from plinth.functions.values import finite
 from plinth.operators.picking import by_district, in_districts_of, pick
 from plinth.operators.tiling import with_tile, with_world_position
-from plinth.plans.viewer import ON_THE_MAP, clicks, with_metre_point
+from plinth.plans.viewer import CLICK, ON_THE_MAP, with_metre_point
 from plinth.session import output_folder
 from plinth.sources.geoparquet import read_dataset
 from plinth.sources.outputs import publish_batch
@@ -30,6 +30,7 @@ def start_tile_demand(events: DataFrame, output: str, interval: str | None = Non
     views = events.where(f"kind = 'view' AND event_time IS NOT NULL AND {ON_THE_MAP}").where(finite("zoom"))
     views = with_tile(with_world_position(views, "lon", "lat").withColumn("z", display_zoom("zoom"))).selectExpr(
         "event_id",
+        "event_time",
         "session_id",
         "date(event_time) AS view_day",
         "hour(event_time) AS view_hour",
@@ -38,16 +39,16 @@ def start_tile_demand(events: DataFrame, output: str, interval: str | None = Non
     )
 
     def count(batch: DataFrame, number: int) -> None:
-        counts = batch.groupBy(*_HOUR_AND_TILE, "session_id").agg(
+        counts = feeds.first_deliveries(batch, f"{output}/seen", number).groupBy(*_HOUR_AND_TILE, "session_id").agg(
             F.count("*").alias("n_views"), F.count_if("late").alias("n_late")
         )
         publish_batch(counts, f"{output}/demand", number)
 
-    return feeds.start(views.dropDuplicates(["event_id"]), count, f"{output}/checkpoint", interval)
+    return feeds.start(views, count, f"{output}/checkpoint", interval)
 
 
 def tile_demand(spark: SparkSession, output: str) -> DataFrame:
-    return read_dataset(spark, f"{output}/demand", _DEMAND).groupBy(*_HOUR_AND_TILE).agg(
+    return read_dataset(spark, [f"{output}/demand"], _DEMAND).groupBy(*_HOUR_AND_TILE).agg(
         F.sum("n_views").alias("n_views"),
         F.countDistinct("session_id").alias("n_sessions"),
         F.sum("n_late").alias("n_late"),
@@ -83,15 +84,16 @@ def start_building_picks(
     filed = by_district(buildings.select("fid", "country", "geometry"))
 
     def match(batch: DataFrame, number: int) -> None:
-        points = with_metre_point(batch)
+        points = with_metre_point(feeds.first_deliveries(batch, f"{output}/seen", number))
         picks = pick(points, in_districts_of(points, filed), ["country"])
         publish_batch(picks.select("event_id", "session_id", "fid", "country"), f"{output}/picks", number)
 
-    return feeds.start(clicks(events), match, f"{output}/checkpoint", interval)
+    clicks = events.where(CLICK).select("event_id", "event_time", "session_id", "lon", "lat")
+    return feeds.start(clicks, match, f"{output}/checkpoint", interval)
 
 
 def building_picks(spark: SparkSession, output: str) -> DataFrame:
-    picks = read_dataset(spark, f"{output}/picks", _PICKS).groupBy("fid", "country")
+    picks = read_dataset(spark, [f"{output}/picks"], _PICKS).groupBy("fid", "country")
     return picks.agg(F.count("*").alias("n_clicks"), F.countDistinct("session_id").alias("n_sessions"))
 
 

@@ -18,7 +18,6 @@ LOW_LIMITS = {
     "spark.plinth.maxGroupRows": 25,
     "spark.plinth.maxBroadcastBytes": 2000,
     "spark.plinth.maxInlineFileBytes": 4000,
-    "spark.plinth.maxGeoPackageBytes": 50_000,
 }
 
 

@@ -17,6 +17,8 @@ from plinth.tables import SCHEMAS
 from tests import plain, plain_files
 
 ATTRIBUTES = ("id", "id_source", "height", "age", "type")
+# Five kilometres square in the largest city.
+CITY_WINDOW = (4149980.0, 2699980.0, 4154980.0, 2704980.0)
 
 
 class Feature(SimpleNamespace):
@@ -218,6 +220,18 @@ def must_show(shape):
     return plain.area(plain.clipped(shape, 0, 4096)) >= 64
 
 
+def executed_plans(spark, action):
+    """The physical plans of all the queries that an action runs."""
+    store, bus = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.range(1).collect()
+    bus.waitUntilEmpty()
+    before = store.executionsList().last().executionId()
+    action()
+    bus.waitUntilEmpty()
+    numbers = range(before + 1, store.executionsList().last().executionId() + 1)
+    return [store.execution(number).get().physicalPlanDescription() for number in numbers]
+
+
 def attributes(row):
     return tuple(getattr(row, name) for name in ATTRIBUTES)
 

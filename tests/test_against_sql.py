@@ -1,19 +1,22 @@
 """The jobs that SQL can state give the same rows as DuckDB."""
 
+from functools import partial
+
 import pytest
 
 from plinth.plans import attributes, corrections, inventory
 from plinth.streaming import deliveries, map_usage
 from tests.support import Tables, assert_rows, reported
 
+REQUESTS = {"listed": ("XME", "XAL", "XAL", "XBR", "XOR", "QSO", "xce", "ZZZ"), "all": None}
 REPORTS = {
     attributes.attribute_summary: attributes.ATTRIBUTE_SUMMARY_SQL,
     attributes.attribute_histograms: attributes.ATTRIBUTE_HISTOGRAMS_SQL,
-    attributes.apply_style: attributes.APPLY_STYLE_SQL,
+    partial(attributes.apply_style, styles=("Height", "Construction year", "Type", "Roof")): attributes.APPLY_STYLE_SQL,
     attributes.feature_properties: attributes.FEATURE_PROPERTIES_SQL,
     attributes.filter_licence: attributes.FILTER_LICENCE_SQL,
     inventory.read_manifest: inventory.MANIFEST_SQL,
-    inventory.select_countries: inventory.SELECT_COUNTRIES_SQL,
+    partial(inventory.select_countries, requests=REQUESTS, exclude=("XBR", "ZZY")): inventory.SELECT_COUNTRIES_SQL,
     inventory.source_keys: inventory.SOURCE_KEYS_SQL,
     inventory.storage_report: inventory.STORAGE_REPORT_SQL,
     inventory.pending_partitions: inventory.PENDING_PARTITIONS_SQL,

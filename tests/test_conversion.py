@@ -75,6 +75,9 @@ def test_convert_compact(data, tmp_path):
     assert (
         declared == {f"file_id={file.file_id}": package.layers[0].epsg for file, package in data.downloads if package}
     )
+    footers = [pq.read_metadata(path) for path in tmp_path.glob("data/*/*.parquet")]
+    groups = [footer.row_group(number) for footer in footers for number in range(footer.num_row_groups)]
+    assert {group.column(0).compression for group in groups} == {"ZSTD"} and max(g.num_rows for g in groups) <= 100_000
     assert_rows(data.run(conversion.convert_compact, tmp_path), expected)
 
 
@@ -114,8 +117,12 @@ def test_write_flatgeobuf_and_its_rerun(data, tmp_path):
     assert_rows(data.run(conversion.write_flatgeobuf, tmp_path), expected)
     assert snapshot(tmp_path, "*.fgb") == before
 
+    for path in before:
+        plain_files.read_flatgeobuf(path.read_bytes(), pytest.importorskip("flatbuffers"), check_index=True)
+
+    conversion.to_flatgeobuf(inputs.downloads(data.spark, data.folder), str(tmp_path / "in_order"), index=False)
     for file, package in (pair for pair in data.downloads if pair[1]):
-        (path,) = tmp_path.glob(f"data/{file.file_id}/*.fgb")
+        (path,) = tmp_path.glob(f"in_order/data/{file.file_id}/*.fgb")
         epsg, features = plain_files.read_flatgeobuf(path.read_bytes(), pytest.importorskip("flatbuffers"))
         names = {name for layer in package.layers for name in layer.names}
         for (values, shape, multi), source in zip(features, (f for f in package.features if f.shape), strict=True):
@@ -211,6 +218,7 @@ def test_write_geopackage(data, tmp_path):
     features = [f for path in paths for f in plain_files.read_geopackage(path.name, path.read_bytes()).features]
     assert_rows(((f.fid, *attributes(f), f.wkb) for f in features), map(stored, data.buildings))
     assert {f.epsg for f in features} == {3035}
+    assert all(zipfile.ZipFile(path).namelist() == [path.stem] for path in paths)
     assert (
         {
             member.compress_type for path in paths for member in zipfile.ZipFile(path).infolist()
@@ -237,7 +245,7 @@ def test_download_extract(data, tmp_path, countries, min_height):
         return wanted and "OTHER-LICENSE" not in b.source_name and any(plain.meets(b.lonlat, u.shape) for u in area)
 
     chosen = list(filter(selected, data.usable))
-    found = data.run(exports.download_extract, tmp_path, countries, min_height=min_height)
+    found = data.run(exports.download_extract, tmp_path, countries, "residential", min_height)
     assert_rows(found, ((b.fid, b.country, b.id, b.height, b.age, *plain.box(b.lonlat)) for b in chosen))
     content = (tmp_path / "data/flatgeobuf/buildings.fgb").read_bytes()
     _, features = plain_files.read_flatgeobuf(content, pytest.importorskip("flatbuffers"), check_index=True)

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from plinth.kernels import crs, h3, hilbert, mvt, predicates, wkb
 from plinth.kernels.repair import make_valid
+from plinth.operators.tile_fitting import nearest_earlier
 from tests import plain, plain_files
 from tests.support import assert_valid
 
@@ -77,6 +78,7 @@ def test_repair_makes_random_scribbles_valid_and_keeps_their_region(spark, size)
 
 def test_known_points_convert_within_a_millimetre():
     places = {4326: (5, 50), 3035: (3962799.451, 2999718.853), 3857: (556597.454, 6446275.841)}
+    places |= {32631: (643329.124, 5540547.370), 25831: (643329.124, 5540547.370), 3034: (3654072.122, 2596848.660)}
     for source, (x, y) in places.items():
         for target, expected in places.items():
             found = np.ravel(crs.convert([x], [y], np.array([source]), target))
@@ -137,7 +139,31 @@ def test_vector_tiles_read_back_and_merge(features):
     expected = [
         ({k: v for k, v in zip("snb", values) if v is not None}, plain.rings(shape)) for shape, *values in features
     ]
-    merged = mvt.merge_tiles(tiles)
+    (merged,) = mvt.ParsedTiles(tiles).merged(np.array([2])).to_pylist()
     assert plain_files.read_tile(merged) == {"a": expected}
-    assert [properties for properties, _ in next(mvt.read_layers(merged)).decoded()] == [p for p, _ in expected]
+    for name, column in zip("snb", columns):
+        values, places = mvt.ParsedTiles([merged]).property(name)
+        assert [None if place is None else values[place] for place in places.to_pylist()] == list(column)
+    first, n_values = mvt.layer_part(commands[:1], {name: own[:1] for name, own in attributes.items()}, 0)
+    parts = first + mvt.layer_part(commands[1:], {name: own[1:] for name, own in attributes.items()}, n_values)[0]
+    assert plain_files.read_tile(mvt.layer_head("a", "snb", len(parts)) + parts) == {"a": expected}
     assert (mvt.from_commands(commands).x == drawn.x).all() and list(mvt.count_features(merged)) == [("a", len(own))]
+
+
+@pytest.mark.parametrize("epsg", crs.GRIDS)
+def test_every_grid_inverts_and_puts_its_meridian_at_the_false_easting(epsg):
+    grid = crs.GRIDS[epsg]
+    lon, lat = grid.origin_lon + np.array([0, -2.9, 2.9]), np.array([46.5, 30, 71]) * (-1 if epsg > 32700 else 1)
+    x, y = grid.from_lonlat(lon, lat)
+    assert np.allclose(grid.to_lonlat(x, y), (lon, lat), rtol=0, atol=2e-8)
+    assert x[0] == pytest.approx({3034: 4e6, 2154: 7e5}.get(epsg, 5e5)) and (y > 0).all()
+
+
+@examples
+@given(st.lists(st.tuples(st.integers(0, 2), *[st.integers(0, 6) | st.integers(-160, 8352)] * 2), min_size=1, max_size=60))
+def test_the_nearest_earlier_point_is_exact(own):
+    own.sort(key=lambda point: point[0])
+    for row, (neighbour, squared) in enumerate(zip(*nearest_earlier(*np.array(own).T))):
+        group, x, y = own[row]
+        earlier = {n: (x - a) ** 2 + (y - b) ** 2 for n, (other, a, b) in enumerate(own[:row]) if other == group}
+        assert earlier[neighbour] == squared == min(earlier.values()) if earlier else neighbour == -1

@@ -8,10 +8,9 @@ import pyarrow.parquet as pq
 from plinth import tables
 from plinth.operators.features import cleaned
 from plinth.plans import comparisons, partitioning
-from plinth.plans.windows import CITY_WINDOW
 from plinth.sources.geoparquet import read_dataset
 from tests import plain
-from tests.support import assert_rows, snapshot
+from tests.support import CITY_WINDOW, assert_rows, snapshot
 
 
 def extent_of(buildings):
@@ -47,7 +46,7 @@ def test_partition_by_country_replaces_only_that_country(data, tmp_path):
     expected = (
         (country, len(own), plain.total(b.height for b in own), *extent_of(own)) for country, own in kept.items()
     )
-    assert_rows(data.run(partitioning.partition_by_country, tmp_path), expected)
+    assert_rows(data.run(partitioning.partition_by_country, tmp_path, relicensed="XBR"), expected)
 
     root = tmp_path / "data"
     before = snapshot(root, "*.parquet")
@@ -124,7 +123,7 @@ def test_ordering_comparison(data):
 
 
 def test_format_benchmark(data, tmp_path):
-    found, expected = data.run(comparisons.format_benchmark, tmp_path), []
+    found, expected = data.run(comparisons.format_benchmark, tmp_path, CITY_WINDOW), []
     for country, own in plain.grouped(data.buildings, lambda b: b.country).items():
         hits = sum(b.country == country for b in data.in_window(CITY_WINDOW))
         answers = len(own), *plain.low_high_mean(b.height for b in own), hits

@@ -1,5 +1,7 @@
 """Streams and merges that are stopped halfway end with the same result as those that are not."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -34,12 +36,14 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(shared_tables
     assert_rows(shared_tables.run(job, tmp_path), shared_tables.run(job))
 
 
-def test_a_stopped_merge_is_completed_and_a_repeated_one_writes_nothing(data, tmp_path, monkeypatch):
+def test_a_small_merge_rewrites_nothing_and_a_stopped_compaction_is_completed(data, tmp_path, monkeypatch):
     root, edits = tmp_path / "buildings", tables.load(data.spark, data.folder, "building_edits")
-    table = corrections.BuildingTable(data.spark, str(root))
-    per_country = len(data.buildings) // len({b.country for b in data.buildings})
-    table.create(tables.load(data.spark, data.folder, "buildings"), rows_per_folder=per_country // 8)
-    first, move, budget = snapshot(root, "*.parquet"), storage._move, iter(range(3))
+    table = corrections.BuildingTable(data.spark, str(root), max_edit_share=10)
+    table.create(tables.load(data.spark, data.folder, "buildings"))
+    first, move, budget = snapshot(root / "base", "*.parquet"), storage._move, iter(range(3))
+    table.merge(edits)
+    assert snapshot(root / "base", "*.parquet") == first
+    assert_rows(table.read().collect(), data.sql(corrections.UPSERT_BUILDINGS_SQL))
 
     def failing_move(source, target):
         if next(budget, None) is None:
@@ -48,13 +52,26 @@ def test_a_stopped_merge_is_completed_and_a_repeated_one_writes_nothing(data, tm
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(storage, "_move", failing_move)
-        table.merge(edits)
+        table.compact()
     assert_rows(data.run(corrections.upsert_buildings, tmp_path), data.sql(corrections.UPSERT_BUILDINGS_SQL))
     merged = snapshot(root, "*.parquet")
-    assert merged.items() & first.items()
+    assert not first.items() <= merged.items()
     table.merge(edits)
     assert snapshot(root, "*.parquet") == merged
     invalid = data.sql(
         "SELECT edit_id FROM building_edits WHERE (op IN ('upsert', 'delete') AND edited_at IS NOT NULL) IS NOT TRUE"
     )
     assert_rows(data.spark.read.parquet(str(tmp_path / "invalid_edits")).select("edit_id").collect(), invalid)
+
+
+def test_compaction_rewrites_only_the_countries_that_change(shared_tables, tmp_path):
+    spark, building = shared_tables.spark, next(b for b in shared_tables.buildings if b.country == "XME")
+    table = corrections.BuildingTable(spark, str(tmp_path / "table"), max_edit_share=0)
+    table.create(tables.load(spark, shared_tables.folder, "buildings"))
+    before = snapshot(tmp_path / "table/base", "*.parquet")
+    for edit_id, op, day in ((1, "delete", 2), (2, "upsert", 1)):
+        edit = (edit_id, building.fid, op, datetime(2026, 3, day), None, "XAL", *[None] * 7)
+        table.merge(spark.createDataFrame([edit], tables.SCHEMAS["building_edits"]))
+    rewritten = before.items() ^ snapshot(tmp_path / "table/base", "*.parquet").items()
+    assert {path.parent.name for path, _ in rewritten} == {"country=XME"}
+    assert table.read().count() == len(shared_tables.buildings) - 1

@@ -8,7 +8,7 @@ import numpy as np
 from plinth.plans import viewer, windows
 from plinth.streaming import map_usage
 from tests import plain, plain_files
-from tests.support import assert_rows, snapshot
+from tests.support import CITY_WINDOW, assert_rows, snapshot
 
 
 def hits_of(data, click):
@@ -17,8 +17,8 @@ def hits_of(data, click):
 
 
 def test_filter_bbox(data):
-    expected = ((b.fid, b.country, b.id, b.height, b.age, b.type) for b in data.in_window(windows.CITY_WINDOW))
-    assert_rows(data.run(windows.filter_bbox), expected)
+    expected = ((b.fid, b.country, b.id, b.height, b.age, b.type) for b in data.in_window(CITY_WINDOW))
+    assert_rows(data.run(windows.filter_bbox, CITY_WINDOW), expected)
 
 
 def test_count_in_windows(data):

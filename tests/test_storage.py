@@ -15,7 +15,8 @@ from plinth.operators.features import cleaned
 from plinth.sources.assembly import Block, Span
 from plinth.sources.geoparquet import read_dataset, write_dataset
 from plinth.sources.outputs import finished_files
-from plinth.sources.zip_archive import zip_layout, zip_member
+from plinth.sources.zip_archive import deflated, zip_layout
+from tests.support import executed_plans
 
 
 def contents(folder):
@@ -95,17 +96,34 @@ def test_odd_key_values_get_distinct_folders_inside_the_dataset(spark, tmp_path)
     assert {row.key for row in finished_files(spark, root, "key string").collect()} == set(values)
 
 
-def test_a_zip_member_beyond_four_gibibytes_can_be_read():
-    """The two large members are made up: they are holes in a sparse file."""
-    last = zip_member("c", b"far away", 1)
-    members = [Block(Span("hole", 0, 3 << 30), 1, {"name": name, "crc": 0, "size": 0}) for name in "ab"]
+def test_a_zip_member_beyond_four_gibibytes_has_its_sizes():
+    """The member is made up: a short deflate stream, followed by a hole in a sparse file."""
+    blocks = list(deflated("large", [Block(b"the start", 1, {})]))
+    hole = Block(Span("hole", 0, 5 << 30), 0, blocks[-1].summary | {"size": 7 << 30})
     with tempfile.TemporaryFile() as file:
-        for piece in zip_layout([*members, last._replace(content=Span("last", 0, len(last.content)))]):
-            if isinstance(piece, Span) and piece.source == "hole":
+        for piece in zip_layout([*blocks, hole]):
+            if isinstance(piece, Span):
                 file.seek(file.tell() + piece.length)
             else:
-                file.write(last.content if isinstance(piece, Span) else piece)
-        assert zipfile.ZipFile(file).read("c") == b"far away"
+                file.write(piece)
+        (member,) = zipfile.ZipFile(file).infolist()
+        assert (member.file_size, member.compress_size >> 30) == (7 << 30, 5)
+        assert zipfile.ZipFile(file).open("large").name == "large"
+
+
+def test_paths_keep_their_scheme_where_the_default_file_system_is_remote(monkeypatch):
+    monkeypatch.setattr(storage, "_remote_home", lambda context: "hdfs://name:9000/user/me")
+    expected = {"/a/b/": "hdfs://name:9000/a/b", "a": "hdfs://name:9000/user/me/a", "file:/a": "file:///a", "s3a://b/c/": "s3a://b/c"}
+    assert {path: storage.normalized(path) for path in expected} == expected
+    assert list(filter(storage.is_mounted, expected)) == ["file:/a"]
+
+
+def test_many_files_are_published_by_tasks(spark, tmp_path, monkeypatch):
+    files = {f"part-{number}": str(number) for number in range(30)}
+    publish(tmp_path / "data", OLD, 0)
+    monkeypatch.setattr(storage, "_DRIVER_RENAMES", 10)
+    assert executed_plans(spark, lambda: publish(tmp_path / "data", files, None))
+    assert contents(tmp_path / "data") == OLD | files
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

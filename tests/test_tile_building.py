@@ -3,12 +3,17 @@
 import gzip
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from plinth import tables
-from plinth.operators.features import normalize_geometry
-from plinth.plans import corrections, tile_budgets, tile_building, tile_refresh
+from plinth.operators.features import normalize_geometry, reproject
+from plinth.operators.tile_encoding import build_tiles
+from plinth.plans import conversion, corrections, tile_budgets, tile_building, tile_refresh
+from plinth.session import settings
 from tests import plain, plain_files
 from tests.support import (
     Feature,
@@ -52,6 +57,10 @@ def test_repaired_pieces_of_all_layers_are_valid(data):
     assert {row.layer for row in found} == {"ADM0", "ADM1", "buildings"}
     crossing = {b.fid for b in data.usable if len(plain.points(b.shape)) < 50 and plain.self_crossing(b.shape)}
     assert crossing and crossing <= {row.feature_id for row in found if row.repaired and row.layer == "buildings"}
+    areas = {(row.feature_id, row.z, row.x, row.y): row.area for row in found if row.layer == "buildings"}
+    simple = (b for b in data.usable if len(plain.points(b.shape)) < 50 and b.fid not in crossing)
+    for b, tile, shape in exact_pieces(simple, [17]):
+        assert_area_close(shape, areas.get((b.fid, *tile)))
 
 
 def test_build_tiles_and_its_rerun(data, tmp_path):
@@ -96,7 +105,7 @@ def test_fit_tile_bytes(data):
     tiles = plain.grouped(
         ((plain.tile_of(*b.lonlat_centre, z), b) for b in data.usable for z in range(11, 18)), lambda pair: pair[0]
     )
-    found, room = data.run(tile_budgets.fit_tile_bytes), {True: [], False: []}
+    found, room = data.run(tile_budgets.fit_tile_bytes, 4000), {True: [], False: []}
     assert_rows((row[:4] for row in found), ((*tile, len(own)) for tile, own in tiles.items()))
     for row in found:
         own = [b for _, b in tiles[row[:3]]]
@@ -112,7 +121,7 @@ def test_fit_tile_bytes(data):
                 nearest = min(math.dist(b.centre, other.centre) for other in own if other is not b)
                 room[frozenset(tile_properties(b).items()) in kept].append(nearest)
     assert np.median(room[False]) < np.median(room[True])
-    assert_rows(data.run(tile_budgets.fit_tile_bytes), found)
+    assert_rows(data.run(tile_budgets.fit_tile_bytes, 4000), found)
 
 
 def test_refreshed_tiles_equal_a_rebuild(data, tmp_path):
@@ -131,5 +140,84 @@ def test_refreshed_tiles_equal_a_rebuild(data, tmp_path):
 
     buildings = data.spark.createDataFrame([row[:-1] for row in merged], tables.SCHEMAS["buildings"])
     refreshed, rebuilt = (tile_refresh.TileTable(data.spark, str(tmp_path / name)) for name in ("tiles", "rebuilt"))
-    rebuilt.build(tile_refresh.tile_ready(normalize_geometry(buildings, 3035)))
+    rebuilt.build(normalize_geometry(buildings, 3035))
     assert_rows(refreshed.read().collect(), rebuilt.read().collect())
+
+
+def test_a_tile_of_any_number_of_buildings_keeps_them_all_if_its_bytes_fit(spark, tmp_path):
+    house = plain.wkb([plain.rectangle(4150000, 2700000, 4150020, 2700020)])
+    copies = spark.range(210_000).select(F.col("id").alias("fid"), F.lit("XME").alias("country"), F.lit(house).alias("geom"))
+    copies.write.parquet(str(tmp_path / "buildings.parquet"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tile_budgets, "BUILDING_ZOOMS", (14, 14))
+        (tile,) = tile_budgets.fit_tile_bytes(spark, str(tmp_path)).collect()
+    assert (tile.n_input, tile.n_kept, tile.full_bytes) == (210_000, 210_000, len(tile.data))
+
+
+def test_no_boundary_is_dropped_from_a_heavy_tile(spark):
+    unit = plain.wkb([plain.rectangle(5, 45, 6, 46)])
+    name = "array_join(transform(sequence(1, 200), n -> sha2(string(1000 * id + n), 512)), '') AS name"
+    units = spark.range(50).selectExpr("id", name, f"X'{unit.hex()}' AS geom", "'ADM1' AS layer", "0 AS min_zoom", "0 AS max_zoom")
+    units = reproject(normalize_geometry(units, 4326), 3857, "metre_key")
+    (tile,) = build_tiles(units, [], tile_building.outline_content(["name"], ["id"])).collect()
+    assert tile.n_features == 50 and len(tile.gzipped) > 500_000
+
+
+@pytest.mark.parametrize("max_bytes", [4000, 600])
+def test_generalised_tiles_account_for_every_shape(data, tmp_path, max_bytes):
+    found = data.run(tile_building.generalise_tileset, tmp_path, max_features=20, max_bytes=max_bytes)
+    n_input, tiny, large = Counter(), plain.grouped([], None), plain.grouped([], None)
+    for (country, layer), (zooms, features) in planned(data).items():
+        for b, z in ((b, z) for b in features for z in zooms if layer == "buildings"):
+            tiles, area = plain.candidate_tiles(b.mercator, z), plain.area(b.mercator) * (4096 * 2**z / plain.WORLD) ** 2
+            if replaced := b.area > 0 and area < 4:
+                tiny[country, *plain.tile_of(*b.lonlat_centre, z)].append(area)
+            for tile in tiles:
+                n_input[country, *tile] += 1
+                large[country, *tile] += [] if replaced else [plain.in_units(b.mercator, *tile)]
+    assert {row[:4]: row.n_input for row in found} == n_input
+    for row in found:
+        assert row.n_tiny == len(tiny[row[:4]]) and abs(row.n_squares - sum(tiny[row[:4]]) / 4) <= 0.51
+        assert row.n_shapes == row.n_features + row.n_merged + row.n_dropped
+        assert sum(map(must_show, large[row[:4]])) <= row.n_shapes - row.n_squares <= len(large[row[:4]])
+        features = plain_files.read_tile(gzip.decompress(row.data))["buildings"] if row.data else []
+        assert len(features) == row.n_features <= 20 and len(row.data or b"") <= max_bytes
+        if row.n_dropped:
+            assert row.n_features <= 1
+            assert len(row.data or b"") >= max_bytes / 2 or row.n_shapes < 30
+            continue
+        areas = [plain.ring_area(ring) for _, rings in features for ring in rings]
+        assert areas.count(4) >= row.n_squares and sum(area > 0 for area in areas) >= row.n_shapes
+        pieces = [plain.clipped(shape) for shape in large[row[:4]]]
+        assert sum(areas) >= 4 * row.n_squares + sum(max(plain.area(p) - 2 * plain.perimeter(p), 0) for p in pieces)
+    assert any(row.n_merged for row in found) and any(row.n_squares for row in found)
+    thinned = data.spark.read.parquet(*map(str, tmp_path.glob("archives/_thinned/*/*/*.parquet")))
+    assert thinned.count() == sum(row.n_features < row.n_shapes for row in found)
+    if max_bytes == 4000:
+        with settings(data.spark, {"spark.plinth.maxGroupRows": 10**6}):
+            assert_rows(data.run(tile_building.generalise_tileset, max_features=20, max_bytes=max_bytes), found)
+        assert_rows(data.run(tile_building.generalise_tileset, tmp_path), found)
+    else:
+        assert any(row.n_dropped for row in found)
+
+
+def test_converted_files_are_tiled_up_to_a_zoom_that_needs_no_thinning(data, tmp_path):
+    rows = conversion.read_converted(tables.load(data.spark, data.folder, "converted_files")).rows.collect()
+    features = (Feature(country=row.country, epsg=row.epsg, shape=plain.parse(row.geometry)) for row in rows)
+    expected = []
+    for country, own in plain.grouped((f for f in features if f.shape), lambda f: f.country).items():
+        centres = (plain.to_europe(*f.centre) if f.epsg == 4326 else f.centre for f in own)
+        points = sorted({tuple(map(math.floor, centre)) for centre in centres}, key=lambda point: plain.hilbert(*point, 23))
+        logs = [math.log2(math.dist(a, b)) for a, b in pairwise(points)]
+        guess = max(11, math.ceil(math.log2(8 * plain.WORLD / 4096) - np.mean(logs)) if logs else 0)
+        counts = {z: Counter(tile for f in own for tile in plain.candidate_tiles(f.mercator, z)) for z in range(11, 23)}
+        top = next((z for z in range(guess, 22) if max(counts[z].values()) <= 20), 22)
+        expected += [(country, *tile, guess, top, n) for z in range(11, top + 1) for tile, n in counts[z].items()]
+    found = data.run(tile_building.tile_converted_files, tmp_path, budget=20)
+    assert_rows((row[:7] for row in found), expected)
+    for row in found:
+        assert len(plain_files.read_tile(row.data or b"").get("buildings", [])) == row.n_features <= min(row.n_input, 20)
+    archive = plain_files.read_archive((tmp_path / f"archives/{found[0].country}.pmtiles").read_bytes())
+    assert archive.zooms == (11, found[0].max_zoom)
+    fixed = data.run(tile_building.tile_converted_files, tmp_path, min_zoom=14, max_zoom=15, overwrite=True)
+    assert {row.z for row in fixed} == {14, 15}

@@ -66,7 +66,7 @@ def test_extend_zooms(data):
             if max(counts) <= 20:
                 break
         expected.append((country, z, len(counts), max(counts), max(counts) <= 20))
-    assert_rows(data.run(tile_planning.extend_zooms), expected)
+    assert_rows(data.run(tile_planning.extend_zooms, budget=20), expected)
 
 
 def test_estimated_tile_counts(data):
@@ -89,17 +89,19 @@ def test_estimated_tile_counts_ignore_repeats_and_row_order(data, tmp_path):
 
 def test_thin_tiles(data):
     expected = ((z, fid, country, x, y, len(own)) for country, (z, x, y), own, kept in thinned(data) for fid in kept)
-    assert_rows(data.run(tile_budgets.thin_tiles), expected)
+    assert_rows(data.run(tile_budgets.thin_tiles, budget=20), expected)
 
 
-def test_coalesce_tiles(data):
+def test_coalesce_tiles(data, tmp_path):
     expected = []
     for country, (z, x, y), own, kept in thinned(data):
         for b in own:
             if b.fid in kept:
                 expected.append([z, b.fid, country, x, y, b.height, 0, 0, 0])
             expected[-1][-3:] = (total + part for total, part in zip(expected[-1][-3:], (1, len(b.shape), b.area)))
-    assert_rows(data.run(tile_budgets.coalesce_tiles), expected)
+    assert_rows(data.run(tile_budgets.coalesce_tiles, tmp_path, budget=20), expected)
+    written = pq.read_table(tmp_path / "features", filters=[("z", "=", 11)])["geometry"].to_pylist()
+    assert sorted(p for shape in written for p in plain.parse(shape)) == sorted(p for b in data.usable for p in b.shape)
 
 
 def test_reduce_tiny_polygons(data, tmp_path):
