@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from plinth.kernels.ragged import offsets_of
+from plinth.kernels.ragged import offsets_of, reduce_lists
 from plinth.llm.arrays import code_points, scrambled
 
 # One edit changes the counts of at most two characters and of at most four character pairs.
@@ -46,15 +46,17 @@ def _without_common_start(one: str, other: str) -> tuple[str, str]:
 
 
 class ContentFilter:
-    """Rules out pairs of non-empty lines by their lengths and by the parities of their character and pair counts."""
+    """Rules out pairs of lines by their lengths and by the parities of their character and pair counts."""
 
     def __init__(self, lines: Sequence[str], max_edits: int):
         self.max_edits, self.lengths = max_edits, np.fromiter(map(len, lines), np.int64, len(lines))
         starts, points = offsets_of(self.lengths)[:-1], code_points(lines).astype(np.uint64)
         previous = np.roll(points, 1)
-        previous[starts] = 0
+        previous[starts[self.lengths > 0]] = 0
         pairs = scrambled(previous << 32 | points)
-        self.parities = [np.bitwise_xor.reduceat(1 << (bit & 63), starts) for bit in (points, pairs, pairs >> 6)]
+        self.parities = [
+            reduce_lists(np.bitwise_xor, 1 << (bit & 63), self.lengths) for bit in (points, pairs, pairs >> 6)
+        ]
 
     def passing(self, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of line numbers that may be within the distance. No such pair is lost."""

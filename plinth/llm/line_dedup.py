@@ -5,34 +5,44 @@ Near repeats are found by a segment-partition join (Li, Deng, Wang and Feng, "Pa
 indexed under its segments and its length class, and probes the classes within reach with the few
 substrings to which a surviving segment can have moved. The join runs on hashes; only lines that
 share a bucket are shuffled as text, to be verified.
+
+Lines made from one template crowd into one bucket. There, every line first meets only the earliest
+ones, which settles those that differ in a counter or a date. The rest are joined again on segments of
+what remains of them without the bucket's common start and end. Only what is still crowded after
+that is compared block against block.
 """
 
+from collections.abc import Sequence
 from functools import partial
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from plinth.functions.batch import Batches, batches_by_size, byte_lengths, group_starts, numbers
+from plinth.functions.batch import Batches, batch_udf, batches_by_size, byte_lengths, group_starts, numbers
 from plinth.kernels.ragged import offsets_of, slices_by_size, span_chunks
 from plinth.llm.arrays import code_points, decoded, lists, scrambled, span_hashes
 from plinth.llm.buckets import TILE_KEYS, block_count, in_tiles, map_tiles
 from plinth.llm.documents import as_documents, digest, hidden_name, original_columns, seniority
 from plinth.llm.edit_distance import ContentFilter, within_edits
-from plinth.llm.steps import Scratch, save
+from plinth.llm.steps import Scratch, Table, save
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _PLACE = "place struct<seniority: bigint, version: bigint, line_no: int>"
 # A block of a bucket holds about a thousand lines, or fewer long ones.
 _BLOCK_CHARS, _CHARS_PER_LINE = 2 << 20, 2048
+# Spark applies a rank limit this low in each task before the shuffle, so no crowded bucket is gathered for it.
+_PIONEERS = 500
 _BATCH_BYTES = 384 << 10
 
 
 def dedup_lines(
     docs: DataFrame, max_edits: int = 3, min_chars: int = 24, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Per input row: ``doc_id``, ``text`` without its repeated lines, ``n_lines``, and ``n_exact`` and ``n_near`` removed.
+    """Per input row: ``doc_id``, the remaining ``text``, ``n_lines``, and those removed (``n_exact``, ``n_near``).
 
     Lines end at ``\\n``, are compared without the white space around them, and are ordered by document
     id (null last), then by position. A line goes if an earlier one equals it, or if both have at least
@@ -86,11 +96,8 @@ def _lines(named: DataFrame) -> DataFrame:
 
 def _removals(lines: DataFrame, max_edits: int, min_chars: int, scratch: Scratch) -> DataFrame:
     """Per document that loses lines: their numbers (``removed``), ``n_near``, and whether it is ``emptied``."""
-    hashed = lines.withColumn("digest", digest("line")).mapInArrow(
-        partial(_hash_lines, max_edits, min_chars),
-        f"{_PLACE}, n_filled int, digest binary, n_chars bigint, buckets array<bigint>",
-    )
-    occurrences = scratch.save(hashed).rows
+    described = lines.withColumn("digest", digest("line"))
+    occurrences = scratch.save(_hashed(described, max_edits, min_chars, ["place", "n_filled", "digest"])).rows
     earliest = F.min(F.struct("place", "n_filled", "n_chars", "buckets")).alias("earliest")
     distinct = occurrences.groupBy("digest").agg(earliest, F.count("*").alias("n_copies"))
     distinct = scratch.save(distinct.select("earliest.*", F.expr("if(n_copies > 1, digest, NULL) AS digest"))).rows
@@ -98,7 +105,8 @@ def _removals(lines: DataFrame, max_edits: int, min_chars: int, scratch: Scratch
     copied = scratch.save(distinct.where("digest IS NOT NULL").selectExpr("digest", "place AS earliest"))
     exact = occurrences.join(copied.for_join(), "digest").where("place != earliest")
     near = _near_repeats(distinct, lines, max_edits, scratch)
-    gone = exact.selectExpr("place.*", "n_filled", "false AS near").union(near.selectExpr("place.*", "n_filled", "true"))
+    gone = exact.selectExpr("place.*", "n_filled", "false AS near")
+    gone = gone.union(near.selectExpr("place.*", "n_filled", "true AS near"))
     return gone.groupBy("seniority", "version").agg(
         F.expr("collect_set(line_no) AS removed"),
         F.expr("count_if(near) AS n_near"),
@@ -108,34 +116,111 @@ def _removals(lines: DataFrame, max_edits: int, min_chars: int, scratch: Scratch
 
 def _near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
     """The distinct lines that are within ``max_edits`` of an earlier one."""
-    entries = distinct.select("place", "n_chars", F.posexplode("buckets").alias("number", "bucket")).selectExpr(
-        "place", "bucket", f"number <= {max_edits} AS indexed", f"n_chars + {_CHARS_PER_LINE} AS load"
+    entries = _shared_entries(distinct.selectExpr("*", "true AS indexed", "true AS probing"), max_edits, scratch)
+    crowded = _crowded_buckets(entries.rows, scratch)
+    # Repeated rows would otherwise bring a line to its buckets once for each.
+    suspects = lines.join(entries.for_join().select("place"), "place", "left_semi").distinct()
+    members = suspects.join(entries.rows, "place").join(crowded.for_join(), "bucket", "left")
+    if not crowded.n_rows:
+        return _matched(members, max_edits).distinct()
+
+    members = scratch.save(members).rows
+    crowd = members.where("probing_load IS NOT NULL")
+    first_pass = members.where("probing_load IS NULL").unionByName(_against_earliest(crowd, scratch))
+    settled = scratch.save(_matched(first_pass, max_edits).distinct())
+
+    crowd = crowd.join(settled.for_join().selectExpr("place", "true AS settled"), "place", "left")
+    cores = _cores(crowd.withColumn("probing", F.isnull("settled")), max_edits, scratch)
+    entries = _shared_entries(cores, max_edits, scratch, "template")
+    members = cores.select("template", "place", "n_filled", "line").join(entries.for_join(), ["template", "place"])
+    members = members.join(_crowded_buckets(entries.rows, scratch).for_join(), "bucket", "left")
+    return settled.rows.union(_matched(members, max_edits)).distinct()
+
+
+def _against_earliest(crowd: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of crowded buckets, of which only the earliest, at most one block, stay indexed."""
+    earliest = Window.partitionBy("bucket").orderBy("place")
+    ranked = crowd.where("indexed").withColumn("rank", F.row_number().over(earliest)).where(F.col("rank") <= _PIONEERS)
+    pioneers = ranked.select("bucket", "place", (F.sum("load").over(earliest) <= _BLOCK_CHARS).alias("indexed"))
+    marked = crowd.drop("indexed").join(scratch.save(pioneers).for_join(), ["bucket", "place"], "left")
+    return marked.fillna({"indexed": False}).withColumn("indexed_load", F.lit(0))
+
+
+def _shared_entries(hashed: DataFrame, max_edits: int, scratch: Scratch, *within: str) -> Table:
+    """A row per line and bucket, for the buckets in which a probing line meets another, indexed one."""
+    entries = hashed.select("*", F.posexplode("buckets").alias("number", "segment")).selectExpr(
+        *within,
+        "place",
+        f"xxhash64({', '.join(['segment', *within])}) AS bucket",
+        f"indexed AND number <= {max_edits} AS indexed",
+        "probing",
+        f"n_chars + {_CHARS_PER_LINE} AS load",
+    )
+    entries = entries.where("indexed OR probing")
+    shared = entries.groupBy("bucket").agg(F.expr("count(*) > 1 AND bool_or(indexed) AND bool_or(probing) AS shared"))
+    return scratch.save(entries.join(scratch.save(shared.where("shared").select("bucket")).for_join(), "bucket"))
+
+
+def _crowded_buckets(entries: DataFrame, scratch: Scratch) -> Table:
+    loads = (F.expr(f"sum(if({side}, load, 0)) AS {side}_load") for side in ("indexed", "probing"))
+    return scratch.save(
+        entries.groupBy("bucket").agg(*loads).where(F.greatest("indexed_load", "probing_load") > _BLOCK_CHARS)
+    )
+
+
+def _cores(crowd: DataFrame, max_edits: int, scratch: Scratch) -> DataFrame:
+    """The lines, hashed anew, without the start and end that all lines of their bucket share: its ``template``."""
+    extremes = (fold(text) for text in (F.col("line"), F.reverse("line")) for fold in (F.min, F.max))
+    frames = crowd.groupBy("bucket").agg(
+        F.array(*extremes).alias("extremes"), F.min(F.length("line")).alias("shortest")
     )
-    shared = entries.groupBy("bucket").agg(F.expr("count(*) > 1 AND bool_or(indexed) AS shared"))
-    shared = scratch.save(shared.where("shared").select("bucket"))
-    entries = scratch.save(entries.join(shared.for_join(), "bucket"))
-    loads = entries.rows.groupBy("bucket").agg(
-        F.expr("sum(load) AS probing_load"), F.expr("sum(if(indexed, load, 0)) AS indexed_load")
+    frames = scratch.save(frames.select("bucket", _common_ends("extremes", "shortest").alias("ends")))
+    core = "substring(line, length(ends[0]) + 1, length(line) - length(ends[0]) - length(ends[1])) AS line"
+    cores = (
+        crowd.join(frames.for_join(), "bucket")
+        .groupBy(F.xxhash64("ends").alias("template"), "place", "n_filled", F.expr(core))
+        .agg(F.bool_or("indexed").alias("indexed"), F.bool_or("probing").alias("probing"))
     )
-    crowded = scratch.save(loads.where(F.col("probing_load") > _BLOCK_CHARS))
+    return scratch.save(_hashed(cores, max_edits, 0, cores.columns)).rows
+
+
+@batch_udf(pa.list_(pa.string()))
+def _common_ends(extremes: pa.Array, shortest: pa.Array) -> pa.Array:
+    """What all lines start and end with, from the first and last of them in sorted order, forwards and backwards."""
+
+    def ends(own: list[str], length: int) -> list[str]:
+        start = commonprefix(own[:2])
+        return [start, commonprefix(own[2:])[: length - len(start)]]
+
+    return pa.array(map(ends, extremes.to_pylist(), shortest.to_pylist()), pa.list_(pa.string()))
+
+
+def _matched(members: DataFrame, max_edits: int) -> DataFrame:
+    """The probing lines that are within ``max_edits`` of an earlier indexed line of their bucket."""
     tiles = in_tiles(
-        lines.join(entries.for_join(), "place").join(crowded.for_join(), "bucket", "left"),
+        members,
         F.xxhash64("place"),
         left=F.col("indexed"),
         left_blocks=block_count("indexed_load", _BLOCK_CHARS),
-        right=F.lit(True),
+        right=F.col("probing"),
         right_blocks=block_count("probing_load", _BLOCK_CHARS),
     )
     tiles = tiles.select(*TILE_KEYS, "on_left", "on_right", "place", "n_filled", "line")
-    return map_tiles(tiles, partial(_verify_tiles, max_edits), f"{_PLACE}, n_filled int", order=["place"]).distinct()
+    return map_tiles(tiles, partial(_verify_tiles, max_edits), f"{_PLACE}, n_filled int", order=["place"])
+
+
+def _hashed(lines: DataFrame, max_edits: int, min_chars: int, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, with each line's ``n_chars`` and ``segment_buckets``."""
+    schema = lines.select(*kept).schema.toNullable().add("n_chars", "long").add("buckets", ArrayType(LongType()))
+    return lines.mapInArrow(partial(_hash_lines, max_edits, min_chars, kept), schema)
 
 
-def _hash_lines(max_edits: int, min_chars: int, batches: Batches) -> Batches:
+def _hash_lines(max_edits: int, min_chars: int, kept: Sequence[str], batches: Batches) -> Batches:
     for batch in batches_by_size(batches, "line", _BATCH_BYTES):
         lines = decoded(batch["line"])
         lengths = np.fromiter(map(len, lines), np.int64, len(lines))
         buckets = segment_buckets(code_points(lines), lengths, max_edits, min_chars)
-        yield batch.drop_columns("line").append_column("n_chars", pa.array(lengths)).append_column("buckets", buckets)
+        yield batch.select(kept).append_column("n_chars", pa.array(lengths)).append_column("buckets", buckets)
 
 
 def segment_buckets(points: np.ndarray, lengths: np.ndarray, max_edits: int, min_chars: int) -> pa.Array:
@@ -189,6 +274,8 @@ def _has_earlier_match(batch: pa.RecordBatch, max_edits: int) -> np.ndarray:
         probing, tried, earlier = probing[waiting], tried[waiting], earlier[waiting]
         for probe, candidate in span_chunks(tried, np.minimum(earlier - tried, step)):
             for one, other in zip(*(side.tolist() for side in content.passing(probing[probe], indexed[candidate]))):
-                matched[one] = matched[one] or within_edits(lines[one], lines[other], max_edits)
+                # A periodic line reaches its own bucket through several probes, and must not match itself.
+                if not matched[one] and lines[one] != lines[other]:
+                    matched[one] = within_edits(lines[one], lines[other], max_edits)
         tried, step = tried + step, step * 4
     return matched

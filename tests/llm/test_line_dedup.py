@@ -53,6 +53,11 @@ def corpus():
     draw, stock = random.Random(0), [prose(number, 3 + number % 9) for number in range(25)]
     lines = [edited(draw, draw.choice(stock), draw.randrange(6)) for _ in range(500)]
     lines += [f"This page was printed from the archive as number {draw.randrange(10**6)}" for _ in range(150)]
+    keys = [f"{draw.getrandbits(64):x}" for _ in range(60)]
+    lines += [
+        f"Sée the made-up list of all entries at {edited(draw, draw.choice(keys), 2)} for more 🙂" for _ in range(150)
+    ]
+    lines += ["=" * (40 + 2 * number) for number in range(40)]
     lines += ["", "  ", "ok", "ok", "no", f"  {stock[8]}\r"] * 3
     draw.shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
@@ -89,12 +94,25 @@ def test_matches_brute_force(spark, request, monkeypatch, tiled):
 
 def test_long_lines_are_compared_whole_and_emptied_documents_go(spark):
     line = prose("long", 30_000, 30_000)
-    rows = [(1, line), (2, f"x{line[:90_000]}y{line[90_000:]}z\nown"), (3, line + "four"), (4, f"\n{line}\n"), (5, ""), (6, None)]
+    rows = [
+        (1, line),
+        (2, f"x{line[:90_000]}y{line[90_000:]}z\nown"),
+        (3, line + "four"),
+        (4, f"\n{line}\n"),
+        (5, ""),
+        (6, None),
+    ]
     docs = frame(spark, rows)
     cleaned = line_dedup.remove_repeated_lines(docs)
     assert cleaned.columns == docs.columns
     assert bag(row[:2] for row in cleaned.collect()) == bag([rows[0], (2, "own"), rows[2], (5, ""), (6, None)])
 
 
+def test_a_line_is_no_repeat_of_itself(spark):
+    line = prose("shared start", 12)
+    rows = [(1, "-" * 60), (2, "ab" * 50), *[(3, line + " then one way")] * 3, (4, line + " and another!")]
+    assert bag(row[:2] for row in line_dedup.dedup_lines(frame(spark, rows)).collect()) == bag(rows)
+
+
 def test_empty_table(spark):
     assert line_dedup.dedup_lines(frame(spark, [])).count() == 0
