@@ -3,6 +3,9 @@
 Equal vectors are collapsed first. Each distinct vector gets one code of sign bits per table, and
 vectors with the same code are compared by their exact cosine. A pair is counted only in the first
 table in which it meets, so tasks can return counts and spanning links instead of pairs.
+
+A crowd of near copies is not compared with itself. Vectors within half the threshold's angle of one
+centre are all within the threshold of each other, so such a clique's links are simply counted.
 """
 
 import math
@@ -14,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches, numbers
+from plinth.functions.batch import Batches, batch_udf, numbers
 from plinth.llm.arrays import lists, scrambled
 from plinth.llm.buckets import TILE_KEYS, block_count, in_tiles, map_tiles, shared_tiles
 from plinth.llm.documents import aliased
@@ -23,6 +26,8 @@ from plinth.operators.components import lowest_reachable, with_component
 
 _BUCKET_VECTORS = 256
 _FEWEST_BITS = 8
+_ROUNDING_MARGIN = 1e-9
+_FOUND = "node bigint, root bigint, n_near bigint"
 _USABLE = "forall(vector, x -> coalesce(abs(x) < double('inf'), false)) AND exists(vector, x -> x != 0)"
 
 
@@ -73,34 +78,81 @@ def embedding_groups(
     )
     with Scratch() as scratch:
         nodes = scratch.save(distinct.withColumn("node", F.monotonically_increasing_id()))
-        plan = plan_tables(nodes.n_rows, threshold, recall)
-        steps = [range(plan.n_tables)[first : first + tables_per_step] for first in range(0, plan.n_tables, tables_per_step)]
-        coded = nodes.rows.select("node", "copies", "vector")
+        plan, coded = plan_tables(nodes.n_rows, threshold, recall), nodes.rows.select("node", "copies", "vector")
         coded = coded.mapInArrow(partial(_add_codes, plan, seed), f"{coded.schema.toDDL()}, codes array<bigint>")
-        entries = scratch.save(coded).rows.select("*", F.posexplode("codes").alias("table", "bucket"))
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_vectors"))
-        crowded = scratch.save(sizes.where(F.col("n_vectors") > block_vectors))
-        found = (_neighbours(entries.where(F.col("table").isin(*step)), crowded, threshold, block_vectors) for step in steps)
-        found = reduce(DataFrame.union, (scratch.save(step).rows for step in found))
-
-        labelled = with_component(nodes.rows.drop("vector"), "node", found.where("node != root").selectExpr("node AS a", "root AS b"))
-        degrees = found.groupBy("node").agg(F.sum("n_near").alias("n_near"))
-        labelled = scratch.save(labelled.join(degrees, "node", "left").where("copies > 1 OR n_near > 0")).rows
-        smallest = scratch.save(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")))
-        linked = labelled.join(smallest.for_join(), "component")
-        linked = scratch.save(linked.selectExpr("digest", "copies - 1 + coalesce(n_near, 0) AS n_links", "component_id"))
-        result = named.join(linked.for_join(), "digest", "left").selectExpr(
+        found = _links(scratch.save(coded).rows, plan.n_tables, threshold, tables_per_step, block_vectors, scratch)
+        result = named.join(_linked(nodes.rows, found, scratch).for_join(), "digest", "left").selectExpr(
             "vec_id", "coalesce(n_links, 0) AS n_links", "coalesce(component_id, vec_id) AS component_id"
         )
         return save(result.withColumn("kept", F.expr("vec_id <=> component_id"))).rows
 
 
-def _neighbours(entries: DataFrame, crowded: Table, threshold: float, block_vectors: int) -> DataFrame:
-    """For each ``node`` with links in these tables: a ``root`` that it reaches, and part of its count ``n_near``."""
-    n_blocks, members = block_count("n_vectors", block_vectors), entries.join(crowded.for_join(), "bucket", "left")
-    tiles = in_tiles(members, F.xxhash64("node"), F.lit(True), n_blocks, F.lit(True), n_blocks)
-    tiles = tiles.where("left_block <= right_block").select(*entries.drop("bucket").columns, *TILE_KEYS, "on_left", "on_right")
-    return map_tiles(tiles, partial(_verify_tiles, threshold), "node bigint, root bigint, n_near bigint")
+def _linked(nodes: DataFrame, found: DataFrame, scratch: Scratch) -> Table:
+    """``n_links`` and ``component_id`` by ``digest``, for the vectors that have any link."""
+    links = found.where("node != root").selectExpr("node AS a", "root AS b")
+    labelled = with_component(nodes.drop("vector"), "node", links)
+    degrees = found.groupBy("node").agg(F.sum("n_near").alias("n_near"))
+    labelled = scratch.save(labelled.join(degrees, "node", "left").where("copies > 1 OR n_near > 0")).rows
+    smallest = scratch.save(labelled.groupBy("component").agg(F.min("first_id").alias("component_id")))
+    linked = labelled.join(smallest.for_join(), "component")
+    return scratch.save(linked.selectExpr("digest", "copies - 1 + coalesce(n_near, 0) AS n_links", "component_id"))
+
+
+def _links(
+    coded: DataFrame, n_tables: int, threshold: float, tables_per_step: int, block_vectors: int, scratch: Scratch
+) -> DataFrame:
+    """Rows of a ``node``, a ``root`` that it reaches, and a part of its count ``n_near``."""
+    entries = coded.select("*", F.posexplode("codes").alias("table", "bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_vectors"))
+    sizes = scratch.save(sizes.where(F.col("n_vectors") > block_vectors))
+    members, found = entries.join(sizes.for_join(), "bucket", "left"), []
+    if sizes.n_rows:
+        members, within_cliques = _with_cliques(members, threshold, scratch)
+        found.append(within_cliques.withColumnRenamed("clique", "root"))
+    else:
+        members = members.selectExpr("*", "node AS clique", "true AS stray", "0 AS n_strays")
+    left_blocks, right_blocks = (block_count(size, block_vectors) for size in ("n_vectors", "n_strays"))
+    tiles = in_tiles(members, F.xxhash64("node"), F.lit(True), left_blocks, F.col("stray"), right_blocks)
+    tiles = tiles.select(*coded.columns, "table", "clique", "stray", *TILE_KEYS, "on_left", "on_right")
+    for first in range(0, n_tables, tables_per_step):
+        step = tiles.where(F.col("table").between(first, first + tables_per_step - 1))
+        found.append(scratch.save(map_tiles(step, partial(_verify_tiles, threshold), _FOUND)).rows)
+    return reduce(DataFrame.union, found)
+
+
+def _with_cliques(members: DataFrame, threshold: float, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Add each member's ``clique``, and mark as ``stray`` those outside their bucket's largest.
+
+    A crowded bucket offers one of its vectors as a centre. A vector joins that of the largest bucket
+    in which it is close enough, and is otherwise a clique of its own. Also gives the cliques' links.
+    """
+    crowd = members.where("n_vectors IS NOT NULL")
+    centres = crowd.groupBy("bucket").agg(F.min_by("vector", F.xxhash64("vector")).alias("centre"))
+    close = crowd.join(scratch.save(centres).for_join(), "bucket")
+    close = close.where(_cosine("vector", "centre") >= math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN)
+    joined = close.groupBy("node", "copies").agg(F.expr("max_by(bucket, struct(n_vectors, bucket)) AS centre"))
+    joined = scratch.save(joined).rows
+    totals = joined.groupBy("centre").agg(F.min("node").alias("clique"), F.sum("copies").alias("n_members"))
+    cliques = scratch.save(joined.join(totals, "centre").selectExpr("node", "clique", "n_members - copies AS n_near"))
+
+    members = members.join(cliques.for_join().drop("n_near"), "node", "left")
+    shares = members.where("n_vectors IS NOT NULL").groupBy("bucket", "clique").agg(F.count("clique").alias("size"))
+    largest = scratch.save(shares.groupBy("bucket").agg(F.max(F.struct("size", "clique")).alias("largest")))
+    roles = {
+        "stray": F.expr("(clique = largest.clique) IS NOT TRUE"),
+        "n_strays": F.expr("n_vectors - largest.size"),
+        "clique": F.coalesce("clique", "node"),
+    }
+    return members.join(largest.for_join(), "bucket", "left").withColumns(roles), cliques.rows
+
+
+@batch_udf(pa.float64())
+def _cosine(one: pa.Array, other: pa.Array) -> pa.Array:
+    lengths, cosines = numbers(one.value_lengths()), np.zeros(len(one))
+    for length in np.unique(lengths):
+        own = lengths == length
+        cosines[own] = (_unit_vectors(one.filter(own)) * _unit_vectors(other.filter(own))).sum(axis=1)
+    return pa.array(cosines)
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -128,13 +180,14 @@ def _verify_tiles(threshold: float, batch: pa.RecordBatch) -> Batches:
         if (earlier_codes == earlier_codes[:, :1]).all(axis=1).any():
             continue
         units = _unit_vectors(tile["vector"])
-        near = units[left] @ units[right].T >= threshold
-        one, other = np.nonzero(np.triu(near, 1) if np.array_equal(left, right) else near)
+        nodes, clique, stray = (numbers(tile[name]) for name in ("node", "clique", "stray"))
+        # Two strays meet from both sides, and two vectors of one clique are already counted.
+        open_ = (~stray[left, None] | (nodes[left, None] < nodes[right])) & (clique[left, None] != clique[right])
+        one, other = np.nonzero(open_ & (units[left] @ units[right].T >= threshold))
         ends = np.array([left[one], right[other]])
         for code in earlier_codes:
             ends = ends[:, code[ends[0]] != code[ends[1]]]
         if ends.size:
             n_near = np.bincount(ends.ravel(), numbers(tile["copies"])[ends[::-1].ravel()], len(tile))
-            nodes = numbers(tile["node"])
             found = {"node": nodes, "root": nodes[lowest_reachable(len(tile), ends)], "n_near": n_near.astype(np.int64)}
             yield pa.record_batch(found).filter(n_near > 0)

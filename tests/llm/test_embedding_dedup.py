@@ -13,7 +13,12 @@ VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 def plain_groups(rows):
     usable = [vector and all(x is not None and math.isfinite(x) for x in vector) and any(vector) for _, vector in rows]
     units = {at: np.array(rows[at][1]) / math.hypot(*rows[at][1]) for at in range(len(rows)) if usable[at]}
-    links = [(a, b) for a in units for b in units if a != b and len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.95]
+    links = [
+        (a, b)
+        for a in units
+        for b in units
+        if a != b and len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.95
+    ]
     label = components(len(rows), links)
     for at, (vec_id, _) in enumerate(rows):
         smallest = min({row[0] for row, own in zip(rows, label) if own == label[at]} - {None}, default=None)
@@ -27,11 +32,14 @@ def test_matches_brute_force(spark, request, block_vectors):
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(30, 16))
     vectors = centres[np.minimum(draw.integers(0, 45, 250), 29)] + draw.normal(0, 0.22, (250, 16))
+    tight = centres[0] + draw.normal(0, 1, (120, 16)) * draw.uniform(0, 0.2, (120, 1))
     chain = [[math.cos(0.25 * step), math.sin(0.25 * step)] for step in range(12)]
     odd = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1e300, 0.0], [1e-300, 0.0]]
-    rows = list(enumerate([*vectors.tolist(), *chain, *odd, *[vectors[0].tolist()] * 40]))
+    rows = list(enumerate([*vectors.tolist(), *tight.tolist(), *chain, *odd, *[vectors[0].tolist()] * 40]))
     rows += [rows[3], (None, chain[0]), (None, None), (None, [1.0, 2.0, 3.0]), (5, [-1.0])]
-    found = embedding_groups(frame(spark, rows, VECTORS), recall=1 - 1e-7, tables_per_step=16, block_vectors=block_vectors)
+    found = embedding_groups(
+        frame(spark, rows, VECTORS), recall=1 - 1e-7, tables_per_step=16, block_vectors=block_vectors
+    )
     assert bag(found.collect()) == bag(plain_groups(rows))
 
 
