@@ -50,9 +50,9 @@ class _Sweep(NamedTuple):
 
 
 def best_fit(items: DataFrame, capacity: int) -> Table:
-    """Each ``item``'s ``sequence_id`` and ``offset``, given unique non-negative ids and a ``length`` up to the capacity.
+    """Each ``item``'s ``sequence_id`` and ``offset``, given its ``length``, from 1 to the capacity.
 
-    A sequence takes the id of its first item.
+    Items are unique and not negative. A sequence takes the id of its first item.
     """
     opens = f"2 * length > {capacity}"
     state = items.selectExpr(
@@ -142,7 +142,8 @@ def _plan_sweep(cells: Sequence[_Cell], range_rows: int, capacity: int) -> _Swee
 
 def _room_left(planned: Sequence[dict], size: int, n_unmatched: int) -> int:
     """At most how much of the longest unmatched ``size`` the present gaps can still take in the next sweep."""
-    gaps, items = ([cell for cell in planned if cell["size"] >= size and cell["is_item"] == kind] for kind in (False, True))
+    larger = [cell for cell in planned if cell["size"] >= size]
+    gaps, items = ([cell for cell in larger if cell["is_item"] == kind] for kind in (False, True))
     offered, wanted = (sum(cell["size"] * cell["n_rows"] for cell in side) for side in (gaps, items))
     further_slots = sum((cell["size"] // size - cell["n_slots"]) * cell["n_rows"] for cell in gaps)
     return min(offered - wanted + n_unmatched * size, further_slots * size)

@@ -103,7 +103,9 @@ def format_turns(
     ignored, and an empty table gives no rows.
     """
     rows = aliased(turns, conv_id=id_col, turn=turn_col, role=role_col, text=text_col).select(
-        F.struct("conv_id").alias("conversation"), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
+        F.struct("conv_id").alias(
+            "conversation"
+        ), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
     )
     order, legal = [F.isnull("turn"), "turn", "role", "text"], _accepts(template)
     endings = [name for name, role in template.roles.items() if role.may_end]

@@ -15,7 +15,9 @@ def aliased(rows: DataFrame, **names: str) -> DataFrame:
     """The named columns under their aliases, with all original ones set aside where no name can clash."""
     prepare(rows.sparkSession)
     hidden = _hidden_names(rows)
-    return rows.toDF(*hidden).withColumns({alias: F.col(hidden[rows.columns.index(name)]) for alias, name in names.items()})
+    return rows.toDF(*hidden).withColumns(
+        {alias: F.col(hidden[rows.columns.index(name)]) for alias, name in names.items()}
+    )
 
 
 def as_documents(rows: DataFrame, id_col: str, text_col: str, **others: str) -> DataFrame:

@@ -59,9 +59,9 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the pages as web archives, and list each one's record as read back from them."""
     folder = output_folder(spark, output)
     warc.write_archives(load(spark, data_dir, "pages"), folder)
-    return warc.resolve_revisits(warc.read_archives(spark, folder, payloads=False)).selectExpr(
-        "page_id", "payload_bytes", "substring_index(payload_digest, ':', -1) AS payload_digest", "record_type", "refers_to"
-    )
+    records = warc.resolve_revisits(warc.read_archives(spark, folder, payloads=False))
+    bare_digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    return records.select("page_id", "payload_bytes", bare_digest, "record_type", "refers_to")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,4 +80,6 @@ def pack_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``docs`` in sequences of 2048 tokens, each with a checksum in place of its ids."""
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=0)
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -47,7 +47,7 @@ class LanguageModel(NamedTuple):
 
 
 def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Count the n-grams of all whole texts per language. Rows with a null text or language, or no letter, teach nothing."""
+    """Count the n-grams of all whole texts per language. Rows without a language or a letter teach nothing."""
     labelled = aliased(docs, text=text_col, lang=lang_col).selectExpr("string(text)", "string(lang)").dropna()
     named = sorted(row.lang for row in labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect())
     if len(named) > MAX_LANGUAGES:

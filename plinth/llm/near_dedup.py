@@ -72,7 +72,9 @@ def drop_near_duplicates(
     named = as_documents(docs, id_col, text_col)
     keyed = named.withColumn("key", F.struct("doc_id", digest("text").alias("digest")))
     with Scratch() as scratch:
-        decisions = _groups(named, similarity, scratch).selectExpr("struct(doc_id, digest) AS key", "int(kept) AS copies")
+        decisions = _groups(named, similarity, scratch).selectExpr(
+            "struct(doc_id, digest) AS key", "int(kept) AS copies"
+        )
         return original_columns(repeat_rows(keyed, decisions), docs)
 
 
@@ -95,7 +97,9 @@ def _groups(named: DataFrame, similarity: Similarity, scratch: Scratch) -> DataF
     linked = sketches.select("node", "digest").join(_components(sketches, similarity.threshold, scratch), "node")
 
     copied = texts.rows.join(linked, "digest", "left").where("n_rows > 1 OR component IS NOT NULL")
-    copied = scratch.save(copied.withColumn("class", F.expr("struct(component, if(component IS NULL, digest, NULL) AS digest)")))
+    copied = scratch.save(
+        copied.withColumn("class", F.expr("struct(component, if(component IS NULL, digest, NULL) AS digest)"))
+    )
     classes = copied.rows.groupBy("class").agg(F.min("first").alias("first"), F.sum("n_rows").alias("n_rows"))
     of_text = copied.rows.select("class", "digest").join(scratch.save(classes).for_join(), "class").drop("class")
     return members.join(scratch.save(of_text).for_join(), "digest", "left").selectExpr(

@@ -42,7 +42,7 @@ def pack_documents(
 
 
 def join_pieces(pieces: DataFrame) -> DataFrame:
-    """Per sequence of ``pack_documents``: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per packed sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     return (
         pieces.groupBy("sequence_id")

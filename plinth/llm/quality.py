@@ -37,7 +37,8 @@ class Rule(NamedTuple):
     bad: str
 
     def vote(self) -> Column:
-        return F.when(F.expr("n_words = 0"), ABSTAIN).when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD).otherwise(ABSTAIN)
+        cases = F.when(F.expr("n_words = 0"), ABSTAIN).when(F.expr(self.bad), BAD).when(F.expr(self.good), GOOD)
+        return cases.otherwise(ABSTAIN)
 
 
 RULES = (

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plinth import storage
 from plinth.functions.values import row_bytes
-from plinth.session import limit, new_folder, prepare, settings
+from plinth.session import limit, new_folder, prepare, settings, shared_folder
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -40,7 +40,7 @@ class Scratch(ExitStack):
     """A block whose written steps are removed again when it ends."""
 
     def save(self, rows: DataFrame, **totals: Column) -> Table:
-        folder = self.enter_context(storage.temporary_folder(new_folder(rows.sparkSession, "step")))
+        folder = self.enter_context(storage.temporary_folder(shared_folder(rows.sparkSession)))
         return write_table(rows, f"{folder}/rows", **totals)
 
 

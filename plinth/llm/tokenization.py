@@ -28,7 +28,9 @@ from plinth.llm.arrays import lists
 BATCH_BYTES = 3 << 20
 
 _REMEMBERED_PIECES, _REMEMBERED_BYTES = 500_000, 16 << 20
-_ENDS_WHITE_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
+_ENDS_WHITE_SPACE = np.isin(
+    np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()]
+)
 _IS_LETTER, _IS_GAP, _IS_STOP = (np.isin(np.arange(256), [*own]) for own in (ascii_letters.encode(), b" \n", b".,;:!?"))
 _ENDS_ACCENTED_LETTER = np.isin(np.arange(256), [point - 0x40 for point in range(0xC0, 0x100) if chr(point).isalpha()])
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -91,7 +93,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 class _LoadedTokenizer:
     """A tokenizer in one process, with the ids of recent pieces.
 
-    ``spelling``, if known, is what its normaliser and splitter make of a plain word, which can then go straight to its model.
+    ``spelling``, if known, is what its normaliser and splitter make of a plain word, which can then
+    go straight to its model.
     """
 
     def __init__(self, definition: str):

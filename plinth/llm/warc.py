@@ -90,7 +90,7 @@ def write_archives(
         decisions = paired.selectExpr("key", "int(top IS NULL OR serial = top.serial) AS copies")
         responses = repeat_rows(named.where(shareable), decisions).selectExpr(*as_response)
         revisits = paired.where("serial != top.serial").selectExpr("key", "size", "serial", "top.key AS response")
-        files = written("responses", responses).union(written("revisits", revisits))
+        files = written("responses", responses).union(written("revisits", revisits.sortWithinPartitions("serial")))
         if min_revisit_bytes > 0:
             files = files.union(written("small", named.where(~shareable).selectExpr(*as_response, serial)))
         return save(files).rows
@@ -123,7 +123,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes")
     )
     is_revisit = F.expr("record_type <=> 'revisit'")
-    revisits = records.where(is_revisit).drop("payload_bytes").join(save(responses).for_join(), "refers_to_record", "left")
+    revisits = records.where(is_revisit).drop("payload_bytes").join(
+        save(responses).for_join(), "refers_to_record", "left"
+    )
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 

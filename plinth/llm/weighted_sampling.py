@@ -15,7 +15,9 @@ _FIELD_BITS = 14
 _ELEMENTS_PER_STEP = 1024
 
 
-def weighted_samples(hashes: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_samples: int, seed: int) -> np.ndarray:
+def weighted_samples(
+    hashes: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_samples: int, seed: int
+) -> np.ndarray:
     """``n_samples`` hashed samples for each non-empty set. The elements of the sets lie end to end."""
     r_table, log_c_table, beta_table = _random_variables(n_samples, seed)
     fields = [(hashes >> _FIELD_BITS * n).astype(np.int64) % (1 << _FIELD_BITS) for n in range(3)]

@@ -4,7 +4,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plinth.llm.chat import INSTRUCTION_TEMPLATE, START, Role, Template, format_turns, join_turns, parse_turns, trained_text
+from plinth.llm.chat import (
+    INSTRUCTION_TEMPLATE,
+    START,
+    Role,
+    Template,
+    format_turns,
+    join_turns,
+    parse_turns,
+    trained_text,
+)
 from tests.llm.support import frame, prose
 
 TURNS = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
@@ -58,7 +67,9 @@ def test_the_machine_names_the_illegal_turn_without_python(spark, capsys):
 
 def test_another_template_can_train_on_the_closing_marker(spark):
     roles = {"q": Role("<q>", "</q>", (START,)), "a": Role("<a>", "</a>", ("q",), True, True, True)}
-    [row] = read_back(frame(spark, [(1, 0, "q", "<a>?"), (1, 1, "a", "yes")], TURNS), Template(roles, begin="")).collect()
+    [row] = read_back(
+        frame(spark, [(1, 0, "q", "<a>?"), (1, 1, "a", "yes")], TURNS), Template(roles, begin="")
+    ).collect()
     assert (row.text, row.trained, row.valid) == ("<q>\\3;?</q><a>yes</a>", "yes</a>", True)
 
 

@@ -9,14 +9,18 @@ from tests.llm.support import frame, odd_documents
 
 def test_held_out_accuracy(spark, samples):
     folder = str(samples / "sf0.01")
-    rows = jobs.identify_languages(spark, folder).join(jobs.load(spark, folder).select("doc_id", "lang"), "doc_id").collect()
+    rows = jobs.identify_languages(spark, folder).join(
+        jobs.load(spark, folder).select("doc_id", "lang"), "doc_id"
+    ).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) and 0 <= row.score <= 1 for row in rows)
     right = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert sum(right) >= 0.97 * len(right) > 0
 
 
 def test_held_out_labels_are_not_learned(spark, tmp_path, sample_documents):
-    rows = [(n, text, "leak" if zlib.crc32(str(n).encode()) % 5 == 0 else lang) for n, text, lang, _ in sample_documents]
+    rows = [
+        (n, text, "leak" if zlib.crc32(str(n).encode()) % 5 == 0 else lang) for n, text, lang, _ in sample_documents
+    ]
     frame(spark, [*rows, (None, "xqz xqz", "leak")], clashing=False).write.parquet(str(tmp_path / "documents.parquet"))
     assert jobs.identify_languages(spark, str(tmp_path)).where("lang_pred = 'leak' OR held_out IS NULL").count() == 0
 
@@ -38,7 +42,9 @@ def test_odd_rows_ties_and_empty_tables(spark):
     assert model.languages == ["en"]
     found = identify_languages(docs, model).collect()
     assert len(found) == len(rows)
-    assert {(row.doc_id, row.score) for row in found if row.lang_pred == "und"} == {(n, 0) for n in (9001, 9002, 9003, None, 1)}
+    assert {
+        (row.doc_id, row.score) for row in found if row.lang_pred == "und"
+    } == {(n, 0) for n in (9001, 9002, 9003, None, 1)}
     twins = train_languages(frame(spark, [(1, "same text", "b"), (2, "same text", "a")]))
     assert identify_languages(frame(spark, [(1, "text")]), twins).first()[1:3] == ("a", 0.5)
     assert {row.lang_pred for row in identify_languages(docs, train_languages(empty)).collect()} == {"und"}

@@ -39,7 +39,9 @@ def assert_tightly_packed(pieces, capacity):
 
 @pytest.mark.parametrize("name", LENGTHS)
 def test_as_tight_as_sequential_best_fit(spark, name):
-    items = frame(spark, enumerate(LENGTHS[name]), pa.schema({"item": pa.int64(), "length": pa.int64()}), clashing=False)
+    items = frame(
+        spark, enumerate(LENGTHS[name]), pa.schema({"item": pa.int64(), "length": pa.int64()}), clashing=False
+    )
     placed = best_fit(items, 200).rows.join(items, "item").collect()
     assert sorted(row.item for row in placed) == list(range(len(LENGTHS[name])))
     assert_tightly_packed(placed, 200)

@@ -10,7 +10,9 @@ from tests.llm.support import frame, odd_documents, prose, token_ids
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     notice = "All rights to this made-up page are reserved by its owner."
     rows = [(number, f"{prose(number, 100)}\n{notice}", "en", "abc"[number % 3]) for number in range(60)]
-    rows += [(100, prose(100, 90).upper().replace(" ", "!!! ")), (101, rows[1][1]), (102, prose(2, 100).replace("\n", " "))]
+    rows += [
+        (100, prose(100, 90).upper().replace(" ", "!!! ")), (101, rows[1][1]), (102, prose(2, 100).replace("\n", " "))
+    ]
     docs = frame(spark, rows + odd_documents(), clashing=False)
     docs = docs.withColumns({"n_chars": F.length("text").cast("long"), "kept": F.lit(False), "key": F.lit(1)})
     results, columns = [], docs.dtypes
@@ -25,7 +27,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert [row.doc_id for row in results[1] if notice in row.text] == [0]
     assert all(row.n_chars == len(row.text) for row in results[3])
     assert mixed.keys() <= distinct.keys() and mixed.total() > distinct.total()
-    assert sum(row.length for row in results[4]) == sum(len(token_ids("word_bpe_49k.json", row.text, 0)) for row in results[3])
+    assert sum(row.length for row in results[4]) == sum(
+        len(token_ids("word_bpe_49k.json", row.text, 0)) for row in results[3]
+    )
 
 
 @pytest.mark.parametrize("n_rows", [0, 3])

@@ -26,7 +26,9 @@ def test_encoding_by_words_equals_encoding_whole_texts(spark, name):
     @given(st.lists(st.lists(st.sampled_from(PARTS), max_size=25).map("".join), min_size=1, max_size=5))
     def check(texts):
         ids, counts = encoder.encode(pa.array(texts))
-        assert [tuple(own) for own in np.split(ids, np.cumsum(counts)[:-1])] == [token_ids(name, text, 7) for text in texts]
+        assert [
+            tuple(own) for own in np.split(ids, np.cumsum(counts)[:-1])
+        ] == [token_ids(name, text, 7) for text in texts]
 
     check()
 
@@ -36,16 +38,22 @@ def test_round_trip_order_and_single_documents(spark, tmp_path, sample_documents
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert write_tokens(frame(spark, rows), store, tokenizer_file(TOKENIZER), 2).count() > 1
     found = read_tokens(spark, store).orderBy("start").collect()
-    assert bag((row.doc_id, unpacked(row.ids)) for row in found) == bag((row[0], token_ids(TOKENIZER, row[1], 2)) for row in rows)
+    assert bag((row.doc_id, unpacked(row.ids)) for row in found) == bag(
+        (row[0], token_ids(TOKENIZER, row[1], 2)) for row in rows
+    )
     assert [row.doc_id for row in found] == sorted((row[0] for row in rows), key=lambda n: (n is None, n or 0))
     assert [row.start for row in found] == list(accumulate((len(row.ids) // 4 for row in found[:-1]), initial=0))
     assert sum(row.stored_bytes for row in found) < 1.5 * sum(row.n_tokens for row in found)
     assert read_tokens(spark, store, doc_id=9007).collect() == [row for row in found if row.doc_id == 9007]
 
     # The shard and the dictionary are deliberately corrupted.
-    dictionary, shard = (path.read_bytes() for path in (tmp_path / "store/dictionary.zdict", min(tmp_path.glob("store/shards/*"))))
+    dictionary, shard = (
+        path.read_bytes() for path in (tmp_path / "store/dictionary.zdict", min(tmp_path.glob("store/shards/*")))
+    )
     assert dictionary
-    for content, used in [(shard, dictionary[:-1]), (shard[:-9], dictionary), (shard[:-9] + bytes(9), dictionary), (b"x" * 99, dictionary)]:
+    for content, used in [
+        (shard, dictionary[:-1]), (shard[:-9], dictionary), (shard[:-9] + bytes(9), dictionary), (b"x" * 99, dictionary)
+    ]:
         with pytest.raises(CorruptStore):
             Shard(pa.BufferReader(content), used).ids(slice(None))
 

@@ -29,7 +29,8 @@ ROWS = [
 # A record written by hand, as another tool might.
 RECORD = (
     b"WARC/1.0\r\nwarc-type: resource\r\nWARC-Record-ID: <urn:x:1>\r\nWARC-Date: 2020-01-01T00:00:00Z\r\n"
-    b"Note: folded\r\n over\r\nWARC-Block-Digest: md5:5d41402abc4b2a76b9719d911017c592\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
+    b"Note: folded\r\n over\r\nWARC-Block-Digest: md5:5d41402abc4b2a76b9719d911017c592\r\n"
+    b"Content-Length: 5\r\n\r\nhello\r\n\r\n"
 )
 
 
@@ -47,7 +48,9 @@ def test_round_trip(spark, tmp_path, no_broadcasts, min_bytes):
     files = write_archives(frame(spark, ROWS, PAGES), str(folder), min_bytes, file_bytes=5000).collect()
     assert sum(file.n_records for file in files) == len(ROWS) and len(files) > 4
     records = read_archives(spark, str(folder))
-    found = resolve_revisits(records).selectExpr("page_id", "payload_bytes", "substr(payload_digest, 6)", "record_type", "refers_to")
+    found = resolve_revisits(records).selectExpr(
+        "page_id", "payload_bytes", "substr(payload_digest, 6)", "record_type", "refers_to"
+    )
     assert bag(found.collect()) == bag(plain_records(ROWS, min_bytes))
     records = records.collect()
     assert {row.payload.decode() for row in records} == {html or "" for _, _, html in ROWS}
@@ -66,7 +69,9 @@ def test_round_trip(spark, tmp_path, no_broadcasts, min_bytes):
 
 def test_job_on_the_sample_pages(spark, samples):
     folder = str(samples / "sf0.001")
-    assert bag(jobs.archive_pages(spark, folder).collect()) == bag(plain_records(jobs.load(spark, folder, "pages").collect(), 0))
+    assert bag(jobs.archive_pages(spark, folder).collect()) == bag(
+        plain_records(jobs.load(spark, folder, "pages").collect(), 0)
+    )
 
 
 # The records and files below are deliberately corrupted.
