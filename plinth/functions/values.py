@@ -62,7 +62,9 @@ def or_all(key: str) -> Column:
 def per_key_and_overall(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """Aggregates that ignore nulls, per non-null key and under ``*`` for the whole table, even an empty one."""
     blank = rows.sparkSession.range(1, numPartitions=1).select()
-    groups = rows.unionByName(blank, allowMissingColumns=True).rollup(key).agg(F.grouping(key).alias("_all"), *aggregates)
+    groups = rows.unionByName(blank, allowMissingColumns=True).rollup(key).agg(
+        F.grouping(key).alias("_all"), *aggregates
+    )
     return groups.where(f"{key} IS NOT NULL OR _all = 1").withColumn(key, or_all(key)).drop("_all")
 
 

@@ -132,7 +132,9 @@ def _polygon_fields(commands: pa.Array) -> pa.Array:
 
 
 def _features(other_fields: pa.Array, feature: np.ndarray, key: np.ndarray, value: np.ndarray) -> pa.Array:
-    tags = join_lists(varints(np.column_stack([key, value]).ravel()), 2 * np.bincount(feature, minlength=len(other_fields)))
+    tags = join_lists(
+        varints(np.column_stack([key, value]).ravel()), 2 * np.bincount(feature, minlength=len(other_fields))
+    )
     return _delimited(LAYER_FEATURE, join(_delimited(FEATURE_TAGS, tags), other_fields))
 
 

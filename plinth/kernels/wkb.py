@@ -130,13 +130,17 @@ def to_geojson(shapes: Shapes) -> pa.Array:
     backwards = np.repeat((shapes.ring_areas < 0) == shapes.outer, shapes.ring_sizes)
     last_to_first = spans(shapes.ring_starts + shapes.ring_sizes - 1, shapes.ring_sizes, -1)
     point = np.where(backwards, last_to_first, np.arange(len(shapes.x)))
-    single, multi = ('{"type":"Polygon","coordinates":[[[', "]]]}"), ('{"type":"MultiPolygon","coordinates":[[[[', "]]]]}")
+    single, multi = ('{"type":"Polygon","coordinates":[[[', "]]]}"), (
+        '{"type":"MultiPolygon","coordinates":[[[[', "]]]]}"
+    )
     return _to_text(shapes.moved(shapes.x[point], shapes.y[point]), (",", "],[", "]],[[", "]]],[[["), single, multi)
 
 
 def _to_text(shapes: Shapes, separators: tuple[str, ...], single: tuple[str, str], multi: tuple[str, str]) -> pa.Array:
     """Join numbers, points, rings and polygons with their separators, between the opening and closing of each type."""
-    text = pc.binary_join_element_wise(decimal_text(pa.array(shapes.x)), decimal_text(pa.array(shapes.y)), separators[0])
+    text = pc.binary_join_element_wise(
+        decimal_text(pa.array(shapes.x)), decimal_text(pa.array(shapes.y)), separators[0]
+    )
     for counts, separator in zip((shapes.ring_sizes, rings_per_polygon(shapes), shapes.n_polygons), separators[1:]):
         text = pc.binary_join(pa.LargeListArray.from_arrays(offsets_of(counts), text), separator)
     opening, closing = (pc.if_else(pa.array(shapes.multi, mask=~shapes.usable), *forms) for forms in zip(multi, single))

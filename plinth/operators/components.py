@@ -47,7 +47,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
 
 def lowest_reachable(n_nodes: int, ends: np.ndarray) -> np.ndarray:
-    """For the nodes 0 to ``n_nodes`` - 1 of a graph in memory, the lowest node that the two rows of ``ends`` lead to."""
+    """For each node of a graph in memory, the lowest that the links in the two rows of ``ends`` lead to."""
     parent = np.arange(n_nodes)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))

@@ -52,7 +52,7 @@ def by_district(buildings: DataFrame) -> DataFrame:
 
 
 def in_districts_of(points: DataFrame, filed: DataFrame) -> DataFrame:
-    """The buildings that a point can hit. A few districts are named to the scan, which skips the rest; more are joined."""
+    """The buildings that a point can hit. A few districts are named to the scan, to skip the rest; more are joined."""
     districts = _squares_around(points, 0, _DISTRICT_METRES)
     wanted = districts.limit(_MOST_DISTRICTS_NAMED + 1).collect()
     if len(wanted) > _MOST_DISTRICTS_NAMED:

@@ -66,7 +66,8 @@ def totals_in_windows(
         if finer is items:
             # Equal items are added up first, so that a pile of copies meets each window once.
             cells = broadcast_if_small(opened.drop("window").distinct(), border["size_bytes"])
-            finer = items.join(cells, [*keys, "_parent"], "left_semi").groupBy(*items.drop(*totals).columns).agg(*combined)
+            finer = items.join(cells, [*keys, "_parent"], "left_semi")
+            finer = finer.groupBy(*items.drop(*totals).columns).agg(*combined)
         met = finer.join(broadcast_if_small(opened, border["size_bytes"]), [*keys, "_parent"])
         met = met.where(boxes_meet("bbox", "window")).drop("_parent")
     found += [met] if exact_test is None else [met.where(inside), met.where(~inside).where(exact_test)]

@@ -56,7 +56,7 @@ def zoom_bands(boundaries: DataFrame, countries: DataFrame | None = None, max_zo
 
 
 def guessed_zooms(features: DataFrame) -> DataFrame:
-    """Per ``country``: ``n_points``, their typical ``spacing_m`` along the curve, and the ``max_zoom`` that resolves it.
+    """Per ``country``: ``n_points``, their typical ``spacing_m`` along the curve, and the ``max_zoom`` for it.
 
     ``features`` are usable and carry ``metre_key`` and ``metre_cell``.
     """
@@ -75,7 +75,9 @@ def automatic_zooms(features: DataFrame, min_zoom: int, budget: int) -> DataFram
     ``features`` are stored, as for ``guessed_zooms``, and have a Web Mercator ``bbox``.
     """
     guesses = guessed_zooms(features).selectExpr("country", f"greatest(max_zoom, {min_zoom}) AS guessed_zoom")
-    zooms = at_zooms(features.select("country", "bbox").join(stored_for_join(guesses), "country"), "guessed_zoom", DEEPEST_ZOOM)
+    zooms = at_zooms(
+        features.select("country", "bbox").join(stored_for_join(guesses), "country"), "guessed_zoom", DEEPEST_ZOOM
+    )
     tiles = cover(zooms).groupBy("country", "guessed_zoom", *TILE).count()
     fullest = tiles.groupBy("country", "guessed_zoom", "z").agg(F.max("count").alias("fullest"))
     first_fit = F.expr(f"min(if(fullest <= {budget}, z, {DEEPEST_ZOOM})) AS max_zoom")

@@ -56,7 +56,9 @@ def reproject(spark: SparkSession, data_dir: str, targets: Sequence[int] = COMMO
 
     def converted(epsg: int) -> Column:
         move = partial(Batch.converted, target=require_supported(epsg))
-        return F.struct(F.lit(epsg).alias("epsg"), measures("geometry", features.row_epsg(buildings), names, move).alias("it"))
+        return F.struct(
+            F.lit(epsg).alias("epsg"), measures("geometry", features.row_epsg(buildings), names, move).alias("it")
+        )
 
     return buildings.select("fid", F.inline(F.array(*map(converted, targets)))).selectExpr(
         "fid", "epsg", "it.n_points", "it.first_point.x AS first_x", "it.first_point.y AS first_y", "it.bbox.*"

@@ -25,7 +25,7 @@ def replace_country(buildings: DataFrame, root: str, country: str) -> None:
 def partition_by_country(
     spark: SparkSession, data_dir: str, output: str | None = None, relicensed: str | None = None
 ) -> DataFrame:
-    """Store one dataset per country, withdraw the restricted sources of a ``relicensed`` one, and say what each holds."""
+    """Store one dataset per country, less the restricted sources of a ``relicensed`` one, and say what each holds."""
     root, buildings = f"{output_folder(spark, output)}/data", cleaned(tables.buildings(spark, data_dir))
     write_dataset(buildings, root, FOLDER_PER_COUNTRY)
     if relicensed is not None:

@@ -27,12 +27,16 @@ def difference(old: DataFrame, new: DataFrame) -> DataFrame:
     values = ["country", *ATTRIBUTES]
     old, new = (rows.select(*values, "geometry", F.lit(sign).alias("sign")) for rows, sign in ((old, -1), (new, 1)))
     # Adding zero turns minus zero into zero.
-    content = F.struct(*values, F.md5(_plain_shape("geometry")).alias("shape")).withField("height", F.col("height") + 0.0)
+    content = F.struct(
+        *values, F.md5(_plain_shape("geometry")).alias("shape")
+    ).withField("height", F.col("height") + 0.0)
     rows = old.union(new).withColumn("digest", F.unhex(F.md5(F.to_json(content))))
     surplus = stored_for_join(rows.groupBy("digest").agg(F.sum("sign").alias("surplus")).where("surplus != 0"))
     left = rows.join(surplus, "digest").where("sign * surplus > 0").groupBy("digest", "surplus")
     left = left.agg(F.min(F.struct(*values, "geometry")).alias("row"))
-    repeated = left.selectExpr("if(surplus > 0, 'add', 'remove') AS action", "row.*", "explode(sequence(1, abs(surplus))) AS n")
+    repeated = left.selectExpr(
+        "if(surplus > 0, 'add', 'remove') AS action", "row.*", "explode(sequence(1, abs(surplus))) AS n"
+    )
     return repeated.drop("n").withMetadata("geometry", old.schema["geometry"].metadata)
 
 

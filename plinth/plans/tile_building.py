@@ -146,7 +146,9 @@ def generalise_tileset(
     output = output_folder(spark, output)
     bands = unfinished(planned_bands(spark, data_dir), f"{output}/archives", ARCHIVE_PER_COUNTRY, overwrite)
     buildings = for_tiling(spread(tables.buildings(spark, data_dir)), F.lit(BUILDINGS), bands, "source_area > 0")
-    tileset = Tileset.of(buildings, replace(BUILDING_CONTENT, max_features=max_features, max_bytes=max_bytes, stand_ins=True))
+    tileset = Tileset.of(
+        buildings, replace(BUILDING_CONTENT, max_features=max_features, max_bytes=max_bytes, stand_ins=True)
+    )
     candidates = tiling.cover(at_zooms(buildings)).withColumn("share", tile_encoding.replaced_share())
     counts = candidates.groupBy(*_COUNTRY_TILE).agg(
         F.count("*").alias("n_input"), F.count("share").alias("n_tiny"), squares_for("sum(share)").alias("n_squares")

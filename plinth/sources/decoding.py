@@ -373,7 +373,9 @@ def _infer_attributes(
         label = f"source_{name}" if name.lower() in (*taken, *RESERVED) else name
         uses[label.lower()] += 1
         column = label if uses[label.lower()] == 1 else f"{label}{_VARIANT}{uses[label.lower()]}"
-        fields[f"{name} {kind}" if own_types else name.lower()] = pa.field(column, to_arrow_type(DataType.fromDDL(kind)))
+        fields[
+            f"{name} {kind}" if own_types else name.lower()
+        ] = pa.field(column, to_arrow_type(DataType.fromDDL(kind)))
     return _Attributes(fields, own_types)
 
 

@@ -73,7 +73,8 @@ _ADD_BOX = (
     "INSERT OR REPLACE INTO {index} "
     "VALUES (NEW.fid, ST_MinX(NEW.geom), ST_MaxX(NEW.geom), ST_MinY(NEW.geom), ST_MaxY(NEW.geom));"
 )
-_DROP_BOX, _DROP_BOXES = "DELETE FROM {index} WHERE id = OLD.fid;", "DELETE FROM {index} WHERE id IN (OLD.fid, NEW.fid);"
+_DROP_BOX = "DELETE FROM {index} WHERE id = OLD.fid;"
+_DROP_BOXES = "DELETE FROM {index} WHERE id IN (OLD.fid, NEW.fid);"
 _INDEX_TRIGGERS = {
     "insert": ("INSERT", _HAS_SHAPE, _ADD_BOX),
     "update1": ("UPDATE OF geom", f"OLD.fid = NEW.fid AND {_HAS_SHAPE}", _ADD_BOX),
@@ -97,7 +98,9 @@ def read_geopackage(
 
     With ``boxes``, its ``bbox`` is measured and kept in the same pass.
     """
-    boxed = GEOPACKAGE._replace(open=partial(_GeoPackageReader, boxes=True), columns=f"{GEOPACKAGE.columns}, {BBOX_SCHEMA}")
+    boxed = GEOPACKAGE._replace(
+        open=partial(_GeoPackageReader, boxes=True), columns=f"{GEOPACKAGE.columns}, {BBOX_SCHEMA}"
+    )
     return decode(files, boxed if boxes else GEOPACKAGE, attributes, systems, own_types)
 
 
@@ -118,7 +121,9 @@ def write_geopackage(features: DataFrame, root: str, template: str, index: bool
         zipped=zipped,
         scratch=database_folder(spark),
     )
-    return write_files(rows.sortWithinPartitions(*keys, "fid"), root, template, encode, zip_layout if zipped else _as_is)
+    return write_files(
+        rows.sortWithinPartitions(*keys, "fid"), root, template, encode, zip_layout if zipped else _as_is
+    )
 
 
 class _Layer(NamedTuple):
@@ -292,7 +297,9 @@ def _file_blocks(
     scratch: str,
 ) -> Iterator[Block]:
     layer, epsg = posixpath.basename(output).partition(".")[0], first["_epsg"][0].as_py() or -1
-    blocks = _database_blocks(partial(_fill, layer, epsg, first.select(attributes).schema, rows, changed, index), scratch)
+    blocks = _database_blocks(
+        partial(_fill, layer, epsg, first.select(attributes).schema, rows, changed, index), scratch
+    )
     return deflated(f"{layer}.gpkg", blocks) if zipped else blocks
 
 
@@ -317,7 +324,13 @@ def _database_blocks(fill: Callable[[sqlite3.Connection], int], scratch: str) ->
 
 
 def _fill(
-    layer: str, epsg: int, attributes: pa.Schema, batches: Batches, changed: str, index: bool, database: sqlite3.Connection
+    layer: str,
+    epsg: int,
+    attributes: pa.Schema,
+    batches: Batches,
+    changed: str,
+    index: bool,
+    database: sqlite3.Connection,
 ) -> int:
     """Make an empty database a GeoPackage of one layer, and give its row count."""
     table, boxes = _identifier(layer), _identifier(f"rtree_{layer}_geom")

@@ -57,7 +57,9 @@ def first_deliveries(events: DataFrame, seen: str, batch: int) -> DataFrame:
     dated = events.dropDuplicates(["event_id"]).withColumn("day", F.to_date("event_time"))
     dated, found = stored_with(dated, days=F.collect_set(output_name(_DAY)))
     storage.recover(seen)
-    taken = read_dataset(events.sparkSession, [f"{seen}/{day}" for day in found["days"]], "event_id bigint, batch bigint")
+    taken = read_dataset(
+        events.sparkSession, [f"{seen}/{day}" for day in found["days"]], "event_id bigint, batch bigint"
+    )
     new = stored(dated.join(taken.where(F.col("batch") < batch), "event_id", "left_anti"))
     ids = new.select("day", "event_id", F.lit(batch).cast("long").alias("batch"))
     write_dataset(ids, seen, _DAY + "/batch={batch}", encoding=PLAIN)

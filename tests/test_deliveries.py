@@ -36,19 +36,25 @@ def test_each_output_keeps_the_types_of_its_own_source(spark, tmp_path):
         {"floors": ("TEXT", "3", "string"), "height": ("REAL", 7.5, "double"), "age": ("MEDIUMINT", 1992, "int32")},
     ]
     contents = (
-        plain_files.geopackage({"a": [(1, HOUSE, *(v for _, v, _ in own.values()))]}, columns={k: v[0] for k, v in own.items()})
+        plain_files.geopackage(
+            {"a": [(1, HOUSE, *(v for _, v, _ in own.values()))]}, columns={k: v[0] for k, v in own.items()}
+        )
         for own in sources
     )
     data = data_folder(spark, tmp_path / "in", contents)
     found = data.run(conversion.convert_clustered, tmp_path / "clustered")
     assert_rows(((row.file_id, row.age, row.height) for row in found), [(0, 1990, 7), (1, 1991, None), (2, 1992, 7.5)])
     found = data.run(conversion.convert_compact, tmp_path / "compact")
-    assert {row.file_id: row.column_names for row in found} == {n: ",".join([*own, "geometry"]) for n, own in enumerate(sources)}
+    assert {row.file_id: row.column_names for row in found} == {
+        n: ",".join([*own, "geometry"]) for n, own in enumerate(sources)
+    }
     data.run(conversion.write_flatgeobuf, tmp_path / "fgb")
     for number, own in enumerate(sources):
         for path in tmp_path.glob(f"c*/data/file_id={number}/*.parquet"):
             stored = pq.ParquetFile(path).read()
-            assert {name: (stored[name][0].as_py(), str(stored[name].type)) for name in own} == {k: v[1:] for k, v in own.items()}
+            assert {
+                name: (stored[name][0].as_py(), str(stored[name].type)) for name in own
+            } == {k: v[1:] for k, v in own.items()}
         (path,) = tmp_path.glob(f"fgb/data/{number}/*.fgb")
         _, ((values, _, _),) = plain_files.read_flatgeobuf(path.read_bytes(), pytest.importorskip("flatbuffers"))
         assert {name: repr(value) for name, value in values.items()} == {name: repr(v[1]) for name, v in own.items()}
@@ -57,11 +63,15 @@ def test_each_output_keeps_the_types_of_its_own_source(spark, tmp_path):
 def test_projected_deliveries_are_loaded_and_unsupported_ones_are_not_called_broken(spark, tmp_path):
     corners = {32631: (643329.124, 5540547.370), 3034: (3654072.122, 2596848.660), 27700: (1.0, 1.0)}
     contents = [
-        plain_files.geopackage({"a": [(1, plain.wkb([plain.rectangle(x, y, x + 9, y + 9)]), "x")]}, epsg, columns={"id": "TEXT"})
+        plain_files.geopackage(
+            {"a": [(1, plain.wkb([plain.rectangle(x, y, x + 9, y + 9)]), "x")]}, epsg, columns={"id": "TEXT"}
+        )
         for epsg, (x, y) in corners.items()
     ]
     files = spark.createDataFrame(
-        [(n, "a.gpkg", content) for n, content in enumerate([*contents, b"<html>"])], "file_id long, file_name string, content binary"
+        [
+            (n, "a.gpkg", content) for n, content in enumerate([*contents, b"<html>"])
+        ], "file_id long, file_name string, content binary"
     )
     loaded = conversion.to_lonlat_dataset(files, str(tmp_path)).collect()
     assert {row.source_epsg: (row.source_x, row.source_y) for row in loaded} | {27700: (1.0, 1.0)} == corners
@@ -91,12 +101,20 @@ def test_a_geopackage_is_built_in_memory_where_nothing_is_mounted(data, tmp_path
     monkeypatch.setattr(geopackage, "database_folder", lambda spark: "s3://made-up/scratch")
     buildings = cleaned(tables.buildings(data.spark, data.folder))
     geopackage.write_geopackage(buildings, str(tmp_path), "everything.gpkg")
-    assert sqlite3.connect(tmp_path / "everything.gpkg").execute("SELECT count(*) FROM everything").fetchone() == (len(data.buildings),)
+    assert sqlite3.connect(tmp_path / "everything.gpkg").execute(
+        "SELECT count(*) FROM everything"
+    ).fetchone() == (len(data.buildings),)
 
 
 def test_boundary_properties_keep_their_json_types(spark):
-    properties = [{"n": 1, "size": 2, "code": "12", "flag": True, "mixed": 1}, {"n": None, "size": 2.5, "mixed": "a", "list": [1]}]
+    properties = [
+        {"n": 1, "size": 2, "code": "12", "flag": True, "mixed": 1}, {"n": None, "size": 2.5, "mixed": "a", "list": [1]}
+    ]
     text = json.dumps({"type": "FeatureCollection", "features": [{"properties": own} for own in properties]})
     rows = geojson.read_geojson(spark.createDataFrame([("a.geojson", text)], "file_name string, content string")).rows
-    found = geojson.with_property_columns(rows).orderBy("feature_no").select("n", "size", "code", "flag", "mixed", "list")
-    assert repr(list(map(tuple, found.collect()))) == repr([(1, 2.0, "12", True, "1", None), (None, 2.5, None, None, "a", "[1]")])
+    found = geojson.with_property_columns(rows).orderBy("feature_no").select(
+        "n", "size", "code", "flag", "mixed", "list"
+    )
+    assert repr(list(map(tuple, found.collect()))) == repr(
+        [(1, 2.0, "12", True, "1", None), (None, 2.5, None, None, "a", "[1]")]
+    )

@@ -160,7 +160,9 @@ def test_every_grid_inverts_and_puts_its_meridian_at_the_false_easting(epsg):
 
 
 @examples
-@given(st.lists(st.tuples(st.integers(0, 2), *[st.integers(0, 6) | st.integers(-160, 8352)] * 2), min_size=1, max_size=60))
+@given(
+    st.lists(st.tuples(st.integers(0, 2), *[st.integers(0, 6) | st.integers(-160, 8352)] * 2), min_size=1, max_size=60)
+)
 def test_the_nearest_earlier_point_is_exact(own):
     own.sort(key=lambda point: point[0])
     for row, (neighbour, squared) in enumerate(zip(*nearest_earlier(*np.array(own).T))):

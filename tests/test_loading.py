@@ -142,5 +142,7 @@ def test_compact_geoparquet(data, tmp_path):
     assert_rows(data.run(conversion.compact_geoparquet, tmp_path), expected)
     without_system = sorted(file.file_id for file, reader, geo in parquet_files(data) if reader and not geo)
     assert reported(tmp_path / "unsupported") == without_system
-    assert reported(tmp_path / "broken") == sorted({file.file_id for file, read in files if not read} - {*without_system})
+    assert reported(tmp_path / "broken") == sorted(
+        {file.file_id for file, read in files if not read} - {*without_system}
+    )
     assert {system_of(geo_metadata(path)) for path in tmp_path.glob("data/country=*/*.parquet")} == {4326}

@@ -113,7 +113,12 @@ def test_a_zip_member_beyond_four_gibibytes_has_its_sizes():
 
 def test_paths_keep_their_scheme_where_the_default_file_system_is_remote(monkeypatch):
     monkeypatch.setattr(storage, "_remote_home", lambda context: "hdfs://name:9000/user/me")
-    expected = {"/a/b/": "hdfs://name:9000/a/b", "a": "hdfs://name:9000/user/me/a", "file:/a": "file:///a", "s3a://b/c/": "s3a://b/c"}
+    expected = {
+        "/a/b/": "hdfs://name:9000/a/b",
+        "a": "hdfs://name:9000/user/me/a",
+        "file:/a": "file:///a",
+        "s3a://b/c/": "s3a://b/c",
+    }
     assert {path: storage.normalized(path) for path in expected} == expected
     assert list(filter(storage.is_mounted, expected)) == ["file:/a"]
 

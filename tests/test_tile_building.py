@@ -146,7 +146,9 @@ def test_refreshed_tiles_equal_a_rebuild(data, tmp_path):
 
 def test_a_tile_of_any_number_of_buildings_keeps_them_all_if_its_bytes_fit(spark, tmp_path):
     house = plain.wkb([plain.rectangle(4150000, 2700000, 4150020, 2700020)])
-    copies = spark.range(210_000).select(F.col("id").alias("fid"), F.lit("XME").alias("country"), F.lit(house).alias("geom"))
+    copies = spark.range(210_000).select(
+        F.col("id").alias("fid"), F.lit("XME").alias("country"), F.lit(house).alias("geom")
+    )
     copies.write.parquet(str(tmp_path / "buildings.parquet"))
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(tile_budgets, "BUILDING_ZOOMS", (14, 14))
@@ -157,7 +159,9 @@ def test_a_tile_of_any_number_of_buildings_keeps_them_all_if_its_bytes_fit(spark
 def test_no_boundary_is_dropped_from_a_heavy_tile(spark):
     unit = plain.wkb([plain.rectangle(5, 45, 6, 46)])
     name = "array_join(transform(sequence(1, 200), n -> sha2(string(1000 * id + n), 512)), '') AS name"
-    units = spark.range(50).selectExpr("id", name, f"X'{unit.hex()}' AS geom", "'ADM1' AS layer", "0 AS min_zoom", "0 AS max_zoom")
+    units = spark.range(50).selectExpr(
+        "id", name, f"X'{unit.hex()}' AS geom", "'ADM1' AS layer", "0 AS min_zoom", "0 AS max_zoom"
+    )
     units = reproject(normalize_geometry(units, 4326), 3857, "metre_key")
     (tile,) = build_tiles(units, [], tile_building.outline_content(["name"], ["id"])).collect()
     assert tile.n_features == 50 and len(tile.gzipped) > 500_000
@@ -169,7 +173,8 @@ def test_generalised_tiles_account_for_every_shape(data, tmp_path, max_bytes):
     n_input, tiny, large = Counter(), plain.grouped([], None), plain.grouped([], None)
     for (country, layer), (zooms, features) in planned(data).items():
         for b, z in ((b, z) for b in features for z in zooms if layer == "buildings"):
-            tiles, area = plain.candidate_tiles(b.mercator, z), plain.area(b.mercator) * (4096 * 2**z / plain.WORLD) ** 2
+            tiles = plain.candidate_tiles(b.mercator, z)
+            area = plain.area(b.mercator) * (4096 * 2**z / plain.WORLD) ** 2
             if replaced := b.area > 0 and area < 4:
                 tiny[country, *plain.tile_of(*b.lonlat_centre, z)].append(area)
             for tile in tiles:
@@ -207,7 +212,9 @@ def test_converted_files_are_tiled_up_to_a_zoom_that_needs_no_thinning(data, tmp
     expected = []
     for country, own in plain.grouped((f for f in features if f.shape), lambda f: f.country).items():
         centres = (plain.to_europe(*f.centre) if f.epsg == 4326 else f.centre for f in own)
-        points = sorted({tuple(map(math.floor, centre)) for centre in centres}, key=lambda point: plain.hilbert(*point, 23))
+        points = sorted(
+            {tuple(map(math.floor, centre)) for centre in centres}, key=lambda point: plain.hilbert(*point, 23)
+        )
         logs = [math.log2(math.dist(a, b)) for a, b in pairwise(points)]
         guess = max(11, math.ceil(math.log2(8 * plain.WORLD / 4096) - np.mean(logs)) if logs else 0)
         counts = {z: Counter(tile for f in own for tile in plain.candidate_tiles(f.mercator, z)) for z in range(11, 23)}
@@ -216,7 +223,9 @@ def test_converted_files_are_tiled_up_to_a_zoom_that_needs_no_thinning(data, tmp
     found = data.run(tile_building.tile_converted_files, tmp_path, budget=20)
     assert_rows((row[:7] for row in found), expected)
     for row in found:
-        assert len(plain_files.read_tile(row.data or b"").get("buildings", [])) == row.n_features <= min(row.n_input, 20)
+        assert len(
+            plain_files.read_tile(row.data or b"").get("buildings", [])
+        ) == row.n_features <= min(row.n_input, 20)
     archive = plain_files.read_archive((tmp_path / f"archives/{found[0].country}.pmtiles").read_bytes())
     assert archive.zooms == (11, found[0].max_zoom)
     fixed = data.run(tile_building.tile_converted_files, tmp_path, min_zoom=14, max_zoom=15, overwrite=True)
