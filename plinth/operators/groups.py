@@ -68,15 +68,15 @@ def groups_above(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame |
 def scan_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass) -> DataFrame:
     """Add the running columns of each pass in turn; a pass may use what the earlier ones added.
 
-    ``rows`` is read more than once, so it should be stored or cheap to compute.
+    ``rows`` is read more than once, so it should be stored or cheap to compute. Null is a key like any other.
     """
     # Either route gives the same result, so a sample is enough to choose between them.
     most = limit(rows.sparkSession, "maxGroupRows")
     hot = groups_above(rows.sample(min(1.0, _SAMPLED_ROWS / most), seed=0), keys, min(most, _SAMPLED_ROWS))
     if hot is None:
         return scan_small_groups(rows, keys, *passes)
-    small = scan_small_groups(rows.join(hot, list(keys), "left_anti"), keys, *passes)
-    return small.unionByName(scan_large_groups(rows.join(hot, list(keys), "left_semi"), keys, *passes))
+    small = scan_small_groups(lookup(rows, hot, keys, "left_anti"), keys, *passes)
+    return small.unionByName(scan_large_groups(lookup(rows, hot, keys, "left_semi"), keys, *passes))
 
 
 def scan_small_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass) -> DataFrame:
@@ -87,7 +87,7 @@ def scan_small_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass) -> Da
 
 
 def scan_large_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass) -> DataFrame:
-    """``scan_groups`` by range partitioning, for groups of any size with non-null keys."""
+    """``scan_groups`` by range partitioning, for groups of any size."""
     for step in passes[:-1]:
         rows = stored(_scan_in_slices(rows, keys, step))
     return _scan_in_slices(rows, keys, passes[-1])
@@ -119,5 +119,5 @@ def _scan_in_slices(rows: DataFrame, keys: Sequence[str], step: Pass) -> DataFra
         carried.append(_over(running._replace(value=F.col(name)), keys, ["_slice"]).alias(f"_carry_{name}"))
     per_slice = sliced.groupBy(*slice_keys).agg(*(value.alias(name) for name, value in zip(step.columns, summaries)))
     carries = stored_for_join(per_slice.select(*slice_keys, *carried))
-    joined = sliced.repartitionById(n_slices, "_slice").join(carries, slice_keys)
+    joined = lookup(sliced.repartitionById(n_slices, "_slice"), carries, slice_keys)
     return joined.withColumns(combined).drop("_slice", *(f"_carry_{name}" for name in step.columns))

@@ -1,12 +1,14 @@
 """The Spark session, its settings, and the shared folder where intermediate results are kept."""
 
+import atexit
 import io
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import cache
 from pathlib import Path
 from typing import Any
 from weakref import WeakSet
@@ -115,8 +117,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/plinth-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, for something that is needed only until this program ends."""
+    return f"{_scratch_in(shared_folder(spark))}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@cache
+def _scratch_in(parent: str) -> str:
+    """A folder that this program makes for itself, and removes when it ends."""
+    until_exit = ExitStack()
+    atexit.register(until_exit.close)
+    return until_exit.enter_context(storage.temporary_folder(parent))
 
 
 def database_folder(spark: SparkSession) -> str:
@@ -128,12 +138,13 @@ def database_folder(spark: SparkSession) -> str:
     mounted = spark.conf.get("spark.plinth.mountedDir", None)
     if mounted is None:
         return new_folder(spark, "databases")
-    return storage.normalized(Path(storage.local_path(mounted), f"plinth-{uuid.uuid4().hex}").as_uri())
+    return f"{_scratch_in(storage.normalized(Path(storage.local_path(mounted)).as_uri()))}/{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job writes: the caller's choice, else a new path in the shared folder."""
-    return storage.normalized(output) if output else new_folder(spark, "output")
+    default = f"{shared_folder(spark)}/plinth-{spark.sparkContext.applicationId}/output-{uuid.uuid4().hex[:12]}"
+    return storage.normalized(output or default)
 
 
 def stored(rows: DataFrame, columnar: bool = False) -> DataFrame:

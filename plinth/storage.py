@@ -147,7 +147,7 @@ def write_bytes(path: str, content: bytes) -> None:
 @contextmanager
 def temporary_folder(parent: str) -> Iterator[str]:
     """A new hidden folder that is removed again, with what was put in it, after the block."""
-    folder = f"{parent}/.spool-{uuid.uuid4().hex}"
+    folder = f"{parent}/.scratch-{uuid.uuid4().hex}"
     filesystem, inner = resolve(folder)
     filesystem.create_dir(inner)
     try:

@@ -4,6 +4,7 @@ import tempfile
 import time
 import zipfile
 from contextlib import suppress
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from plinth import session, storage, tables
 from plinth.operators.features import cleaned
+from plinth.plans import conversion, tileset
 from plinth.sources.assembly import Block, Span
 from plinth.sources.geoparquet import read_dataset, write_dataset
 from plinth.sources.outputs import finished_files
 from plinth.sources.zip_archive import deflated, zip_layout
-from tests.support import executed_plans
+from tests.support import assert_rows, executed_plans
 
 
 def contents(folder):
@@ -134,3 +136,19 @@ def test_many_files_are_published_by_tasks(spark, tmp_path, monkeypatch):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = session.stored(spark.range(3), columnar=True)
     assert all(storage.normalized(path).startswith(session.shared_folder(spark)) for path in stored.inputFiles())
+
+
+def test_jobs_run_on_storage_that_is_not_mounted(data, tmp_path, monkeypatch):
+    """The scheme ``local`` stands in for a remote store: Hadoop and Arrow can open it, but not the operating system."""
+    hadoop = data.spark._jsc.hadoopConfiguration()
+    hadoop.set("fs.local.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    hadoop.set(f"fs.viewfs.mounttable.default.link.{tmp_path}", tmp_path.as_uri())
+    jobs = [conversion.convert_clustered, partial(tileset.make_tileset, include=["XME"])]
+    with session.settings(
+        data.spark, {"spark.plinth.maxGroupRows": 10**6, "spark.plinth.mountedDir": tmp_path / "nfs"}
+    ):
+        expected = [data.run(job) for job in jobs]
+        monkeypatch.setattr(session, "shared_folder", lambda spark: f"local://{tmp_path}/shared")
+        for number, job in enumerate(jobs):
+            assert_rows(data.run(job, f"local://{tmp_path}/{number}"), expected[number])
+    assert (tmp_path / "1/published/all_countries.pmtiles").exists() and any((tmp_path / "nfs").rglob("*-*"))
