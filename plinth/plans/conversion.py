@@ -11,7 +11,7 @@ from plinth import tables
 from plinth.functions.names import country_code
 from plinth.functions.values import extent_columns, known, uniform
 from plinth.kernels.crs import LONLAT, SUPPORTED
-from plinth.operators.features import BBOX_SCHEMA, cleaned, reproject, with_h3, with_measures
+from plinth.operators.features import BBOX_SCHEMA, cleaned, reproject, usable, with_h3, with_measures
 from plinth.operators.groups import Pass, lookup, position, scan_groups
 from plinth.operators.layout import with_hilbert_key
 from plinth.plans.inputs import converted_files, downloads
@@ -130,9 +130,9 @@ def to_flatgeobuf(files: DataFrame, output: str, overwrite: bool = False, index:
     """One lon/lat FlatGeobuf file per GeoPackage. Gives all finished files, with ``n_skipped`` unusable features."""
     spark, root = files.sparkSession, f"{output}/data"
     pending = unfinished(_with_stem(files), root, FLATGEOBUF_PER_FILE, overwrite)
-    decoded = geopackage.read_geopackage(pending, systems=SUPPORTED, own_types=True).reporting(f"{output}/broken")
-    features = stored(reproject(decoded.rows, LONLAT))
-    rows = _per_file_layout(features.where("bbox IS NOT NULL"), decoded.files.where("error IS NULL"), decoded)
+    decoded = geopackage.read_geopackage(pending, systems=SUPPORTED, own_types=True, boxes=True)
+    features = decoded.reporting(f"{output}/broken").rows
+    rows = _per_file_layout(reproject(usable(features), LONLAT), decoded.files.where("error IS NULL"), decoded)
     with staged(root) as folder:
         flatgeobuf.write_flatgeobuf(rows, folder, FLATGEOBUF_PER_FILE, _SOURCE_ORDER, hidden=_SOURCE_ORDER, index=index)
         skipped = features.where("bbox IS NULL").select("file_id", *_SOURCE_ORDER)

@@ -22,8 +22,8 @@ from pyspark.sql import SparkSession
 
 _STAGING = ".work/staging/"
 _MERGE = "merge"
-# Up to this many entries of a folder are moved by the driver; more are shared among tasks.
-_DRIVER_RENAMES, _DRIVER_COPIES = 2000, 4
+# Up to this many entries of a folder are moved one after another; more are shared among tasks.
+_SERIAL_RENAMES, _SERIAL_COPIES = 2000, 4
 
 
 def normalized(path: str | os.PathLike) -> str:
@@ -211,7 +211,7 @@ def _publish(source: str, target: str, superseded: str, depth: int) -> None:
 
 def _for_each_child(folder: str, move: Callable[[str], None]) -> None:
     """Move a folder's data, and only then its bookkeeping, in parallel where that is worth a job."""
-    names, most = children(folder), _DRIVER_RENAMES if _renames_folders(folder) else _DRIVER_COPIES
+    names, most = children(folder), _SERIAL_RENAMES if _renames_folders(folder) else _SERIAL_COPIES
     for bookkeeping in (False, True):
         own = [name for name in names if name.startswith("_") == bookkeeping]
         if len(own) > most and (spark := _session()):

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from plinth.plans import conversion, exports, ingest, inputs
+from plinth.session import settings
 from plinth.streaming import deliveries
 from tests import plain, plain_files
 from tests.support import assert_rows, attributes, code_of, flatgeobuf_files, geo_metadata, h3_names, reported, snapshot
@@ -144,6 +145,10 @@ def test_flatgeobuf_index(data, tmp_path):
         )
         assert len(features) == sizes.pop(file.file_id)
     assert not sizes
+    with settings(data.spark, {"spark.plinth.maxGroupRows": 10**6}):
+        conversion.to_flatgeobuf(inputs.downloads(data.spark, data.folder), str(tmp_path / "in_one_task"))
+    for path in tmp_path.glob("data/*/*.fgb"):
+        assert (tmp_path / "in_one_task" / path.relative_to(tmp_path)).read_bytes() == path.read_bytes()
 
 
 def test_shuffled_geopackage(data):

@@ -128,7 +128,7 @@ def test_paths_keep_their_scheme_where_the_default_file_system_is_remote(monkeyp
 def test_many_files_are_published_by_tasks(spark, tmp_path, monkeypatch):
     files = {f"part-{number}": str(number) for number in range(30)}
     publish(tmp_path / "data", OLD, 0)
-    monkeypatch.setattr(storage, "_DRIVER_RENAMES", 10)
+    monkeypatch.setattr(storage, "_SERIAL_RENAMES", 10)
     assert executed_plans(spark, lambda: publish(tmp_path / "data", files, None))
     assert contents(tmp_path / "data") == OLD | files
 
