@@ -23,6 +23,7 @@ from plinth.llm.buckets import TILE_KEYS, block_count, in_tiles, map_tiles, shar
 from plinth.llm.documents import aliased
 from plinth.llm.steps import Scratch, Table, save
 from plinth.operators.components import lowest_reachable, with_component
+from plinth.operators.groups import lookup
 
 _BUCKET_VECTORS = 256
 _FEWEST_BITS = 8
@@ -133,7 +134,8 @@ def _with_cliques(members: DataFrame, threshold: float, scratch: Scratch) -> tup
     joined = close.groupBy("node", "copies").agg(F.expr("max_by(bucket, struct(n_vectors, bucket)) AS centre"))
     joined = scratch.save(joined).rows
     totals = joined.groupBy("centre").agg(F.min("node").alias("clique"), F.sum("copies").alias("n_members"))
-    cliques = scratch.save(joined.join(totals, "centre").selectExpr("node", "clique", "n_members - copies AS n_near"))
+    cliques = lookup(joined, totals, ["centre"]).selectExpr("node", "clique", "n_members - copies AS n_near")
+    cliques = scratch.save(cliques)
 
     members = members.join(cliques.for_join().drop("n_near"), "node", "left")
     shares = members.where("n_vectors IS NOT NULL").groupBy("bucket", "clique").agg(F.count("clique").alias("size"))
