@@ -102,22 +102,19 @@ def format_turns(
     with a null id form one conversation. Texts of any length are kept whole. Other columns are
     ignored, and an empty table gives no rows.
     """
-    rows = aliased(turns, conv_id=id_col, turn=turn_col, role=role_col, text=text_col).select(
-        F.struct("conv_id").alias(
-            "conversation"
-        ), "turn", or_empty("role").alias("role"), or_empty("text").alias("text")
-    )
+    named = aliased(turns, conv_id=id_col, turn=turn_col, role=role_col, text=text_col)
+    rows = named.select("conv_id", "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
     order, legal = [F.isnull("turn"), "turn", "role", "text"], _accepts(template)
     endings = [name for name, role in template.roles.items() if role.may_end]
     fault = ~legal | (F.expr("position + 1 = n_turns") & ~F.col("role").isin(endings))
     walked = scan_groups(
         rows,
-        ["conversation"],
+        ["conv_id"],
         Pass(order, {"position": position(), "state": last_before(F.col("role")), "n_turns": group_size()}),
         Pass(["position"], {"n_faults": Running("total", fault.cast("long"))}),
     )
     return walked.select(
-        "conversation.conv_id",
+        "conv_id",
         "position",
         "role",
         _segments(template).alias("segments"),

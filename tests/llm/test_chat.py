@@ -31,7 +31,7 @@ ROWS = [
     (5, 2, "assistant", "a"),
     (5, 2, "assistant", "a"),
     (None, 0, "user", prose("long", 30_000)),
-    (None, 7, "assistant", "done"),
+    *((None, 7 * turn, ["user", "assistant"][turn % 2], "more") for turn in range(1, 80)),
     *((6, turn, ["user", "assistant"][turn % 2], prose(turn, 4)) for turn in range(300)),
 ]
 
