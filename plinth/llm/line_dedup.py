@@ -118,8 +118,9 @@ def _near_repeats(distinct: DataFrame, lines: DataFrame, max_edits: int, scratch
     """The distinct lines that are within ``max_edits`` of an earlier one."""
     entries = _shared_entries(distinct.selectExpr("*", "true AS indexed", "true AS probing"), max_edits, scratch)
     crowded = _crowded_buckets(entries.rows, scratch)
+    places = scratch.save(entries.rows.select("place").distinct())
     # Repeated rows would otherwise bring a line to its buckets once for each.
-    suspects = lines.join(entries.for_join().select("place"), "place", "left_semi").distinct()
+    suspects = lines.join(places.for_join(), "place", "left_semi").distinct()
     members = suspects.join(entries.rows, "place").join(crowded.for_join(), "bucket", "left")
     if not crowded.n_rows:
         return _matched(members, max_edits).distinct()
