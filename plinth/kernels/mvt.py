@@ -33,6 +33,8 @@ FEATURE_TAGS, FEATURE_TYPE, FEATURE_GEOMETRY = 0x12, 0x18, 0x22
 STRING, FLOAT, DOUBLE, INT, UINT, SINT, BOOL = 0x0A, 0x15, 0x19, 0x20, 0x28, 0x30, 0x38
 MOVE_TO, LINE_TO, CLOSE_PATH = 1, 2, 7
 POLYGON_TYPE, VERSION = 3, 2
+# An attribute with values of several types has a column for each, told apart by what follows this mark.
+VARIANT = "\N{UNIT SEPARATOR}"
 
 
 def gzipped(content: bytes) -> bytes:
@@ -100,7 +102,7 @@ def layer_part(commands: pa.Array, attributes: Mapping[str, pa.Array], first_val
 def layer_head(name: str, keys: Sequence[str], part_bytes: int) -> bytes:
     """What must precede ``part_bytes`` of ``layer_part`` to make a tile."""
     head = _field(LAYER_VERSION, VERSION) + _field(LAYER_NAME, name.encode()) + _field(LAYER_EXTENT, EXTENT)
-    head += b"".join(_field(LAYER_KEY, key.encode()) for key in sorted(keys))
+    head += b"".join(_field(LAYER_KEY, key.partition(VARIANT)[0].encode()) for key in sorted(keys))
     return bytes([TILE_LAYER]) + _varint(len(head) + part_bytes) + head
 
 
@@ -124,7 +126,10 @@ def _tags_of(attributes: Mapping[str, pa.Array]) -> _Tags:
         codes[:, key] = pc.add(coded.indices, sum(map(len, messages))).fill_null(-1)
         messages.append(_value_messages(coded.dictionary))
     feature, key = np.nonzero(codes >= 0)
-    return _Tags(feature, key, codes[feature, key], pa.array(keys, pa.binary()), pa.concat_arrays(messages))
+    names = pa.array([name.partition(VARIANT)[0] for name in keys], pa.binary()).dictionary_encode()
+    return _Tags(
+        feature, names.indices.to_numpy()[key], codes[feature, key], names.dictionary, pa.concat_arrays(messages)
+    )
 
 
 def _polygon_fields(commands: pa.Array) -> pa.Array:

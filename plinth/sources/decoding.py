@@ -29,6 +29,7 @@ from pyspark.sql.types import DataType, StructType
 
 from plinth import storage
 from plinth.functions.batch import Batches, typed_array
+from plinth.kernels.mvt import VARIANT
 from plinth.session import database_folder, limit, prepare, spread, stored_with, task_count
 from plinth.sources.outputs import publish_table
 
@@ -39,8 +40,6 @@ RESERVED = (
 )
 # How the error of a sound file begins if its coordinates cannot be converted.
 UNSUPPORTED = "unsupported coordinate system"
-# Separates an attribute's name from a number, where files give that name different types.
-_VARIANT = "\N{UNIT SEPARATOR}"
 _FORMAT_ERRORS = (
     EOFError, UnicodeDecodeError, json.JSONDecodeError, sqlite3.DatabaseError, struct.error, zipfile.BadZipFile,
     zlib.error,
@@ -239,7 +238,7 @@ def attribute_columns(columns: Iterable[tuple[str, object]]) -> dict[str, object
 
 def stored_name(column: str) -> str:
     """The name that a column read with ``own_types`` has in its files."""
-    return column.partition(_VARIANT)[0]
+    return column.partition(VARIANT)[0]
 
 
 class _Attributes(NamedTuple):
@@ -372,7 +371,7 @@ def _infer_attributes(
     for name, kind in variants if own_types else _unified(variants):
         label = f"source_{name}" if name.lower() in (*taken, *RESERVED) else name
         uses[label.lower()] += 1
-        column = label if uses[label.lower()] == 1 else f"{label}{_VARIANT}{uses[label.lower()]}"
+        column = label if uses[label.lower()] == 1 else f"{label}{VARIANT}{uses[label.lower()]}"
         fields[
             f"{name} {kind}" if own_types else name.lower()
         ] = pa.field(column, to_arrow_type(DataType.fromDDL(kind)))

@@ -13,7 +13,7 @@ from plinth import tables
 from plinth.operators.features import cleaned
 from plinth.plans import conversion, ingest
 from plinth.sources import geojson, geopackage
-from plinth.sources.decoding import decode
+from plinth.sources.decoding import decode, stored_name
 from tests import plain, plain_files
 from tests.support import Tables, assert_rows, reported
 
@@ -112,9 +112,7 @@ def test_boundary_properties_keep_their_json_types(spark):
     ]
     text = json.dumps({"type": "FeatureCollection", "features": [{"properties": own} for own in properties]})
     rows = geojson.read_geojson(spark.createDataFrame([("a.geojson", text)], "file_name string, content string")).rows
-    found = geojson.with_property_columns(rows).orderBy("feature_no").select(
-        "n", "size", "code", "flag", "mixed", "list"
-    )
-    assert repr(list(map(tuple, found.collect()))) == repr(
-        [(1, 2.0, "12", True, "1", None), (None, 2.5, None, None, "a", "[1]")]
-    )
+    found = geojson.with_property_columns(rows).orderBy("feature_no").drop(*rows.columns).collect()
+    values = [{stored_name(k): repr(v) for k, v in row.asDict().items() if v is not None} for row in found]
+    expected = [properties[0], {"size": 2.5, "mixed": "a", "list": "[1]"}]
+    assert values == [{name: repr(value) for name, value in own.items()} for own in expected]
