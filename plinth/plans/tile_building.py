@@ -53,7 +53,8 @@ class Tileset(NamedTuple):
     @classmethod
     def read(cls, archives: DataFrame) -> "Tileset":
         decoded = read_tiles(archives.select("country", "file_name", "path"), "gzipped")
-        return cls(decoded.all_rows(), decoded.files)
+        # An archive without layers states the whole world as its bounds, which must not widen the map's.
+        return cls(decoded.all_rows(), decoded.files.where("size(vector_layers) > 0"))
 
     @classmethod
     def union(cls, tilesets: Sequence["Tileset"]) -> "Tileset":
