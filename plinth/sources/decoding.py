@@ -18,7 +18,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import cache, partial, reduce
 from typing import BinaryIO, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -148,11 +148,28 @@ class Decoded(NamedTuple):
 def list_files(spark: SparkSession, folder: str, *suffixes: str) -> DataFrame:
     """``file_id``, ``file_name`` and ``path`` of the files under a folder that end in one of the suffixes.
 
-    Unlike Spark's own listing, this includes empty files, so that a failed download gets reported.
+    Tasks list the folders, one level at a time. Unlike Spark's own listing, this includes empty files,
+    so that a failed download gets reported.
     """
     folder = storage.normalized(folder)
-    names = pa.array([name for name in storage.files_under(folder) if name.endswith(suffixes)], pa.string())
-    return prepare(spark).createDataFrame(pa.table({"name": names})).select(
+    if not storage.is_folder(folder):
+        raise FileNotFoundError(f"no such folder: {folder}")
+
+    def list_folders(batches: Batches) -> Batches:
+        for parent in (name for batch in batches for name in batch["name"].to_pylist()):
+            names = (parent + name + "/" * is_folder for name, is_folder in storage.entries(f"{folder}/{parent}"))
+            wanted = [name for name in names if name.endswith(("/", *suffixes))]
+            yield from pa.table({"name": pa.array(wanted, pa.string())}).to_batches(_BATCH_ROWS)
+
+    levels, subfolder = [], F.col("name").endswith("/")
+    parents = prepare(spark).range(1, numPartitions=1).select(F.lit("").alias("name"))
+    while True:
+        level, seen = stored_with(parents.mapInArrow(list_folders, "name string"), n_folders=F.count_if(subfolder))
+        levels.append(level.where(~subfolder))
+        if not seen["n_folders"]:
+            break
+        parents = level.where(subfolder).repartition(min(seen["n_folders"], task_count(spark)), "name")
+    return reduce(DataFrame.union, levels).select(
         F.shiftrightunsigned(F.xxhash64("name"), 1).alias("file_id"),
         F.substring_index("name", "/", -1).alias("file_name"),
         F.concat(F.lit(f"{folder}/"), "name").alias("path"),

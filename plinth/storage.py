@@ -105,11 +105,11 @@ def children(folder: str) -> list[str]:
     return sorted(info.base_name for info in filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True)))
 
 
-def files_under(folder: str) -> list[str]:
-    """The relative paths of all files below a folder."""
+def entries(folder: str) -> list[tuple[str, bool]]:
+    """The name of everything directly in a folder, which must exist, and whether it is a folder itself."""
     filesystem, inner = resolve(folder)
-    found = filesystem.get_file_info(fs.FileSelector(inner, recursive=True))
-    return sorted(posixpath.relpath(info.path, inner) for info in found if info.is_file)
+    found = filesystem.get_file_info(fs.FileSelector(inner))
+    return [(info.base_name, not info.is_file) for info in found if info.is_file or info.type == fs.FileType.Directory]
 
 
 def make_folder(folder: str) -> None:
