@@ -4,9 +4,13 @@ A row for every shingle would be many times the size of the corpus. Instead the
 dealt into shards of a few megabytes. Each shard sends its sorted distinct shingles, cut into hash
 ranges and packed, to the tasks that count those ranges, and gets back the counts in the same order.
 A shingle that occurs everywhere is thus sent once per shard, not once per document.
+
+With millions of shards, each would have only one shingle for most ranges, and a common shingle would
+still arrive millions of times. So shards are first added up in groups, each group's ranges are cut
+finer and sent on, and the totals come back along the same hops. Two hops serve 800 TB of text.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -23,8 +27,11 @@ from plinth.session import task_count
 
 _SHARD_BYTES = 3 << 20
 _SHARDS_PER_RANGE = 2
+_GROUPS_PER_HOP = 1 << 14
 _BATCH_BYTES = 256 << 10
 _WORD_FACTOR = np.uint64(0x100000001B3)
+_SENT = "sender bigint, receiver bigint, hashes binary, counts binary"
+_REPLIES = "sender bigint, receiver bigint, counts binary"
 
 
 class Shingles(NamedTuple):
@@ -36,6 +43,13 @@ class Shingles(NamedTuple):
     occurrences: np.ndarray
 
 
+class _Hop(NamedTuple):
+    """One exchange. It has a receiver for each hash range in each group of senders."""
+
+    n_groups: int
+    n_ranges: int
+
+
 def map_counted_shards(
     texts: DataFrame,
     n_bytes: int,
@@ -50,10 +64,10 @@ def map_counted_shards(
     n_shards = max(-(-n_bytes // _SHARD_BYTES), min(task_count(texts.sparkSession), 1 + (n_bytes >> 16)))
     shard = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(n_shards)), F.lit(0)).alias("shard")
     shards = texts.groupBy(shard).agg(F.collect_set("text").alias("texts"))
-    send = partial(_send_shingles, n_words, -(-n_shards // _SHARDS_PER_RANGE))
-    sent = shards.mapInArrow(send, "shard bigint, hash_range bigint, hashes binary, counts binary")
-    replies = sent.groupBy("hash_range").applyInArrow(_count_range, "shard bigint, hash_range bigint, counts binary")
-    in_order = F.sort_array(F.collect_list(F.struct("hash_range", "counts")))["counts"].alias("replies")
+    hops = _plan_hops(n_shards)
+    replies = _totals(shards.mapInArrow(partial(_send_shingles, n_words, hops[0]), _SENT), hops)
+    in_order = F.sort_array(F.collect_list(F.struct("receiver", "counts")))["counts"].alias("replies")
+    replies = replies.groupBy(F.col("sender").alias("shard")).agg(in_order)
 
     def apply(batches: Batches) -> Batches:
         for batch in batches:
@@ -61,7 +75,7 @@ def map_counted_shards(
                 frequencies = np.concatenate([_unpacked(reply, np.float32) for reply in answered.as_py()])
                 yield function(own.values, shingles_of(own.values, n_words), frequencies)
 
-    return shards.join(replies.groupBy("shard").agg(in_order).hint("merge"), "shard").mapInArrow(apply, schema)
+    return shards.join(replies.hint("merge"), "shard").mapInArrow(apply, schema)
 
 
 def shingles_of(texts: pa.Array, n_words: int) -> Shingles:
@@ -91,31 +105,71 @@ def _window_hashes(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarra
     return scrambled(windows[spans(first_word[:-1], n_windows)]), n_windows
 
 
-def _send_shingles(n_words: int, n_ranges: int, batches: Batches) -> Batches:
+def _plan_hops(n_shards: int) -> list[_Hop]:
+    """Ever fewer groups with ever finer ranges, so that the receivers of all hops get about as many shingles."""
+    hops, n_groups = [], n_shards
+    while not hops or n_groups > 1:
+        n_groups = -(-n_groups // _GROUPS_PER_HOP)
+        hops.append(_Hop(n_groups, -(-n_shards // (n_groups * _SHARDS_PER_RANGE))))
+    return hops
+
+
+def _totals(sent: DataFrame, hops: Sequence[_Hop]) -> DataFrame:
+    """For each row sent on the first of the hops, the counts of its hashes in the whole corpus."""
+    received = sent.groupBy("receiver")
+    if len(hops) == 1:
+        return received.applyInArrow(_count_range, _REPLIES)
+    answers = _totals(received.applyInArrow(lambda rows: _send_on(*hops[:2], rows), _SENT), hops[1:])
+    return received.cogroup(answers.groupBy("sender")).applyInArrow(_hand_back, _REPLIES)
+
+
+def _send_shingles(n_words: int, hop: _Hop, batches: Batches) -> Batches:
     for batch in batches:
         for shard, texts in zip(batch["shard"].to_pylist(), batch["texts"]):
             found = shingles_of(texts.values, n_words)
-            if not len(found.hashes):
-                continue
-            hash_range = ((found.hashes >> 32) * n_ranges >> 32).astype(np.int64)
-            starts, counts = runs(hash_range)[0], np.bincount(found.shingle).astype(np.uint32)
-            yield pa.record_batch(
-                {
-                    "shard": np.full(len(starts), shard),
-                    "hash_range": hash_range[starts],
-                    "hashes": [_packed(part) for part in np.split(found.hashes, starts[1:])],
-                    "counts": [_packed(part) for part in np.split(counts, starts[1:])],
-                }
-            )
-
-
-def _count_range(sent: pa.Table) -> pa.Table:
-    hashes = [_unpacked(part, np.uint64) for part in sent["hashes"].to_pylist()]
-    counts = np.concatenate([_unpacked(part, np.uint32) for part in sent["counts"].to_pylist()])
-    shingle = np.unique(np.concatenate(hashes), return_inverse=True)[1]
-    totals = np.bincount(shingle, counts).astype(np.float32)[shingle]
-    replies = [_packed(part) for part in np.split(totals, np.cumsum([*map(len, hashes)])[:-1])]
-    return sent.select(["shard", "hash_range"]).append_column("counts", pa.array(replies))
+            if len(found.hashes):
+                yield _by_range(hop, shard, shard, found.hashes, np.bincount(found.shingle))
+
+
+def _send_on(arrived_by: _Hop, hop: _Hop, received: pa.Table) -> pa.Table:
+    own, (hashes, counts, _) = received["receiver"][0].as_py(), _added_up(received)
+    return pa.table(_by_range(hop, own, own // arrived_by.n_ranges, hashes, counts))
+
+
+def _by_range(hop: _Hop, sender: int, group: int, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    hash_range = ((hashes >> 32) * hop.n_ranges >> 32).astype(np.int64)
+    starts = runs(hash_range)[0]
+    return pa.record_batch(
+        {
+            "sender": np.full(len(starts), sender),
+            "receiver": group % hop.n_groups * hop.n_ranges + hash_range[starts],
+            "hashes": [_packed(part) for part in np.split(hashes, starts[1:])],
+            "counts": [_packed(part) for part in np.split(counts.astype(np.uint32), starts[1:])],
+        }
+    )
+
+
+def _count_range(received: pa.Table) -> pa.Table:
+    _, totals, places = _added_up(received)
+    return _replies(received, totals.astype(np.float32), places)
+
+
+def _hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = [_unpacked(part, np.float32) for part in answers.sort_by("receiver")["counts"].to_pylist()]
+    return _replies(received, np.concatenate(totals), _added_up(received)[2])
+
+
+def _added_up(received: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The sorted distinct hashes of all rows, their summed counts, and each row's places among them."""
+    hashes = [_unpacked(part, np.uint64) for part in received["hashes"].to_pylist()]
+    counts = np.concatenate([_unpacked(part, np.uint32) for part in received["counts"].to_pylist()])
+    distinct, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    return distinct, np.bincount(place, counts), np.split(place, np.cumsum([*map(len, hashes)])[:-1])
+
+
+def _replies(received: pa.Table, totals: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    counts = pa.array([_packed(totals[own]) for own in places])
+    return received.select(["sender", "receiver"]).append_column("counts", counts)
 
 
 def _packed(values: np.ndarray) -> bytes:
