@@ -97,18 +97,28 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, folder: str, payloads: bool = True, strict: bool = True, max_record_bytes: int = 512 << 20
+    spark: SparkSession,
+    folder: str,
+    payloads: bool = True,
+    strict: bool = True,
+    max_record_bytes: int = 512 << 20,
+    part_bytes: int = 256 << 20,
 ) -> DataFrame:
-    """One row per record of the ``.warc.zst`` files under a folder, each file streamed by one task.
+    """One row per record of the ``.warc.zst`` files under a folder.
 
+    A file of more than twice ``part_bytes`` is cut between frames into parts that all tasks decode.
     Every record is checked for its required headers, its length, and its digests. A faulty one fails
     the job, or if not ``strict`` becomes a row of only ``file``, ``offset`` and ``error``. The payload
     of a revisit is empty; see ``resolve_revisits``. Without ``payloads`` they are checked and measured
     but not returned.
     """
     listing = prepare(spark).read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    paths = listing.load(storage.normalized(folder)).select("path").repartition(task_count(spark))
-    return paths.mapInArrow(partial(_read_files, payloads, strict, max_record_bytes), from_arrow_schema(_RECORDS))
+    files = listing.load(storage.normalized(folder)).selectExpr("path", "0L AS start", "length AS end")
+    large, n_tasks = F.col("end") > 2 * part_bytes, task_count(spark)
+    cut = partial(_cut_files, part_bytes, max_record_bytes)
+    parts = files.where(~large).union(files.where(large).repartition(n_tasks).mapInArrow(cut, files.schema))
+    read = partial(_read_parts, payloads, strict, max_record_bytes)
+    return parts.repartition(n_tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -179,9 +189,21 @@ def _write_files(
         yield pa.record_batch({"file": [file], "n_records": [n_records], "n_bytes": [n_bytes]})
 
 
-def _read_files(payloads: bool, strict: bool, max_record_bytes: int, batches: Batches) -> Batches:
+def _open(path: str) -> io.BufferedReader:
+    return io.BufferedReader(storage.open_input(path), 1 << 20)
+
+
+def _cut_files(part_bytes: int, max_record_bytes: int, batches: Batches) -> Batches:
+    for whole in (row for batch in batches for row in batch.to_pylist()):
+        with _open(whole["path"]) as file:
+            starts = warc_records.part_starts(file, part_bytes, max_record_bytes)
+        ends = [*starts[1:], whole["end"]]
+        yield pa.record_batch({"path": [whole["path"]] * len(starts), "start": starts, "end": ends})
+
+
+def _read_parts(payloads: bool, strict: bool, max_record_bytes: int, batches: Batches) -> Batches:
     held, n_bytes = [], 0
-    for row in _rows((path for batch in batches for path in batch["path"].to_pylist()), max_record_bytes):
+    for row in _rows((part for batch in batches for part in batch.to_pylist()), max_record_bytes):
         if strict and "error" in row:
             raise InvalidArchive("{file} at byte {offset}: {error}".format_map(row))
         held.append(row if payloads else row | {"payload": None})
@@ -192,12 +214,12 @@ def _read_files(payloads: bool, strict: bool, max_record_bytes: int, batches: Ba
     yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
 
-def _rows(paths: Iterable[str], max_record_bytes: int) -> Iterator[dict]:
-    for path in paths:
-        with io.BufferedReader(storage.open_input(path), 1 << 20) as file:
-            for offset, record in warc_records.read_records(file, max_record_bytes):
+def _rows(parts: Iterable[dict], max_record_bytes: int) -> Iterator[dict]:
+    for part in parts:
+        with _open(part["path"]) as file:
+            for offset, record in warc_records.read_records(file, max_record_bytes, part["start"], part["end"]):
                 fields = _fields(record) if isinstance(record, Record) else {"error": str(record)}
-                yield {"file": path, "offset": offset, **fields}
+                yield {"file": part["path"], "offset": offset, **fields}
 
 
 def _fields(record: Record) -> dict:

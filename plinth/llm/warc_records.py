@@ -6,8 +6,10 @@ compressed. Each further zstandard frame is one record.
 
 import base64
 import hashlib
+import math
 import struct
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 import zstandard
@@ -51,30 +53,43 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), _BLANK_LINE, block, _BLANK_LINE])
 
 
-def read_records(file: BinaryIO, max_record_bytes: int) -> Iterator[tuple[int, Record | InvalidArchive]]:
+def read_records(
+    file: BinaryIO, max_record_bytes: int, start: int = 0, end: float = math.inf
+) -> Iterator[tuple[int, Record | InvalidArchive]]:
     """The offset and content of each record, or what is wrong with it. One record is in memory at a time.
 
-    A damaged record does not affect the next. If the frames themselves cannot be followed, the file ends there.
+    Only records that begin from the frame at ``start`` to before ``end`` are read. A damaged record does
+    not affect the next. If the frames themselves cannot be followed, the file ends there.
     """
     decompressor, offset = dictionaries.decompressor(b""), 0
     try:
-        while start := file.read(4):
-            magic = int.from_bytes(start, "little")
-            if magic == _FRAME:
-                yield offset, _decoded(_rest_of_frame(file, start, max_record_bytes), decompressor, max_record_bytes)
-            elif magic & ~0xF == _SKIPPABLE:
-                content = _read(file, int.from_bytes(_read(file, 4), "little"), max_record_bytes)
-                if magic == _DICTIONARY and offset == 0:
-                    compressed = int.from_bytes(content[:4], "little") == _FRAME
-                    dictionary = _inflated(content, decompressor, max_record_bytes) if compressed else content
-                    decompressor = dictionaries.decompressor(dictionary)
-            else:
-                raise InvalidArchive("not a zstandard frame")
-            offset = file.tell()
+        while offset < end and (frame := _next_frame(file, max_record_bytes)):
+            magic, content = frame
+            if magic == _FRAME and offset >= start:
+                yield offset, _decoded(content, decompressor, max_record_bytes)
+            elif magic == _DICTIONARY and offset == 0:
+                compressed = int.from_bytes(content[:4], "little") == _FRAME
+                dictionary = _inflated(content, decompressor, max_record_bytes) if compressed else content
+                decompressor = dictionaries.decompressor(dictionary)
+            offset = file.seek(start) if offset < start else file.tell()
     except (InvalidArchive, zstandard.ZstdError) as error:
         yield offset, InvalidArchive(str(error))
 
 
+def part_starts(file: BinaryIO, part_bytes: int, max_record_bytes: int) -> list[int]:
+    """Offsets of frames about ``part_bytes`` apart, found without decoding any.
+
+    Searching for the magic number instead would also find the frames of an archive inside a payload.
+    Whatever cannot be followed falls to the last part, whose reader reports it.
+    """
+    starts = [0]
+    with suppress(InvalidArchive, zstandard.ZstdError):
+        while _next_frame(file, max_record_bytes):
+            if file.tell() - starts[-1] >= part_bytes:
+                starts.append(file.tell())
+    return starts
+
+
 def parse_record(content: bytes) -> Record:
     head, blank_line, rest = content.partition(_BLANK_LINE)
     version, _, fields = head.partition(b"\r\n")
@@ -138,6 +153,18 @@ def _inflated(frame: bytes, decompressor: zstandard.ZstdDecompressor, most_bytes
     return bytes(content)
 
 
+def _next_frame(file: BinaryIO, most_bytes: int) -> tuple[int, bytes] | None:
+    """The magic number, and a whole zstandard frame or the content of a skippable one. None at the end."""
+    if not (start := file.read(4)):
+        return None
+    magic = int.from_bytes(start, "little")
+    if magic == _FRAME:
+        return magic, _rest_of_frame(file, start, most_bytes)
+    if magic & ~0xF == _SKIPPABLE:
+        return magic, _read(file, int.from_bytes(_read(file, 4), "little"), most_bytes)
+    raise InvalidArchive("not a zstandard frame")
+
+
 def _rest_of_frame(file: BinaryIO, start: bytes, most_bytes: int) -> bytes:
     """Read to the end of a frame by the sizes of its blocks (RFC 8878), without decoding it."""
     frame = bytearray(start + _read(file, 1))

@@ -11,7 +11,7 @@ from pyspark.errors import PythonException
 
 from plinth.llm import jobs
 from plinth.llm.warc import read_archives, resolve_revisits, write_archives
-from plinth.llm.warc_records import InvalidArchive, Record, parse_record, read_records
+from plinth.llm.warc_records import InvalidArchive, Record, parse_record, part_starts, read_records, record_bytes
 from tests.llm.support import bag, frame, prose
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -47,7 +47,7 @@ def test_round_trip(spark, tmp_path, no_broadcasts, min_bytes):
     folder = tmp_path / "with space"
     files = write_archives(frame(spark, ROWS, PAGES), str(folder), min_bytes, file_bytes=5000).collect()
     assert sum(file.n_records for file in files) == len(ROWS) and len(files) > 4
-    records = read_archives(spark, str(folder))
+    records = read_archives(spark, str(folder), part_bytes=1000)
     found = resolve_revisits(records).selectExpr(
         "page_id", "payload_bytes", "substr(payload_digest, 6)", "record_type", "refers_to"
     )
@@ -108,6 +108,19 @@ def test_a_damaged_record_fails_the_job_or_is_reported_alone(spark, tmp_path):
         read_archives(spark, str(tmp_path)).collect()
 
 
+def test_parts_of_a_large_file_hold_each_record_and_fault_once(spark, tmp_path):
+    packed, noise = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD), random.Random(0).randbytes(300_000)
+    nested = zstandard.compress(record_bytes(parse_record(RECORD).headers, noise + packed))
+    content = packed * 30 + nested + packed[:-4] + b"oops" + packed * 30 + b"not a frame" + packed
+    assert packed in nested and len(part_starts(io.BytesIO(content), 500, 1 << 20)) > 10
+    (tmp_path / "a.warc.zst").write_bytes(content)
+    (tmp_path / "b.warc.zst").write_bytes(packed * 10)
+    whole, *in_parts = (
+        bag(read_archives(spark, str(tmp_path), False, False, part_bytes=size).collect()) for size in (1 << 20, 500, 1)
+    )
+    assert whole.total() == 73 and in_parts == [whole, whole]
+
+
 def test_empty_table(spark, tmp_path):
     assert write_archives(frame(spark, [], PAGES), str(tmp_path / "out")).count() == 0
     assert resolve_revisits(read_archives(spark, str(tmp_path / "out"))).count() == 0
