@@ -6,7 +6,7 @@ import pytest
 
 from plinth import tables
 from plinth.operators import tile_encoding
-from plinth.plans import tile_building, tile_refresh
+from plinth.plans import tile_budgets, tile_building, tile_refresh
 from plinth.session import settings, stored
 from tests import plain
 from tests.support import Tables, assert_rows, executed_plans
@@ -45,3 +45,12 @@ def test_more_buildings_are_tiled_by_more_tasks(town):
     assert_rows(found, expected)
     assert min(n for columns, keys, n in moved if "geometry" in columns and "z" in keys) >= 16
     assert any(keys == {"fid"} for _, keys, _ in moved)
+
+
+def test_footprints_are_shuffled_once_for_all_zooms_that_they_merge_at(town):
+    found = []
+    moved = shuffles(town.spark, lambda: found.extend(town.run(tile_budgets.coalesce_tiles, budget=5)))
+    assert {"z" in columns for columns, _, _ in moved if "geometry" in columns} == {False}
+    assert sum(row.n_merged for row in found) == 7 * N_HOUSES
+    with settings(town.spark, {"spark.plinth.maxGroupRows": 10, "spark.plinth.maxTaskRows": 500}):
+        assert_rows(town.run(tile_budgets.coalesce_tiles, budget=5), found)
