@@ -54,3 +54,25 @@ def test_footprints_are_shuffled_once_for_all_zooms_that_they_merge_at(town):
     assert sum(row.n_merged for row in found) == 7 * N_HOUSES
     with settings(town.spark, {"spark.plinth.maxGroupRows": 10, "spark.plinth.maxTaskRows": 500}):
         assert_rows(town.run(tile_budgets.coalesce_tiles, budget=5), found)
+
+
+def stored_rows(monkeypatch, module, column):
+    """A list that gets the size of every table with this column that the module stores."""
+
+    def counting(rows, **options):
+        table = stored(rows, **options)
+        if column in table.columns:
+            sizes.append(table.count())
+        return table
+
+    sizes = []
+    monkeypatch.setattr(module, "stored", counting)
+    return sizes
+
+
+def test_a_refresh_keeps_each_footprint_once(town, tmp_path, monkeypatch):
+    table, before = tile_refresh.TileTable(town.spark, str(tmp_path / "map")), tables.buildings(town.spark, town.folder)
+    table.build(before)
+    edited, sizes = before.where("fid % 20 = 0"), stored_rows(monkeypatch, tile_refresh, "geometry")
+    report = table.refresh(before, edited, edited).collect()
+    assert sum(row.n_after for row in report) > 5 * N_HOUSES and max(sizes) == N_HOUSES + 20
