@@ -76,3 +76,12 @@ def test_a_refresh_keeps_each_footprint_once(town, tmp_path, monkeypatch):
     edited, sizes = before.where("fid % 20 = 0"), stored_rows(monkeypatch, tile_refresh, "geometry")
     report = table.refresh(before, edited, edited).collect()
     assert sum(row.n_after for row in report) > 5 * N_HOUSES and max(sizes) == N_HOUSES + 20
+
+
+def test_more_buildings_are_thinned_by_more_tasks(town):
+    expected, found = town.run(tile_budgets.thin_tiles, 5), []
+    with settings(town.spark, {"spark.plinth.maxTaskRows": 50, "spark.plinth.maxGroupRows": 25}):
+        moved = shuffles(town.spark, lambda: found.extend(town.run(tile_budgets.thin_tiles, 5)))
+    assert_rows(found, expected)
+    per_route = {n for columns, _, n in moved if "fid" in columns}
+    assert sum(per_route) >= 7 * N_HOUSES / 50
