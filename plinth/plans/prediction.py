@@ -21,7 +21,7 @@ from plinth.functions.values import centre
 from plinth.operators.features import usable
 from plinth.operators.groups import lookup
 from plinth.plans.quality import PLAUSIBLE
-from plinth.session import output_folder, stored, task_count
+from plinth.session import output_folder, sized_shuffles, stored, stored_with, task_count
 
 CELL_METRES = 16
 # Neighbourhoods are squares of 2^bits cells, some shifted by half their side. All lie within one
@@ -69,7 +69,13 @@ def model_inputs(buildings: DataFrame, target: Target) -> DataFrame:
         f"if(role = 'train', {target.learned}, NULL) AS y",
         f"array({', '.join(f'double({term})' for term in _own_terms(target))}) AS own_inputs",
     )
-    rows = stored(rows)
+    rows, found = stored_with(rows, n_rows=F.count("*"))
+    with sized_shuffles(rows.sparkSession, found["n_rows"]):
+        return stored(_with_surroundings(rows))
+
+
+def _with_surroundings(rows: DataFrame) -> DataFrame:
+    """Complete each building's ``own_inputs`` with the training labels and the density around it."""
     cells = rows.groupBy("cell_x", "cell_y").agg(
         F.sum("y").alias("total"), F.count("y").alias("n"), F.count("*").alias("all")
     )
@@ -84,9 +90,8 @@ def model_inputs(buildings: DataFrame, target: Target) -> DataFrame:
         mean_of_others = f"(coalesce(total_{k}, 0) - coalesce(y, 0)) / ({others} + 1)"
         terms += [mean_of_others, f"1 / ({others} + 1)", f"ln(all_{k})"]
     surrounded = lookup(rows, cells.selectExpr("cell_x", "cell_y", *sums), ["cell_x", "cell_y"])
-    return stored(
-        surrounded.selectExpr("fid", "role", "label", "y", f"concat(own_inputs, array({', '.join(terms)})) AS inputs")
-    )
+    inputs = f"concat(own_inputs, array({', '.join(terms)})) AS inputs"
+    return surrounded.selectExpr("fid", "role", "label", "y", inputs)
 
 
 def train(inputs: DataFrame, target: Target, path: str) -> None:

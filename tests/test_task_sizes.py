@@ -6,7 +6,7 @@ import pytest
 
 from plinth import tables
 from plinth.operators import tile_encoding
-from plinth.plans import tile_budgets, tile_building, tile_refresh
+from plinth.plans import prediction, tile_budgets, tile_building, tile_refresh
 from plinth.session import settings, stored
 from tests import plain
 from tests.support import Tables, assert_rows, executed_plans
@@ -85,3 +85,13 @@ def test_more_buildings_are_thinned_by_more_tasks(town):
     assert_rows(found, expected)
     per_route = {n for columns, _, n in moved if "fid" in columns}
     assert sum(per_route) >= 7 * N_HOUSES / 50
+
+
+@pytest.mark.parametrize("job", [prediction.predict_height])
+def test_more_buildings_find_their_surroundings_in_more_tasks(town, job):
+    expected, found, before = town.run(job), [], town.spark.conf.getAll
+    with settings(town.spark, SMALL_TASKS):
+        moved = shuffles(town.spark, lambda: found.extend(town.run(job)))
+    assert_rows(found, expected)
+    assert {n for columns, _, n in moved if "cell_x" in columns} == {16}
+    assert town.spark.conf.getAll == before
