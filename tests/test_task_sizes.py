@@ -87,7 +87,7 @@ def test_more_buildings_are_thinned_by_more_tasks(town):
     assert sum(per_route) >= 7 * N_HOUSES / 50
 
 
-@pytest.mark.parametrize("job", [prediction.predict_height, prediction.predict_type])
+@pytest.mark.parametrize("job", [prediction.predict_height, prediction.predict_type, prediction.predict_year])
 def test_more_buildings_find_their_surroundings_in_more_tasks(town, job):
     expected, found, before = town.run(job), [], town.spark.conf.getAll
     with settings(town.spark, SMALL_TASKS):
