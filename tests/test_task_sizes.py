@@ -95,3 +95,11 @@ def test_more_buildings_find_their_surroundings_in_more_tasks(town, job):
     assert_rows(found, expected)
     assert {n for columns, _, n in moved if "cell_x" in columns} == {16}
     assert town.spark.conf.getAll == before
+
+
+def test_only_the_pieces_of_crowded_tiles_are_stored(town, monkeypatch):
+    sizes = stored_rows(monkeypatch, tile_encoding, "commands")
+    with settings(town.spark, {"spark.plinth.maxGroupRows": 150}):
+        tiles = town.run(tile_budgets.fit_tile_bytes, 1000)
+    assert sum(tile.n_input for tile in tiles) == 7 * N_HOUSES
+    assert max(sizes) == sum(tile.n_input for tile in tiles if tile.n_input > 150)
