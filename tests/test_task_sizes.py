@@ -5,7 +5,7 @@ import re
 import pytest
 
 from plinth import tables
-from plinth.operators import tile_encoding
+from plinth.operators import thinning, tile_encoding
 from plinth.plans import prediction, tile_budgets, tile_building, tile_refresh
 from plinth.session import settings, stored
 from tests import plain
@@ -103,3 +103,13 @@ def test_only_the_pieces_of_crowded_tiles_are_stored(town, monkeypatch):
         tiles = town.run(tile_budgets.fit_tile_bytes, 1000)
     assert sum(tile.n_input for tile in tiles) == 7 * N_HOUSES
     assert max(sizes) == sum(tile.n_input for tile in tiles if tile.n_input > 150)
+
+
+def test_the_squares_of_a_tile_just_above_the_group_limit_take_one_shuffle(spark):
+    tiny = spark.range(N_HOUSES).selectExpr("id AS fid", "id AS metre_key", "id % 2 AS x")
+    tiny, found = tiny.selectExpr("*", f"{thinning.SQUARE // 4} AS _share"), []
+    with settings(spark, {"spark.plinth.maxGroupRows": 100}):
+        moved = shuffles(spark, lambda: found.extend(thinning.standing_in(tiny, ["x"]).collect()))
+    assert len(found) == N_HOUSES // 4 and all(keys == {"x"} for _, keys, _ in moved)
+    with settings(spark, {"spark.plinth.maxGroupRows": 10}):
+        assert_rows(thinning.standing_in(tiny, ["x"]).collect(), found)
