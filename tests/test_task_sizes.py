@@ -6,6 +6,8 @@ import pytest
 
 from plinth import tables
 from plinth.operators import thinning, tile_encoding
+from plinth.operators.features import usable
+from plinth.operators.layout import with_hilbert_key
 from plinth.plans import prediction, tile_budgets, tile_building, tile_refresh
 from plinth.session import settings, stored
 from tests import plain
@@ -113,3 +115,10 @@ def test_the_squares_of_a_tile_just_above_the_group_limit_take_one_shuffle(spark
     assert len(found) == N_HOUSES // 4 and all(keys == {"x"} for _, keys, _ in moved)
     with settings(spark, {"spark.plinth.maxGroupRows": 10}):
         assert_rows(thinning.standing_in(tiny, ["x"]).collect(), found)
+
+
+def test_buildings_get_their_place_on_a_country_curve_where_they_lie(town):
+    buildings = stored(usable(tables.buildings(town.spark, town.folder)))
+    with settings(town.spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        moved = shuffles(town.spark, lambda: with_hilbert_key(buildings, ["country"]).collect())
+    assert {"geometry" in columns for columns, _, _ in moved} == {False}
