@@ -3,12 +3,17 @@
 import gzip
 import random
 import re
+import sqlite3
+from contextlib import closing
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
 
 from plinth.functions.batch import releasing
 from plinth.sources import pmtiles
+from plinth.sources.decoding import Source
+from plinth.sources.geopackage import GEOPACKAGE
 
 
 def test_heavy_tiles_are_written_in_blocks_of_bounded_size():
@@ -33,3 +38,14 @@ def test_a_task_hands_back_the_memory_that_it_freed():
     kept, peaks = [], []
     assert list(releasing(task)(iter("ab"))) == ["a", "b"]
     assert resident_bytes() < peaks[0] - (100 << 20)
+
+
+def test_a_geopackage_is_closed_with_its_reader(tmp_path):
+    with closing(sqlite3.connect(tmp_path / "empty.gpkg")) as database:
+        database.execute("CREATE TABLE gpkg_contents (data_type TEXT)")
+    reader = GEOPACKAGE.open(Source.at(str(tmp_path / "empty.gpkg"), 1 << 20, str(tmp_path)))
+    assert reader.facts()["is_empty"]
+    database = reader.database
+    del reader
+    with pytest.raises(sqlite3.ProgrammingError, match="closed"):
+        database.execute("SELECT 1")
