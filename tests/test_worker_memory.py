@@ -49,3 +49,12 @@ def test_a_geopackage_is_closed_with_its_reader(tmp_path):
     del reader
     with pytest.raises(sqlite3.ProgrammingError, match="closed"):
         database.execute("SELECT 1")
+
+
+def test_heavy_rows_reach_python_a_few_at_a_time(spark):
+    def weigh(batches):
+        return (pa.record_batch({"n_bytes": [batch.nbytes]}) for batch in batches)
+
+    files = spark.range(40, numPartitions=1).selectExpr("repeat(string(id % 10), 1000000) AS content")
+    sizes = [row.n_bytes for row in files.mapInArrow(weigh, "n_bytes bigint").collect()]
+    assert sum(sizes) >= 40_000_000 and max(sizes) < 12 << 20
