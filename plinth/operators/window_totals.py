@@ -17,7 +17,7 @@ from plinth.functions.values import box_within, boxes_meet, extent_box, known, r
 from plinth.operators.box_join import box_join, cell_index, longest_side
 from plinth.operators.features import usable
 from plinth.operators.groups import lookup
-from plinth.session import broadcast_if_small, side_by_side, stored, stored_with
+from plinth.session import broadcast_if_small, side_by_side, sized_shuffles, stored, stored_for_join, stored_with
 
 _FAN_OUT_BITS = 4
 _TOP_CELLS_PER_WINDOW = 32
@@ -46,11 +46,13 @@ def totals_in_windows(
     parent = F.expr(f"struct({cell_index('bbox.xmin', cell)} AS x, {cell_index('bbox.ymin', cell)} AS y)")
     items = items.withColumn("_parent", parent)
     reach = F.expr("greatest(max(_cell.x) - min(_cell.x), max(_cell.y) - min(_cell.y))")
+    spark, finest = items.sparkSession, _coarser(items, keys, [*combined, F.count("*").alias("_n_items")])
     (boxes, asked), (finest, held) = side_by_side(
-        items.sparkSession,
+        spark,
         partial(stored_with, boxes, side=F.max(F.expr(longest_side("window")))),
-        partial(stored_with, _coarser(items, keys, combined), cells_across=reach),
+        partial(stored_with, finest, cells_across=reach, n_items=F.sum("_n_items")),
     )
+    finest, n_items, n_opened = finest.drop("_n_items"), held["n_items"] or 0, 0
 
     cells_across, levels = min((asked["side"] or 0) / cell, held["cells_across"] or 0), [items, finest]
     while cells_across > _TOP_CELLS_PER_WINDOW:
@@ -60,7 +62,10 @@ def totals_in_windows(
     inside, found = box_within("bbox", "window"), []
     met = box_join(levels.pop().drop("_parent"), "bbox", boxes, "window", cell, keys)
     for finer in reversed(levels):
-        met, border = stored_with(met, size_bytes=F.sum(F.when(~inside, row_bytes(met.schema))))
+        size_bytes = F.sum(F.when(~inside, row_bytes(met.schema)))
+        with sized_shuffles(spark, n_items + n_opened):
+            met, border = stored_with(met, size_bytes=size_bytes, n_rows=F.count_if(~inside))
+        n_opened = border["n_rows"]
         found.append(met.where(inside))
         opened = met.where(~inside).select(*keys, "window", F.col("_cell").alias("_parent"))
         if finer is items:
@@ -73,7 +78,9 @@ def totals_in_windows(
     found += [met] if exact_test is None else [met.where(inside), met.where(~inside).where(exact_test)]
 
     shares = reduce(DataFrame.union, (rows.select(*keys, "window", *totals) for rows in found))
-    return lookup(windows, shares.groupBy(*keys, "window").agg(*combined), [*keys, "window"])
+    with sized_shuffles(spark, n_items + n_opened):
+        summed = stored_for_join(shares.groupBy(*keys, "window").agg(*combined))
+    return lookup(windows, summed, [*keys, "window"])
 
 
 def _coarser(level: DataFrame, keys: Sequence[str], combined: Sequence[Column]) -> DataFrame:

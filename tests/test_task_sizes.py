@@ -9,6 +9,7 @@ from plinth.operators import thinning, tile_encoding
 from plinth.operators.features import usable
 from plinth.operators.layout import with_hilbert_key
 from plinth.plans import prediction, tile_budgets, tile_building, tile_refresh
+from plinth.plans.windows import window_summary
 from plinth.session import settings, stored
 from tests import plain
 from tests.support import Tables, assert_rows, executed_plans
@@ -122,3 +123,11 @@ def test_buildings_get_their_place_on_a_country_curve_where_they_lie(town):
     with settings(town.spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         moved = shuffles(town.spark, lambda: with_hilbert_key(buildings, ["country"]).collect())
     assert {"geometry" in columns for columns, _, _ in moved} == {False}
+
+
+def test_more_buildings_on_window_borders_are_tested_by_more_tasks(town):
+    found = []
+    with settings(town.spark, SMALL_TASKS):
+        moved = shuffles(town.spark, lambda: found.extend(town.run(window_summary)))
+    assert_rows(found, [(5000, 1, 0, 6.0 * 14, 6 * 14, 6 * 14)])
+    assert min(n for columns, _, n in moved if "geometry" in columns) >= 16
