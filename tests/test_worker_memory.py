@@ -4,13 +4,16 @@ import gzip
 import random
 import re
 import sqlite3
+import tracemalloc
 from contextlib import closing
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from plinth.functions.batch import releasing
+from plinth.kernels import clip, mvt
 from plinth.sources import pmtiles
 from plinth.sources.decoding import Source
 from plinth.sources.geopackage import GEOPACKAGE
@@ -58,3 +61,14 @@ def test_heavy_rows_reach_python_a_few_at_a_time(spark):
     files = spark.range(40, numPartitions=1).selectExpr("repeat(string(id % 10), 1000000) AS content")
     sizes = [row.n_bytes for row in files.mapInArrow(weigh, "n_bytes bigint").collect()]
     assert sum(sizes) >= 40_000_000 and max(sizes) < 12 << 20
+
+
+def test_a_crowded_tile_is_decoded_in_little_more_memory_than_its_shapes_take():
+    squares = clip.squares_around(*np.random.default_rng(0).uniform(0, 4096, (2, 200_000)), 2)
+    commands = mvt.to_commands(squares)
+    tracemalloc.start()
+    try:
+        shapes, (size, peak) = mvt.from_commands(commands), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert mvt.to_commands(shapes) == commands and peak < 3 * size
