@@ -17,7 +17,7 @@ from plinth.operators.box_join import box_join, cell_index, longest_side
 from plinth.operators.components import with_component
 from plinth.operators.features import distinct_shapes
 from plinth.operators.groups import groups_above, lookup
-from plinth.session import limit, stored, task_count
+from plinth.session import limit, sized_shuffles, stored, stored_for_join, task_count
 
 CELL_METRES = 64.0
 _AREA_NOISE = 1e-9
@@ -77,15 +77,22 @@ def _overlapping(pairs: DataFrame, share: float) -> DataFrame:
 
 
 def _groups(buildings: DataFrame, linked: PairFilter, alone_too: bool = True) -> DataFrame:
-    """Each usable building with the lowest fid and the size of the group that chains of links connect it to."""
-    index = footprint_index(buildings)
-    shapes = stored(with_component(index, "fid", _spanning_links(index, linked)))
-    totals = shapes.groupBy("component").agg(F.min("fid").alias("lowest"), F.sum("n_copies").alias("size"))
-    shapes = lookup(shapes, totals, ["component"])
-    if not alone_too:
-        shapes = linked(_with_itself(shapes.where("size > 1")))
-    shapes = shapes.select("geometry", "lowest", "size").hint("merge")
-    return buildings.join(shapes, "geometry").select("fid", "lowest", "size")
+    """Each usable building with the lowest fid and the size of the group that chains of links connect it to.
+
+    Once the links are known, a geometry is carried on only if it has copies, which must be found again by it.
+    """
+    with sized_shuffles(buildings.sparkSession, buildings.count()):
+        index = footprint_index(buildings)
+        copied = F.when(F.col("n_copies") > 1, F.struct("geometry", "bbox")).alias("copied")
+        shapes = stored(with_component(index.select("fid", "n_copies", copied), "fid", _spanning_links(index, linked)))
+        totals = shapes.groupBy("component").agg(F.min("fid").alias("lowest"), F.sum("n_copies").alias("size"))
+        shapes = lookup(shapes, totals, ["component"]).select("fid", "lowest", "size", "copied")
+        shapes = stored(shapes if alone_too else shapes.where("size > 1"))
+        copies = shapes.where("copied IS NOT NULL").select("fid", "lowest", "size", "copied.*")
+        if not alone_too:
+            copies = linked(_with_itself(copies))
+        copies = buildings.join(stored_for_join(copies.select("geometry", "lowest", "size")), "geometry")
+        return shapes.where("copied IS NULL").drop("copied").union(stored(copies.select("fid", "lowest", "size")))
 
 
 def _spanning_links(index: DataFrame, linked: PairFilter) -> DataFrame:
