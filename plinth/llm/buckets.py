@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches, group_starts, whole_groups
+from plinth.functions.batch import Batches, group_starts, releasing, whole_groups
 
 TILE_KEYS = ("bucket", "tile")
 
@@ -59,7 +59,7 @@ def map_tiles(
                 yield pa.concat_batches(found)
 
     dealt = tiles.drop("left_block", "right_block").repartition(*TILE_KEYS)
-    return dealt.sortWithinPartitions(*TILE_KEYS, *order).mapInArrow(apply, schema)
+    return dealt.sortWithinPartitions(*TILE_KEYS, *order).mapInArrow(releasing(apply), schema)
 
 
 def shared_tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

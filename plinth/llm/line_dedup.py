@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from plinth.functions.batch import Batches, batch_udf, batches_by_size, byte_lengths, group_starts, numbers
+from plinth.functions.batch import Batches, batch_udf, batches_by_size, byte_lengths, group_starts, numbers, releasing
 from plinth.kernels.ragged import offsets_of, slices_by_size, span_chunks
 from plinth.llm.arrays import code_points, decoded, lists, scrambled, span_hashes
 from plinth.llm.buckets import TILE_KEYS, block_count, in_tiles, map_tiles
@@ -213,7 +213,7 @@ def _matched(members: DataFrame, max_edits: int) -> DataFrame:
 def _hashed(lines: DataFrame, max_edits: int, min_chars: int, kept: Sequence[str]) -> DataFrame:
     """The ``kept`` columns, with each line's ``n_chars`` and ``segment_buckets``."""
     schema = lines.select(*kept).schema.toNullable().add("n_chars", "long").add("buckets", ArrayType(LongType()))
-    return lines.mapInArrow(partial(_hash_lines, max_edits, min_chars, kept), schema)
+    return lines.mapInArrow(releasing(partial(_hash_lines, max_edits, min_chars, kept)), schema)
 
 
 def _hash_lines(max_edits: int, min_chars: int, kept: Sequence[str], batches: Batches) -> Batches:

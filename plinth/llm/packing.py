@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches, batches_by_size
+from plinth.functions.batch import Batches, batches_by_size, releasing
 from plinth.kernels.ragged import owners, spans
 from plinth.llm.arrays import binaries
 from plinth.llm.best_fit import best_fit
@@ -36,7 +36,7 @@ def pack_documents(
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
     named = as_documents(docs, id_col, text_col).select("doc_id", "text")
-    cut = partial(_cut, Encoder.from_file(docs.sparkSession, tokenizer, end_id), capacity)
+    cut = releasing(partial(_cut, Encoder.from_file(docs.sparkSession, tokenizer, end_id), capacity))
     pieces = save(named.mapInArrow(cut, _PIECES).withColumn("item", F.monotonically_increasing_id())).rows
     return pieces.join(best_fit(pieces.select("item", "length"), capacity).for_join(), "item").drop("item")
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.batch import Batches, byte_lengths
+from plinth.functions.batch import Batches, byte_lengths, releasing
 from plinth.kernels.binary import buffers_of
 from plinth.kernels.ragged import offsets_of, owners, runs, slices_by_size, spans
 from plinth.llm.arrays import decoded, scrambled, span_hashes
@@ -65,7 +65,7 @@ def map_counted_shards(
     shard = F.coalesce(F.pmod(F.xxhash64("text"), F.lit(n_shards)), F.lit(0)).alias("shard")
     shards = texts.groupBy(shard).agg(F.collect_set("text").alias("texts"))
     hops = _plan_hops(n_shards)
-    replies = _totals(shards.mapInArrow(partial(_send_shingles, n_words, hops[0]), _SENT), hops)
+    replies = _totals(shards.mapInArrow(releasing(partial(_send_shingles, n_words, hops[0])), _SENT), hops)
     in_order = F.sort_array(F.collect_list(F.struct("receiver", "counts")))["counts"].alias("replies")
     replies = replies.groupBy(F.col("sender").alias("shard")).agg(in_order)
 
@@ -75,7 +75,7 @@ def map_counted_shards(
                 frequencies = np.concatenate([_unpacked(reply, np.float32) for reply in answered.as_py()])
                 yield function(own.values, shingles_of(own.values, n_words), frequencies)
 
-    return shards.join(replies.hint("merge"), "shard").mapInArrow(apply, schema)
+    return shards.join(replies.hint("merge"), "shard").mapInArrow(releasing(apply), schema)
 
 
 def shingles_of(texts: pa.Array, n_words: int) -> Shingles:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from plinth.functions.batch import releasing
 from plinth.kernels import clip, mvt
 from plinth.sources import pmtiles
@@ -72,3 +73,20 @@ def test_a_crowded_tile_is_decoded_in_little_more_memory_than_its_shapes_take():
     finally:
         tracemalloc.stop()
     assert mvt.to_commands(shapes) == commands and peak < 3 * size
+
+
+def test_cleaning_and_packing_texts_leave_their_workers_small(spark, monkeypatch):
+    # Made-up texts that share a line and differ in another.
+    text = "format_string('A line that every document of the test has.\\nThis one is number %s.', md5(string(id)))"
+    docs = spark.range(6).selectExpr("id AS doc_id", f"{text} AS text")
+    map_in_arrow, functions = type(docs).mapInArrow, []
+
+    def recording(rows, function, *arguments):
+        functions.append(function)
+        return map_in_arrow(rows, function, *arguments)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recording)
+    for stage in (corpus_pipeline.remove_repeated_lines, corpus_pipeline.pack_sequences):
+        functions.clear()
+        assert stage(spark, docs, "").count() == 6
+        assert {getattr(function, "__code__", None) for function in functions} == {releasing(iter).__code__}
