overlapping_footprints: look up only the buildings of shapes that overlap

Symptom: Listing overlapping footprints shuffled 796 MB for 60 MB of buildings.
Evidence: Every building was joined back to its shape on the full geometry (210 MB), and the whole result was shuffled again to attach ids (79 MB), though few shapes overlap any other.
Fix: Store the overlaps first, and match buildings to just those shapes by a hash of the geometry. The index's copy counts reveal any hash collision, and then full geometries are compared. No broadcast is added.
Effect: at 1 GB of input CPU 776 -> 637 s, shuffle 8.63 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3983 -> 2776 s, shuffle 52.09 -> 37.03 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.30 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 799 -> 630 s, shuffle 8.63 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,7 +4,7 @@ All of them start from ``footprint_index``, where copies of a geometry are one r
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,7 @@ from plinth.operators.box_join import box_join, cell_index, longest_side
 from plinth.operators.components import with_component
 from plinth.operators.features import distinct_shapes
 from plinth.operators.groups import groups_above, lookup
-from plinth.session import limit, sized_shuffles, stored, stored_for_join, task_count
+from plinth.session import limit, sized_shuffles, stored, stored_for_join, stored_with, task_count
 
 CELL_METRES = 64.0
 _AREA_NOISE = 1e-9
@@ -52,11 +52,9 @@ def overlapping_pairs(buildings: DataFrame, *attributes: str, share: float = 0.5
     """
     index = footprint_index(buildings)
     candidates = _neighbours(index).unionByName(_with_itself(index.where("n_copies > 1")))
-    overlaps = _overlapping(candidates, share).selectExpr("fid AS a", "other_fid AS b", "shared_area")
+    overlaps = stored(_overlapping(candidates, share).selectExpr("fid AS a", "other_fid AS b", "shared_area"))
 
-    shapes = index.selectExpr("geometry", "fid AS shape", f"ceil(n_copies / {_COPIES_PER_SALT}) AS n_salts")
-    members = buildings.join(shapes.hint("merge"), "geometry").withColumn("row", F.struct("fid", *attributes))
-    members = stored(members.selectExpr("shape", "row", "pmod(xxhash64(fid), n_salts) AS salt"))
+    shapes, members = _paired_shapes(buildings, attributes, index, overlaps)
     salts = shapes.selectExpr("shape AS b", "explode(sequence(0L, n_salts - 1)) AS salt")
     halves = overlaps.join(salts, "b").join(members.selectExpr("shape AS a", "row AS one"), "a")
     halves = halves.repartition(task_count(buildings.sparkSession), "b", "salt")
@@ -64,6 +62,28 @@ def overlapping_pairs(buildings: DataFrame, *attributes: str, share: float = 0.5
     return pairs.selectExpr("least(one, other) AS first", "greatest(one, other) AS second", "shared_area")
 
 
+def _paired_shapes(
+    buildings: DataFrame, attributes: Sequence[str], index: DataFrame, pairs: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The shapes that are ``a`` or ``b`` of a pair, and the buildings that have those shapes, both stored.
+
+    A building finds its shape by a hash, so that no geometry is shuffled. If that finds more buildings than
+    the index counted, two geometries share a hash, and the geometries themselves are compared instead.
+    """
+    paired = pairs.selectExpr("explode(array(a, b)) AS shape").distinct().hint("merge")
+    index = index.withColumns({"shape": F.col("fid"), "n_salts": F.ceil(F.col("n_copies") / _COPIES_PER_SALT)})
+    rows = buildings.where("geometry IS NOT NULL").withColumn("row", F.struct("fid", *attributes))
+    for key in (F.xxhash64("geometry").alias("key"), F.col("geometry").alias("key")):
+        shapes = index.select(key, "shape", "n_copies", "n_salts").join(paired, "shape", "left_semi")
+        shapes, counted = stored_with(shapes, n=F.sum("n_copies"))
+        members = rows.select(key, "row").join(shapes.hint("merge"), "key")
+        members = members.selectExpr("shape", "row", "pmod(xxhash64(row.fid), n_salts) AS salt")
+        members, found = stored_with(members, n=F.count("*"))
+        if found["n"] == (counted["n"] or 0):
+            break
+    return shapes, members
+
+
 def _meeting(pairs: DataFrame) -> DataFrame:
     return pairs.where(boxes_meet("bbox", "other_bbox")).where(meets("geometry", "other_geometry"))
 

@@ -8,7 +8,7 @@ from plinth import tables
 from plinth.operators import thinning, tile_encoding
 from plinth.operators.features import usable
 from plinth.operators.layout import with_hilbert_key
-from plinth.plans import overviews, prediction, tile_budgets, tile_building, tile_refresh
+from plinth.plans import overviews, prediction, quality, tile_budgets, tile_building, tile_refresh
 from plinth.plans.windows import window_summary
 from plinth.session import settings, stored
 from tests import plain
@@ -139,3 +139,11 @@ def test_blocks_are_numbered_without_moving_their_footprints_again(town):
         moved = shuffles(town.spark, lambda: found.extend(town.run(overviews.building_blocks)))
     assert_rows(found, ((fid, fid - fid % 20, 20) for fid in range(N_HOUSES)))
     assert {"geometry" in columns for columns, _, _ in moved if columns & {"component", "lowest"}} == {False}
+
+
+def test_overlapping_shapes_find_their_buildings_without_moving_footprints_again(town):
+    found = []
+    with settings(town.spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        moved = shuffles(town.spark, lambda: found.extend(town.run(quality.overlapping_footprints)))
+    assert found == []
+    assert {"geometry" in columns for columns, _, _ in moved if columns & {"id", "row", "shape"}} == {False}
