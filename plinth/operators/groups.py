coalesce_tiles: share tiles among tasks by their counts, not by a sample

Symptom: Merging tiles read 7,193,763 rows for 1.5 million buildings.
Evidence: After the buildings of every tile had been counted, range partitioning read all 1,493,035 footprints again, geometry included, only to estimate those same sizes.
Fix: Keep the counts and give them to evenly_by, which puts the largest tiles (never more than 100,000 keys) on the emptiest tasks and hashes any others. thin_tiles shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1454 -> 1548 s, shuffle 2.28 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 2.38 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 1007 -> 839 MB; at 6 GB of input CPU 7116 -> 5961 s, shuffle 13.78 -> 14.13 GB, spill 0.00 -> 0.00 GB, read 41.93 -> 14.32 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 940 -> 775 MB; with hot keys, at 1 GB of input CPU 1284 -> 1305 s, shuffle 2.28 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 2.38 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 1007 -> 839 MB.

@@ -4,9 +4,11 @@ A window function sends each group to one task. Here the groups above ``spark.pl
 are instead cut into ordered slices, and each slice adds what the slices before it hand on.
 """
 
+import heapq
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from plinth.functions.values import row_bytes
 from plinth.session import broadcast_if_small, limit, stored, stored_for_join, stored_with, task_count
 
 _SAMPLED_ROWS = 400
+# However large a table is, only this many of its groups are placed by their size. The smaller ones are hashed.
+_MOST_PLACED_GROUPS = 100_000
+_LABELS_TRIED_PER_TASK = 20
 
 
 class Running(NamedTuple):
@@ -71,23 +76,37 @@ def groups_above(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame |
     return census(rows, keys, size).large
 
 
-def census(rows: DataFrame, keys: Sequence[str], size: int) -> Census:
-    """Find the groups with more than ``size`` rows, and count the rows on both sides in the same pass."""
+def census(rows: DataFrame, keys: Sequence[str], size: int, counted: bool = False) -> Census:
+    """Find the groups with more than ``size`` rows, and count the rows on both sides in the same pass.
+
+    Rows that are already ``counted`` are one per group, with its ``count``.
+    """
     is_large, seen = F.col("count") > size, Observation()
     totals = F.sum(F.when(is_large, F.col("count"))).alias("large"), F.sum("count").alias("all")
-    large = rows.groupBy(*keys).count().observe(seen, *totals).where(is_large).drop("count")
+    large = (rows if counted else rows.groupBy(*keys).count()).observe(seen, *totals).where(is_large).drop("count")
     large, found = stored_with(large, size_bytes=F.sum(row_bytes(large.schema)))
     n_in_large, n_rows = (seen.get[name] or 0 for name in ("large", "all"))
     large = broadcast_if_small(large, found["size_bytes"]) if found["size_bytes"] else None
     return Census(large, n_in_large, n_rows - n_in_large)
 
 
-def evenly_by(rows: DataFrame, keys: Sequence[str], n_rows: float) -> DataFrame:
-    """Whole groups, in as many even partitions as ``n_rows`` need. Above one task's share, ``rows`` is read twice."""
+def evenly_by(rows: DataFrame, keys: Sequence[str], n_rows: float, sizes: DataFrame | None = None) -> DataFrame:
+    """Whole groups, in as many even partitions as ``n_rows`` need. Above one task's share, ``rows`` is read twice.
+
+    With ``sizes``, the ``count`` of each group, it is read once. It is then partitioned by a new column
+    ``_group``, which windows and aggregations need among their keys in order not to shuffle again.
+    """
     spark = rows.sparkSession
+    if sizes is not None:
+        rows, sizes = (table.withColumn("_group", F.xxhash64(*keys)) for table in (rows, sizes))
+        keys = ["_group"]
     if n_rows <= limit(spark, "maxTaskRows"):
         return rows.repartition(*keys)
-    return rows.repartitionByRange(task_count(spark, n_rows=n_rows), *keys)
+    n_tasks = task_count(spark, n_rows=n_rows)
+    if sizes is None:
+        return rows.repartitionByRange(n_tasks, *keys)
+    rows = rows.join(F.broadcast(_task_labels(sizes, n_tasks)), "_group", "left")
+    return rows.withColumn("_group", F.coalesce("_label", "_group")).drop("_label").repartition(n_tasks, *keys)
 
 
 def scan_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass, most: int | None = None) -> DataFrame:
@@ -125,6 +144,21 @@ def scan_large_groups(rows: DataFrame, keys: Sequence[str], *passes: Pass, n_row
     return _scan_in_slices(rows, keys, passes[-1], n_slices)
 
 
+def _task_labels(sizes: DataFrame, n_tasks: int) -> DataFrame:
+    """For each ``_group``, the largest first, a ``_label`` that Spark hashes to the task that is emptiest so far."""
+    spark = sizes.sparkSession
+    labels = spark.range(_LABELS_TRIED_PER_TASK * n_tasks, numPartitions=1)
+    labels = labels.groupBy(F.pmod(F.hash("id"), n_tasks)).agg(F.min("id"))
+    largest = sizes.select("_group", "count").orderBy(F.desc("count"), "_group").limit(_MOST_PLACED_GROUPS)
+    loads, placed = sorted((0, label) for _, label in labels.collect()), {}
+    for group, count in largest.collect():
+        load, label = loads[0]
+        heapq.heapreplace(loads, (load + count, label))
+        placed[group] = label
+    table = pa.table({"_group": list(placed), "_label": list(placed.values())})
+    return spark.createDataFrame(table, "_group bigint, _label bigint")
+
+
 def _over(running: Running, keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     last_row = Window.unboundedFollowing if running.kind == "total" else -1
