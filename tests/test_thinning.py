@@ -1,5 +1,7 @@
 """Merging in crowded tiles: the results among odd rows, and how often the footprints are read."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,18 @@ def test_footprints_are_not_read_again_to_share_them_among_tasks(street):
     assert ["rangepartitioning" in plan for plan in plans if "listagg" in plan] == [False]
 
 
+def test_busy_tiles_take_no_more_scans_than_quiet_ones(street):
+    def run(limits):
+        found = []
+        with settings(street.spark, limits):
+            plans = executed_plans(street.spark, lambda: found.extend(street.run(coalesce_tiles, budget=3)))
+        return found, len(re.findall(r"\) Scan parquet", "\n".join(plans)))
+
+    (quiet, n_quiet_scans), (busy, n_busy_scans) = run(SMALL_TASKS), run(BUSY_TILES)
+    assert_rows(busy, quiet)
+    assert n_busy_scans == n_quiet_scans
+
+
 @pytest.mark.parametrize("most_placed", [100, 5])
 def test_groups_of_known_size_stay_whole_and_the_largest_stay_apart(spark, monkeypatch, most_placed):
     monkeypatch.setattr(groups, "_MOST_PLACED_GROUPS", most_placed)
